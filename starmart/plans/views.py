@@ -1,0 +1,31 @@
+"""View definitions: Spark SQL in which `@layer.object` stands for an object of the mart.
+
+Catalog views can only be made from SQL text. Leaving the inputs as placeholders lets the same
+definition be published in any mart, or be evaluated straight over the source tables.
+"""
+
+import re
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+from starmart.sources.tables import Sources
+
+_PLACEHOLDER = re.compile(r"@((?:stg|dim|vw)\.\w+)")
+
+
+def inputs(definition: str) -> list[str]:
+    """Return the "layer.object" names that a definition reads."""
+    return list(dict.fromkeys(_PLACEHOLDER.findall(definition)))
+
+
+def bind(definition: str, resolve: Callable[[str], str]) -> str:
+    """Replace each placeholder with what `resolve` returns for its "layer.object" name."""
+    return _PLACEHOLDER.sub(lambda match: resolve(match[1]), definition)
+
+
+def over_sources(definition: str, sources: Sources) -> DataFrame:
+    """Evaluate a definition over the source tables in place of their staged copies."""
+    tables = {name: name.removeprefix("stg.") for name in inputs(definition)}
+    template = bind(definition.replace("{", "{{").replace("}", "}}"), lambda name: f"{{{tables[name]}}}")
+    return sources.spark.sql(template, **{table: sources[table] for table in tables.values()})
