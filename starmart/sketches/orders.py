@@ -57,8 +57,9 @@ def approx_frequent_products(spark: SparkSession, source: Source, min_share: flo
         .lines.select("product_id", (F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group"))
         .groupBy("merge_group")
         .agg(F.expr(f"approx_top_k_accumulate(product_id, {_TRACKED_PRODUCTS}) AS sketch"), F.count("*").alias("n"))
+        # A constant key instead of none: Spark can't serialize the sketch of an empty partition.
+        .groupBy(F.lit(True))
         .agg(F.expr(f"approx_top_k_combine(sketch, {_TRACKED_PRODUCTS}) AS sketch"), F.sum("n").alias("total_lines"))
-        .where(F.col("total_lines") > 0)
     )
     leaders = F.inline(F.expr(f"approx_top_k_estimate(sketch, {ceil(2 / cutoff)})"))
     return sketches.select(leaders.alias("product_id", "line_estimate"), "total_lines").where(

@@ -9,6 +9,11 @@ from pyspark.sql import DataFrame
 
 from starmart.sources.schemas import SCHEMAS
 
+FACT_LINES = """
+    SELECT * FROM sales_order_detail JOIN sales_order_header USING (sales_order_id)
+    WHERE year(order_date) BETWEEN 2011 AND 2017 AND order_date = order_date::DATE
+"""
+
 
 def connect(folder: str) -> duckdb.DuckDBPyConnection:
     """Return an in-memory DuckDB with the folder's source tables as views."""
