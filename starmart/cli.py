@@ -5,6 +5,7 @@ import inspect
 from collections.abc import Sequence
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.jobs import all_jobs
@@ -24,7 +25,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     try:
         options.command(options)
-    except (SchemaError, UnfinishedMartError) as error:
+    except (AnalysisException, SchemaError, UnfinishedMartError) as error:
         raise SystemExit(f"starmart: {error}") from error
 
 

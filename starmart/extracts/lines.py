@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from starmart.functions.dates import date_key
 from starmart.functions.money import MONEY, sub_total
-from starmart.operators.ordering import hot_keys
+from starmart.operators.joins import lookup
+from starmart.operators.skew import hot_keys
 from starmart.plans import dimensions
 from starmart.plans.calendar import DEFAULT_SPAN, CalendarSpan, calendar
 from starmart.plans.facts import LINE, ORDER, fact_lines, join_star, numbered_lines
@@ -16,7 +17,7 @@ from starmart.sources.tables import Source, Sources
 def lines_with_headers(spark: SparkSession, source: Source) -> DataFrame:
     """Every line that has a header, of any date, with its order's date and customer."""
     sources = Sources(spark, source)
-    return sources.lines.join(sources.headers, ORDER).select(ORDER, LINE, "order_date", "customer_id", "line_total")
+    return lookup(sources.lines, sources.headers, ORDER).select(ORDER, LINE, "order_date", "customer_id", "line_total")
 
 
 LINES_WITH_HEADERS_SQL = """

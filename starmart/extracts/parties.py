@@ -56,8 +56,8 @@ def account_contacts(spark: SparkSession, source: Source) -> DataFrame:
     sources = Sources(spark, source)
     persons = sources["person"].select("business_entity_id", "last_name").toDF("person_id", "last_name")
     stores = sources["store"].select("business_entity_id", "name").toDF("store_id", "store_name")
-    accounts = lookup(sources["sales_customer"], persons, "person_id", "left", spread_nulls_by="customer_id")
-    accounts = lookup(accounts, stores, "store_id", "left", spread_nulls_by="customer_id")
+    accounts = lookup(sources["sales_customer"], persons, "person_id", "left")
+    accounts = lookup(accounts, stores, "store_id", "left", keys_from=sources["sales_customer"])
     return accounts.select("customer_id", "last_name", "store_name")
 
 
@@ -73,7 +73,7 @@ def account_person_gaps(spark: SparkSession, source: Source) -> DataFrame:
     """For every account, whether it names no person, or one who doesn't exist."""
     sources = Sources(spark, source)
     persons = sources["person"].select(F.col("business_entity_id").alias("person_id"), "business_entity_id")
-    accounts = lookup(sources["sales_customer"], persons, "person_id", "left", spread_nulls_by="customer_id")
+    accounts = lookup(sources["sales_customer"], persons, "person_id", "left")
     return accounts.select(
         "customer_id",
         F.col("person_id").isNull().alias("no_person"),

@@ -1,7 +1,6 @@
 """Extracts that are stored in a mart under `target` and read back from it."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starmart.mart.products import store_unique
 from starmart.mart.refresh import count_rows, refresh

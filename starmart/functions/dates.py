@@ -33,14 +33,18 @@ def in_year(moment: str, year: int) -> Column:
     return within(moment, date(year, 1, 1), date(year + 1, 1, 1))
 
 
-def month_key(value: Column | str) -> Column:
+def month_key(column: str) -> Column:
     """The integer yyyymm."""
-    return F.year(value) * 100 + F.month(value)
+    return F.year(column) * 100 + F.month(column)
 
 
-def date_key(value: Column | str) -> Column:
+def date_key_sql(column: str) -> str:
     """The integer yyyymmdd."""
-    return month_key(value) * 100 + F.dayofmonth(value)
+    return f"year({column}) * 10000 + month({column}) * 100 + day({column})"
+
+
+def date_key(column: str) -> Column:
+    return F.expr(date_key_sql(column))
 
 
 def from_date_key(key: Column) -> Column:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.dates import date_key, within
 from starmart.functions.money import sub_total
+from starmart.operators.joins import lookup, near_keys
 from starmart.plans.calendar import DEFAULT_SPAN, CalendarSpan, month_keys
 from starmart.plans.facts import LINE, ORDER, dated_orders
 from starmart.sources.arrivals import HISTORY, Load
@@ -40,11 +41,11 @@ class MonthlyFact:
             raise ValueError(f"{last} lies in a month before {first}")
         following_month = (last.replace(day=1) + timedelta(days=31)).replace(day=1)
         in_range = headers.where(within("order_date", first.replace(day=1), following_month))
-        self._table.replace_partitions(months, self._fact_lines(in_range, lines))
+        self._table.replace_partitions(months, self._fact_lines(in_range, near_keys(lines, in_range, ORDER)))
 
     def _fact_lines(self, headers: DataFrame, lines: DataFrame) -> DataFrame:
         orders = dated_orders(headers, self._span).withColumn("bk_date_key", date_key("date"))
-        return lines.join(orders, ORDER).withColumn("sub_total", sub_total())
+        return lookup(lines, orders, ORDER).withColumn("sub_total", sub_total())
 
 
 def fact_month_backfill(

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import date_key
+from starmart.operators.joins import lookup
 from starmart.operators.keys import UNKNOWN, conform_key, with_unknown_member
 from starmart.plans import dimensions
 from starmart.plans.calendar import DEFAULT_SPAN, CalendarSpan, calendar
@@ -36,17 +37,17 @@ def store_conformed_star(sources: Sources, mart: Mart, span: CalendarSpan = DEFA
     members = _dimensions(sources, span)
     run_together(mart.spark, [partial(mart.replace, DIMENSION_OF_KEY[key], rows) for key, rows in members.items()])
 
-    orders = sources.headers.withColumn("bk_date_key", date_key("order_date")).select(ORDER, *_ORDER_KEYS)
+    orders = headers = sources.headers.withColumn("bk_date_key", date_key("order_date")).select(ORDER, *_ORDER_KEYS)
     for key, table in _ORDER_KEYS.items():
-        orders = conform_key(orders, mart.read(table), key, spread_nulls_by=ORDER if key == "sales_person_id" else None)
+        orders = conform_key(orders, mart.read(table), key, keys_from=headers)
 
     lines = sources.lines.select(LINE, ORDER, *_LINE_KEYS, "order_qty", "line_total").distinct()
     for key, table in _LINE_KEYS.items():
-        lines = conform_key(lines, mart.read(table), key)
+        lines = conform_key(lines, mart.read(table), key, keys_from=sources.lines)
 
     order_keys = [F.coalesce(key, F.lit(UNKNOWN)).alias(key) for key in _ORDER_KEYS]
-    fact = lines.join(orders, ORDER, "left").select(LINE, ORDER, *order_keys, *_LINE_KEYS, "order_qty", "line_total")
-    mart.replace("star.fact_sales", fact)
+    fact = lookup(lines, orders, ORDER, "left", keys_from=sources.lines)
+    mart.replace("star.fact_sales", fact.select(LINE, ORDER, *order_keys, *_LINE_KEYS, "order_qty", "line_total"))
 
 
 def _dimensions(sources: Sources, span: CalendarSpan) -> dict[str, DataFrame]:

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from starmart.functions.labels import channel
 from starmart.functions.money import or_zero
-from starmart.operators.joins import lookup
-from starmart.operators.ordering import exact_quantiles, hot_keys
+from starmart.operators.joins import broadcast_if_small, lookup
+from starmart.operators.ordering import exact_quantiles
+from starmart.operators.skew import hot_keys
 from starmart.plans import dimensions
 from starmart.plans.calendar import DEFAULT_SPAN, CalendarSpan
 from starmart.plans.facts import LINE, ORDER, dated_orders, numbered_lines
@@ -38,30 +39,35 @@ def sales_wide_export(
 
 
 def _labelled_orders(sources: Sources, span: CalendarSpan) -> DataFrame:
-    orders = dated_orders(sources.headers, span)
-    sales_people = dimensions.known_sales_people(sources).select("sales_person_id", "sales_person")
-    orders = lookup(orders, sales_people, "sales_person_id", "left", spread_nulls_by=ORDER)
-    for dimension, key, label in (
-        (dimensions.customers(sources), "customer_id", "sold_to_cust"),
-        (dimensions.territories(sources), "territory_id", "sales_country"),
-        (dimensions.ship_methods(sources), "ship_method_id", "ship_method"),
-    ):
-        orders = lookup(orders, dimension.select(key, label), key, "left")
-    return orders.withColumns(
-        {
-            "channel": F.when(F.col("online_order_flag").isNotNull(), channel()),
-            "sales_person": F.nvl2("sales_person_id", "sales_person", F.lit(dimensions.NO_SALES_PERSON["sales_person"])),
-        }
-    ).select(ORDER, *_ORDER_LABELS)
+    orders = _with_labels(
+        dated_orders(sources.headers, span),
+        dimensions.known_sales_people(sources).select("sales_person_id", "sales_person"),
+        dimensions.customers(sources).select("customer_id", "sold_to_cust"),
+        dimensions.territories(sources).select("territory_id", "sales_country"),
+        dimensions.ship_methods(sources),
+    )
+    nobody = F.lit(dimensions.NO_SALES_PERSON["sales_person"])
+    return (
+        orders.withColumn("channel", F.when(F.col("online_order_flag").isNotNull(), channel()))
+        .withColumn("sales_person", F.nvl2("sales_person_id", "sales_person", nobody))
+        .select(ORDER, *_ORDER_LABELS)
+    )
 
 
 def _labelled_lines(sources: Sources) -> DataFrame:
-    products = dimensions.products(sources).select("product_id", "product_name", "product_category")
-    offers = dimensions.special_offers(sources).select(
-        F.col("bk_spec_offer_id").alias("special_offer_id"), "special_offer_desc"
-    )
-    lines = lookup(lookup(sources.lines, products, "product_id", "left"), offers, "special_offer_id", "left")
-    return lines.select(ORDER, LINE, *_LINE_LABELS)
+    return _with_labels(
+        sources.lines,
+        dimensions.products(sources).select("product_id", "product_name", "product_category"),
+        dimensions.special_offers(sources).selectExpr("bk_spec_offer_id AS special_offer_id", "special_offer_desc"),
+    ).select(ORDER, LINE, *_LINE_LABELS)
+
+
+def _with_labels(table: DataFrame, *labels: DataFrame) -> DataFrame:
+    """Left-join each table of labels by its first column."""
+    rows = table
+    for members in labels:
+        rows = lookup(rows, members, members.columns[0], "left", keys_from=table)
+    return rows
 
 
 def stratified_order_sample(
@@ -69,23 +75,25 @@ def stratified_order_sample(
 ) -> DataFrame:
     """Draw one order in `one_in`, rounded up, from every year and channel, with all their lines.
 
-    The sample is written to `target` as the two order tables of a source folder. Returns the
-    chosen orders with their line count and the number of orders that each stands for. A stratum
-    gives its orders with the lowest hashes, so reruns and row order don't change the choice.
+    The sample is written to `target` as the two order tables of a source folder; tables that are
+    already there are never overwritten. Returns the chosen orders with their line count and the
+    number of orders that each stands for. A stratum gives its orders with the lowest hashes, so
+    reruns and row order don't change the choice.
     """
     sources = Sources(spark, source)
     stratum = ["year", "channel"]
     # This hash maps 64-bit ids one to one, so no two orders tie at the cut.
-    orders = sources.headers.select(
-        "*", F.year("order_date").alias("year"), channel(), F.xxhash64(F.lit(seed), ORDER).alias("draw")
-    )
-    cuts = materialize(exact_quantiles(orders, stratum, "draw", {"cut": Fraction(1, one_in)}))
+    draw = F.xxhash64(F.lit(seed), ORDER)
+    orders = sources.headers.select("*", F.year("order_date").alias("year"), channel(), draw.alias("draw"))
+    cuts = broadcast_if_small(materialize(exact_quantiles(orders, stratum, "draw", {"cut": Fraction(1, one_in)})))
     drawn = orders.join(cuts, stratum).where(F.col("draw") <= F.col("cut")).select(*sources.headers.columns)
+    # A line carries its order's id, so most lines can be ruled out before the join.
+    highest_cut = cuts.agg(F.max("cut")).first()[0]
+    lines = lookup(sources.lines.where(draw <= highest_cut), drawn, ORDER, "semi")
 
     folder = target or new_folder(spark, "sample")
-    tables = {"sales_order_header": drawn, "sales_order_detail": sources.lines.join(drawn, ORDER, "semi")}
-    writes = [partial(rows.write.parquet, f"{folder}/{name}.parquet", "overwrite") for name, rows in tables.items()]
-    run_together(spark, writes)
+    tables = {"sales_order_header": drawn, "sales_order_detail": lines}
+    run_together(spark, [partial(rows.write.parquet, f"{folder}/{name}.parquet") for name, rows in tables.items()])
 
     sample = Sources(spark, folder)
     line_counts = sample.lines.groupBy(ORDER).agg(F.count("*").alias("line_cnt"))

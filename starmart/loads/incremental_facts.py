@@ -1,7 +1,6 @@
 """Growing the sales facts load by load, when a line may arrive before or long after its header."""
 
-from abc import abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +9,7 @@ from pyspark.sql import functions as F
 from starmart.functions.dates import date_key, days_to_ship
 from starmart.functions.money import sub_total
 from starmart.loads.loader import Loader
-from starmart.operators.joins import near_keys
+from starmart.operators.joins import lookup, near_keys
 from starmart.operators.keys import UNKNOWN
 from starmart.plans.calendar import DEFAULT_SPAN, CalendarSpan
 from starmart.plans.facts import LINE, ORDER, in_calendar
@@ -22,95 +21,91 @@ from starmart.storage.partitioned import AppendTable, PartitionedTable
 _ORDER_KEYS = """bk_date_key int, online_order_flag boolean, customer_id bigint, sales_person_id bigint,
     territory_id bigint, ship_method_id bigint"""
 _LINE_KEYS = "product_id bigint, special_offer_id bigint"
-_MEASURES = "order_qty int, sub_total decimal(19,4), line_total decimal(38,6)"
+_LINE_MEASURES = "order_qty int, sub_total decimal(19,4), line_total decimal(38,6)"
+_ORDER_MEASURES = "line_item_cnt bigint, total_amount decimal(38,4)"
 
 
-class _MatchingLoader(Loader):
-    """Pairs lines with their headers, whichever arrives first, and stores the completed fact lines.
+class HeaderMatcher:
+    """Pairs rows that name an order with its header, whichever of the two arrives first.
 
-    Two working tables hold the state: `orders` has all headers so far, and the newest partition
-    of `waiting` has the lines whose header is still to come.
+    Its state is three tables under `root`: `orders` has all headers so far, and for each load,
+    `awaited` has the order ids still without a header and `waiting` the rows that name them.
     """
 
-    def __init__(self, spark: SparkSession, root: str | None = None, span: CalendarSpan = DEFAULT_SPAN):
-        super().__init__(spark, root)
+    def __init__(self, spark: SparkSession, root: str, span: CalendarSpan, order_columns: str, row_columns: str):
+        self._spark = spark
         self._span = span
-        self._orders = AppendTable(spark, f"{self.root}/orders", f"{ORDER} bigint, {_ORDER_KEYS}, days_to_ship int")
-        self._waiting = AppendTable(
-            spark, f"{self.root}/waiting", f"{ORDER} bigint, {LINE} bigint, {_LINE_KEYS}, {_MEASURES}"
-        )
-
-    def waiting_lines(self, load_no: int) -> DataFrame:
-        """Return the lines that had no header at the end of a load."""
-        return self._waiting.of_load(load_no)
-
-    def _apply(self, load_no: int, headers: DataFrame, lines: DataFrame) -> None:
-        # Orders outside the calendar are kept without a date key, so that their lines stop waiting.
-        new_orders = headers.withColumns(
+        self.orders = AppendTable(spark, f"{root}/orders", f"{ORDER} bigint, {order_columns}")
+        self.awaited = AppendTable(spark, f"{root}/awaited", f"{ORDER} bigint")
+        self.waiting = AppendTable(spark, f"{root}/waiting", f"{ORDER} bigint, {row_columns}")
+
+    def match(self, load_no: int, headers: DataFrame, rows: DataFrame, store: Callable[[DataFrame], None]) -> None:
+        """Pass the rows that this load completes to `store`, with their order's columns."""
+        # Orders outside the calendar are kept without a date key, so that their rows stop waiting.
+        orders = new_orders = headers.withColumns(
             {
                 "bk_date_key": F.when(in_calendar(self._span), date_key("order_date")),
                 "sales_person_id": F.coalesce("sales_person_id", F.lit(UNKNOWN)),
                 "days_to_ship": days_to_ship(),
             }
-        ).to(self._orders.columns)
-        new_lines = lines.withColumn("sub_total", sub_total()).to(self._waiting.columns)
-
-        orders, candidates = new_orders, new_lines
+        ).to(self.orders.columns)
+        rows = rows.to(self.waiting.columns)
         if load_no > 1:
-            # A waiting line can only match a new header, so old headers are read for new lines only.
-            orders = orders.union(near_keys(self._orders.before_load(load_no), new_lines, ORDER))
-            candidates = candidates.union(self.waiting_lines(load_no - 1))
-        completed = candidates.join(orders.where(F.col("bk_date_key").isNotNull()), ORDER)
-        run_together(
-            self.spark,
-            [
-                partial(self._store, load_no, completed),
-                partial(self._orders.write_partition, load_no, new_orders),
-                partial(self._waiting.write_partition, load_no, candidates.join(orders, ORDER, "anti")),
-            ],
-        )
-
-    @abstractmethod
-    def _store(self, load_no: int, fact_lines: DataFrame) -> None:
-        """Store the fact lines that this load completed."""
-
-
-class LineFactLoader(_MatchingLoader):
+            # A waiting row can only match a new header, so old headers are read for new rows only.
+            orders = orders.union(near_keys(self.orders.before_load(load_no), rows, ORDER))
+            rows = rows.union(self.waiting.of_load(load_no - 1))
+
+        def hold_back() -> None:
+            self.awaited.write_partition(load_no, rows.select(ORDER).distinct().join(orders, ORDER, "anti"))
+            self.waiting.write_partition(load_no, lookup(rows, self.awaited.of_load(load_no), ORDER, "semi"))
+
+        def complete() -> None:
+            store(lookup(rows, orders.where(F.col("bk_date_key").isNotNull()), ORDER))
+
+        run_together(self._spark, [complete, hold_back, partial(self.orders.write_partition, load_no, new_orders)])
+
+
+class LineFactLoader(Loader):
     """The line fact, with one partition per load. `load(number, headers, lines)` appends to it."""
 
     def __init__(self, spark: SparkSession, root: str | None = None, span: CalendarSpan = DEFAULT_SPAN):
-        super().__init__(spark, root, span)
-        columns = f"{ORDER} bigint, {LINE} bigint, {_ORDER_KEYS}, {_LINE_KEYS}, days_to_ship int, {_MEASURES}"
+        super().__init__(spark, root)
+        line_columns = f"{LINE} bigint, {_LINE_KEYS}, {_LINE_MEASURES}"
+        self.matcher = HeaderMatcher(spark, self.root, span, f"{_ORDER_KEYS}, days_to_ship int", line_columns)
+        columns = f"{ORDER} bigint, {LINE} bigint, {_ORDER_KEYS}, {_LINE_KEYS}, days_to_ship int, {_LINE_MEASURES}"
         self._fact = AppendTable(spark, f"{self.root}/fact_sales", columns)
 
     def read(self) -> DataFrame:
         return self._fact.read()
 
-    def _store(self, load_no: int, fact_lines: DataFrame) -> None:
-        self._fact.write_partition(load_no, fact_lines)
+    def _apply(self, load_no: int, headers: DataFrame, lines: DataFrame) -> None:
+        priced = lines.withColumn("sub_total", sub_total())
+        self.matcher.match(load_no, headers, priced, partial(self._fact.write_partition, load_no))
 
 
-class OrderFactLoader(_MatchingLoader):
-    """The order fact. `load(number, headers, lines)` rewrites only the months that get new lines."""
+class OrderFactLoader(Loader):
+    """The order fact. `load(number, headers, lines)` rewrites only the months that get new lines.
+
+    A load's lines are summed per order first, so those that wait for a header do so as sums.
+    """
 
     def __init__(self, spark: SparkSession, root: str | None = None, span: CalendarSpan = DEFAULT_SPAN):
-        super().__init__(spark, root, span)
-        columns = f"""{ORDER} bigint, bk_date_key int, line_item_cnt bigint, total_amount decimal(38,4),
-            inserted_load int, updated_load int"""
+        super().__init__(spark, root)
+        self.matcher = HeaderMatcher(spark, self.root, span, "bk_date_key int", _ORDER_MEASURES)
+        columns = f"{ORDER} bigint, bk_date_key int, {_ORDER_MEASURES}, inserted_load int, updated_load int"
         path = f"{self.root}/fact_sales_summary"
         self._summary = PartitionedTable(spark, path, columns, "month_key", F.expr("bk_date_key div 100"))
 
     def read(self) -> DataFrame:
         return self._summary.read().drop("month_key")
 
-    def _store(self, load_no: int, fact_lines: DataFrame) -> None:
-        additions = fact_lines.groupBy(ORDER, "bk_date_key").agg(
-            F.count("*").alias("line_item_cnt"),
-            F.sum("sub_total").alias("total_amount"),
-            F.lit(load_no).alias("inserted_load"),
-            F.lit(load_no).alias("updated_load"),
-        )
-        self._summary.merge(load_no, additions, _combine_orders)
+    def _apply(self, load_no: int, headers: DataFrame, lines: DataFrame) -> None:
+        def merge(additions: DataFrame) -> None:
+            stamped = additions.withColumns({"inserted_load": F.lit(load_no), "updated_load": F.lit(load_no)})
+            self._summary.merge(load_no, stamped, _combine_orders)
+
+        sums = lines.groupBy(ORDER).agg(F.count("*").alias("line_item_cnt"), F.sum(sub_total()).alias("total_amount"))
+        self.matcher.match(load_no, headers, sums, merge)
 
 
 def _combine_orders(parts: DataFrame) -> DataFrame:

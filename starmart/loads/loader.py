@@ -20,6 +20,9 @@ class Loader(ABC):
     session's shared folder is used.
     """
 
+    reads: tuple[str, ...] | None = None
+    """The input columns that a load uses, if it doesn't use all."""
+
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = (root or new_folder(spark, "load")).rstrip("/")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.mart.products import PRODUCT_VIEW, store_product_dimension
 from starmart.mart.staging import staged_from, staged_rows
-from starmart.operators.ordering import hot_keys
+from starmart.operators.skew import hot_keys
 from starmart.plans import dimensions, facts
 from starmart.plans.calendar import CalendarSpan, calendar
 from starmart.plans.variants import MAIN, Variant

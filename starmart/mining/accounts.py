@@ -18,11 +18,10 @@ def customer_account_groups(spark: SparkSession, source: Source) -> DataFrame:
     """
     accounts = Sources(spark, source)["sales_customer"].select("customer_id", "person_id", "store_id")
     home_stores = materialize(accounts.dropna().groupBy("person_id").agg(F.min("store_id").alias("home")))
-    linked_stores = connected_components(accounts.dropna().join(home_stores, "person_id").select("store_id", "home"))
+    homed = lookup(accounts, home_stores, "person_id", "left").withColumn("node", F.coalesce("store_id", "home"))
+    homed = materialize(homed)
+    anchored = lookup(homed, connected_components(homed.select("store_id", "home")), "node", "left")
 
-    anchored = lookup(accounts, home_stores, "person_id", "left", spread_nulls_by="customer_id")
-    anchored = anchored.withColumn("node", F.coalesce("store_id", "home"))
-    anchored = lookup(anchored, linked_stores, "node", "left", spread_nulls_by="customer_id")
     # Store, person and account ids may coincide, so a group is named by the kind of id as well.
     kind = F.when(F.col("node").isNotNull(), "store").when(F.col("person_id").isNotNull(), "person")
     named = materialize(

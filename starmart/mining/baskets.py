@@ -3,7 +3,6 @@
 from fractions import Fraction
 from math import ceil
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,21 +57,4 @@ def frequent_subcategory_sets(
     subcategories = sources["product"].select("product_id", "product_subcategory_id").dropna()
     members = _baskets(lookup(sources.lines, subcategories, "product_id"), "product_subcategory_id")
     needed = max(min_orders, ceil(min_share * members.select("basket").distinct().count()))
-
-    # Only frequent subcategories are gathered, so even the largest order gives a short list.
-    frequent = materialize(members.groupBy("item").count().where(F.col("count") >= needed))
-    baskets = materialize(
-        members.join(frequent, "item", "semi").groupBy("basket").agg(F.collect_list("item").alias("items"))
-    )
-    # FP-growth multiplies the share by the number of baskets and rounds up, which gives `needed`.
-    share = (needed - 0.5) / max(baskets.count(), needed)
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return (
-        FPGrowth(minSupport=share, numPartitions=partitions)
-        .fit(baskets)
-        .freqItemsets.select(
-            F.array_join(F.sort_array("items"), ",").alias("subcategory_ids"),
-            F.size("items").alias("set_size"),
-            F.col("freq").alias("order_cnt"),
-        )
-    )
+    return cooccurrence.frequent_sets(members, needed).toDF("subcategory_ids", "set_size", "order_cnt")

@@ -5,7 +5,9 @@ link AS MATERIALIZED (
     FROM member AS a JOIN member AS b ON a.sales_order_id = b.sales_order_id AND a.product_id <> b.product_id
     GROUP BY 1, 2
 ),
-node AS MATERIALIZED (SELECT sender AS product_id, count(*) AS neighbour_cnt, count(*) OVER () AS n FROM link GROUP BY 1),
+node AS MATERIALIZED (
+    SELECT sender AS product_id, count(*) AS neighbour_cnt, count(*) OVER () AS n FROM link GROUP BY 1
+),
 scored (iteration, product_id, n, score) AS (
     SELECT 0, product_id, n, 1 / n FROM node
     UNION ALL

@@ -2,9 +2,9 @@
 
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -73,7 +73,7 @@ def _fit_log_odds(examples: DataFrame) -> Column:
     labelled = examples.select(
         array_to_vector(F.col("features")).alias("features"), F.col("bought_again").cast("double").alias("label")
     )
-    model = LogisticRegression(regParam=0.001, tol=1e-5).fit(labelled)
+    model = GeneralizedLinearRegression(family="binomial", regParam=0.001, tol=1e-3).fit(labelled)
     # Rounding removes the noise of the summation order, so equal inputs give equal estimates.
     terms = (round(float(weight), 6) * F.col("features")[index] for index, weight in enumerate(model.coefficients))
     return sum(terms, F.lit(round(model.intercept, 6)))

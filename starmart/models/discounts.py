@@ -4,18 +4,17 @@ from functools import partial, reduce
 
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import day
 from starmart.functions.labels import channel
-from starmart.functions.money import or_zero
 from starmart.models.features import levels, token_indicators
 from starmart.operators.joins import lookup
 from starmart.plans import dimensions
-from starmart.plans.calendar import DEFAULT_SPAN, CalendarSpan, date_spine
-from starmart.plans.facts import fact_lines
+from starmart.plans.calendar import DEFAULT_SPAN, CalendarSpan
+from starmart.plans.facts import fact_lines, fact_lines_of
 from starmart.session import run_together
 from starmart.sources.tables import Source, Sources
 from starmart.storage.scratch import materialize
@@ -26,6 +25,8 @@ _MIN_CHANNEL_SHARE = 0.2
 # An offer that covers more of the calendar than this leaves too few days to compare it with.
 _MAX_COVERAGE = 0.9
 
+_EFFECT = ("special_offer_id", "sales", "baseline", "residual")
+
 
 def discount_response(spark: SparkSession, source: Source, span: CalendarSpan = DEFAULT_SPAN) -> DataFrame:
     """Per subcategory and channel, the least-squares line of quantity on discount, read at 0 and 20%.
@@ -34,12 +35,10 @@ def discount_response(spark: SparkSession, source: Source, span: CalendarSpan =
     """
     sources = Sources(spark, source)
     quantity, discount = F.col("order_qty"), F.col("unit_price_discount")
-    lines = fact_lines(sources, span).where(
-        (quantity > 0) & discount.between(0, 1) & F.col("online_order_flag").isNotNull()
-    )
     base = F.when(F.min(discount) < F.max(discount), F.regr_intercept(quantity, discount))
     return (
-        lookup(lines, dimensions.subcategorized_products(sources), "product_id")
+        fact_lines_of(dimensions.subcategorized_products(sources), sources, span)
+        .where((quantity > 0) & discount.between(0, 1) & F.col("online_order_flag").isNotNull())
         .groupBy("product_subcategory_id", channel())
         .agg(
             F.count("*").alias("line_cnt"),
@@ -52,10 +51,11 @@ def discount_response(spark: SparkSession, source: Source, span: CalendarSpan =
 def offer_uplift(spark: SparkSession, source: Source, span: CalendarSpan = DEFAULT_SPAN) -> DataFrame:
     """Estimate the extra net sales that each offer caused in the channels where it ran.
 
-    A channel's whole daily sales are modelled, so sales that an offer only took from full-price
-    lines are no uplift. Trend, month, weekday and all offers are fitted together as factors, so
-    overlapping offers share the credit. `baseline_sales` is what the offer's `channel_days` would
-    have sold without it, and `standard_error` says how far chance alone could move `uplift_sales`.
+    The logarithm of a channel's whole sales on each trading day is regressed on trend, month,
+    weekday and all offers together. So overlapping offers share the credit, and sales that an
+    offer only took from full-price lines are no uplift. `baseline_sales` is what the offer's
+    `channel_days` would have sold without it, and `standard_error` says roughly how far chance
+    alone could move `uplift_sales`.
 
     `status` is 'estimated', 'unused' (no line within its dates) or 'always_on' (no days without
     it to learn from); only estimated offers have figures.
@@ -84,7 +84,7 @@ def offer_uplift(spark: SparkSession, source: Source, span: CalendarSpan = DEFAU
             F.count("*").alias("channel_days"),
             F.sum("sales").alias("actual_sales"),
             F.sum("baseline").alias("baseline_sales"),
-            F.sqrt(F.sum(F.pow("residual", 2))).alias("standard_error"),
+            (F.avg("baseline") * F.sqrt(F.sum(F.pow("residual", 2)))).alias("standard_error"),
         )
     )
     uplift = F.col("actual_sales") - F.col("baseline_sales")
@@ -118,32 +118,33 @@ def _offer_days(usage: DataFrame, offers: DataFrame) -> DataFrame:
 
 
 def _channel_effects(name: str, usage: DataFrame, offer_days: DataFrame, span: CalendarSpan) -> DataFrame:
-    """For each offer day in one channel: its `sales`, their `baseline` and the model's `residual`."""
+    """For each offer day in one channel: its `sales`, their `baseline`, and the fit's log `residual`."""
     in_channel = F.col("channel") == name
     offer_days = offer_days.where(in_channel).withColumn("token", F.concat(F.lit("offer="), "special_offer_id"))
     season = levels(month=F.month("date"), weekday=F.dayofweek("date"))
     time = F.datediff("date", day(span.start)) / (span.end - span.start).days - 0.5
     days = materialize(
-        date_spine(usage.sparkSession, span)
-        .join(usage.where(in_channel).groupBy("date").agg(F.sum("sales").alias("sales")), "date", "left")
+        usage.where(in_channel)
+        .groupBy("date")
+        .agg(F.sum("sales").alias("sales"))
+        .where(F.col("sales") > 0)
         .join(offer_days.groupBy("date").agg(F.collect_list("token").alias("offers")), "date", "left")
-        .select("date", or_zero("sales"), F.concat(season, F.coalesce("offers", F.array())).alias("tokens"))
-        .withColumns({"time": time, "time_squared": time * time})
+        .select("date", "sales", F.concat(season, F.coalesce("offers", F.array())).alias("tokens"))
+        .withColumns({"time": time, "time_squared": time * time, "label": F.log("sales")})
     )
-    sales = F.greatest(F.col("sales").cast("double"), F.lit(0.0))
-    mean_sales = days.agg(F.avg(sales)).first()[0]
-    if not mean_sales or offer_days.isEmpty():
-        return offer_days.join(days, "date").selectExpr("special_offer_id", "sales", "0d AS baseline", "0d AS residual")
+    if days.isEmpty():
+        return offer_days.join(days, "date").select("special_offer_id", "sales", F.lit(0.0), F.lit(0.0)).toDF(*_EFFECT)
 
-    # Sales are scaled to a mean of 1, so that the small ridge penalty means the same at any volume.
+    # The small ridge penalty makes offers that run on the very same days share their effect.
     model = Pipeline(
         stages=[
             token_indicators(4000, output="indicators"),
             VectorAssembler(inputCols=["indicators", "time", "time_squared"], outputCol="features"),
-            GeneralizedLinearRegression(family="poisson", link="log", regParam=1e-4, tol=1e-3),
+            LinearRegression(regParam=1e-5, standardization=False, solver="normal"),
         ]
-    ).fit(days.withColumn("label", sales / mean_sales))
-    expected = F.col("prediction") * mean_sales
-    fitted = model.transform(days).select(*days.columns, (sales - expected).alias("residual"))
+    ).fit(days)
+    fitted = model.transform(days).select(*days.columns, F.col("prediction").alias("with_offer"))
     without_offer = offer_days.join(fitted, "date").withColumn("tokens", F.array_except("tokens", F.array("token")))
-    return model.transform(without_offer).select("special_offer_id", "sales", expected.alias("baseline"), "residual")
+    baseline = F.col("sales") * F.exp(F.col("prediction") - F.col("with_offer"))
+    residual = F.col("label") - F.col("with_offer")
+    return model.transform(without_offer).select("special_offer_id", "sales", baseline, residual).toDF(*_EFFECT)

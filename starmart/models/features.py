@@ -10,10 +10,10 @@ def levels(**factors: Column) -> Column:
     return F.array(*(F.concat_ws("=", F.lit(name), value.cast("string")) for name, value in factors.items()))
 
 
-def token_indicators(max_tokens: int, min_rows: int = 1, output: str = "features") -> CountVectorizer:
+def token_indicators(max_tokens: int, output: str = "features") -> CountVectorizer:
     """Encode the array `tokens` as 0/1 features.
 
     Only the `max_tokens` most frequent tokens get a feature, which bounds the model's size. A
     rarer or unseen token has no effect.
     """
-    return CountVectorizer(inputCol="tokens", outputCol=output, vocabSize=max_tokens, minDF=min_rows, binary=True)
+    return CountVectorizer(inputCol="tokens", outputCol=output, vocabSize=max_tokens, binary=True)

@@ -2,24 +2,27 @@
 
 from datetime import date
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import IndexToString, StringIndexer
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import midnight
-from starmart.models.features import token_indicators
 from starmart.operators.joins import lookup
 from starmart.sources.tables import Source, Sources
 from starmart.storage.scratch import materialize
 
+# A token counts as if it were also on this many products without a label, so a rare one says less.
+_DOUBT = 2
+
 
 def orphan_product_classifier(spark: SparkSession, source: Source, cutoff: date = date(2017, 1, 1)) -> DataFrame:
-    """Predict a subcategory from name and product number with naive Bayes.
+    """Predict a subcategory from the words of a product's name and the letters of its number.
 
     It learns from the products with an existing subcategory that were booked before `cutoff`.
     Those booked later come back as the 'test' set with their true label, the rest as 'orphan'.
+
+    Each token votes for the subcategories in the shares in which it was seen with them. Adding
+    the votes, where naive Bayes multiplies them, keeps brands and adjectives from drowning out
+    the one word that says what the product is.
     """
     sources = Sources(spark, source)
     actual = F.col("actual_subcategory_id")
@@ -27,29 +30,43 @@ def orphan_product_classifier(spark: SparkSession, source: Source, cutoff: date
         "product_subcategory_id", F.col("product_subcategory_id").alias("actual_subcategory_id")
     )
     product_set = F.when(actual.isNull(), "orphan").when(F.col("modified_date") < midnight(cutoff), "train")
-    products = materialize(
-        lookup(sources["product"], labels, "product_subcategory_id", "left").select(
-            "product_id", product_set.otherwise("test").alias("product_set"), actual, _tokens().alias("tokens")
-        )
+    tokens = materialize(
+        lookup(sources["product"], labels, "product_subcategory_id", "left")
+        .withColumn("token", F.explode(_tokens()))
+        .withColumns({"product_set": product_set.otherwise("test"), "token": F.xxhash64("token")})
+        .select("product_id", "product_set", actual, "token")
     )
     is_training = F.col("product_set") == "train"
-    predicted = _classify(products.where(is_training), products.where(~is_training))
-    return predicted.select(
-        "product_id", "product_set", actual, F.col("predicted").cast("long").alias("predicted_subcategory_id")
+    votes = materialize(_votes(tokens.where(is_training).select("token", actual.alias("label"))))
+
+    product = ["product_id", "product_set", actual]
+    return (
+        lookup(tokens.where(~is_training), votes, "token", "left")
+        .select(*product, F.inline_outer("votes"))
+        .groupBy(*product, "label")
+        .agg(F.sum("vote").alias("vote"))
+        .groupBy(*product)
+        .agg(F.max(F.struct("vote", "label"))["label"].alias("predicted_subcategory_id"))
     )
 
 
 def _tokens() -> Column:
-    """The words of the name, and the letters of the number. Digits are sizes and serial numbers."""
+    """The distinct tokens of a product. Digits are only sizes and serial numbers.
+
+    Every product also has the empty token, whose votes decide when no other token is known.
+    """
     words = F.regexp_extract_all(F.lower(F.upper("name")), F.lit(r"[\p{L}\p{M}]+"), 0)
     code = F.concat(F.lit("#"), F.regexp_replace(F.upper("product_number"), r"\P{L}", ""))
-    return F.array_append(words, code)
+    return F.array_union(words, F.array(code, F.lit("")))
 
 
-def _classify(training: DataFrame, others: DataFrame) -> DataFrame:
-    if training.isEmpty():
-        return others.withColumn("predicted", F.lit(None))
-    indexer = StringIndexer(inputCol="actual_subcategory_id", outputCol="label").fit(training)
-    model = Pipeline(stages=[token_indicators(1 << 16), NaiveBayes()]).fit(indexer.transform(training))
-    to_label = IndexToString(inputCol="prediction", outputCol="predicted", labels=indexer.labels)
-    return to_label.transform(model.transform(others))
+def _votes(examples: DataFrame) -> DataFrame:
+    """Each token's `votes`, one per label, in whole millionths so that their sums are exact."""
+    seen = F.sum("count").over(Window.partitionBy("token"))
+    return (
+        examples.groupBy("token", "label")
+        .count()
+        .withColumn("vote", F.floor(1e6 * F.col("count") / (seen + _DOUBT)))
+        .groupBy("token")
+        .agg(F.collect_list(F.struct("label", "vote")).alias("votes"))
+    )

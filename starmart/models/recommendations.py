@@ -16,7 +16,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import midnight
-from starmart.operators.ordering import explode_range, running_totals
+from starmart.operators.joins import lookup
+from starmart.operators.ordering import running_totals
+from starmart.operators.skew import explode_range
 from starmart.plans.calendar import DEFAULT_SPAN, CalendarSpan
 from starmart.plans.facts import fact_lines
 from starmart.session import run_together
@@ -51,7 +53,7 @@ def recommend(purchases: DataFrame, places: int) -> DataFrame:
 
     both_ways = F.stack(F.lit(2), "signature", "product_id", "product_id", "signature")
     affinities = (
-        purchases.join(customers, "customer_id")
+        lookup(purchases, customers, "customer_id")
         .select(both_ways.alias("signature", "product_id"))
         .groupBy("signature", "product_id")
         .count()
@@ -89,7 +91,7 @@ def _signatures(purchases: DataFrame, products: DataFrame) -> DataFrame:
     most_buyers = products.agg(F.max(buyers)).first()[0] or 0
     telling = F.col("times") * F.log((most_buyers + 1) / buyers) * buyers / (buyers + _HALF_TRUST_BUYERS)
     return (
-        purchases.join(products, "product_id")
+        lookup(purchases, products, "product_id")
         .groupBy("customer_id")
         .agg(F.max_by("product_id", F.struct(telling, "product_id")).alias("signature"), F.count("*").alias("owned"))
     )

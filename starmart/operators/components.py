@@ -12,7 +12,7 @@ from starmart.storage.scratch import materialize
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give every `node` of the edges a `component`: the id of one of the nodes connected to it.
 
-    `edges` has two bigint columns; a node that is only linked to itself is not returned. In each
+    `edges` has two bigint columns; rows with a null or twice the same node are ignored. In each
     pass every node merges into the member of its neighbourhood that comes first in a fresh random
     order. That shrinks any graph by a constant factor on average, so even one long chain takes a
     logarithmic number of passes, each smaller than the last.

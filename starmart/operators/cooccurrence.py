@@ -10,11 +10,13 @@ read several times. Two things keep a large basket from costing its size squared
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.ordering import spread
+from starmart.operators.joins import broadcast_if_small, lookup
+from starmart.operators.skew import among, hot_keys, salted_join, spread
 from starmart.storage.scratch import materialize
 
 TILE_ITEMS = 256
@@ -34,9 +36,9 @@ def frequent_pairs(members: DataFrame, sizes: DataFrame, min_baskets: int, tile_
     Items in fewer baskets than that are dropped first. At most `min_baskets - 1` baskets are held
     as bits, so every frequent pair still meets in one of the others.
     """
-    giants = _largest(sizes, min(min_baskets - 1, _MAX_BASKETS_AS_BITS), tile_items)
+    large, giants = _large_baskets(sizes, tile_items, min(min_baskets - 1, _MAX_BASKETS_AS_BITS))
     items = materialize(_item_stats(members, giants).where(F.col("baskets") >= min_baskets))
-    pairs = _count_pairs(members.join(items, "item", "semi"), sizes, giants, tile_items)
+    pairs = _count_pairs(lookup(members, items, "item", "semi"), large, giants)
     return (
         pairs.where(F.col("shared") + len(giants) >= min_baskets)
         .transform(_with_item_stats, items)
@@ -48,7 +50,7 @@ def frequent_pairs(members: DataFrame, sizes: DataFrame, min_baskets: int, tile_
 
 def neighbour_counts(members: DataFrame, sizes: DataFrame, tile_items: int = TILE_ITEMS) -> DataFrame:
     """For every item, the number of other items that it shares any basket with, as `neighbours`."""
-    giants = _largest(sizes, _MAX_BASKETS_AS_BITS, tile_items)
+    large, giants = _large_baskets(sizes, tile_items, _MAX_BASKETS_AS_BITS)
     items = materialize(_item_stats(members, giants))
 
     items_by_bits = dict(items.groupBy("bits").count().collect())
@@ -57,7 +59,7 @@ def neighbour_counts(members: DataFrame, sizes: DataFrame, tile_items: int = TIL
     ]
     others_in_giants = F.expr(f"greatest(array({', '.join(f'{count}L' for count in reach)})[bits] - 1, 0)")
 
-    elsewhere = _count_pairs(members, sizes, giants, tile_items).transform(_with_item_stats, items)
+    elsewhere = _count_pairs(members, large, giants).transform(_with_item_stats, items)
     return (
         items.select("item", others_in_giants.alias("neighbours"))
         .union(elsewhere.where(_shared_giants() == 0).select(F.explode(F.array("a", "b")), F.lit(1)))
@@ -73,27 +75,68 @@ def page_rank(members: DataFrame, sizes: DataFrame, iterations: int, damping: fl
     baskets, so it receives its baskets' totals less its own part in them. An iteration is
     therefore linear in the members, however large the baskets are.
     """
-    linked = materialize(members.join(sizes.where(F.col("size") > 1), "basket"))
+    linked = materialize(lookup(members, sizes.where(F.col("size") > 1), "basket"))
     items = materialize(
         linked.groupBy("item").agg(F.sum(F.col("size") - 1).alias("strength"), F.count("*").alias("baskets"))
     )
     even_share = 1 / max(items.count(), 1)
+    hot_items, hot_baskets = hot_keys(linked, "item"), hot_keys(linked, "basket")
     sent = F.col("score") / F.col("strength")
+    next_score = (1 - damping) * even_share + damping * (F.col("total") - F.col("baskets") * sent)
+
     scores = items.withColumn("score", F.lit(even_share))
     for _ in range(iterations):
-        # Stored, the totals enter the next join through a plain shuffle, whose hot keys Spark splits.
-        totals = materialize(linked.join(scores, "item").groupBy("basket").agg(F.sum(sent).alias("total")))
-        inflow = linked.join(totals, "basket").groupBy("item").agg(F.sum("total").alias("total"))
-        received = F.col("total") - F.col("baskets") * sent
-        scores = materialize(
-            scores.join(inflow, "item").withColumn("score", (1 - damping) * even_share + damping * received).drop("total")
-        )
+        totals = salted_join(linked, scores, "item", hot_items).groupBy("basket").agg(F.sum(sent).alias("total"))
+        inflow = salted_join(linked, totals, "basket", hot_baskets).groupBy("item").agg(F.sum("total").alias("total"))
+        scores = materialize(scores.join(inflow, "item").withColumn("score", next_score).drop("total"))
     return scores.select("item", "score")
 
 
-def _largest(sizes: DataFrame, count: int, tile_items: int) -> list[int]:
-    large = sizes.where(F.col("size") > tile_items).orderBy(F.desc("size"), "basket")
-    return [row.basket for row in large.take(count)]
+def frequent_sets(members: DataFrame, min_baskets: int) -> DataFrame:
+    """Every set of items found in `min_baskets` or more: `items` as "1,5,7", `size` and `baskets`.
+
+    Sets grow by one item per pass, and a basket only extends sets that are already known to be
+    frequent. A pass scans the distinct baskets and shuffles nothing but counts. FP-growth would
+    instead build a tree of all baskets with a given item in the memory of one task.
+    """
+
+    def frequent(sets: DataFrame) -> DataFrame:
+        counts = sets.groupBy("items").agg(F.sum("baskets").alias("baskets"))
+        return materialize(counts.where(F.col("baskets") >= min_baskets))
+
+    named = members.select("*", F.col("item").cast("string").alias("items"), F.lit(1).alias("baskets"))
+    levels = [frequent(named)]
+    # Only frequent items are gathered, so even the largest basket gives a short list.
+    distinct_baskets = materialize(
+        named.join(broadcast_if_small(levels[0]), "items", "semi")
+        .groupBy("basket")
+        .agg(F.sort_array(F.collect_list("item")).alias("rest"))
+        .groupBy("rest")
+        .agg(F.count("*").alias("baskets"))
+        .transform(spread)
+    )
+    sets = _extended(distinct_baskets.withColumn("items", F.lit(None).cast("string")))
+    while not levels[-1].isEmpty():
+        sets = _extended(sets.join(broadcast_if_small(levels[-1]), "items", "semi"))
+        levels.append(frequent(sets))
+    sized = (level.select("items", F.lit(size).alias("size"), "baskets") for size, level in enumerate(levels, start=1))
+    return reduce(DataFrame.union, sized)
+
+
+def _extended(sets: DataFrame) -> DataFrame:
+    """Each set once for every item in the `rest` of its basket, with that item added."""
+    return sets.select("*", F.posexplode("rest").alias("position", "item")).select(
+        F.concat_ws(",", "items", F.col("item").cast("string")).alias("items"),
+        F.slice("rest", F.col("position") + 2, F.size("rest")).alias("rest"),
+        "baskets",
+    )
+
+
+def _large_baskets(sizes: DataFrame, tile_items: int, as_bits: int) -> tuple[DataFrame, list[int]]:
+    """The number of `tiles` of each basket that needs several, and the ids of the `as_bits` largest."""
+    size = F.col("size")
+    large = materialize(sizes.where(size > tile_items).withColumn("tiles", F.ceil(size / tile_items)))
+    return large, [row.basket for row in large.orderBy(size.desc(), "basket").take(as_bits)]
 
 
 def _item_stats(members: DataFrame, giants: Sequence[int]) -> DataFrame:
@@ -112,27 +155,19 @@ def _shared_giants() -> Column:
     return F.col("bits_a").bitwiseAND(F.col("bits_b"))
 
 
-def _count_pairs(members: DataFrame, sizes: DataFrame, giants: Sequence[int], tile_items: int) -> DataFrame:
+def _count_pairs(members: DataFrame, large: DataFrame, giants: Sequence[int]) -> DataFrame:
     """The number of baskets other than `giants` that items `a < b` have `shared`."""
-    large = sizes.where(F.col("size") > tile_items).select("basket", F.ceil(F.col("size") / tile_items).alias("tiles"))
-    members = members.where(~F.col("basket").isin(*giants))
-    gathered = F.sort_array(F.collect_list("item")).alias("items")
-    small_baskets = members.join(large, "basket", "anti").groupBy("basket").agg(gathered)
     tiles = (
-        members.join(large, "basket")
+        lookup(members.where(~among("basket", giants)), large, "basket", "left")
         .groupBy("basket", "tiles", F.pmod(F.xxhash64("item"), "tiles").alias("tile"))
-        .agg(gathered)
+        .agg(F.sort_array(F.collect_list("item")).alias("items"))
     )
-
-    within_tiles = (
-        small_baskets.select("items")
-        .union(tiles.select("items"))
-        .select("items", F.posexplode("items").alias("position", "a"))
-        .select("a", F.explode(F.slice("items", F.col("position") + 2, F.size("items"))).alias("b"))
+    within_tiles = tiles.select("items", F.posexplode("items").alias("position", "a")).select(
+        "a", F.explode(F.slice("items", F.col("position") + 2, F.size("items"))).alias("b")
     )
-    # Every two tiles of a basket meet in a cell of their own.
+    # Every two tiles of a large basket meet in a cell of their own.
     tile, other = F.col("tile"), F.col("other")
-    visits = tiles.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+    visits = tiles.where(F.col("tiles") > 1).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
     lower = visits.where(tile < other).select("basket", tile, other, "items").toDF("basket", "i", "j", "xs")
     upper = visits.where(tile > other).select("basket", other, tile, "items").toDF("basket", "i", "j", "ys")
     across_tiles = (

@@ -6,35 +6,43 @@ from operator import or_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.operators.skew import hot_keys, salted_join
+
+CODE_TABLE_BYTES_SETTING = "spark.starmart.codeTableBytes"
+
 _KEY_RANGES = 32
 
 
-def broadcast_if_small(members: DataFrame) -> DataFrame:
-    """Mark `members` for broadcast if all its inputs together fit Spark's broadcast threshold.
+def fits_broadcast(members: DataFrame) -> bool:
+    """Whether all inputs of `members` together are within Spark's broadcast threshold.
 
-    Spark sizes a join as the product of its inputs, so it wouldn't plan a broadcast of a dimension
-    that is itself joined from small tables. Use this only where no step multiplies rows.
+    Spark itself sizes a join as the product of its inputs, and so never plans to broadcast a
+    dimension that is joined from small tables. The sum is a safe bound as long as no step
+    multiplies rows. Code tables of a few kilobytes fit even if automatic broadcasts are off.
     """
-    inputs = members._jdf.queryExecution().optimizedPlan().collectLeaves()
+    spark = members.sparkSession
+    inputs = members._jdf.queryExecution().analyzed().collectLeaves()
     size = sum(int(inputs.apply(index).stats().sizeInBytes()) for index in range(inputs.size()))
-    threshold = members.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return F.broadcast(members) if size <= threshold else members
+    code_table_bytes = int(spark.conf.get(CODE_TABLE_BYTES_SETTING, "65536"))
+    return size <= max(spark._jconf.autoBroadcastJoinThreshold(), code_table_bytes)
+
+
+def broadcast_if_small(members: DataFrame) -> DataFrame:
+    return F.broadcast(members) if fits_broadcast(members) else members
 
 
 def lookup(
-    rows: DataFrame, members: DataFrame, key: str, how: str = "inner", spread_nulls_by: str | None = None
+    rows: DataFrame, members: DataFrame, key: str, how: str = "inner", keys_from: DataFrame | None = None
 ) -> DataFrame:
-    """Add to each row the columns of the member with the same `key`.
+    """Join each row to the one member with its integer `key`, however many rows share that key.
 
-    Small members are broadcast. Large ones are joined by shuffle, where adaptive execution splits
-    hot keys. If the key is mostly null, `spread_nulls_by` names a well-spread column of the same
-    type that decides where such rows are shuffled to; they still match nothing.
+    Small members are broadcast. Otherwise both sides are shuffled, with hot keys salted. These are
+    found by reading the key column once more: if `rows` is costly to compute, pass the stored
+    table that its keys come from as `keys_from`.
     """
-    members = broadcast_if_small(members)
-    if spread_nulls_by is None:
-        return rows.join(members, key, how)
-    same_key = F.col(key).isNotNull() & (F.coalesce(key, spread_nulls_by) == F.col("_member"))
-    return rows.join(members.withColumnRenamed(key, "_member"), same_key, how).drop("_member")
+    if fits_broadcast(members):
+        return rows.join(F.broadcast(members), key, how)
+    return salted_join(rows, members, key, hot_keys(rows if keys_from is None else keys_from, key), how)
 
 
 def near_keys(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:

@@ -35,10 +35,10 @@ def with_unknown_member(dimension: DataFrame, key: str, **labels: str) -> DataFr
     return known.unionByName(unknown_member(dimension, key, **labels))
 
 
-def conform_key(rows: DataFrame, dimension: DataFrame, key: str, spread_nulls_by: str | None = None) -> DataFrame:
+def conform_key(rows: DataFrame, dimension: DataFrame, key: str, keys_from: DataFrame | None = None) -> DataFrame:
     """Keep every row, setting `key` to `UNKNOWN` where it is null or not in the dimension."""
     members = dimension.select(key, F.col(key).alias("_found"))
-    found = lookup(rows, members, key, "left", spread_nulls_by)
+    found = lookup(rows, members, key, "left", keys_from)
     return found.withColumn(key, F.coalesce("_found", F.lit(UNKNOWN))).drop("_found")
 
 

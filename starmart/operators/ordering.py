@@ -8,34 +8,12 @@ slices instead, runs the window in each slice, and adds what the earlier slices
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart.operators.skew import explode_range
 from starmart.storage.scratch import materialize
 
-HOT_GROUP_ROWS_SETTING = "spark.starmart.hotGroupRows"
-MAX_HOT_KEYS = 1000
-
-_SAMPLED_ROWS_PER_HOT_KEY = 100
-
-
-def hot_group_rows(spark: SparkSession) -> int:
-    """The number of rows from which one key's work is split over several tasks."""
-    return int(spark.conf.get(HOT_GROUP_ROWS_SETTING, "100000"))
-
-
-def hot_keys(rows: DataFrame, key: str) -> list[int]:
-    """Return the largest keys with about `hot_group_rows` rows or more, at most `MAX_HOT_KEYS`.
-
-    Sizes are estimated from a sample. The list only chooses between two exact ways to process a
-    key, so a wrong estimate can cost time but never changes a result.
-    """
-    threshold = hot_group_rows(rows.sparkSession)
-    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / threshold)
-    sizes = rows.select(key).dropna().sample(fraction, seed=0).groupBy(key).count()
-    largest = sizes.where(F.col("count") >= threshold * fraction).orderBy(F.desc("count"), key)
-    return sorted(row[key] for row in largest.take(MAX_HOT_KEYS))
-
 
 def window_totals(
     rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], **amounts: Column
@@ -105,23 +83,6 @@ def number_rows(
     )
 
 
-def explode_range(rows: DataFrame, first: Column, last: Column, name: str) -> DataFrame:
-    """Repeat each row for `name` = first..last, where first <= last. Long ranges go to many tasks."""
-    step = hot_group_rows(rows.sparkSession)
-    chunks = spread(rows.withColumn("_from", F.explode(F.sequence(first, last, F.lit(step)))))
-    numbers = F.sequence("_from", F.least(F.col("_from") + (step - 1), last))
-    return chunks.withColumn(name, F.explode(numbers)).drop("_from")
-
-
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal rows out over all shuffle partitions, ahead of a step that multiplies them.
-
-    The fixed number keeps adaptive execution from merging partitions that only look small.
-    """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(partitions, *rows.columns)
-
-
 def quantile_at(value: str, through: str, fraction: Fraction) -> Column:
     """Aggregate rows with a running count to the value at position `n * fraction`, rounded up."""
     reached = F.col(through) * fraction.denominator >= F.col(f"{through}_total") * fraction.numerator

@@ -120,7 +120,8 @@ def subcategorized_products(sources: Sources) -> DataFrame:
 def known_sales_people(sources: Sources) -> DataFrame:
     """The salespeople who have a person record, with their full names."""
     role = sources["sales_person"].select("business_entity_id")
-    return lookup(sources["person"], role, "business_entity_id").select(
+    people = sources["person"].join(role, "business_entity_id")
+    return people.select(
         F.col("business_entity_id").alias("sales_person_id"),
         F.expr(full_name_sql()).alias("sales_person"),
         "person_type",

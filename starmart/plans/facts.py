@@ -9,11 +9,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.dates import DAYS_TO_SHIP_SQL, is_midnight
+from starmart.functions.dates import DAYS_TO_SHIP_SQL, date_key_sql, is_midnight
 from starmart.functions.money import MONEY, MONEY_SUM, sub_total_sql
 from starmart.operators.joins import lookup
 from starmart.operators.keys import UNKNOWN
 from starmart.operators.ordering import number_rows, window_totals
+from starmart.operators.skew import among, among_sql
 from starmart.plans.calendar import CalendarSpan
 from starmart.plans.variants import Variant
 from starmart.sources.tables import Sources
@@ -40,7 +41,7 @@ def sales_view(variant: Variant, long_orders: Sequence[int] = ()) -> str:
     ordinary = _select_fact_lines(variant, "@stg.sales_order_detail", numbering)
     if not long_orders:
         return ordinary
-    is_long = f"{ORDER} IN ({', '.join(map(str, long_orders))})"
+    is_long = among_sql(ORDER, long_orders)
     # The filter leaves one header per listed order, so the headers are few enough to broadcast.
     long = _select_fact_lines(variant, "@stg.long_order_lines", "line_item", hint="/*+ BROADCAST(dated) */")
     return f"{ordinary} WHERE NOT {is_long} UNION ALL {long} WHERE {is_long}"
@@ -56,21 +57,21 @@ def _select_fact_lines(variant: Variant, lines: str, line_item: str, hint: str =
                {sub_total_sql(variant.discount_sign)} AS sub_total, {line_total} AS line_total
         FROM {lines}
         JOIN (
-            SELECT /*+ BROADCAST(days) */ header.*, days.bk_date_key
-            FROM @stg.sales_order_header AS header
-            JOIN @dim.calendar AS days ON header.order_date = CAST(days.date AS timestamp_ntz)
+            SELECT /*+ BROADCAST(days) */ *, {date_key_sql("order_date")} AS bk_date_key
+            FROM @stg.sales_order_header
+            SEMI JOIN @dim.calendar AS days ON order_date = CAST(days.date AS timestamp_ntz)
         ) AS dated USING (sales_order_id)
     """
 
 
 def number_long_orders(lines: DataFrame, long_orders: Sequence[int], **amounts: Column) -> DataFrame:
     """The lines of the listed orders with their `line_item`, computed by many tasks."""
-    return number_rows(lines.where(F.col(ORDER).isin(*long_orders)), [ORDER], [LINE], "line_item", **amounts)
+    return number_rows(lines.where(among(ORDER, long_orders)), [ORDER], [LINE], "line_item", **amounts)
 
 
 def numbered_lines(lines: DataFrame, orders: DataFrame, long_orders: Sequence[int], **amounts: Column) -> DataFrame:
     """Join lines to `orders` and number them as the line fact does, with optional running totals."""
-    is_long = F.col(ORDER).isin(*long_orders)
+    is_long = among(ORDER, long_orders)
     ordinary = lines.where(~is_long).join(orders, ORDER)
     numbered = window_totals(ordinary, [ORDER], [LINE], line_item=F.lit(1), **amounts)
     if not long_orders:
@@ -90,12 +91,13 @@ def dated_orders(headers: DataFrame, span: CalendarSpan) -> DataFrame:
 
 
 def fact_lines(sources: Sources, span: CalendarSpan) -> DataFrame:
-    """Every fact line with its own columns and those of its order, unnumbered.
+    """Every fact line with its own columns and those of its order, unnumbered."""
+    return lookup(sources.lines, dated_orders(sources.headers, span), ORDER)
 
-    Adaptive execution splits a very long order in this join, provided that the next step groups
-    by something other than the order. To group by order, use `total_by_order`.
-    """
-    return sources.lines.join(dated_orders(sources.headers, span), ORDER)
+
+def fact_lines_of(products: DataFrame, sources: Sources, span: CalendarSpan) -> DataFrame:
+    """The fact lines whose product is among `products`, with that table's columns."""
+    return lookup(fact_lines(sources, span), products, "product_id", keys_from=sources.lines)
 
 
 def total_by_order(lines: DataFrame, orders: DataFrame, *keys: str, **measures: Column) -> DataFrame:

@@ -75,7 +75,7 @@ def fact_rejected_lines(
         .when(~is_midnight("order_date"), "time_of_day")
     )
     rejected = (
-        sources.lines.join(sources.headers.select(ORDER, "order_date"), ORDER, "left")
+        lookup(sources.lines, sources.headers.select(ORDER, "order_date"), ORDER, "left")
         .select(ORDER, LINE, "order_date", "line_total", reason.alias("reason"))
         .where(F.col("reason").isNotNull())
     )

@@ -53,7 +53,7 @@ def line_pricing_audit(spark: SparkSession, source: Source) -> DataFrame:
     """The distinct lines whose offer didn't apply, or whose billed total is off by more than 0.0001."""
     sources = Sources(spark, source)
     offers = dimensions.special_offers(sources).withColumn("special_offer_id", F.col("bk_spec_offer_id"))
-    dated = sources.lines.join(sources.headers.select(ORDER, F.to_date("order_date").alias("date")), ORDER)
+    dated = lookup(sources.lines, sources.headers.select(ORDER, F.to_date("order_date").alias("date")), ORDER)
 
     quantity = F.col("order_qty")
     breaches = {

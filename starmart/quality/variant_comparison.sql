@@ -6,7 +6,8 @@ WITH fact AS (
 priced AS (
     SELECT strftime(order_date, '%Y%m')::INT AS month_key,
            round(order_qty * unit_price * (1 - unit_price_discount), 4)::DECIMAL(19, 4) AS main,
-           if(year(date) <= 2014, round(order_qty * unit_price * (1 + unit_price_discount), 4)::DECIMAL(19, 4), NULL) AS alt
+           if(year(date) <= 2014,
+              round(order_qty * unit_price * (1 + unit_price_discount), 4)::DECIMAL(19, 4), NULL) AS alt
     FROM fact
 )
 SELECT month_key, count(*) AS main_lines, count(alt) AS alt_lines, count(*) FILTER (main <> alt) AS differing_lines,

@@ -11,7 +11,8 @@ categorized AS (
     JOIN product_category USING (product_category_id)
 ),
 lines AS (SELECT *, year(date)::INT AS year FROM fact JOIN categorized USING (product_id))
-SELECT year, ['subcategory', 'category', NULL, 'total'][grouping(product_category_id, product_subcategory_id) + 1] AS level,
+SELECT year,
+       ['subcategory', 'category', NULL, 'total'][grouping(product_category_id, product_subcategory_id) + 1] AS level,
        coalesce(product_subcategory_id, product_category_id, 0) AS member_id,
        coalesce(subcategory_name, category_name, 'All') AS member_name,
        count(DISTINCT sales_order_id) AS order_cnt, count(DISTINCT customer_id) AS customer_cnt,

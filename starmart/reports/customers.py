@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.dates import day, month_key
 from starmart.functions.money import SALES
-from starmart.operators.joins import lookup
+from starmart.operators.joins import broadcast_if_small
 from starmart.operators.ordering import exact_quantiles
 from starmart.plans import dimensions
 from starmart.plans.calendar import DEFAULT_SPAN, CalendarSpan
@@ -77,7 +77,7 @@ def sold_to_lifetime_sales(spark: SparkSession, source: Source, span: CalendarSp
     parties = dimensions.sold_to_parties(sources).where(F.col("sold_to_id").isNotNull())
     previous_day = F.lag("date").over(Window.partitionBy(*party).orderBy("date"))
     return (
-        lookup(account_days, parties, "customer_id")
+        account_days.join(broadcast_if_small(parties), "customer_id")
         .groupBy(*party, "date")
         .agg(*sums)
         .withColumn("gap", F.datediff("date", previous_day))

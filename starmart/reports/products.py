@@ -77,7 +77,7 @@ def top_products_per_category(
     # Spark applies the rank filter in every task before the shuffle, so a category stays small.
     best_first = Window.partitionBy("year", "product_category_id").orderBy(F.desc("total_sales"), "product_id")
     return (
-        lookup(sold, products, "product_id")
+        sold.join(broadcast_if_small(products), "product_id")
         .withColumn("sales_rank", F.row_number().over(best_first))
         .where(F.col("sales_rank") <= places)
         .select("year", "product_category_id", "sales_rank", "product_id", "product_name", "units", "total_sales")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starmart.operators.joins import lookup
+from starmart.operators.joins import broadcast_if_small
 from starmart.operators.ordering import running_totals
 from starmart.plans import dimensions
 from starmart.plans.calendar import DEFAULT_SPAN, CalendarSpan
@@ -21,7 +21,8 @@ def sales_person_ranking(spark: SparkSession, source: Source, span: CalendarSpan
         .agg(F.count("*").alias("order_cnt"), F.sum("total_sales").alias("total_sales"))
     )
     columns = ["year", "sales_person_id", "sales_person", "order_cnt", "total_sales"]
-    results = materialize(lookup(sold, dimensions.known_sales_people(sources), "sales_person_id").select(*columns))
+    people = broadcast_if_small(dimensions.known_sales_people(sources))
+    results = materialize(sold.join(people, "sales_person_id").select(*columns))
 
     ties = results.groupBy("year", "total_sales").agg(F.count("*").alias("tied"))
     places = running_totals(ties, ["year"], [F.desc("total_sales")], at_or_above=F.col("tied"))

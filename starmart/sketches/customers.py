@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.operators.joins import lookup
 from starmart.operators.keys import UNKNOWN
 from starmart.operators.ordering import running_totals
 from starmart.plans import dimensions
 from starmart.plans.calendar import DEFAULT_SPAN, CalendarSpan
-from starmart.plans.facts import fact_lines
+from starmart.plans.facts import fact_lines_of
 from starmart.sources.tables import Source, Sources
 from starmart.storage.catalog import Mart
 
@@ -53,7 +52,7 @@ def approx_subcategory_customer_overlap(
     """
     sources = Sources(spark, source)
     sketches = (
-        lookup(fact_lines(sources, span), dimensions.subcategorized_products(sources), "product_id")
+        fact_lines_of(dimensions.subcategorized_products(sources), sources, span)
         .groupBy(F.col("product_subcategory_id").alias("subcategory"))
         .agg(F.hll_sketch_agg("customer_id", PRECISION).alias("buyers"))
     )

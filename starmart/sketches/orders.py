@@ -6,6 +6,7 @@ from math import ceil
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.functions.money import SALES
 from starmart.plans.calendar import DEFAULT_SPAN, CalendarSpan
 from starmart.reports.orders import order_values
 from starmart.sources.tables import Source, Sources
@@ -14,6 +15,9 @@ from starmart.storage.scratch import materialize
 # A percentile's rank is off by at most 1 / _QUANTILE_ACCURACY of its group.
 _QUANTILE_ACCURACY = 2000
 
+# The sketch holds doubles, which keep all six decimals of an amount only below this.
+_EXACT_AS_DOUBLE = 1e9
+
 # With 8,192 counters a frequency is off by at most 3.5 / 8,192, or 0.043%, of all rows.
 _TRACKED_PRODUCTS = 6000
 _MERGE_GROUPS = 256
@@ -27,21 +31,20 @@ def approx_order_value_quantiles(
 ) -> DataFrame:
     """Estimate percentiles of order value per year and channel; each is the value of a real order."""
     group = ["year", "channel"]
-    orders = materialize(order_values(Sources(spark, source), span).select(*group, "total_sales"))
-    orders = orders.withColumn("estimate", F.col("total_sales").cast("double"))
+    orders = order_values(Sources(spark, source), span).withColumn("estimate", F.col("total_sales").cast("double"))
     shares = [percentile / 100 for percentile in percentiles]
-    estimates = (
+    estimates = materialize(
         orders.groupBy(*group)
         .agg(F.count("*").alias("order_cnt"), F.percentile_approx("estimate", shares, _QUANTILE_ACCURACY).alias("all"))
         .select(*group, "order_cnt", F.posexplode("all").alias("position", "estimate"))
+        .withColumn("percentile", F.get(F.lit(list(percentiles)), "position"))
     )
-    # The sketch holds doubles, which lose the last decimals of large amounts, so the exact amount
-    # is looked up again. There are only a few estimates for each year of the calendar.
-    return (
-        orders.join(F.broadcast(estimates), [*group, "estimate"])
-        .groupBy(*group, F.get(F.lit(list(percentiles)), "position").alias("percentile"), "order_cnt")
-        .agg(F.min("total_sales").alias("order_value"))
-    )
+    key = [*group, "percentile", "order_cnt"]
+    if estimates.where(F.abs("estimate") >= _EXACT_AS_DOUBLE).isEmpty():
+        return estimates.select(*key, F.col("estimate").cast(SALES).alias("order_value"))
+    # The exact amounts are looked up again. There are only a few for each year of the calendar.
+    matches = orders.join(F.broadcast(estimates), [*group, "estimate"])
+    return matches.groupBy(*key).agg(F.min("total_sales").alias("order_value"))
 
 
 def approx_frequent_products(spark: SparkSession, source: Source, min_share: float = 0.005) -> DataFrame:

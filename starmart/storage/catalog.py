@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.functions.labels import sql_text
 from starmart.plans.views import bind
+from starmart.storage.files import Location
 from starmart.storage.scratch import new_folder
 
 
@@ -22,7 +23,8 @@ class Mart:
     def __init__(self, spark: SparkSession, root: str | None = None, name: str | None = None):
         """Without `root` or `name`, the mart gets a fresh one, in the session's shared folder."""
         self.spark = spark
-        self.root = (root or new_folder(spark, "mart")).rstrip("/")
+        # The catalog would resolve a relative path against its own warehouse folder.
+        self.root = Location(spark, root or new_folder(spark, "mart")).absolute()
         self.name = name or f"mart_{uuid4().hex[:12]}"
         if not re.fullmatch(r"[A-Za-z]\w*", self.name, re.ASCII):
             raise ValueError(f"a mart's name must be a plain identifier, not {self.name!r}")

@@ -10,6 +10,10 @@ class Location:
         self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def absolute(self) -> str:
+        """Return the path, resolved against the working directory if it is relative."""
+        return (self._path if self._path.isAbsolute() else self._fs.makeQualified(self._path)).toString()
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
@@ -20,6 +24,11 @@ class Location:
     def entry_count(self) -> int:
         return len(self._fs.listStatus(self._path)) if self.exists() else 0
 
+    def first_entry(self) -> str | None:
+        """Return the path of one thing in the folder, or None if there is nothing."""
+        entries = self._fs.listStatus(self._path) if self.exists() else []
+        return entries[0].getPath().toString() if len(entries) else None
+
     def signature(self) -> list[int]:
         """Return size, file count and modification time, which change when the data is replaced."""
         summary = self._fs.getContentSummary(self._path)

@@ -30,7 +30,10 @@ class _Folders:
 
     def write_partition(self, value: int, rows: DataFrame) -> None:
         """Make `rows` the whole content of one partition."""
-        rows.to(self.columns).write.mode("overwrite").parquet(f"{self.path}/{self.partition}={value}")
+        rows.to(self.columns).write.mode("overwrite").parquet(self._folder(value))
+
+    def _folder(self, value: int) -> str:
+        return f"{self.path}/{self.partition}={value}"
 
 
 class AppendTable(_Folders):
@@ -40,7 +43,8 @@ class AppendTable(_Folders):
         super().__init__(spark, path, columns, "load_no")
 
     def of_load(self, load_no: int) -> DataFrame:
-        return self.read().where(F.col("load_no") == load_no).drop("load_no")
+        """Return what one load wrote, without listing the files of the others."""
+        return self.spark.read.schema(self.columns).parquet(self._folder(load_no))
 
     def before_load(self, load_no: int) -> DataFrame:
         """Return what earlier loads wrote, ignoring anything left by a failed try of this one."""
@@ -64,11 +68,12 @@ class PartitionedTable(_Folders):
 
     def replace_partitions(self, values: Collection[int], rows: DataFrame) -> None:
         """Make `rows` the content of the listed partitions and leave all other files as they are."""
-        rows = rows.where(self._rule.isin(*values))
-        self._overwrite(rows, "dynamic")
-        for emptied in set(values) - set(self._partitions_of(rows)):
-            if Location(self.spark, f"{self.path}/{self.partition}={emptied}").exists():
-                self.write_partition(emptied, rows.limit(0))
+        old_files = {value: Location(self.spark, self._folder(value)).first_entry() for value in values}
+        self._overwrite(rows.where(self._rule.isin(*values)), "dynamic")
+        # Spark only replaces the partitions that get rows. Any other still has its old files.
+        for value, old_file in old_files.items():
+            if old_file and Location(self.spark, old_file).exists():
+                self.write_partition(value, rows.limit(0))
 
     def merge(self, load_no: int, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Upsert one load. `combine` reduces stored rows and `changes` together to the new rows."""

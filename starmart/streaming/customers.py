@@ -17,6 +17,8 @@ _ORDER_ATTRIBUTES = ("online_order_flag", "territory_id", "sales_person_id")
 class LatestOrderLoader(Loader):
     """Each customer's number of orders and latest order, by order date and then id, not by arrival."""
 
+    reads = ("customer_id", ORDER, "order_date", *_ORDER_ATTRIBUTES)
+
     def __init__(self, spark: SparkSession, root: str | None = None):
         super().__init__(spark, root)
         order = schema_ddl("sales_order_header", [ORDER, "order_date", *_ORDER_ATTRIBUTES])
@@ -45,6 +47,8 @@ def _keep_latest(orders: DataFrame) -> DataFrame:
 class BuyingSpellLoader(Loader):
     """Each customer's runs of order days that are at most `max_gap_days` apart."""
 
+    reads = ("customer_id", "order_date")
+
     def __init__(self, spark: SparkSession, root: str | None = None, max_gap_days: int = 90):
         super().__init__(spark, root)
         self._max_gap_days = max_gap_days

@@ -63,10 +63,11 @@ class LineStagingLoader(Loader):
 class OrderTotalsLoader(Loader):
     """One row per order with the totals of its distinct lines, with or without a header."""
 
+    reads = (LINE, ORDER, "order_qty", "line_total", "modified_date")
+
     def __init__(self, spark: SparkSession, root: str | None = None):
         super().__init__(spark, root)
-        counted = schema_ddl("sales_order_detail", [LINE, ORDER, "order_qty", "line_total", "modified_date"])
-        self._counted = AppendTable(spark, f"{self.root}/counted_lines", counted)
+        self._counted = AppendTable(spark, f"{self.root}/counted_lines", schema_ddl("sales_order_detail", self.reads))
         columns = f"""{ORDER} bigint, line_item_cnt bigint, units bigint, total_sales decimal(38,6),
             first_modified timestamp_ntz, last_modified timestamp_ntz"""
         self._totals = PartitionedTable(spark, f"{self.root}/order_totals", columns, "bucket", key_bucket(ORDER))

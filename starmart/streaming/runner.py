@@ -16,9 +16,9 @@ from starmart.storage.files import Location
 
 
 def file_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
-    """Stream the Parquet files that land in `folder`, under the declared schema of `table`."""
+    """Stream the Parquet files that land in or below `folder`, under the declared schema of `table`."""
     Location(spark, folder).make_folder()
-    reader = spark.readStream.schema(schema_ddl(table))
+    reader = spark.readStream.schema(schema_ddl(table)).option("recursiveFileLookup", True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)
@@ -31,12 +31,13 @@ def follow(loader: Loader, *streams: DataFrame, interval: str | None = None) ->
     when it has caught up. Its checkpoint lies in the loader's folder, so a later call resumes it.
     Spark repeats a batch that was cut short under the same number, which the loader applies once.
     """
-    tagged = [stream.withColumn("_input", F.lit(position)) for position, stream in enumerate(streams)]
+    # Spark can't prune the columns of a batch, so the unused ones are dropped from the stream.
+    columns = [[name for name in stream.columns if name in (loader.reads or stream.columns)] for stream in streams]
+    tagged = [stream.select(*columns[place], F.lit(place).alias("_input")) for place, stream in enumerate(streams)]
     combined = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tagged)
-    columns = [stream.columns for stream in streams]
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        inputs = [batch.where(F.col("_input") == position).select(*names) for position, names in enumerate(columns)]
+        inputs = [batch.where(F.col("_input") == place).select(*names) for place, names in enumerate(columns)]
         loader.load(batch_id + 1, *inputs)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
@@ -45,16 +46,22 @@ def follow(loader: Loader, *streams: DataFrame, interval: str | None = None) ->
 
 
 def replay(loader: Loader, sources: Sources, *tables: str, loads: Sequence[Load] = HISTORY) -> DataFrame:
-    """Stream the history of source tables into a new loader, and return its table.
+    """Stream the history of source tables into a loader, and return its table.
 
-    The rows land in `<root>/landing/<table>` one load at a time. The stream stops after each and
-    resumes from its checkpoint for the next; `follow` can then carry on with live deliveries.
+    The rows land in `<root>/landing/<table>` one load at a time, each only once even if the replay
+    is run again. The stream stops after each and resumes from its checkpoint for the next;
+    `follow` can then carry on with live deliveries to the same folders.
     """
     spark = loader.spark
     folders = {table: f"{loader.root}/landing/{table}" for table in tables}
     streams = [file_stream(spark, folder, table) for table, folder in folders.items()]
+
+    def land(table: str, load: Load) -> None:
+        writer = load.new_rows(sources[table]).write.mode("overwrite")
+        path = f"{folders[table]}/load-{load.number}"
+        loader.journal.once(f"landed-{table}-{load.number}", partial(writer.parquet, path))
+
     for load in loads:
-        writers = {folder: load.new_rows(sources[table]).write for table, folder in folders.items()}
-        run_together(spark, [partial(writer.parquet, folder, "append") for folder, writer in writers.items()])
+        run_together(spark, [partial(land, table, load) for table in tables])
         follow(loader, *streams).awaitTermination()
     return loader.read()

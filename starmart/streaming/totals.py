@@ -29,6 +29,8 @@ def _add_up(keys: Sequence[str], parts: DataFrame) -> DataFrame:
 class DailySalesLoader(Loader):
     """Fact lines and sales per order day, country and channel. Headers and territories are at rest."""
 
+    reads = (ORDER, "line_total")
+
     def __init__(self, sources: Sources, root: str | None = None, span: CalendarSpan = DEFAULT_SPAN):
         super().__init__(sources.spark, root)
         self._orders = dated_orders(sources.headers, span)
@@ -52,6 +54,8 @@ class DemandLoader(Loader):
     unknown or has no subcategory counts under the unknown member.
     """
 
+    reads = ("product_id", "order_qty", "line_total", "modified_date")
+
     def __init__(self, sources: Sources, root: str | None = None, weeks: int = 4):
         super().__init__(sources.spark, root)
         self._products = sources["product"].select("product_id", "product_subcategory_id")

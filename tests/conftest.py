@@ -3,7 +3,8 @@ import os
 import pytest
 
 from starmart import build_session
-from starmart.operators.ordering import HOT_GROUP_ROWS_SETTING
+from starmart.operators.joins import CODE_TABLE_BYTES_SETTING
+from starmart.operators.skew import HOT_GROUP_ROWS_SETTING
 from tests.odd_rows import odd_tables
 from tests.rows import write_source
 
@@ -35,6 +36,7 @@ def strained(spark):
     """
     session = spark.newSession()
     session.conf.set(HOT_GROUP_ROWS_SETTING, "25")
+    session.conf.set(CODE_TABLE_BYTES_SETTING, "0")
     session.conf.set("spark.sql.shuffle.partitions", "4")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")

@@ -49,7 +49,7 @@ def test_subtotal_equals_exact_arithmetic_at_every_magnitude(spark):
         )
         for number in range(2000)
     ]
-    exact = [row["order_qty"] * Fraction(row["unit_price"]) * (1 - Fraction(row["unit_price_discount"])) for row in rows]
+    exact = [row["order_qty"] * Fraction(row["unit_price"]) * Fraction(1 - row["unit_price_discount"]) for row in rows]
     result = frame(spark, "sales_order_detail", rows).select("sales_order_detail_id", sub_total())
     assert rows_of(result) == list(enumerate(map(to_money, exact)))
 

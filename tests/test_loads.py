@@ -53,7 +53,7 @@ def test_lines_wait_for_their_header_and_earlier_loads_stay_untouched(spark):
     loader.load(3, *delivery(spark, [header(2)], [line(1, 1)]))
 
     assert rows_of(loader.read().select("sales_order_detail_id", "load_no")) == [(1, 1), (1, 3), (2, 3)]
-    assert rows_of(loader.waiting_lines(3).select("sales_order_detail_id")) == [(3,)]
+    assert rows_of(loader.matcher.waiting.of_load(3).select("sales_order_detail_id")) == [(3,)]
     assert first_files < data_files(f"{loader.root}/fact_sales")
 
 
@@ -107,7 +107,8 @@ def test_placeholders_are_completed_and_accounts_updated(spark):
 
     loader = CustomerLoader(spark)
     assert load(1, [account(1, 10, 20)], [1, 2]) == [(1, 10, 20, 1, "regular"), (2, None, None, 1, "placeholder")]
-    assert load(2, [account(1, 11), account(2, 12)], [1]) == [(1, 11, None, 1, "regular"), (2, 12, None, 1, "completed")]
+    updated = load(2, [account(1, 11), account(2, 12)], [1])
+    assert updated == [(1, 11, None, 1, "regular"), (2, 12, None, 1, "completed")]
 
 
 def test_surrogate_keys_never_change_and_leave_no_gaps(strained):

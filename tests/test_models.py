@@ -3,6 +3,7 @@
 import random
 from collections import Counter, defaultdict
 from datetime import date, timedelta
+from decimal import Decimal
 from itertools import islice
 
 import numpy as np
@@ -86,7 +87,8 @@ def test_shipping_model_beats_the_mean(spark, request, case):
     orders = table(days_to_ship_model(spark, folder))
     assert [(len(orders),)] == query(folder, "SELECT count(*) FROM sales_order_header WHERE year(order_date) >= 2017")
     shipped = orders[orders.actual_days >= 0]
-    assert (shipped.actual_days - shipped.predicted_days).abs().mean() <= 0.5 * (shipped.actual_days - mean).abs().mean()
+    error = (shipped.actual_days - shipped.predicted_days).abs().mean()
+    assert error <= 0.5 * (shipped.actual_days - mean).abs().mean()
 
 
 def test_shipping_model_ignores_later_ship_dates_and_handles_unseen_keys(spark, source):
@@ -113,8 +115,8 @@ def test_repeat_purchase_model_learns_nothing_from_later_orders(spark, medium_di
     earlier = {"sales_order_header": Sources(spark, medium_dir).headers.where("year(order_date) < 2017")}
     full, cut = (rows_of(repeat_purchase_model(spark, source).drop("bought_again")) for source in (medium_dir, earlier))
     assert full == cut
-    prior_sql = "SELECT customer_id, count(*) FROM sales_order_header WHERE year(order_date) < 2017 GROUP BY 1 ORDER BY 1"
-    assert [row[:2] for row in full] == query(medium_dir, prior_sql)
+    prior_sql = "SELECT customer_id, count(*) FROM sales_order_header WHERE year(order_date) < 2017 GROUP BY 1"
+    assert [row[:2] for row in full] == sorted(query(medium_dir, prior_sql))
 
 
 def test_forecast_beats_last_years_mean_without_seeing_its_own_year(spark, large_dir):
@@ -125,7 +127,8 @@ def test_forecast_beats_last_years_mean_without_seeing_its_own_year(spark, large
     assert len(months) == 12 * query(large_dir, "SELECT count(*) FROM sales_territory")[0][0]
     assert sum(row[2] for row in months) == sum(yearly[territory, 2017] for territory in territories)
     error = sum(abs(float(actual) - forecast) for _, _, actual, forecast in months)
-    assert error <= 0.8 * float(sum(abs(actual - yearly[territory, 2016] / 12) for territory, _, actual, _ in months if actual))
+    flat_error = sum(abs(actual - Decimal(yearly[territory, 2016]) / 12) for territory, _, actual, _ in months)
+    assert error <= 0.8 * float(flat_error)
     assert {forecast for territory, _, _, forecast in months if not yearly[territory, 2016]} == {0}
 
     sources = Sources(spark, large_dir)
@@ -139,12 +142,12 @@ def test_classifier_labels_held_out_products_whatever_the_case_of_their_names(sp
     predicted = rows_of(orphan_product_classifier(spark, large_dir))
     right = [actual == guess for _, product_set, actual, guess in predicted if product_set == "test"]
     assert len(right) >= 500
-    assert sum(right) >= 0.65 * len(right)
+    assert sum(right) >= 0.72 * len(right)
 
     sources = Sources(spark, large_dir)
     shouted = sources["product"].withColumn("name", F.concat(F.lit(" "), F.upper("name")))
-    again = orphan_product_classifier(spark, {"product": shouted, "product_subcategory": sources["product_subcategory"]})
-    assert rows_of(again) == predicted
+    tables = {"product": shouted, "product_subcategory": sources["product_subcategory"]}
+    assert rows_of(orphan_product_classifier(spark, tables)) == predicted
 
 
 def test_classifier_with_one_label_or_none(spark, source):
@@ -210,9 +213,12 @@ def test_uplift_recovers_planted_effects_under_trend_season_and_overlap(spark, s
         sales *= np.prod([1 + planted[offer][2] for offer in running]) * generator.uniform(0.95, 1.05)
         headers.append(header(number, today.isoformat()))
         lines.append(line(number, number, price=f"{sales:.2f}", special_offer_id=generator.choice([1, *running])))
-    periods = {1: ("2010-01-01", "2019-01-01"), 6: ("2012-01-01", "2012-02-01"), 7: ("2020-01-01", "2020-02-01"), **planted}
-    offers = [(offer, "Sale", "0.1", "Fair", "Any", str(first), str(last), 1) for offer, (first, last, *_) in periods.items()]
-    folder = source(sales_order_header=headers, sales_order_detail=lines, special_offer=listed("special_offer", *offers))
+    others = {1: ("2010-01-01", "2019-01-01"), 6: ("2012-01-01", "2012-02-01"), 7: ("2020-01-01", "2020-02-01")}
+    offers = listed(
+        "special_offer",
+        *((offer, "Sale", "0.1", "Fair", "Any", *map(str, terms[:2])) for offer, terms in (planted | others).items()),
+    )
+    folder = source(sales_order_header=headers, sales_order_detail=lines, special_offer=offers)
 
     result = table(offer_uplift(spark, folder)).set_index("special_offer_id")
     assert result.status.to_dict() == {1: "always_on", 6: "unused", 7: "unused", **dict.fromkeys(planted, "estimated")}

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from starmart.operators import cooccurrence
 from starmart.operators.components import connected_components
-from starmart.operators.joins import broadcast_if_small, lookup, near_keys
+from starmart.operators.joins import fits_broadcast, lookup, near_keys
 from starmart.operators.keys import DuplicateKeyError, conform_key, require_unique, with_unknown_member
-from starmart.operators.ordering import exact_quantiles, explode_range, hot_keys, number_rows, running_totals
+from starmart.operators.ordering import exact_quantiles, number_rows, running_totals
+from starmart.operators.skew import explode_range, hot_keys
 from starmart.storage.scratch import materialize
 from tests.support import plan_of, rows_of
 
@@ -129,18 +130,25 @@ def test_a_basket_of_all_items_is_not_paired_up(spark):
     assert rows_of(cooccurrence.neighbour_counts(members, sizes).groupBy("neighbours").count()) == [(items - 1, items)]
 
 
-def test_spread_null_keys_still_match_nothing(strained):
-    rows = numbers(strained, "id key", [(1, None), (2, 1), (3, 9)])
-    found = lookup(rows, numbers(strained, "key value", [(1, 10), (3, 30)]), "key", "left", spread_nulls_by="id")
-    assert rows_of(found) == [(1, None, None), (2, 1, 10), (3, 9, None)]
+@pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
+def test_salted_lookup_equals_a_plain_join(strained, how):
+    keys = [1] * 100 + [404] * 100 + [None] * 100 + list(range(10))
+    rows = numbers(strained, "id key", list(enumerate(keys)))
+    members = numbers(strained, "key value", [(1, 10), (3, 30), (None, 0)])
+    assert rows_of(lookup(rows, members, "key", how)) == rows_of(rows.join(members, "key", how))
 
 
-def test_only_small_members_are_marked_for_broadcast(spark):
-    def is_marked(members):
-        return "broadcast" in broadcast_if_small(members)._jdf.queryExecution().analyzed().toString()
+@pytest.mark.parametrize("key", [7, None])
+def test_exact_copies_are_looked_up_by_several_tasks(strained, key):
+    copies = strained.range(0, 3200, numPartitions=32).select(F.when(F.col("id") >= 0, key).cast("long").alias("id"))
+    tasks = rows_of(lookup(materialize(copies), strained.range(10), "id", "left").select("id", F.spark_partition_id()))
+    assert len(tasks) == 3200
+    assert max(Counter(tasks).values()) <= 2400
 
-    assert is_marked(spark.range(50_000).join(spark.range(50_000), "id"))
-    assert not is_marked(spark.range(10**9))
+
+def test_a_join_of_small_tables_fits_a_broadcast_and_a_large_table_does_not(spark):
+    assert fits_broadcast(spark.range(50_000).join(spark.range(50_000), "id"))
+    assert not fits_broadcast(spark.range(10**9))
 
 
 def test_near_keys_keeps_all_wanted_rows_and_skips_most_others(spark):

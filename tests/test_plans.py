@@ -3,13 +3,11 @@
 import re
 
 import pytest
-from pyspark.sql import functions as F
 
 from starmart.jobs import all_jobs
 from starmart.mart.jobs import fact_sales, fact_sales_summary
 from starmart.reports.orders import monthly_order_count, sales_by_order
 from starmart.reports.products import top_products_per_category
-from starmart.sources.schemas import SCHEMAS
 from tests.support import plan_of
 
 
@@ -19,9 +17,6 @@ def at_scale(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.maxMetadataStringLength", "1000")
-    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionFactor", "2")
-    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
-    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
     return session
 
 
@@ -54,18 +49,8 @@ def test_top_products_are_cut_before_the_shuffle(at_scale, small_dir):
     assert re.search(r"WindowGroupLimit.*Partial", plan_of(top_products_per_category(at_scale, small_dir)))
 
 
-@pytest.fixture(scope="module")
-def one_long_order(at_scale, medium_dir, tmp_path_factory):
-    """The sample tables with a third of all lines moved into one order, spread over several files."""
-    tables = {table: at_scale.read.parquet(f"{medium_dir}/{table}.parquet") for table in SCHEMAS}
-    path = str(tmp_path_factory.mktemp("long") / "lines")
-    moved = F.expr("if(sales_order_detail_id % 3 = 0, 6000, sales_order_id)")
-    tables["sales_order_detail"].withColumn("sales_order_id", moved).repartition(8).write.parquet(path)
-    return {**tables, "sales_order_detail": at_scale.read.parquet(path)}
-
-
 @pytest.mark.parametrize("job", ["monthly_sales_growth", "line_pricing_audit", "star_integrity_audit"])
-def test_a_long_order_is_split_where_lines_meet_headers(at_scale, one_long_order, job):
-    result = all_jobs()[job](at_scale, one_long_order)
-    result.collect()
-    assert "SortMergeJoin(skew=true) [sales_order_id" in plan_of(result)
+def test_a_long_order_is_salted_where_lines_meet_headers(strained, odd_dir, job):
+    plan = plan_of(all_jobs()[job](strained, odd_dir))
+    assert re.search(r"SortMergeJoin \[sales_order_id#\w+, _salt#", plan)
+    assert "modified_date" not in plan

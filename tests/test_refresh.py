@@ -1,3 +1,4 @@
+import os
 from datetime import date
 from pathlib import Path
 
@@ -11,7 +12,7 @@ from starmart.jobs import all_jobs
 from starmart.mart.products import reload_products
 from starmart.mart.refresh import UnfinishedMartError, inventory, view_definitions
 from starmart.operators.keys import DuplicateKeyError
-from starmart.operators.ordering import hot_group_rows
+from starmart.operators.skew import hot_group_rows
 from starmart.reports.orders import order_report
 from starmart.sources.schemas import SCHEMAS, MissingColumnError, SchemaError
 from tests.odd_rows import odd_tables
@@ -69,7 +70,8 @@ def test_only_long_orders_are_numbered_ahead_of_the_view(mart, odd_dir):
         SELECT sales_order_id, count(*) FROM sales_order_detail
         GROUP BY 1 HAVING count(*) >= {hot_group_rows(mart.spark)} ORDER BY 1
     """
-    assert rows_of(mart.read("stg.long_order_lines").groupBy("sales_order_id").count()) == query(odd_dir, long_orders_sql)
+    numbered = mart.read("stg.long_order_lines").groupBy("sales_order_id").count()
+    assert rows_of(numbered) == query(odd_dir, long_orders_sql)
 
 
 def test_mart_opens_in_an_empty_catalog_without_rewriting(mart, odd_dir):
@@ -154,7 +156,8 @@ def test_product_reload_is_refused_or_applied_as_a_whole(spark, odd_dir):
     assert_equals_job(mart.read("vw.dim_product"), "dim_product", odd_dir)
 
     # The dimension shows no list price, and product 15 has no subcategory, so it may repeat.
-    reload_products(mart, products.where("product_id IN (2, 15)").union(products.where("product_id = 15")).drop("list_price"))
+    smaller = products.where("product_id IN (2, 15)").union(products.where("product_id = 15"))
+    reload_products(mart, smaller.drop("list_price"))
     assert mart.read("stg.product").count() == 3
     assert rows_of(mart.read("vw.dim_product").select("bk_product_id")) == [(2,)]
 
@@ -162,3 +165,8 @@ def test_product_reload_is_refused_or_applied_as_a_whole(spark, odd_dir):
 def test_mart_name_must_be_an_identifier(spark):
     with pytest.raises(ValueError, match="identifier"):
         Mart(spark, name="sales; other")
+
+
+def test_a_relative_root_is_taken_from_the_working_directory(spark, tmp_path):
+    Mart(spark, os.path.relpath(tmp_path)).replace("stg.numbers", spark.range(3))
+    assert data_files(tmp_path / "stg" / "numbers")

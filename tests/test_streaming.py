@@ -8,7 +8,7 @@ from starmart import Sources
 from starmart.crosscheck import crosscheck_sql
 from starmart.jobs import all_jobs
 from starmart.loads.incremental_facts import LineFactLoader
-from starmart.streaming.customers import BuyingSpellLoader, LatestOrderLoader
+from starmart.streaming.customers import BuyingSpellLoader, LatestOrderLoader, stream_customer_latest_order
 from starmart.streaming.lines import LineStagingLoader, OrderTotalsLoader
 from starmart.streaming.runner import file_stream, follow
 from starmart.streaming.totals import DailySalesLoader, DemandLoader
@@ -79,3 +79,8 @@ def test_a_late_order_bridges_two_spells_in_a_running_stream(spark, tmp_path):
         running.stop()
     assert apart == [("2015-01-01", "2015-01-01", 1), ("2015-06-30", "2015-06-30", 1)]
     assert bridged == [("2015-01-01", "2015-06-30", 3)]
+
+
+def test_replaying_into_the_same_target_again_adds_nothing(spark, odd_dir, tmp_path):
+    first = rows_of(stream_customer_latest_order(spark, odd_dir, str(tmp_path)))
+    assert rows_of(stream_customer_latest_order(spark, odd_dir, str(tmp_path))) == first
