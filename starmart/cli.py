@@ -44,6 +44,7 @@ def _parser() -> argparse.ArgumentParser:
     build.add_argument("--variant", choices=_VARIANTS, default="main")
     build.add_argument("--start", type=date.fromisoformat, help="first day of the calendar, as yyyy-mm-dd")
     build.add_argument("--years", type=int, help="length of the calendar")
+    build.add_argument("--order-buckets", type=int, help="bucket the order tables, so the facts need no shuffle")
     build.set_defaults(command=_refresh)
 
     report = commands.add_parser("report", parents=[mart, output], help="sales by order from a refreshed mart")
@@ -66,7 +67,8 @@ def _refresh(options: argparse.Namespace) -> None:
     except ValueError as error:
         raise SystemExit(f"starmart: {error}") from error
     spark = _session(options)
-    refresh(Sources(spark, options.source), Mart(spark, options.target, options.name), variant, span)
+    mart = Mart(spark, options.target, options.name)
+    refresh(Sources(spark, options.source), mart, variant, span, order_buckets=options.order_buckets)
 
 
 def _report(options: argparse.Namespace) -> None:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.loads.loader import Loader
-from starmart.operators.keys import KEYS_PER_BUCKET, key_bucket
+from starmart.operators.keys import key_bucket
 from starmart.sources.schemas import SCHEMAS, check_schema, schema_ddl
 from starmart.storage.partitioned import AppendTable, PartitionedTable
 
@@ -17,13 +17,11 @@ class SnapshotLoader(Loader):
     only the key buckets that have any.
     """
 
-    def __init__(
-        self, spark: SparkSession, table: str, root: str | None = None, keys_per_bucket: int = KEYS_PER_BUCKET
-    ):
+    def __init__(self, spark: SparkSession, table: str, root: str | None = None):
         super().__init__(spark, root)
         self._table = table
         self._key = next(iter(SCHEMAS[table]))
-        bucket = key_bucket(self._key, keys_per_bucket)
+        bucket = key_bucket(self._key)
         self._rows = PartitionedTable(spark, f"{self.root}/{table}", schema_ddl(table), "bucket", bucket)
         image = self._rows.columns.simpleString()
         columns = f"{self._key} bigint, change_type string, before {image}, after {image}"

@@ -1,34 +1,34 @@
 """Rebuilding a mart: stage the sources, store the calendar and products, publish the views."""
 
 from collections.abc import Collection, Mapping
-from dataclasses import replace
+from dataclasses import dataclass, field, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.mart.products import PRODUCT_VIEW, store_product_dimension
 from starmart.mart.staging import staged_from, staged_rows
-from starmart.operators.skew import hot_keys
+from starmart.operators.skew import hot_keys, salted_repartition
 from starmart.plans import dimensions, facts
 from starmart.plans.calendar import CalendarSpan, calendar
 from starmart.plans.variants import MAIN, Variant
 from starmart.plans.views import inputs
 from starmart.session import run_together
 from starmart.sources.tables import Sources
-from starmart.storage.catalog import Mart
+from starmart.storage.catalog import Buckets, Mart
 from starmart.storage.files import Location
 from starmart.storage.journal import Journal
 
+_HEADERS, _LINES = "stg.sales_order_header", "stg.sales_order_detail"
 _PRODUCT_INPUTS = [f"stg.{table}" for table in dimensions.PRODUCT_TABLES]
-_LINES = "stg.sales_order_detail"
 
 
 class UnfinishedMartError(RuntimeError):
     """The target holds no mart, or its last refresh stopped midway."""
 
 
-def view_definitions(variant: Variant) -> dict[str, str]:
-    """Return the variant's views, each after the views that it reads."""
+def view_definitions(variant: Variant, only: Collection[str] | None = None) -> dict[str, str]:
+    """Return the variant's views, or `only` some and the views that these read, in publishing order."""
     views = {
         "vw.dim_calendar": "SELECT * FROM @dim.calendar",
         "vw.dim_product": PRODUCT_VIEW,
@@ -42,7 +42,10 @@ def view_definitions(variant: Variant) -> dict[str, str]:
     }
     if variant.has_summary:
         views["vw.fact_sales_summary"] = facts.SUMMARY_VIEW
-    return views
+    if only is None:
+        return views
+    wanted = {name for view in only for name in (view, *inputs(views[view]))}
+    return {view: definition for view, definition in views.items() if view in wanted}
 
 
 def refresh(
@@ -51,39 +54,52 @@ def refresh(
     variant: Variant = MAIN,
     span: CalendarSpan | None = None,
     only: Collection[str] | None = None,
+    order_buckets: int | None = None,
 ) -> None:
-    """Rebuild the mart, or `only` some views and what they read. Refreshing twice equals once.
+    """Rebuild the mart from the sources. Refreshing twice equals refreshing once.
 
     All sources are checked before anything is written. The views are withdrawn while their tables
     are replaced, so nobody reads a mix of old and new. Progress is noted in the target: after a
-    run that stopped midway, the next one keeps the finished tables, provided that the rules and
-    the source files are still the same.
+    run that stopped midway, the next one keeps the finished tables, provided that its arguments
+    and the source files are still the same.
+
+    Args:
+        span: the calendar, if not the variant's own.
+        only: views such as "vw.dim_customer", to rebuild just these and what they read.
+        order_buckets: stage both order tables in this many buckets by order id. That costs one
+            shuffle now and saves it in every query on the facts.
     """
     variant = replace(variant, span=span or variant.span)
-    views = view_definitions(variant)
-    if only is not None:
-        wanted = {*only, *_inputs_of({view: views[view] for view in only})}
-        views = {view: definition for view, definition in views.items() if view in wanted}
+    views = view_definitions(variant, only)
     staged = [table.removeprefix("stg.") for table in _loaded_tables(views) if table.startswith("stg.")]
     source_tables = sorted({source for table in staged for source in staged_from(table)})
     sources.check(source_tables)
 
-    previous = _journal(mart, _last_run(mart))
-    kept_views = previous["finished"] if only is not None and "finished" in previous else {}
-    journal = _resume_or_start(mart, variant, {table: sources.signature(table) for table in source_tables})
-    journal.record("finished", kept_views | _build(sources, mart, variant, views, journal))
+    run_no = _last_run_no(mart)
+    last = _journal(mart, run_no)
+    started_with = {
+        "rules": repr(variant),
+        "order_buckets": order_buckets,
+        "sources": {table: sources.signature(table) for table in source_tables},
+    }
+    journal = last if _can_resume(last, started_with) else _journal(mart, run_no + 1)
+    journal.once("started", lambda: started_with)
+
+    build = _Build(sources, mart, variant, views, journal, order_buckets)
+    build.run()
+    earlier = last["finished"] if only is not None and "finished" in last else {"tables": {}, "views": {}}
+    journal.record("finished", {"tables": earlier["tables"] | build.tables, "views": earlier["views"] | build.views})
 
 
 def open_mart(spark: SparkSession, root: str, name: str | None = None) -> Mart:
     """Publish a finished mart in a session whose catalog doesn't know it, without rewriting data."""
     mart = Mart(spark, root, name)
-    journal = _journal(mart, _last_run(mart))
+    journal = _journal(mart, _last_run_no(mart))
     if "finished" not in journal:
         raise UnfinishedMartError(f"{root} holds no finished mart; refresh it first")
-    views = journal["finished"]
-    stored = {*_loaded_tables(views), *_inputs_of(views)} - set(views)
-    run_together(spark, [partial(mart.attach, table) for table in stored])
-    for view, definition in views.items():
+    finished = journal["finished"]
+    run_together(spark, [partial(mart.attach, table, buckets) for table, buckets in finished["tables"].items()])
+    for view, definition in finished["views"].items():
         mart.publish(view, definition)
     return mart
 
@@ -106,79 +122,81 @@ def count_rows(mart: Mart, objects: Collection[str]) -> DataFrame:
     return mart.spark.sql(" UNION ALL ".join(counts))
 
 
-def _build(
-    sources: Sources, mart: Mart, variant: Variant, views: Mapping[str, str], journal: Journal
-) -> dict[str, str]:
-    """Replace the tables under `views`, publish the views, and return them as published."""
-    views = dict(views)
-    contents = {table: _content(table, sources, variant) for table in _loaded_tables(views)}
-
-    def load_table(table: str) -> None:
-        if table in journal:
-            mart.attach(table)
+@dataclass
+class _Build:
+    """The writes of one run. Afterwards `tables` and `views` say what it stored and published."""
+
+    sources: Sources
+    mart: Mart
+    variant: Variant
+    views: dict[str, str]
+    journal: Journal
+    order_buckets: int | None
+    tables: dict[str, Buckets | None] = field(default_factory=dict)
+
+    def run(self) -> None:
+        branches = []
+        if "vw.fact_sales" in self.views:
+            branches.append(self._load_lines)
+        if "vw.dim_product" in self.views:
+            branches.append(self._load_products)
+        others = [table for table in _loaded_tables(self.views) if table not in (_LINES, *_PRODUCT_INPUTS)]
+        branches += [partial(self._load, table) for table in others]
+
+        for view in reversed(self.views):
+            self.mart.withdraw(view)
+        run_together(self.mart.spark, branches)
+        for view, definition in self.views.items():
+            self.mart.publish(view, definition)
+
+    def _load_products(self) -> None:
+        run_together(self.mart.spark, [partial(self._load, table) for table in _PRODUCT_INPUTS])
+        store_product_dimension(self.mart)
+        self.tables["dim.product"] = None
+
+    def _load_lines(self) -> None:
+        long_orders = self.journal.once("long_orders", partial(hot_keys, self.sources.lines, facts.ORDER))
+        self._load(_LINES, long_orders)
+        if long_orders:
+            self._store("stg.long_order_lines", facts.number_long_orders(self.mart.read(_LINES), long_orders))
+            self.views["vw.fact_sales"] = facts.sales_view(self.variant, long_orders)
+
+    def _load(self, table: str, long_orders: Collection[int] = ()) -> None:
+        if table == "dim.calendar":
+            rows = calendar(self.mart.spark, self.variant.span).orderBy("date")
         else:
-            mart.replace(table, contents[table])
-            journal.record(table)
-
-    def load(*tables: str) -> None:
-        run_together(mart.spark, [partial(load_table, table) for table in tables])
-
-    def load_products() -> None:
-        load(*_PRODUCT_INPUTS)
-        store_product_dimension(mart)
-
-    def load_lines() -> None:
-        load(_LINES)
-        if long_orders := hot_keys(mart.read(_LINES), facts.ORDER):
-            mart.replace("stg.long_order_lines", facts.number_long_orders(mart.read(_LINES), long_orders))
-            views["vw.fact_sales"] = facts.sales_view(variant, long_orders)
-
-    branches = [partial(load, *(table for table in contents if table not in (*_PRODUCT_INPUTS, _LINES)))]
-    if "vw.dim_product" in views:
-        branches.append(load_products)
-    if "vw.fact_sales" in views:
-        branches.append(load_lines)
-
-    for view in reversed(views):
-        mart.withdraw(view)
-    run_together(mart.spark, branches)
-    for view, definition in views.items():
-        mart.publish(view, definition)
-    return views
-
-
-def _content(table: str, sources: Sources, variant: Variant) -> DataFrame:
-    if table == "dim.calendar":
-        return calendar(sources.spark, variant.span).orderBy("date")
-    return staged_rows(table.removeprefix("stg."), sources)
-
+            rows = staged_rows(table.removeprefix("stg."), self.sources)
+        if self.order_buckets and table in (_HEADERS, _LINES):
+            # Each task then holds one bucket, and writes one file rather than one per bucket.
+            rows = salted_repartition(rows, self.order_buckets, facts.ORDER, long_orders)
+            self._store(table, rows, (facts.ORDER, self.order_buckets))
+        else:
+            self._store(table, rows)
 
-def _inputs_of(views: Mapping[str, str]) -> list[str]:
-    return inputs(" ".join(views.values()))
+    def _store(self, table: str, rows: DataFrame, buckets: Buckets | None = None) -> None:
+        if table in self.journal:
+            self.mart.attach(table, buckets)
+        else:
+            self.mart.replace(table, rows, buckets)
+            self.journal.record(table)
+        self.tables[table] = buckets
 
 
 def _loaded_tables(views: Mapping[str, str]) -> list[str]:
     """The tables under `views` that are filled from outside the mart: staging and the calendar."""
-    tables = [name for name in _inputs_of(views) if name.startswith("stg.") or name == "dim.calendar"]
+    tables = [name for name in inputs(" ".join(views.values())) if name.startswith("stg.") or name == "dim.calendar"]
     return tables + _PRODUCT_INPUTS if "vw.dim_product" in views else tables
 
 
-def _resume_or_start(mart: Mart, variant: Variant, signatures: dict[str, list[int] | None]) -> Journal:
-    """Return the journal of an unfinished run with the same rules and files, or that of a new run."""
-    started_with = {"rules": repr(variant), "sources": signatures}
-    run = _last_run(mart)
-    last = _journal(mart, run)
-    unfinished = "started" in last and "finished" not in last
-    if unfinished and all(signatures.values()) and last["started"] == started_with:
-        return last
-    journal = _journal(mart, run + 1)
-    journal.record("started", started_with)
-    return journal
+def _can_resume(journal: Journal, started_with: dict) -> bool:
+    """Whether the run is unfinished and provably had the same input, which needs source files."""
+    unfinished = "started" in journal and "finished" not in journal
+    return unfinished and all(started_with["sources"].values()) and journal["started"] == started_with
 
 
-def _last_run(mart: Mart) -> int:
+def _last_run_no(mart: Mart) -> int:
     return Location(mart.spark, f"{mart.root}/_refresh").entry_count()
 
 
-def _journal(mart: Mart, run: int) -> Journal:
-    return Journal(mart.spark, f"{mart.root}/_refresh/run-{run}")
+def _journal(mart: Mart, run_no: int) -> Journal:
+    return Journal(mart.spark, f"{mart.root}/_refresh/run-{run_no}")

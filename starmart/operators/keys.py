@@ -7,8 +7,8 @@ from starmart.operators.joins import lookup
 
 UNKNOWN = -99
 
-KEYS_PER_BUCKET = 1 << 22
-BUCKETS = 4096
+_BUCKETS_PER_DOUBLING = 16
+_FIRST_DOUBLING = 1 << 18
 
 
 class DuplicateKeyError(ValueError):
@@ -42,10 +42,10 @@ def conform_key(rows: DataFrame, dimension: DataFrame, key: str, keys_from: Data
     return found.withColumn(key, F.coalesce("_found", F.lit(UNKNOWN))).drop("_found")
 
 
-def key_bucket(key: str, keys_per_bucket: int = KEYS_PER_BUCKET) -> Column:
-    """A storage partition for an integer key.
+def key_bucket(key: str) -> Column:
+    """A storage partition for an integer key: ranges of keys, each about 4% wider than the last.
 
-    Consecutive keys share a bucket, so a load of recent keys touches few of them. The numbering
-    wraps around, so there are at most `BUCKETS` however sparse the keys are.
+    With ids that count up, the newest range holds a few percent of the table whatever its size,
+    so a load of recent keys rewrites little. All 64-bit keys together need at most 721 buckets.
     """
-    return F.expr(f"pmod({key} div {keys_per_bucket}, {BUCKETS})")
+    return F.floor(_BUCKETS_PER_DOUBLING * F.log2(1 + F.abs(F.col(key) / _FIRST_DOUBLING)))

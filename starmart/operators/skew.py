@@ -61,6 +61,11 @@ def salted_join(rows: DataFrame, members: DataFrame, key: str, hot: Collection[i
     return joined.drop("_salt")
 
 
+def salted_repartition(rows: DataFrame, partitions: int, key: str, hot: Collection[int]) -> DataFrame:
+    """Hash-partition by a bigint key, except that the rows of `hot` keys go to all partitions."""
+    return rows.repartition(partitions, F.when(among(key, hot), F.spark_partition_id()).otherwise(F.col(key)))
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal rows out over all shuffle partitions, ahead of a step that multiplies them.
 

@@ -37,7 +37,8 @@ def sales_view(variant: Variant, long_orders: Sequence[int] = ()) -> str:
     The lines of `long_orders` would overload one task there. They are read from
     `stg.long_order_lines` instead, numbered beforehand by `number_long_orders`.
     """
-    numbering = f"row_number() OVER (PARTITION BY {ORDER} ORDER BY {LINE})"
+    # An order has one date key. Naming it here lets a reader's date filter pass below the window.
+    numbering = f"row_number() OVER (PARTITION BY {ORDER}, bk_date_key ORDER BY {LINE})"
     ordinary = _select_fact_lines(variant, "@stg.sales_order_detail", numbering)
     if not long_orders:
         return ordinary

@@ -11,6 +11,9 @@ from starmart.plans.views import bind
 from starmart.storage.files import Location
 from starmart.storage.scratch import new_folder
 
+Buckets = tuple[str, int]
+"""The column by which a table is bucketed and sorted, and the number of buckets."""
+
 
 class Mart:
     """One target: Parquet tables under `root` and one catalog schema per layer.
@@ -42,23 +45,29 @@ class Mart:
     def read(self, name: str) -> DataFrame:
         return self.spark.table(self.qualified(name))
 
-    def replace(self, table: str, rows: DataFrame) -> None:
+    def replace(self, table: str, rows: DataFrame, buckets: Buckets | None = None) -> None:
         """Create the table, or replace its whole content, with `rows`."""
         self._create_layer(table)
         writer = rows.write.format("parquet").mode("overwrite").option("path", self.path(table))
+        if buckets:
+            key, count = buckets
+            writer = writer.bucketBy(count, key).sortBy(key)
         writer.saveAsTable(self.qualified(table))
 
     def append(self, table: str, rows: DataFrame) -> None:
         """Add `rows` to an existing table, matching columns by position."""
         rows.write.insertInto(self.qualified(table))
 
-    def attach(self, table: str) -> None:
+    def attach(self, table: str, buckets: Buckets | None = None) -> None:
         """Make a table that another application stored known to this session's catalog."""
         self._create_layer(table)
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.qualified(table)} "
-            f"USING parquet LOCATION {sql_text(self.path(table))}"
-        )
+        layout = "USING parquet"
+        if buckets:
+            key, count = buckets
+            columns = self.spark.read.parquet(self.path(table)).schema.toDDL()
+            layout = f"({columns}) USING parquet CLUSTERED BY ({key}) SORTED BY ({key}) INTO {count} BUCKETS"
+        location = sql_text(self.path(table))
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.qualified(table)} {layout} LOCATION {location}")
 
     def publish(self, view: str, definition: str) -> None:
         """Create or redefine a view over this mart's own objects (see `starmart.plans.views`)."""

@@ -127,10 +127,13 @@ def test_surrogate_keys_never_change_and_leave_no_gaps(strained):
 
 @pytest.mark.parametrize("entry", [1, 2, 3])
 def test_snapshot_merge_ends_equal_to_the_snapshot_wherever_it_broke_off(spark, entry):
-    kept = [header(1), header(21, order_comment=None)]
-    old = frame(spark, "sales_order_header", [*kept, header(11), header(22), header(23, freight="1")])
-    new = frame(spark, "sales_order_header", [*kept, header(22, order_comment=""), header(23), header(31)])
-    loader = SnapshotLoader(spark, "sales_order_header", keys_per_bucket=10)
+    # Keys a million apart lie in different buckets: one untouched, one emptied, one changed, one new.
+    deleted, same, commented, cleared, inserted = 10**6, 2 * 10**6, 2 * 10**6 + 1, 2 * 10**6 + 2, 3 * 10**6
+    kept = [header(1), header(same)]
+    old_rows = [*kept, header(deleted), header(commented), header(cleared, freight="1")]
+    new_rows = [*kept, header(commented, order_comment=""), header(cleared), header(inserted)]
+    old, new = (frame(spark, "sales_order_header", rows) for rows in (old_rows, new_rows))
+    loader = SnapshotLoader(spark, "sales_order_header")
     loader.load(1, old)
     untouched = data_files(f"{loader.root}/sales_order_header/bucket=0")
     with crash_at_journal_entry(entry):
@@ -139,7 +142,7 @@ def test_snapshot_merge_ends_equal_to_the_snapshot_wherever_it_broke_off(spark,
 
     assert rows_of(loader.read()) == rows_of(new)
     assert untouched and data_files(f"{loader.root}/sales_order_header/bucket=0") == untouched
-    changes = [(11, "delete", 2), (22, "update", 2), (23, "update", 2), (31, "insert", 2)]
+    changes = [(deleted, "delete", 2), (commented, "update", 2), (cleared, "update", 2), (inserted, "insert", 2)]
     assert rows_of(loader.changes().drop("before", "after")) == changes
 
 

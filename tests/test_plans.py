@@ -28,6 +28,11 @@ def test_line_fact_shuffles_each_order_table_once(at_scale, small_dir):
     assert shuffle_keys(fact_sales(at_scale, small_dir)) == ["sales_order_id", "sales_order_id"]
 
 
+def test_a_date_filter_on_the_line_fact_is_applied_before_the_join(at_scale, small_dir):
+    plan = plan_of(fact_sales(at_scale, small_dir).where("bk_date_key >= 20170101"))
+    assert plan.index("SortMergeJoin") < plan.index("20170101")
+
+
 def test_order_fact_reuses_that_shuffle_and_numbers_no_lines(at_scale, small_dir):
     summary = fact_sales_summary(at_scale, small_dir)
     assert shuffle_keys(summary) == ["sales_order_id", "sales_order_id"]

@@ -17,7 +17,7 @@ from starmart.reports.orders import order_report
 from starmart.sources.schemas import SCHEMAS, MissingColumnError, SchemaError
 from tests.odd_rows import odd_tables
 from tests.rows import write_source
-from tests.support import assert_same, data_files, expected_table, query, rows_of
+from tests.support import assert_same, data_files, expected_table, plan_of, query, rows_of
 
 
 class Stopped(Exception):
@@ -29,8 +29,8 @@ class StoppingMart(Mart):
 
     stop_at = "stg.sales_order_header"
 
-    def replace(self, table, rows):
-        super().replace(table, rows.limit(1) if table == self.stop_at else rows)
+    def replace(self, table, rows, buckets=None):
+        super().replace(table, rows.limit(1) if table == self.stop_at else rows, buckets)
         if table == self.stop_at:
             raise Stopped
 
@@ -82,6 +82,15 @@ def test_mart_opens_in_an_empty_catalog_without_rewriting(mart, odd_dir):
     assert data_files(mart.root) == files
 
 
+def test_bucketed_order_tables_give_the_same_fact_without_a_shuffle(strained, odd_dir):
+    built = Mart(strained)
+    refresh(Sources(strained, odd_dir), built, only=["vw.fact_sales"], order_buckets=5)
+    assert len(data_files(built.path("stg.sales_order_header"))) == 5
+    for mart in (built, open_mart(strained, built.root)):
+        assert "Exchange hashpartitioning" not in plan_of(mart.read("vw.fact_sales"))
+        assert_equals_job(mart.read("vw.fact_sales"), "fact_sales", odd_dir)
+
+
 def test_refresh_takes_a_calendar_span(spark, odd_dir):
     mart = Mart(spark)
     refresh(Sources(spark, odd_dir), mart, span=CalendarSpan(date(2018, 1, 1), 1), only=["vw.fact_sales"])
