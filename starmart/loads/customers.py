@@ -13,7 +13,7 @@ from starmart.sources.arrivals import HISTORY_WITH_RETRY, Load
 from starmart.sources.schemas import schema_ddl
 from starmart.sources.tables import Source, Sources
 from starmart.storage.catalog import Mart
-from starmart.storage.partitioned import AppendTable, PartitionedTable
+from starmart.storage.partitioned import AppendTable, MergedTable
 
 _ATTRIBUTES = ("person_id", "store_id", "territory_id")
 
@@ -30,12 +30,12 @@ class CustomerLoader(Loader):
         account = schema_ddl("sales_customer", ["customer_id", *_ATTRIBUTES])
         columns = f"{account}, first_load int, first_account_load int, last_account_load int"
         path = f"{self.root}/dim_customer"
-        self._members = PartitionedTable(spark, path, columns, "bucket", key_bucket("customer_id"))
+        self._members = MergedTable(spark, path, columns, "bucket", key_bucket("customer_id"), _combine_members)
 
     def read(self) -> DataFrame:
         arrived = F.col("first_account_load")
         state = F.when(arrived.isNull(), "placeholder").when(arrived > F.col("first_load"), "completed")
-        return self._members.read().select(
+        return self._members.current().select(
             "customer_id", *_ATTRIBUTES, "first_load", state.otherwise("regular").alias("state")
         )
 
@@ -47,7 +47,7 @@ class CustomerLoader(Loader):
             .unionByName(headers.select("customer_id").distinct(), allowMissingColumns=True)
             .withColumn("first_load", this_load)
         )
-        self._members.merge(load_no, sightings, _combine_members)
+        self._members.merge(load_no, sightings)
 
 
 def _combine_members(sightings: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from starmart.plans.facts import LINE, ORDER, in_calendar
 from starmart.session import run_together
 from starmart.sources.arrivals import HISTORY_WITH_RETRY, Load
 from starmart.sources.tables import Source, Sources
-from starmart.storage.partitioned import AppendTable, PartitionedTable
+from starmart.storage.partitioned import AppendTable, MergedTable
 
 _ORDER_KEYS = """bk_date_key int, online_order_flag boolean, customer_id bigint, sales_person_id bigint,
     territory_id bigint, ship_method_id bigint"""
@@ -28,41 +28,53 @@ _ORDER_MEASURES = "line_item_cnt bigint, total_amount decimal(38,4)"
 class HeaderMatcher:
     """Pairs rows that name an order with its header, whichever of the two arrives first.
 
-    Its state is three tables under `root`: `orders` has all headers so far, and for each load,
-    `awaited` has the order ids still without a header and `waiting` the rows that name them.
+    Its state is three tables under `root`, to which each load adds only its own share: `orders`
+    gets its headers, `awaited` the order ids that it finds no header for, and `early_rows` the
+    rows that name them. A header arrives once, so it releases its early rows exactly once.
     """
 
     def __init__(self, spark: SparkSession, root: str, span: CalendarSpan, order_columns: str, row_columns: str):
         self._spark = spark
         self._span = span
-        self.orders = AppendTable(spark, f"{root}/orders", f"{ORDER} bigint, {order_columns}")
-        self.awaited = AppendTable(spark, f"{root}/awaited", f"{ORDER} bigint")
-        self.waiting = AppendTable(spark, f"{root}/waiting", f"{ORDER} bigint, {row_columns}")
+        self._orders = AppendTable(spark, f"{root}/orders", f"{ORDER} bigint, {order_columns}")
+        self._awaited = AppendTable(spark, f"{root}/awaited", f"{ORDER} bigint")
+        self._early_rows = AppendTable(spark, f"{root}/early_rows", f"{ORDER} bigint, {row_columns}")
+
+    def waiting(self) -> DataFrame:
+        """Return the rows whose header still hasn't arrived."""
+        return lookup(self._early_rows.read(), self._orders.read(), ORDER, "anti")
 
     def match(self, load_no: int, headers: DataFrame, rows: DataFrame, store: Callable[[DataFrame], None]) -> None:
         """Pass the rows that this load completes to `store`, with their order's columns."""
         # Orders outside the calendar are kept without a date key, so that their rows stop waiting.
-        orders = new_orders = headers.withColumns(
+        new_orders = headers.withColumns(
             {
                 "bk_date_key": F.when(in_calendar(self._span), date_key("order_date")),
                 "sales_person_id": F.coalesce("sales_person_id", F.lit(UNKNOWN)),
                 "days_to_ship": days_to_ship(),
             }
-        ).to(self.orders.columns)
-        rows = rows.to(self.waiting.columns)
+        ).to(self._orders.columns)
+        rows = rows.to(self._early_rows.columns)
+        orders, early_rows = new_orders, rows.limit(0)
         if load_no > 1:
-            # A waiting row can only match a new header, so old headers are read for new rows only.
-            orders = orders.union(near_keys(self.orders.before_load(load_no), rows, ORDER))
-            rows = rows.union(self.waiting.of_load(load_no - 1))
-
-        def hold_back() -> None:
-            self.awaited.write_partition(load_no, rows.select(ORDER).distinct().join(orders, ORDER, "anti"))
-            self.waiting.write_partition(load_no, lookup(rows, self.awaited.of_load(load_no), ORDER, "semi"))
+            old_orders, early_rows = run_together(
+                self._spark,
+                [
+                    partial(near_keys, self._orders.before_load(load_no), rows, ORDER),
+                    partial(near_keys, self._early_rows.before_load(load_no), new_orders, ORDER),
+                ],
+            )
+            orders = orders.union(old_orders)
 
         def complete() -> None:
-            store(lookup(rows, orders.where(F.col("bk_date_key").isNotNull()), ORDER))
+            dated = F.col("bk_date_key").isNotNull()
+            store(lookup(rows, orders.where(dated), ORDER).union(lookup(early_rows, new_orders.where(dated), ORDER)))
+
+        def hold_back() -> None:
+            self._awaited.write_partition(load_no, rows.select(ORDER).distinct().join(orders, ORDER, "anti"))
+            self._early_rows.write_partition(load_no, lookup(rows, self._awaited.of_load(load_no), ORDER, "semi"))
 
-        run_together(self._spark, [complete, hold_back, partial(self.orders.write_partition, load_no, new_orders)])
+        run_together(self._spark, [complete, hold_back, partial(self._orders.write_partition, load_no, new_orders)])
 
 
 class LineFactLoader(Loader):
@@ -94,15 +106,15 @@ class OrderFactLoader(Loader):
         self.matcher = HeaderMatcher(spark, self.root, span, "bk_date_key int", _ORDER_MEASURES)
         columns = f"{ORDER} bigint, bk_date_key int, {_ORDER_MEASURES}, inserted_load int, updated_load int"
         path = f"{self.root}/fact_sales_summary"
-        self._summary = PartitionedTable(spark, path, columns, "month_key", F.expr("bk_date_key div 100"))
+        self._summary = MergedTable(spark, path, columns, "month_key", F.expr("bk_date_key div 100"), _combine_orders)
 
     def read(self) -> DataFrame:
-        return self._summary.read().drop("month_key")
+        return self._summary.current()
 
     def _apply(self, load_no: int, headers: DataFrame, lines: DataFrame) -> None:
         def merge(additions: DataFrame) -> None:
             stamped = additions.withColumns({"inserted_load": F.lit(load_no), "updated_load": F.lit(load_no)})
-            self._summary.merge(load_no, stamped, _combine_orders)
+            self._summary.merge(load_no, stamped)
 
         sums = lines.groupBy(ORDER).agg(F.count("*").alias("line_item_cnt"), F.sum(sub_total()).alias("total_amount"))
         self.matcher.match(load_no, headers, sums, merge)

@@ -84,10 +84,12 @@ def refresh(
     }
     journal = last if _can_resume(last, started_with) else _journal(mart, run_no + 1)
     journal.once("started", lambda: started_with)
+    # What a partial run doesn't rebuild stays part of the mart.
+    earlier = last["finished"] if only is not None and "finished" in last else {"tables": {}, "views": {}}
+    earlier = journal.once("inherited", lambda: earlier)
 
     build = _Build(sources, mart, variant, views, journal, order_buckets)
     build.run()
-    earlier = last["finished"] if only is not None and "finished" in last else {"tables": {}, "views": {}}
     journal.record("finished", {"tables": earlier["tables"] | build.tables, "views": earlier["views"] | build.views})
 
 
@@ -195,7 +197,7 @@ def _can_resume(journal: Journal, started_with: dict) -> bool:
 
 
 def _last_run_no(mart: Mart) -> int:
-    return Location(mart.spark, f"{mart.root}/_refresh").entry_count()
+    return Location(mart.spark, f"{mart.root}/_refresh").count_entries("run-*")
 
 
 def _journal(mart: Mart, run_no: int) -> Journal:

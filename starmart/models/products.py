@@ -55,7 +55,7 @@ def _tokens() -> Column:
 
     Every product also has the empty token, whose votes decide when no other token is known.
     """
-    words = F.regexp_extract_all(F.lower(F.upper("name")), F.lit(r"[\p{L}\p{M}]+"), 0)
+    words = F.regexp_extract_all(F.upper(F.lower("name")), F.lit(r"[\p{L}\p{M}]+"), 0)
     code = F.concat(F.lit("#"), F.regexp_replace(F.upper("product_number"), r"\P{L}", ""))
     return F.array_union(words, F.array(code, F.lit("")))
 

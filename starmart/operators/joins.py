@@ -13,6 +13,12 @@ CODE_TABLE_BYTES_SETTING = "spark.starmart.codeTableBytes"
 _KEY_RANGES = 32
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """The total size of the tables that `rows` is computed from, known without running a job."""
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(inputs.apply(index).stats().sizeInBytes()) for index in range(inputs.size()))
+
+
 def fits_broadcast(members: DataFrame) -> bool:
     """Whether all inputs of `members` together are within Spark's broadcast threshold.
 
@@ -21,10 +27,8 @@ def fits_broadcast(members: DataFrame) -> bool:
     multiplies rows. Code tables of a few kilobytes fit even if automatic broadcasts are off.
     """
     spark = members.sparkSession
-    inputs = members._jdf.queryExecution().analyzed().collectLeaves()
-    size = sum(int(inputs.apply(index).stats().sizeInBytes()) for index in range(inputs.size()))
     code_table_bytes = int(spark.conf.get(CODE_TABLE_BYTES_SETTING, "65536"))
-    return size <= max(spark._jconf.autoBroadcastJoinThreshold(), code_table_bytes)
+    return input_bytes(members) <= max(spark._jconf.autoBroadcastJoinThreshold(), code_table_bytes)
 
 
 def broadcast_if_small(members: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ class Location:
 
     def __init__(self, spark: SparkSession, path: str):
         self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
-        self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._fs = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def absolute(self) -> str:
         """Return the path, resolved against the working directory if it is relative."""
@@ -21,8 +21,9 @@ class Location:
         if not self.exists():
             self._fs.mkdirs(self._path)
 
-    def entry_count(self) -> int:
-        return len(self._fs.listStatus(self._path)) if self.exists() else 0
+    def count_entries(self, pattern: str) -> int:
+        """Count the things in the folder whose name matches a pattern such as "run-*"."""
+        return len(self._fs.globStatus(self._path.suffix(f"/{pattern}")))
 
     def first_entry(self) -> str | None:
         """Return the path of one thing in the folder, or None if there is nothing."""

@@ -9,9 +9,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from starmart.operators.joins import input_bytes
 from starmart.storage.files import Location
 from starmart.storage.journal import Journal
 
+SMALL_TABLE_BYTES_SETTING = "spark.starmart.smallTableBytes"
+
+_MAX_REWRITE_FACTOR = 10
+_MAX_DEFERRED_LOADS = 100
+
 
 class _Folders:
     """A table with declared columns and one folder per value of an integer column."""
@@ -55,12 +61,17 @@ class PartitionedTable(_Folders):
     """A table whose partition is computed from each row by `rule`, such as the month of a date.
 
     The rule must have few values (months, buckets), since lists of partitions are held in Python.
+
+    A change that depends on the stored rows first writes the new content of its partitions to the
+    folder `<path>_work`. A restart finds this copy and writes it again; it never recomputes it
+    from a table that already holds part of the change.
     """
 
     def __init__(self, spark: SparkSession, path: str, columns: str, partition: str, rule: Column):
         super().__init__(spark, path, columns, partition)
         self._rule = rule.cast("int")
         self._work = f"{path}_work"
+        self._journal = Journal(spark, f"{self._work}/journal")
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole content of the table."""
@@ -75,53 +86,23 @@ class PartitionedTable(_Folders):
             if old_file and Location(self.spark, old_file).exists():
                 self.write_partition(value, rows.limit(0))
 
-    def merge(self, load_no: int, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
-        """Upsert one load. `combine` reduces stored rows and `changes` together to the new rows."""
-        if load_no == 1:
-            self.replace(combine(changes))
-            return
-
-        def upsert() -> tuple[list[int], DataFrame]:
-            kept = self._keep("changes", changes)
-            touched = self._partitions_of(kept)
-            return touched, combine(self._rows_in(touched).unionByName(kept))
-
-        _, rows = self._prepare(load_no, upsert)
-        self._overwrite(rows, "dynamic")
-
     def apply_changes(self, load_no: int, changed_keys: DataFrame, new_rows: DataFrame) -> None:
         """Remove the rows with `changed_keys`, then add `new_rows`, whose keys are among them."""
 
-        def change() -> tuple[list[int], DataFrame]:
+        def prepare() -> list[int]:
             touched = self._partitions_of(changed_keys)
             others = self._rows_in(touched).join(changed_keys, changed_keys.columns, "anti")
-            return touched, others.unionByName(new_rows)
-
-        self.replace_partitions(*self._prepare(load_no, change))
-
-    def _prepare(
-        self, load_no: int, plan: Callable[[], tuple[list[int], DataFrame]]
-    ) -> tuple[list[int], DataFrame]:
-        """Set the new content of the touched partitions aside before any of them is overwritten.
-
-        A restart finds this copy and writes it again. It never recomputes it from a table that
-        already holds part of the load.
-        """
-
-        def write() -> list[int]:
-            touched, rows = plan()
-            self._keep("rows", rows)
+            self._keep("rows", others.unionByName(new_rows))
             return touched
 
-        touched = Journal(self.spark, f"{self._work}/journal").once(f"load-{load_no}", write)
-        return touched, self._kept("rows")
+        touched = self._journal.once(f"load-{load_no}", prepare)
+        self.replace_partitions(touched, self._kept("rows"))
 
-    def _keep(self, name: str, rows: DataFrame) -> DataFrame:
+    def _keep(self, name: str, rows: DataFrame) -> None:
         rows.to(self.columns).write.mode("overwrite").parquet(f"{self._work}/{name}")
-        return self._kept(name)
 
-    def _kept(self, name: str) -> DataFrame:
-        return self.spark.read.schema(self.columns).parquet(f"{self._work}/{name}")
+    def _kept(self, *names: str) -> DataFrame:
+        return self.spark.read.schema(self.columns).parquet(*(f"{self._work}/{name}" for name in names))
 
     def _rows_in(self, values: Collection[int]) -> DataFrame:
         return self.read().where(F.col(self.partition).isin(*values)).drop(self.partition)
@@ -134,3 +115,60 @@ class PartitionedTable(_Folders):
         placed = rows.to(self.columns).withColumn(self.partition, self._rule)
         writer = placed.hint("rebalance", self.partition).write.partitionBy(self.partition)
         writer.mode("overwrite").option("partitionOverwriteMode", mode).parquet(self.path)
+
+
+class MergedTable(PartitionedTable):
+    """A table that loads 1, 2, 3, ... are upserted into.
+
+    `combine` reduces stored rows and changes, which have the same columns, to the merged rows.
+    Rewriting a large table for a small load would make every load cost as much as all history.
+    Such changes are deferred until they amount to a tenth of the table or a hundred loads, and
+    `current` combines them with the stored rows in the meantime.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        columns: str,
+        partition: str,
+        rule: Column,
+        combine: Callable[[DataFrame], DataFrame],
+    ):
+        super().__init__(spark, path, columns, partition, rule)
+        self._combine = combine
+
+    def current(self) -> DataFrame:
+        """Return the declared columns as of the last load."""
+        stored = self.read().drop(self.partition)
+        deferred = self._deferred_after(self._journal.count())
+        return self._combine(stored.unionByName(self._changes(deferred))).to(self.columns) if deferred else stored
+
+    def merge(self, load_no: int, changes: DataFrame) -> None:
+        """Upsert one load, rewriting at most the partitions that have changes."""
+        prepared = self._journal.once(f"load-{load_no}", lambda: self._prepare(load_no, changes))
+        if prepared["touched"]:
+            self._overwrite(self._kept("rows"), "dynamic")
+
+    def _prepare(self, load_no: int, changes: DataFrame) -> dict:
+        if load_no == 1:
+            self.replace(self._combine(changes))
+            return {"deferred": 0, "touched": []}
+        deferred = self._deferred_after(load_no - 1) + 1
+        self._keep(f"changes-{deferred}", changes)
+        pending = self._changes(deferred)
+        if deferred < _MAX_DEFERRED_LOADS and not self._worth_rewriting(pending):
+            return {"deferred": deferred, "touched": []}
+        touched = self._partitions_of(pending)
+        self._keep("rows", self._combine(self._rows_in(touched).unionByName(pending)))
+        return {"deferred": 0, "touched": touched}
+
+    def _worth_rewriting(self, pending: DataFrame) -> bool:
+        small = int(self.spark.conf.get(SMALL_TABLE_BYTES_SETTING, str(1 << 30)))
+        return input_bytes(self.read()) <= max(small, _MAX_REWRITE_FACTOR * input_bytes(pending))
+
+    def _deferred_after(self, load_no: int) -> int:
+        return self._journal[f"load-{load_no}"]["deferred"] if load_no else 0
+
+    def _changes(self, loads: int) -> DataFrame:
+        return self._kept(*(f"changes-{place}" for place in range(1, loads + 1)))

@@ -8,7 +8,7 @@ from starmart.operators.keys import UNKNOWN, key_bucket
 from starmart.plans.facts import ORDER
 from starmart.sources.schemas import schema_ddl
 from starmart.sources.tables import Source, Sources
-from starmart.storage.partitioned import PartitionedTable
+from starmart.storage.partitioned import MergedTable
 from starmart.streaming.runner import replay
 
 _ORDER_ATTRIBUTES = ("online_order_flag", "territory_id", "sales_person_id")
@@ -24,14 +24,14 @@ class LatestOrderLoader(Loader):
         order = schema_ddl("sales_order_header", [ORDER, "order_date", *_ORDER_ATTRIBUTES])
         columns = f"customer_id bigint, order_cnt bigint, {order}"
         path = f"{self.root}/latest_orders"
-        self._latest = PartitionedTable(spark, path, columns, "bucket", key_bucket("customer_id"))
+        self._latest = MergedTable(spark, path, columns, "bucket", key_bucket("customer_id"), _keep_latest)
 
     def read(self) -> DataFrame:
-        return self._latest.read().drop("bucket")
+        return self._latest.current()
 
     def _apply(self, load_no: int, headers: DataFrame) -> None:
         orders = headers.withColumn("order_cnt", F.lit(1)).fillna(UNKNOWN, "sales_person_id")
-        self._latest.merge(load_no, _keep_latest(orders), _keep_latest)
+        self._latest.merge(load_no, _keep_latest(orders))
 
 
 def _keep_latest(orders: DataFrame) -> DataFrame:
@@ -53,10 +53,11 @@ class BuyingSpellLoader(Loader):
         super().__init__(spark, root)
         self._max_gap_days = max_gap_days
         columns = "customer_id bigint, first_date date, last_date date, order_cnt bigint"
-        self._spells = PartitionedTable(spark, f"{self.root}/spells", columns, "bucket", key_bucket("customer_id"))
+        path = f"{self.root}/spells"
+        self._spells = MergedTable(spark, path, columns, "bucket", key_bucket("customer_id"), self._join_spells)
 
     def read(self) -> DataFrame:
-        return self._spells.read().drop("bucket")
+        return self._spells.current()
 
     def _apply(self, load_no: int, headers: DataFrame) -> None:
         one_day_spells = (
@@ -64,7 +65,7 @@ class BuyingSpellLoader(Loader):
             .agg(F.count("*").alias("order_cnt"))
             .withColumn("last_date", F.col("first_date"))
         )
-        self._spells.merge(load_no, one_day_spells, self._join_spells)
+        self._spells.merge(load_no, one_day_spells)
 
     def _join_spells(self, spells: DataFrame) -> DataFrame:
         """Fuse spells that overlap or lie close together, so a late order can bridge two."""

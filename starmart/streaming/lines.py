@@ -13,7 +13,7 @@ from starmart.plans.facts import LINE, ORDER
 from starmart.session import run_together
 from starmart.sources.schemas import schema_ddl
 from starmart.sources.tables import Source, Sources
-from starmart.storage.partitioned import AppendTable, PartitionedTable
+from starmart.storage.partitioned import AppendTable, MergedTable
 from starmart.streaming.runner import replay
 
 
@@ -70,10 +70,11 @@ class OrderTotalsLoader(Loader):
         self._counted = AppendTable(spark, f"{self.root}/counted_lines", schema_ddl("sales_order_detail", self.reads))
         columns = f"""{ORDER} bigint, line_item_cnt bigint, units bigint, total_sales decimal(38,6),
             first_modified timestamp_ntz, last_modified timestamp_ntz"""
-        self._totals = PartitionedTable(spark, f"{self.root}/order_totals", columns, "bucket", key_bucket(ORDER))
+        path = f"{self.root}/order_totals"
+        self._totals = MergedTable(spark, path, columns, "bucket", key_bucket(ORDER), _combine_totals)
 
     def read(self) -> DataFrame:
-        return self._totals.read().drop("bucket")
+        return self._totals.current()
 
     def _apply(self, load_no: int, lines: DataFrame) -> None:
         _append_first_deliveries(self._counted, load_no, lines)
@@ -82,7 +83,7 @@ class OrderTotalsLoader(Loader):
             .select(ORDER, F.lit(1), "order_qty", "line_total", "modified_date", "modified_date")
             .toDF(*self._totals.columns.names)
         )
-        self._totals.merge(load_no, _combine_totals(one_line_totals), _combine_totals)
+        self._totals.merge(load_no, _combine_totals(one_line_totals))
 
 
 def _combine_totals(parts: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from starmart.plans.calendar import DEFAULT_SPAN, CalendarSpan
 from starmart.plans.facts import ORDER, dated_orders, total_by_order
 from starmart.reports.trends import daily_country_sales
 from starmart.sources.tables import Source, Sources
-from starmart.storage.partitioned import PartitionedTable
+from starmart.storage.partitioned import MergedTable
 from starmart.streaming.runner import replay
 
 
@@ -26,6 +26,10 @@ def _add_up(keys: Sequence[str], parts: DataFrame) -> DataFrame:
     return parts.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in parts.columns if name not in keys))
 
 
+_add_up_days = partial(_add_up, ["date", "sales_country", "channel"])
+_add_up_windows = partial(_add_up, ["window_start", "product_subcategory_id"])
+
+
 class DailySalesLoader(Loader):
     """Fact lines and sales per order day, country and channel. Headers and territories are at rest."""
 
@@ -36,15 +40,15 @@ class DailySalesLoader(Loader):
         self._orders = dated_orders(sources.headers, span)
         self._territories = dimensions.territories(sources)
         columns = "date date, sales_country string, channel string, line_item_cnt bigint, total_sales decimal(38,6)"
-        self._days = PartitionedTable(self.spark, f"{self.root}/daily_sales", columns, "year", F.year("date"))
+        self._days = MergedTable(self.spark, f"{self.root}/daily_sales", columns, "year", F.year("date"), _add_up_days)
 
     def read(self) -> DataFrame:
-        return self._days.read().drop("year")
+        return self._days.current()
 
     def _apply(self, load_no: int, lines: DataFrame) -> None:
         orders = total_by_order(lines, near_keys(self._orders, lines, ORDER))
         days = daily_country_sales(orders, self._territories).drop("order_cnt")
-        self._days.merge(load_no, days, partial(_add_up, ["date", "sales_country", "channel"]))
+        self._days.merge(load_no, days)
 
 
 class DemandLoader(Loader):
@@ -62,10 +66,11 @@ class DemandLoader(Loader):
         self._weeks = weeks
         columns = """window_start date, product_subcategory_id bigint, line_cnt bigint, units bigint,
             total_sales decimal(38,6)"""
-        self._windows = PartitionedTable(self.spark, f"{self.root}/demand", columns, "year", F.year("window_start"))
+        path = f"{self.root}/demand"
+        self._windows = MergedTable(self.spark, path, columns, "year", F.year("window_start"), _add_up_windows)
 
     def read(self) -> DataFrame:
-        return self._windows.read().drop("year")
+        return self._windows.current()
 
     def _apply(self, load_no: int, lines: DataFrame) -> None:
         sunday = F.date_sub("modified_date", F.dayofweek("modified_date") - 1)
@@ -74,16 +79,15 @@ class DemandLoader(Loader):
             F.sum("order_qty").alias("units"),
             F.sum("line_total").alias("total_sales"),
         )
-        add_up = partial(_add_up, ["window_start", "product_subcategory_id"])
         starts = F.array(*(F.date_sub("window_start", 7 * week) for week in range(self._weeks)))
         windows = (
             lookup(product_weeks, self._products, "product_id", "left")
             .drop("product_id")
             .fillna(UNKNOWN, "product_subcategory_id")
-            .transform(add_up)
+            .transform(_add_up_windows)
             .withColumn("window_start", F.explode(starts))
         )
-        self._windows.merge(load_no, windows, add_up)
+        self._windows.merge(load_no, windows)
 
 
 def stream_daily_sales(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:

@@ -17,6 +17,7 @@ from starmart.loads.incremental_facts import LineFactLoader, OrderFactLoader
 from starmart.loads.loader import LoadOrderError
 from starmart.loads.snapshots import SnapshotLoader
 from starmart.storage.journal import Journal
+from starmart.storage.partitioned import SMALL_TABLE_BYTES_SETTING, MergedTable
 from tests.rows import account, frame, header, line
 from tests.support import data_files, query, rows_of
 
@@ -51,9 +52,10 @@ def test_lines_wait_for_their_header_and_earlier_loads_stay_untouched(spark):
     first_files = data_files(f"{loader.root}/fact_sales")
     loader.load(2, *delivery(spark, [], [line(9, 4)]))
     loader.load(3, *delivery(spark, [header(2)], [line(1, 1)]))
+    loader.load(4, *delivery(spark, [header(0), header(4)], [line(2, 5)]))
 
-    assert rows_of(loader.read().select("sales_order_detail_id", "load_no")) == [(1, 1), (1, 3), (2, 3)]
-    assert rows_of(loader.matcher.waiting.of_load(3).select("sales_order_detail_id")) == [(3,)]
+    assert rows_of(loader.read().select("sales_order_detail_id", "load_no")) == [(1, 1), (1, 3), (2, 3), (5, 4)]
+    assert rows_of(loader.matcher.waiting().select("sales_order_detail_id")) == [(3,)]
     assert first_files < data_files(f"{loader.root}/fact_sales")
 
 
@@ -99,6 +101,28 @@ def test_a_merge_that_broke_off_counts_no_line_twice_and_spares_other_months(spa
     assert january and data_files(f"{loader.root}/fact_sales_summary/month_key=201401") == january
 
 
+def test_small_loads_show_at_once_but_rewrite_a_large_table_only_together(spark, tmp_path):
+    def add_up(parts):
+        return parts.groupBy("id").agg(F.sum("n").alias("n"))
+
+    def merge(load_no, keys):
+        table = MergedTable(session, str(tmp_path / "t"), "id bigint, n bigint", "half", F.col("id") % 2, add_up)
+        table.merge(load_no, session.range(0, keys, numPartitions=1).withColumn("n", F.lit(1)))
+        return rows_of(table.current().groupBy("n").count())
+
+    session = spark.newSession()
+    session.conf.set(SMALL_TABLE_BYTES_SETTING, "0")
+    merge(1, 50_000)
+    files = data_files(tmp_path / "t")
+    assert merge(2, 10) == [(1, 49_990), (2, 10)]
+    assert merge(3, 5) == merge(3, 5) == [(1, 49_990), (2, 5), (3, 5)]
+    assert data_files(tmp_path / "t") == files
+
+    assert merge(4, 50_000) == [(2, 49_990), (3, 5), (4, 5)]
+    assert data_files(tmp_path / "t").isdisjoint(files)
+    assert merge(5, 1) == [(2, 49_990), (3, 5), (4, 4), (5, 1)]
+
+
 def test_placeholders_are_completed_and_accounts_updated(spark):
     def load(number, accounts, customers_ordering):
         orders = [header(customer, customer_id=customer) for customer in customers_ordering]
