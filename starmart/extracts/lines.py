@@ -57,14 +57,15 @@ LINE_NUMBERS_SQL = """
 
 
 def last_lines(spark: SparkSession, source: Source) -> DataFrame:
-    """Each order's highest line id and the latest time that one of its lines was booked."""
-    lines = Sources(spark, source).lines
-    return lines.groupBy(ORDER).agg(F.max(LINE).alias("last_line_id"), F.max("modified_date").alias("last_booked"))
+    """The number and id of each order's last line; that number is also its count of lines."""
+    last = [F.max("line_item").alias("last_line_item"), F.max(LINE).alias("last_line_id")]
+    return line_numbers(spark, source).groupBy(ORDER).agg(*last)
 
 
 LAST_LINES_SQL = """
-    SELECT sales_order_id, max(sales_order_detail_id) AS last_line_id, max(modified_date) AS last_booked
-    FROM sales_order_detail GROUP BY ALL
+    SELECT sales_order_id, count(*) AS last_line_item, max(sales_order_detail_id) AS last_line_id
+    FROM sales_order_detail SEMI JOIN sales_order_header USING (sales_order_id)
+    GROUP BY ALL
 """
 
 

@@ -116,8 +116,8 @@ def account_countries(spark: SparkSession, source: Source, variant: Variant = MA
 
 ACCOUNT_COUNTRIES_SQL = """
     SELECT customer_id,
-           coalesce(MAP {'AU': 'Australia', 'CA': 'Canada', 'DE': 'Germany', 'FR': 'France',
-                         'GB': 'Great Britain', 'US': 'United States'}[country_region_code], 'Error') AS sales_country
+           coalesce(MAP {'US': 'United States', 'CA': 'Canada', 'FR': 'France', 'DE': 'Germany', 'AU': 'Australia',
+                         'GB': 'Great Britain'}[country_region_code], 'Error') AS sales_country
     FROM sales_customer JOIN sales_territory USING (territory_id)
 """
 
@@ -129,7 +129,7 @@ def account_countries_alt(spark: SparkSession, source: Source) -> DataFrame:
 
 ACCOUNT_COUNTRIES_ALT_SQL = """
     SELECT customer_id,
-           MAP {'AU': 'Australia', 'CA': 'Canada', 'DE': 'Germany', 'FR': 'France',
-                'GB': 'United Kindom', 'US': 'United States'}[country_region_code] AS sales_country
+           MAP {'US': 'United States', 'CA': 'Canada', 'FR': 'France', 'DE': 'Germany', 'AU': 'Australia',
+                'GB': 'United Kindom'}[country_region_code] AS sales_country
     FROM sales_customer JOIN sales_territory USING (territory_id)
 """

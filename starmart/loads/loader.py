@@ -34,6 +34,9 @@ class Loader(ABC):
             raise LoadOrderError(f"load {load_no} needs load {load_no - 1} to have finished")
         self.journal.once(f"load-{load_no}", lambda: self._apply(load_no, *inputs))
 
+    def next_load_no(self) -> int:
+        return self.journal.count("load-") + 1
+
     @abstractmethod
     def read(self) -> DataFrame:
         """Return the maintained table as stored."""

@@ -4,8 +4,8 @@ WITH fact AS (
     WHERE year(order_date) BETWEEN 2011 AND 2017 AND order_date = order_date::DATE
 ),
 territory AS (
-    SELECT *, coalesce(MAP {'AU': 'Australia', 'CA': 'Canada', 'DE': 'Germany', 'FR': 'France', 'GB': 'Great Britain',
-                            'US': 'United States'}[country_region_code], 'Error') AS sales_country
+    SELECT *, coalesce(MAP {'US': 'United States', 'CA': 'Canada', 'FR': 'France', 'DE': 'Germany', 'AU': 'Australia',
+                            'GB': 'Great Britain'}[country_region_code], 'Error') AS sales_country
     FROM sales_territory
 ),
 categorized AS (

@@ -1,5 +1,5 @@
 SELECT territory_id, name AS sales_territory, country_region_code AS country_code,
-       MAP {'AU': 'Australia', 'CA': 'Canada', 'DE': 'Germany', 'FR': 'France', 'GB': 'United Kindom',
-            'US': 'United States'}[country_region_code] AS sales_country,
+       MAP {'US': 'United States', 'CA': 'Canada', 'FR': 'France', 'DE': 'Germany', 'AU': 'Australia',
+            'GB': 'United Kindom'}[country_region_code] AS sales_country,
        territory_group AS sales_group
 FROM sales_territory

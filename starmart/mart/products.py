@@ -34,7 +34,7 @@ def reload_products(mart: Mart, product: DataFrame) -> None:
     require_unique(_dimension(mart, product), _KEY)
     mart.withdraw("vw.dim_product")
     mart.replace("stg.product", product)
-    store_product_dimension(mart)
+    mart.replace("dim.product", _dimension(mart, mart.read("stg.product")).orderBy(_KEY))
     mart.publish("vw.dim_product", PRODUCT_VIEW)
 
 

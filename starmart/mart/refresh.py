@@ -12,12 +12,12 @@ from starmart.operators.skew import hot_keys, salted_repartition
 from starmart.plans import dimensions, facts
 from starmart.plans.calendar import CalendarSpan, calendar
 from starmart.plans.variants import MAIN, Variant
-from starmart.plans.views import inputs
 from starmart.session import run_together
 from starmart.sources.tables import Sources
 from starmart.storage.catalog import Buckets, Mart
 from starmart.storage.files import Location
 from starmart.storage.journal import Journal
+from starmart.storage.views import inputs
 
 _HEADERS, _LINES = "stg.sales_order_header", "stg.sales_order_detail"
 _PRODUCT_INPUTS = [f"stg.{table}" for table in dimensions.PRODUCT_TABLES]

@@ -18,8 +18,9 @@ def customer_account_groups(spark: SparkSession, source: Source) -> DataFrame:
     """
     accounts = Sources(spark, source)["sales_customer"].select("customer_id", "person_id", "store_id")
     home_stores = materialize(accounts.dropna().groupBy("person_id").agg(F.min("store_id").alias("home")))
-    homed = lookup(accounts, home_stores, "person_id", "left").withColumn("node", F.coalesce("store_id", "home"))
-    homed = materialize(homed)
+    homed = materialize(
+        lookup(accounts, home_stores, "person_id", "left").withColumn("node", F.coalesce("store_id", "home"))
+    )
     anchored = lookup(homed, connected_components(homed.select("store_id", "home")), "node", "left")
 
     # Store, person and account ids may coincide, so a group is named by the kind of id as well.

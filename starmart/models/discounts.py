@@ -140,7 +140,7 @@ def _channel_effects(name: str, usage: DataFrame, offer_days: DataFrame, span: C
         stages=[
             token_indicators(4000, output="indicators"),
             VectorAssembler(inputCols=["indicators", "time", "time_squared"], outputCol="features"),
-            LinearRegression(regParam=1e-5, standardization=False, solver="normal"),
+            LinearRegression(regParam=1e-5, solver="normal"),
         ]
     ).fit(days)
     fitted = model.transform(days).select(*days.columns, F.col("prediction").alias("with_offer"))

@@ -40,6 +40,6 @@ def days_to_ship_model(spark: SparkSession, source: Source, cutoff: date = date(
     if lowest == highest:
         scored = upcoming.withColumn("prediction", F.lit(lowest or 0.0))
     else:
-        regression = LinearRegression(weightCol="orders", regParam=0.001, standardization=False, solver="normal")
+        regression = LinearRegression(weightCol="orders", regParam=0.001, solver="normal")
         scored = Pipeline(stages=[token_indicators(2048), regression]).fit(combinations).transform(upcoming)
     return scored.select(ORDER, "actual_days", F.greatest("prediction", F.lit(0.0)).alias("predicted_days"))

@@ -7,18 +7,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.skew import hot_keys, salted_join
+from starmart.storage.files import input_bytes
 
 CODE_TABLE_BYTES_SETTING = "spark.starmart.codeTableBytes"
 
 _KEY_RANGES = 32
 
 
-def input_bytes(rows: DataFrame) -> int:
-    """The total size of the tables that `rows` is computed from, known without running a job."""
-    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(inputs.apply(index).stats().sizeInBytes()) for index in range(inputs.size()))
-
-
 def fits_broadcast(members: DataFrame) -> bool:
     """Whether all inputs of `members` together are within Spark's broadcast threshold.
 
@@ -53,8 +48,11 @@ def near_keys(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """Narrow a large table to a few ranges of an integer key that cover all keys of `batch`.
 
     Ids grow with time, so a batch holds mostly new ones and a few old ones. The ranges reach the
-    Parquet scan, which skips the rest of the history by its row-group statistics.
+    Parquet scan, which skips the rest of the history by its row-group statistics. A table that
+    is small anyway is returned as it is.
     """
+    if fits_broadcast(stored):
+        return stored
     low, high = batch.agg(F.min(key), F.max(key)).first()
     if low is None:
         return stored.limit(0)

@@ -1,6 +1,6 @@
 """The product, customer, salesperson, territory, channel, ship method and offer dimensions.
 
-Dimensions that a mart shapes in a view are defined as SQL (see `starmart.plans.views`), and those
+Dimensions that a mart shapes in a view are defined as SQL (see `starmart.storage.views`), and those
 it stores as DataFrames. The plural functions give any of them straight from the source tables.
 """
 
@@ -11,8 +11,8 @@ from starmart.functions.labels import CHANNEL_SQL, decode_sql, full_name_sql
 from starmart.operators.joins import lookup
 from starmart.operators.keys import with_unknown_member
 from starmart.plans.variants import MAIN, Variant
-from starmart.plans.views import over_sources
 from starmart.sources.tables import Sources
+from starmart.storage.views import evaluate
 
 PRODUCT_TABLES = ("product", "product_subcategory", "product_category")
 
@@ -133,24 +133,28 @@ def sales_people(sources: Sources) -> DataFrame:
 
 
 def customers(sources: Sources, variant: Variant = MAIN) -> DataFrame:
-    return over_sources(customer_view(variant), sources)
+    return _over_sources(customer_view(variant), sources)
 
 
 def sold_to_parties(sources: Sources) -> DataFrame:
-    return over_sources(SOLD_TO_VIEW, sources).select("customer_id", "store_flag", "sold_to_id")
+    return _over_sources(SOLD_TO_VIEW, sources).select("customer_id", "store_flag", "sold_to_id")
 
 
 def territories(sources: Sources, variant: Variant = MAIN) -> DataFrame:
-    return over_sources(territory_view(variant), sources)
+    return _over_sources(territory_view(variant), sources)
 
 
 def channels(sources: Sources) -> DataFrame:
-    return over_sources(CHANNEL_VIEW, sources)
+    return _over_sources(CHANNEL_VIEW, sources)
 
 
 def ship_methods(sources: Sources) -> DataFrame:
-    return over_sources(SHIP_METHOD_VIEW, sources)
+    return _over_sources(SHIP_METHOD_VIEW, sources)
 
 
 def special_offers(sources: Sources) -> DataFrame:
-    return over_sources(SPECIAL_OFFER_VIEW, sources)
+    return _over_sources(SPECIAL_OFFER_VIEW, sources)
+
+
+def _over_sources(definition: str, sources: Sources) -> DataFrame:
+    return evaluate(sources.spark, definition, lambda staged: sources[staged.removeprefix("stg.")])

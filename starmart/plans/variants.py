@@ -8,12 +8,12 @@ from starmart.plans.calendar import DEFAULT_SPAN, CalendarSpan
 
 # The country shown for each territory code.
 COUNTRIES = {
-    "AU": "Australia",
+    "US": "United States",
     "CA": "Canada",
-    "DE": "Germany",
     "FR": "France",
+    "DE": "Germany",
+    "AU": "Australia",
     "GB": "Great Britain",
-    "US": "United States",
 }
 
 

@@ -7,9 +7,9 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.functions.labels import sql_text
-from starmart.plans.views import bind
 from starmart.storage.files import Location
 from starmart.storage.scratch import new_folder
+from starmart.storage.views import bind
 
 Buckets = tuple[str, int]
 """The column by which a table is bucketed and sorted, and the number of buckets."""
@@ -70,7 +70,7 @@ class Mart:
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.qualified(table)} {layout} LOCATION {location}")
 
     def publish(self, view: str, definition: str) -> None:
-        """Create or redefine a view over this mart's own objects (see `starmart.plans.views`)."""
+        """Create or redefine a view over this mart's own objects (see `starmart.storage.views`)."""
         self._create_layer(view)
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(view)} AS {bind(definition, self.qualified)}")
 

@@ -22,8 +22,9 @@ class Journal:
     def __getitem__(self, step: str) -> Any:
         return json.loads(self._entry(step).read_text())
 
-    def count(self) -> int:
-        return Location(self._spark, self._folder).count_entries("*.json")
+    def count(self, prefix: str) -> int:
+        """Count the finished steps whose name starts with `prefix`."""
+        return Location(self._spark, self._folder).count_entries(f"{prefix}*.json")
 
     def record(self, step: str, detail: Any = None) -> None:
         self._entry(step).create_text(json.dumps(detail))

@@ -9,8 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starmart.operators.joins import input_bytes
-from starmart.storage.files import Location
+from starmart.storage.files import Location, input_bytes
 from starmart.storage.journal import Journal
 
 SMALL_TABLE_BYTES_SETTING = "spark.starmart.smallTableBytes"
@@ -141,7 +140,7 @@ class MergedTable(PartitionedTable):
     def current(self) -> DataFrame:
         """Return the declared columns as of the last load."""
         stored = self.read().drop(self.partition)
-        deferred = self._deferred_after(self._journal.count())
+        deferred = self._deferred_after(self._journal.count("load-"))
         return self._combine(stored.unionByName(self._changes(deferred))).to(self.columns) if deferred else stored
 
     def merge(self, load_no: int, changes: DataFrame) -> None:

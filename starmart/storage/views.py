@@ -7,9 +7,7 @@ definition be published in any mart, or be evaluated straight over the source ta
 import re
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
-
-from starmart.sources.tables import Sources
+from pyspark.sql import DataFrame, SparkSession
 
 _PLACEHOLDER = re.compile(r"@((?:stg|dim|vw)\.\w+)")
 
@@ -24,8 +22,7 @@ def bind(definition: str, resolve: Callable[[str], str]) -> str:
     return _PLACEHOLDER.sub(lambda match: resolve(match[1]), definition)
 
 
-def over_sources(definition: str, sources: Sources) -> DataFrame:
-    """Evaluate a definition over the source tables in place of their staged copies."""
-    tables = {name: name.removeprefix("stg.") for name in inputs(definition)}
-    template = bind(definition.replace("{", "{{").replace("}", "}}"), lambda name: f"{{{tables[name]}}}")
-    return sources.spark.sql(template, **{table: sources[table] for table in tables.values()})
+def evaluate(spark: SparkSession, definition: str, resolve: Callable[[str], DataFrame]) -> DataFrame:
+    """Run a definition without publishing it, over the DataFrames that `resolve` returns."""
+    template = bind(definition.replace("{", "{{").replace("}", "}}"), lambda name: f"{{{name.replace('.', '_')}}}")
+    return spark.sql(template, **{name.replace(".", "_"): resolve(name) for name in inputs(definition)})

@@ -29,7 +29,8 @@ def follow(loader: Loader, *streams: DataFrame, interval: str | None = None) ->
 
     With an `interval` such as "1 minute" the query runs until it is stopped; without one it ends
     when it has caught up. Its checkpoint lies in the loader's folder, so a later call resumes it.
-    Spark repeats a batch that was cut short under the same number, which the loader applies once.
+    A batch takes the next free load number and keeps it if Spark repeats the batch, so it is
+    applied once, and a stream can continue a table that scheduled loads have begun.
     """
     # Spark can't prune the columns of a batch, so the unused ones are dropped from the stream.
     columns = [[name for name in stream.columns if name in (loader.reads or stream.columns)] for stream in streams]
@@ -38,7 +39,7 @@ def follow(loader: Loader, *streams: DataFrame, interval: str | None = None) ->
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         inputs = [batch.where(F.col("_input") == place).select(*names) for place, names in enumerate(columns)]
-        loader.load(batch_id + 1, *inputs)
+        loader.load(loader.journal.once(f"batch-{batch_id}", loader.next_load_no), *inputs)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = combined.writeStream.foreachBatch(apply).trigger(**trigger)

@@ -1,4 +1,7 @@
-"""Builders for source rows, with plain defaults for whatever a test doesn't care about."""
+"""Builders for source rows, with plain defaults for whatever a test doesn't care about.
+
+All names and values that tests build with them are made up.
+"""
 
 from datetime import datetime
 from decimal import Decimal

@@ -151,10 +151,10 @@ def test_a_join_of_small_tables_fits_a_broadcast_and_a_large_table_does_not(spar
     assert not fits_broadcast(spark.range(10**9))
 
 
-def test_near_keys_keeps_all_wanted_rows_and_skips_most_others(spark):
-    stored = materialize(spark.range(-5, 100_000))
+def test_near_keys_keeps_all_wanted_rows_and_skips_most_others(strained):
+    stored = materialize(strained.range(-5, 100_000))
     wanted = [-5, 17, 18, 40_000, *range(99_000, 100_500)]
-    narrowed = near_keys(stored, numbers(spark, "id", [(key,) for key in wanted]), "id")
+    narrowed = near_keys(stored, numbers(strained, "id", [(key,) for key in wanted]), "id")
     kept = {key for (key,) in rows_of(narrowed)}
     assert kept >= {key for key in wanted if key < 100_000}
     assert len(kept) < 2000

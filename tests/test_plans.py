@@ -8,6 +8,8 @@ from starmart.jobs import all_jobs
 from starmart.mart.jobs import fact_sales, fact_sales_summary
 from starmart.reports.orders import monthly_order_count, sales_by_order
 from starmart.reports.products import top_products_per_category
+from starmart.sources.schemas import SCHEMAS
+from tests.rows import account, header, line, person, store
 from tests.support import plan_of
 
 
@@ -59,3 +61,33 @@ def test_a_long_order_is_salted_where_lines_meet_headers(strained, odd_dir, job)
     plan = plan_of(all_jobs()[job](strained, odd_dir))
     assert re.search(r"SortMergeJoin \[sales_order_id#\w+, _salt#", plan)
     assert "modified_date" not in plan
+
+
+@pytest.mark.parametrize(
+    ("job", "join_key"),
+    [
+        ("account_owners", "coalesce(store_id"),
+        ("customer_account_groups", "kind"),
+        ("duplicate_person_candidates", "name_id"),
+        ("retail_price_as_of", "product_id"),
+    ],
+)
+def test_adaptive_execution_splits_the_hot_keys_that_are_left_to_it(spark, source, job, join_key):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    # Spark splits a partition by the tasks that wrote it, so even tiny steps must keep several.
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    crowd = range(3000)
+    folder = source(
+        sales_customer=[account(number, None, 1) for number in crowd],
+        store=[store(1, "Cog Shop")],
+        person=[person(number, "Jon", "Doe") for number in crowd],
+        sales_order_header=[header(1, online_order_flag=False)],
+        sales_order_detail=[line(1, number) for number in crowd],
+    )
+    tables = {table: session.read.parquet(f"{folder}/{table}.parquet").repartition(8) for table in SCHEMAS}
+    result = all_jobs()[job](session, tables)
+    assert len(result.collect()) == len(crowd)
+    assert f"SortMergeJoin(skew=true) [{join_key}" in plan_of(result)

@@ -13,7 +13,7 @@ from starmart.streaming.lines import LineStagingLoader, OrderTotalsLoader
 from starmart.streaming.runner import file_stream, follow
 from starmart.streaming.totals import DailySalesLoader, DemandLoader
 from tests.odd_rows import odd_tables
-from tests.rows import arrow_table, header
+from tests.rows import arrow_table, frame, header
 from tests.support import assert_same, expected_table, rows_of
 
 HEADERS, LINES = "sales_order_header", "sales_order_detail"
@@ -84,3 +84,13 @@ def test_a_late_order_bridges_two_spells_in_a_running_stream(spark, tmp_path):
 def test_replaying_into_the_same_target_again_adds_nothing(spark, odd_dir, tmp_path):
     first = rows_of(stream_customer_latest_order(spark, odd_dir, str(tmp_path)))
     assert rows_of(stream_customer_latest_order(spark, odd_dir, str(tmp_path))) == first
+
+
+def test_scheduled_loads_and_a_stream_can_take_turns(spark, tmp_path):
+    loader = LatestOrderLoader(spark)
+    stream = file_stream(spark, str(tmp_path), HEADERS)
+    for order in (1, 3):
+        loader.load(order, frame(spark, HEADERS, [header(order)]))
+        pq.write_table(arrow_table(HEADERS, [header(order + 1)]), tmp_path / f"{order}.parquet")
+        follow(loader, stream).awaitTermination()
+        assert rows_of(loader.read().select("order_cnt", "sales_order_id")) == [(order + 1, order + 1)]
