@@ -86,7 +86,7 @@ class SurrogateKeyLoader(Loader):
 def dim_customer_late_members(
     spark: SparkSession, source: Source, target: str | None = None, loads: Sequence[Load] = HISTORY_WITH_RETRY
 ) -> DataFrame:
-    """Feed accounts and orders to a `CustomerLoader` load by load, and return the dimension."""
+    """Load customers so that an order that comes before its account finds a placeholder."""
     sources = Sources(spark, source)
     loader = CustomerLoader(spark, target)
     for load in loads:
@@ -97,7 +97,7 @@ def dim_customer_late_members(
 def dim_customer_surrogate_keys(
     spark: SparkSession, source: Source, target: str | None = None, loads: Sequence[Load] = HISTORY_WITH_RETRY
 ) -> DataFrame:
-    """Feed a `SurrogateKeyLoader` each load's full snapshot of accounts, and return the key table."""
+    """Give the accounts in each load's full snapshot compact keys that stay the same ever after."""
     accounts = Sources(spark, source)["sales_customer"]
     loader = SurrogateKeyLoader(spark, target)
     for load in loads:

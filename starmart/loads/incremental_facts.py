@@ -132,7 +132,7 @@ def _combine_orders(parts: DataFrame) -> DataFrame:
 def fact_sales_incremental(
     spark: SparkSession, source: Source, target: str | None = None, loads: Sequence[Load] = HISTORY_WITH_RETRY
 ) -> DataFrame:
-    """Feed the sources to a `LineFactLoader` load by load; each line shows the load that added it."""
+    """Grow the stored line fact load by load, holding lines back until their header arrives."""
     fact = _feed(LineFactLoader(spark, target), Sources(spark, source), loads)
     measures = ["order_qty", "sub_total", "line_total"]
     return fact.select(ORDER, LINE, "bk_date_key", "customer_id", "product_id", *measures, "load_no")
@@ -141,7 +141,7 @@ def fact_sales_incremental(
 def summary_merge_late_rows(
     spark: SparkSession, source: Source, target: str | None = None, loads: Sequence[Load] = HISTORY_WITH_RETRY
 ) -> DataFrame:
-    """Feed the sources to an `OrderFactLoader` load by load, so that late lines update their orders."""
+    """Merge load after load into the stored order fact, so that late lines update their orders."""
     return _feed(OrderFactLoader(spark, target), Sources(spark, source), loads)
 
 

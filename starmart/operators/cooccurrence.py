@@ -12,7 +12,7 @@ read several times. Two things keep a large basket from costing its size squared
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.joins import broadcast_if_small, lookup
@@ -38,12 +38,12 @@ def frequent_pairs(members: DataFrame, sizes: DataFrame, min_baskets: int, tile_
     """
     large, giants = _large_baskets(sizes, tile_items, min(min_baskets - 1, _MAX_BASKETS_AS_BITS))
     items = materialize(_item_stats(members, giants).where(F.col("baskets") >= min_baskets))
-    pairs = _count_pairs(lookup(members, items, "item", "semi"), large, giants)
     return (
-        pairs.where(F.col("shared") + len(giants) >= min_baskets)
-        .transform(_with_item_stats, items)
-        .withColumn("shared", F.col("shared") + F.bit_count(_shared_giants()))
+        _count_pairs(lookup(members, items, "item"), large, giants)
+        .withColumn("shared", F.col("in_giants") + F.col("in_others"))
         .where(F.col("shared") >= min_baskets)
+        .join(items.select("item", "baskets").toDF("a", "baskets_a"), "a")
+        .join(items.select("item", "baskets").toDF("b", "baskets_b"), "b")
         .select("a", "b", "shared", "baskets_a", "baskets_b")
     )
 
@@ -53,16 +53,15 @@ def neighbour_counts(members: DataFrame, sizes: DataFrame, tile_items: int = TIL
     large, giants = _large_baskets(sizes, tile_items, _MAX_BASKETS_AS_BITS)
     items = materialize(_item_stats(members, giants))
 
-    items_by_bits = dict(items.groupBy("bits").count().collect())
-    reach = [
-        sum(count for other, count in items_by_bits.items() if other & bits) for bits in range(1 << len(giants))
-    ]
-    others_in_giants = F.expr(f"greatest(array({', '.join(f'{count}L' for count in reach)})[bits] - 1, 0)")
+    # Through the giants, an item reaches every item that has one of its bits, itself included.
+    items_with = dict(items.groupBy("bits").count().collect())
+    reach = [sum(count for other, count in items_with.items() if other & bits) for bits in range(1 << len(giants))]
+    met_in_giants = F.expr(f"greatest(array({', '.join(f'{count}L' for count in reach)})[bits] - 1, 0)")
 
-    elsewhere = _count_pairs(members, large, giants).transform(_with_item_stats, items)
+    met_elsewhere = _count_pairs(lookup(members, items, "item"), large, giants).where(F.col("in_giants") == 0)
     return (
-        items.select("item", others_in_giants.alias("neighbours"))
-        .union(elsewhere.where(_shared_giants() == 0).select(F.explode(F.array("a", "b")), F.lit(1)))
+        items.select("item", met_in_giants.alias("neighbours"))
+        .union(met_elsewhere.select(F.explode(F.array("a", "b")), F.lit(1)))
         .groupBy("item")
         .agg(F.sum("neighbours").alias("neighbours"))
     )
@@ -147,33 +146,33 @@ def _item_stats(members: DataFrame, giants: Sequence[int]) -> DataFrame:
     return members.groupBy("item").agg(F.count("*").alias("baskets"), F.bit_or(bit).alias("bits"))
 
 
-def _with_item_stats(pairs: DataFrame, items: DataFrame) -> DataFrame:
-    return pairs.join(items.toDF("a", "baskets_a", "bits_a"), "a").join(items.toDF("b", "baskets_b", "bits_b"), "b")
-
-
-def _shared_giants() -> Column:
-    return F.col("bits_a").bitwiseAND(F.col("bits_b"))
-
-
 def _count_pairs(members: DataFrame, large: DataFrame, giants: Sequence[int]) -> DataFrame:
-    """The number of baskets other than `giants` that items `a < b` have `shared`."""
+    """Items `a < b` that meet outside `giants`, with the baskets they share `in_giants` and `in_others`.
+
+    `members` must carry each item's `bits`.
+    """
     tiles = (
         lookup(members.where(~among("basket", giants)), large, "basket", "left")
         .groupBy("basket", "tiles", F.pmod(F.xxhash64("item"), "tiles").alias("tile"))
-        .agg(F.sort_array(F.collect_list("item")).alias("items"))
+        .agg(F.collect_list(F.struct("item", "bits")).alias("items"))
     )
-    within_tiles = tiles.select("items", F.posexplode("items").alias("position", "a")).select(
-        "a", F.explode(F.slice("items", F.col("position") + 2, F.size("items"))).alias("b")
+    within_tiles = tiles.select("items", F.posexplode("items").alias("position", "x")).select(
+        "x", F.explode(F.slice("items", F.col("position") + 2, F.size("items"))).alias("y")
     )
     # Every two tiles of a large basket meet in a cell of their own.
-    tile, other = F.col("tile"), F.col("other")
+    tile, other, cell = F.col("tile"), F.col("other"), ["basket", "i", "j"]
     visits = tiles.where(F.col("tiles") > 1).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
-    lower = visits.where(tile < other).select("basket", tile, other, "items").toDF("basket", "i", "j", "xs")
-    upper = visits.where(tile > other).select("basket", other, tile, "items").toDF("basket", "i", "j", "ys")
+    lower = visits.where(tile < other).select("basket", tile, other, "items").toDF(*cell, "xs")
+    upper = visits.where(tile > other).select("basket", other, tile, "items").toDF(*cell, "ys")
     across_tiles = (
-        spread(lower.join(upper, ["basket", "i", "j"]))
+        spread(lower, *cell)
+        .join(upper, cell)
         .select(F.explode("xs").alias("x"), "ys")
         .select("x", F.explode("ys").alias("y"))
-        .select(F.least("x", "y"), F.greatest("x", "y"))
     )
-    return within_tiles.union(across_tiles).groupBy("a", "b").agg(F.count("*").alias("shared"))
+    in_giants = F.bit_count(F.col("x.bits").bitwiseAND(F.col("y.bits"))).alias("in_giants")
+    return (
+        within_tiles.union(across_tiles)
+        .groupBy(F.least("x.item", "y.item").alias("a"), F.greatest("x.item", "y.item").alias("b"), in_giants)
+        .agg(F.count("*").alias("in_others"))
+    )

@@ -66,12 +66,12 @@ def salted_repartition(rows: DataFrame, partitions: int, key: str, hot: Collecti
     return rows.repartition(partitions, F.when(among(key, hot), F.spark_partition_id()).otherwise(F.col(key)))
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal rows out over all shuffle partitions, ahead of a step that multiplies them.
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Hash rows by `keys`, or by all columns, to all shuffle partitions, ahead of a step that multiplies them.
 
     The fixed number keeps adaptive execution from merging partitions that only look small.
     """
-    return rows.repartition(shuffle_partitions(rows.sparkSession), *rows.columns)
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *(keys or rows.columns))
 
 
 def explode_range(rows: DataFrame, first: Column, last: Column, name: str) -> DataFrame:

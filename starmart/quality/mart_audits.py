@@ -101,21 +101,19 @@ def star_integrity_audit(spark: SparkSession, source: Source, span: CalendarSpan
         "special_offer": (F.col("special_offer_id"), dimensions.special_offers(sources)),
         "channel": (F.col("online_order_flag").cast("long"), spark.range(0, 2, numPartitions=1)),
     }
-    keys = F.stack(F.lit(len(checks)), *(part for name, (key, _) in checks.items() for part in (F.lit(name), key)))
     usage = (
         fact_lines(sources, span)
-        .select(keys.alias("dimension", "key"), "line_total")
-        .groupBy("dimension", "key")
+        .select(F.posexplode(F.array(*(key for key, _ in checks.values()))).alias("check", "key"), "line_total")
+        .groupBy("check", "key")
         .agg(F.count("*").alias("lines"), F.sum("line_total").alias("sales"))
     )
-    members = reduce(
-        DataFrame.union, (table.select(F.lit(name), table[0], F.lit(True)) for name, (_, table) in checks.items())
-    ).toDF("dimension", "key", "found")
+    valid_keys = (table.select(F.lit(check), table[0], F.lit(True)) for check, (_, table) in enumerate(checks.values()))
+    members = reduce(DataFrame.union, valid_keys).toDF("check", "key", "found")
 
     lost = F.col("found").isNull()
     losses = (
-        usage.join(members, ["dimension", "key"], "left")
-        .groupBy("dimension")
+        usage.join(members, ["check", "key"], "left")
+        .groupBy("check")
         .agg(
             F.sum("lines").alias("fact_lines"),
             F.sum(F.when(lost, F.col("lines"))).alias("unmatched_lines"),
@@ -123,8 +121,8 @@ def star_integrity_audit(spark: SparkSession, source: Source, span: CalendarSpan
             F.sum(F.when(lost, F.col("sales"))).alias("unmatched_sales"),
         )
     )
-    names = spark.range(0, 1, numPartitions=1).select(F.explode(F.lit(list(checks))).alias("dimension"))
-    return names.join(losses, "dimension", "left").select("dimension", *map(or_zero, losses.columns[1:]))
+    names = spark.range(0, 1, numPartitions=1).select(F.posexplode(F.lit(list(checks))).alias("check", "dimension"))
+    return names.join(losses, "check", "left").select("dimension", *map(or_zero, losses.columns[1:]))
 
 
 def variant_comparison(spark: SparkSession, source: Source, main: Variant = MAIN, alt: Variant = ALT) -> DataFrame:

@@ -32,7 +32,7 @@ def order_report(mart: Mart) -> DataFrame:
 
 
 def sales_by_order(spark: SparkSession, source: Source, span: CalendarSpan = DEFAULT_SPAN) -> DataFrame:
-    """`order_report` straight from the source tables, for when no mart has been built."""
+    """Sales and line count per order: `order_report` straight from the sources, without a mart."""
     sources = Sources(spark, source)
     orders = order_totals(sources, span).withColumn("bk_date_key", date_key("date")).drop("date")
     return _label_orders(orders, calendar(spark, span), dimensions.channels(sources), dimensions.territories(sources))

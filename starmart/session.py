@@ -15,6 +15,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Above 2,000 partitions Spark averages block sizes, which would hide hot keys from it.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # One load has more generated classes than the default cache holds, and each load repeats them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column costs more than planning most jobs.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
