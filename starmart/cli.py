@@ -16,7 +16,7 @@ from starmart.reports.orders import order_report
 from starmart.session import build_session
 from starmart.sources.schemas import SchemaError
 from starmart.sources.tables import Sources
-from starmart.storage.catalog import Mart
+from starmart.storage.catalog import Mart, NameInUseError
 
 _VARIANTS = {"main": MAIN, "alt": ALT}
 
@@ -25,7 +25,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     try:
         options.command(options)
-    except (AnalysisException, SchemaError, UnfinishedMartError) as error:
+    except (AnalysisException, NameInUseError, SchemaError, UnfinishedMartError) as error:
         raise SystemExit(f"starmart: {error}") from error
 
 

@@ -67,7 +67,7 @@ def offer_uplift(spark: SparkSession, source: Source, span: CalendarSpan = DEFAU
         "special_offer_desc",
         first.alias("first"),
         last.alias("last"),
-        (F.datediff(last, first) + 1 > _MAX_COVERAGE * (span.end - span.start).days).alias("always_on"),
+        (F.datediff(last, first) + 1 > _MAX_COVERAGE * span.days).alias("always_on"),
     )
     usage = materialize(
         fact_lines(sources, span)
@@ -122,7 +122,7 @@ def _channel_effects(name: str, usage: DataFrame, offer_days: DataFrame, span: C
     in_channel = F.col("channel") == name
     offer_days = offer_days.where(in_channel).withColumn("token", F.concat(F.lit("offer="), "special_offer_id"))
     season = levels(month=F.month("date"), weekday=F.dayofweek("date"))
-    time = F.datediff("date", day(span.start)) / (span.end - span.start).days - 0.5
+    time = F.datediff("date", day(span.start)) / span.days - 0.5
     days = materialize(
         usage.where(in_channel)
         .groupBy("date")

@@ -30,6 +30,10 @@ class CalendarSpan:
         year, month = self.start.year + self.years, self.start.month
         return date(year, month, min(self.start.day, monthrange(year, month)[1]))
 
+    @property
+    def days(self) -> int:
+        return (self.end - self.start).days
+
     @property
     def last_day(self) -> date:
         return self.end - timedelta(days=1)
@@ -43,7 +47,7 @@ class CalendarSpan:
 
     def each_day(self) -> Column:
         """A generator column that repeats a row for every day of the span."""
-        offsets = F.sequence(F.lit(0), F.lit((self.last_day - self.start).days))
+        offsets = F.sequence(F.lit(0), F.lit(self.days - 1))
         return F.explode(F.transform(offsets, lambda offset: F.date_add(dates.day(self.start), offset)))
 
     def each_month(self) -> Column:
@@ -68,7 +72,7 @@ def span_of_orders(headers: DataFrame) -> CalendarSpan:
 
 def date_spine(spark: SparkSession, span: CalendarSpan) -> DataFrame:
     """One `date` for every day of the span, ascending, in one partition."""
-    offsets = spark.range(0, (span.end - span.start).days, numPartitions=1)
+    offsets = spark.range(0, span.days, numPartitions=1)
     return offsets.select(F.date_add(dates.day(span.start), F.col("id").cast("int")).alias("date"))
 
 

@@ -18,8 +18,9 @@ _QUANTILE_ACCURACY = 2000
 # The sketch holds doubles, which keep all six decimals of an amount only below this.
 _EXACT_AS_DOUBLE = 1e9
 
-# With 8,192 counters a frequency is off by at most 3.5 / 8,192, or 0.043%, of all rows.
+# Tracking this many takes 8,192 counters, so a frequency is off by at most 3.5 / 8,192 of all rows.
 _TRACKED_PRODUCTS = 6000
+_MAX_FREQUENCY_ERROR = 0.0005
 _MERGE_GROUPS = 256
 
 
@@ -54,7 +55,9 @@ def approx_frequent_products(spark: SparkSession, source: Source, min_share: flo
     lines, whatever the order of the rows. Only sketches are shuffled, and they are merged in two
     steps, so no task receives one from every input split.
     """
-    cutoff = min_share - 0.0005
+    if min_share < 2 * _MAX_FREQUENCY_ERROR:
+        raise ValueError(f"the sketch can't tell shares below {2 * _MAX_FREQUENCY_ERROR} from none")
+    cutoff = min_share - _MAX_FREQUENCY_ERROR
     sketches = (
         Sources(spark, source)
         .lines.select("product_id", (F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group"))

@@ -1,5 +1,6 @@
 """A mart's tables and views in the Spark catalog."""
 
+import json
 import re
 from threading import Lock
 from uuid import uuid4
@@ -15,6 +16,10 @@ Buckets = tuple[str, int]
 """The column by which a table is bucketed and sorted, and the number of buckets."""
 
 
+class NameInUseError(ValueError):
+    """The catalog knows a table of this mart's name in another folder."""
+
+
 class Mart:
     """One target: Parquet tables under `root` and one catalog schema per layer.
 
@@ -66,8 +71,11 @@ class Mart:
             key, count = buckets
             columns = self.spark.read.parquet(self.path(table)).schema.toDDL()
             layout = f"({columns}) USING parquet CLUSTERED BY ({key}) SORTED BY ({key}) INTO {count} BUCKETS"
-        location = sql_text(self.path(table))
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.qualified(table)} {layout} LOCATION {location}")
+        name = self.qualified(table)
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} {layout} LOCATION {sql_text(self.path(table))}")
+        known_at = json.loads(self.spark.sql(f"DESCRIBE TABLE EXTENDED {name} AS JSON").first()[0])["location"]
+        if Location(self.spark, known_at).uri() != Location(self.spark, self.path(table)).uri():
+            raise NameInUseError(f"{name} is already stored in {known_at}; choose another name for this mart")
 
     def publish(self, view: str, definition: str) -> None:
         """Create or redefine a view over this mart's own objects (see `starmart.storage.views`)."""

@@ -16,9 +16,13 @@ class Location:
         self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
         self._fs = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    def uri(self) -> str:
+        """Return the full path with its file system, which is the same however it was spelled."""
+        return self._fs.makeQualified(self._path).toString()
+
     def absolute(self) -> str:
         """Return the path, resolved against the working directory if it is relative."""
-        return (self._path if self._path.isAbsolute() else self._fs.makeQualified(self._path)).toString()
+        return self._path.toString() if self._path.isAbsolute() else self.uri()
 
     def exists(self) -> bool:
         return self._fs.exists(self._path)

@@ -18,7 +18,8 @@ from starmart.storage.files import Location
 def file_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream the Parquet files that land in or below `folder`, under the declared schema of `table`."""
     Location(spark, folder).make_folder()
-    reader = spark.readStream.schema(schema_ddl(table)).option("recursiveFileLookup", True)
+    # By default Spark ignores a file that was written a week before the newest one it has seen.
+    reader = spark.readStream.schema(schema_ddl(table)).options(recursiveFileLookup=True, maxFileAge="36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)

@@ -15,6 +15,7 @@ from starmart.operators.keys import DuplicateKeyError
 from starmart.operators.skew import hot_group_rows
 from starmart.reports.orders import order_report
 from starmart.sources.schemas import SCHEMAS, MissingColumnError, SchemaError
+from starmart.storage.catalog import NameInUseError
 from tests.odd_rows import odd_tables
 from tests.rows import write_source
 from tests.support import assert_same, data_files, expected_table, plan_of, query, rows_of
@@ -152,6 +153,15 @@ def test_views_refreshed_one_by_one_all_stay_published(spark, odd_dir):
     assert_equals_job(opened.read("vw.dim_channel"), "dim_channel", odd_dir)
 
 
+def test_a_mart_is_not_opened_under_the_name_of_another(spark, odd_dir):
+    first, second = Mart(spark), Mart(spark)
+    for mart in (first, second):
+        refresh(Sources(spark, odd_dir), mart, only=["vw.dim_ship_method"])
+    open_mart(spark, first.root, first.name)
+    with pytest.raises(NameInUseError):
+        open_mart(spark, second.root, first.name)
+
+
 def test_product_reload_is_refused_or_applied_as_a_whole(spark, odd_dir):
     sources, mart = Sources(spark, odd_dir), Mart(spark)
     refresh(sources, mart, only=["vw.dim_product"])
@@ -177,5 +187,7 @@ def test_mart_name_must_be_an_identifier(spark):
 
 
 def test_a_relative_root_is_taken_from_the_working_directory(spark, tmp_path):
-    Mart(spark, os.path.relpath(tmp_path)).replace("stg.numbers", spark.range(3))
-    assert data_files(tmp_path / "stg" / "numbers")
+    mart = Mart(spark, os.path.relpath(tmp_path / "Bo's mart"))
+    mart.replace("stg.numbers", spark.range(3))
+    mart.attach("stg.numbers")
+    assert data_files(tmp_path / "Bo's mart" / "stg" / "numbers")

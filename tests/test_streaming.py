@@ -1,5 +1,7 @@
 """Streamed tables must not depend on batch boundaries, arrival order, restarts or replayed batches."""
 
+import os
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -94,3 +96,12 @@ def test_scheduled_loads_and_a_stream_can_take_turns(spark, tmp_path):
         pq.write_table(arrow_table(HEADERS, [header(order + 1)]), tmp_path / f"{order}.parquet")
         follow(loader, stream).awaitTermination()
         assert rows_of(loader.read().select("order_cnt", "sales_order_id")) == [(order + 1, order + 1)]
+
+
+def test_a_file_written_long_before_it_lands_is_still_read(spark, tmp_path):
+    loader = LatestOrderLoader(spark)
+    for order, written in ((1, 1_700_000_000), (2, 1_500_000_000)):
+        pq.write_table(arrow_table(HEADERS, [header(order)]), tmp_path / f"{order}.parquet")
+        os.utime(tmp_path / f"{order}.parquet", (written, written))
+        follow(loader, file_stream(spark, str(tmp_path), HEADERS)).awaitTermination()
+    assert rows_of(loader.read().select("order_cnt")) == [(2,)]
