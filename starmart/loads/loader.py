@@ -29,7 +29,7 @@ class Loader(ABC):
         self.journal = Journal(spark, f"{self.root}/_loads")
 
     def load(self, load_no: int, *inputs: DataFrame) -> None:
-        """Apply one load, unless it has finished before."""
+        """Apply one load, unless it has finished before. A retry must bring the same rows."""
         if load_no != 1 and f"load-{load_no - 1}" not in self.journal:
             raise LoadOrderError(f"load {load_no} needs load {load_no - 1} to have finished")
         self.journal.once(f"load-{load_no}", lambda: self._apply(load_no, *inputs))

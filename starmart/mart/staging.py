@@ -39,7 +39,10 @@ def staged_rows(table: str, sources: Sources) -> DataFrame:
 
 
 def stage(mart: Mart, table: str, rows: DataFrame) -> None:
-    """Replace the staged copy of a source table. A delivery with a wrong schema changes nothing."""
+    """Replace the staged copy of a source table. A delivery with a wrong schema changes nothing.
+
+    Tables that are derived from it are not rebuilt; under published views, use `refresh` instead.
+    """
     mart.replace(f"stg.{table}", snapshot(table, rows))
 
 

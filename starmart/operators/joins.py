@@ -6,7 +6,7 @@ from operator import or_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.skew import hot_keys, salted_join
+from starmart.operators.skew import JoinKind, hot_keys, salted_join
 from starmart.storage.files import input_bytes
 
 CODE_TABLE_BYTES_SETTING = "spark.starmart.codeTableBytes"
@@ -31,7 +31,7 @@ def broadcast_if_small(members: DataFrame) -> DataFrame:
 
 
 def lookup(
-    rows: DataFrame, members: DataFrame, key: str, how: str = "inner", keys_from: DataFrame | None = None
+    rows: DataFrame, members: DataFrame, key: str, how: JoinKind = "inner", keys_from: DataFrame | None = None
 ) -> DataFrame:
     """Join each row to the one member with its integer `key`, however many rows share that key.
 

@@ -1,6 +1,7 @@
 """Finding the keys that hold too many rows for one task, and dividing their work."""
 
 from collections.abc import Collection
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,9 @@ MAX_HOT_KEYS = 1000
 
 _SAMPLED_ROWS_PER_HOT_KEY = 100
 
+# Salting copies members, so it only suits joins that never return an unmatched member.
+JoinKind = Literal["inner", "left", "semi", "anti"]
+
 
 def hot_group_rows(spark: SparkSession) -> int:
     """The number of rows from which one key's work is split over several tasks."""
@@ -43,7 +47,9 @@ def among(key: str, values: Collection[int]) -> Column:
     return F.expr(among_sql(key, values))
 
 
-def salted_join(rows: DataFrame, members: DataFrame, key: str, hot: Collection[int], how: str = "inner") -> DataFrame:
+def salted_join(
+    rows: DataFrame, members: DataFrame, key: str, hot: Collection[int], how: JoinKind = "inner"
+) -> DataFrame:
     """Join to members with a unique key, dealing the rows of `hot` keys out over all tasks.
 
     The salt is the number of the input partition that a row is in. Unlike a hash it also separates

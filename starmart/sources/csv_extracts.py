@@ -1,7 +1,8 @@
 """The CSV dialect of text extracts, chosen so that every value survives a round trip.
 
-Files are UTF-8 with a heading line. Quotes are doubled, so a backslash is an ordinary character.
-Null is an empty field and empty text is a pair of quotes; no word is reserved for either.
+Files are UTF-8 with a heading line, and records end with a line feed. Quotes are doubled, so a
+backslash is an ordinary character. Null is an empty field and empty text is a pair of quotes; no
+word is reserved for either.
 """
 
 from uuid import uuid4
