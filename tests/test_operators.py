@@ -75,6 +75,15 @@ def test_exact_quantiles_take_a_real_value_at_the_rounded_up_position(strained):
     ]
 
 
+@pytest.mark.parametrize("arrangement", ["id", "999999 - id", "id * 7919 % 1000000"])
+def test_exact_quantiles_of_a_large_group_whose_values_a_double_cannot_tell_apart(spark, arrangement):
+    rows = spark.range(0, 1_000_000, numPartitions=300).selectExpr(f"{2**62} + ({arrangement}) AS value")
+    fractions = {"first": Fraction(1, 10**6), "third": Fraction(1, 3), "beside": Fraction(334, 1000)}
+    assert rows_of(exact_quantiles(rows, [], "value", fractions)) == [
+        (1_000_000, 2**62, 2**62 + 333_333, 2**62 + 333_999)
+    ]
+
+
 def test_connected_components_of_a_long_chain_a_star_and_a_ring(spark):
     chain = random.Random(3).sample(range(1000), 1000)
     star, ring = list(range(2000, 2300)), [-1, -2, -3]
