@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from starmart.functions.labels import channel
 from starmart.functions.money import or_zero
 from starmart.operators.joins import broadcast_if_small, lookup
-from starmart.operators.ordering import exact_quantiles
+from starmart.operators.quantiles import exact_quantiles
 from starmart.operators.skew import hot_keys
 from starmart.plans import dimensions
 from starmart.plans.calendar import DEFAULT_SPAN, CalendarSpan

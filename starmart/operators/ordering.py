@@ -1,24 +1,18 @@
-"""Row numbers, running totals and exact quantiles in groups of any size.
+"""Row numbers and running totals in groups of any size.
 
 A Spark window sends each group through one task. That is the fastest way for small groups
 (`window_totals`) and a bottleneck for large ones. `running_totals` cuts the sorted rows into even
 slices instead, runs the window in each slice, and adds what the earlier slices hold.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
-from fractions import Fraction
-from functools import reduce
-from operator import or_
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.operators.joins import broadcast_if_small
 from starmart.operators.skew import explode_range
 from starmart.storage.scratch import materialize
 
-_SKETCH_ACCURACY = 1000
-
 
 def window_totals(
     rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], **amounts: Column
@@ -47,7 +41,7 @@ def running_totals(
     # Range bounds come from a sample, so the slices are stored before they are read twice.
     sliced = materialize(
         rows.repartitionByRange(*group, *order).withColumns(
-            {"_group": _as_one_key(group), "_slice": F.spark_partition_id()}
+            {"_group": F.struct(*group) if group else F.lit(0), "_slice": F.spark_partition_id()}
         )
     )
     keys = ["_group", "_slice"]
@@ -86,54 +80,3 @@ def number_rows(
         .withColumnRenamed("_last_total", f"{number}_total")
         .drop("_copies", "_last")
     )
-
-
-def quantile_at(value: str, through: str, fraction: Fraction) -> Column:
-    """Aggregate rows with a running count to the value at position `n * fraction`, rounded up."""
-    reached = F.col(through) * fraction.denominator >= F.col(f"{through}_total") * fraction.numerator
-    return F.min(F.when(reached, F.col(value)))
-
-
-def exact_quantiles(
-    rows: DataFrame, group: Sequence[str], value: str, fractions: Mapping[str, Fraction]
-) -> DataFrame:
-    """Per group, its `value_cnt` non-null values' quantile for each named fraction, never interpolated."""
-    counts = _count_near(rows.select(*group, value).dropna(subset=value), group, value, fractions.values())
-    placed = running_totals(counts, group, [value], through=F.col("count"))
-    found = {name: quantile_at("_entry", "through", fraction) for name, fraction in fractions.items()}
-    missed = F.raise_error("the sketch broke its error bound, so the quantile would not be exact")
-    return (
-        placed.withColumn("_entry", F.struct(value, "is_near"))
-        .groupBy(*group)
-        .agg(
-            F.max("through_total").alias("value_cnt"),
-            *(F.when(~entry["is_near"], missed).otherwise(entry[value]).alias(name) for name, entry in found.items()),
-        )
-    )
-
-
-def _count_near(rows: DataFrame, group: Sequence[str], value: str, fractions: Iterable[Fraction]) -> DataFrame:
-    """Count the rows per value near the quantiles, and per stretch between them as its lowest value.
-
-    A sketch with a guaranteed rank error brackets each quantile, which leaves under 1% of the rows
-    to be sorted for it.
-    """
-    margin = 3 / _SKETCH_ACCURACY
-    shares = [min(max(fraction + side, 0.0), 1.0) for fraction in fractions for side in (-margin, margin)]
-    rough = F.col(value).cast("double")
-    rows = rows.withColumn("_group", _as_one_key(group))
-    bounds = materialize(rows.groupBy("_group").agg(F.percentile_approx(rough, shares, _SKETCH_ACCURACY).alias("_at")))
-    brackets = [(F.col("_at")[place], F.col("_at")[place + 1]) for place in range(0, len(shares), 2)]
-    is_near = reduce(or_, (rough.between(low, high) for low, high in brackets))
-    stretch = sum((rough > high).cast("int") for _, high in brackets)
-    return (
-        rows.join(broadcast_if_small(bounds), "_group")
-        .groupBy(*group, stretch, is_near.alias("is_near"), F.when(is_near, F.col(value)))
-        .agg(F.min(value).alias(value), F.count("*").alias("count"))
-        .select(*group, value, "is_near", "count")
-    )
-
-
-def _as_one_key(group: Sequence[str]) -> Column:
-    """A join key for the group columns that also works if they hold nulls or there are none."""
-    return F.struct(*group) if group else F.lit(0)

@@ -10,6 +10,7 @@ HOT_GROUP_ROWS_SETTING = "spark.starmart.hotGroupRows"
 MAX_HOT_KEYS = 1000
 
 _SAMPLED_ROWS_PER_HOT_KEY = 100
+_MERGE_GROUPS = 256
 
 # Salting copies members, so it only suits joins that never return an unmatched member.
 JoinKind = Literal["inner", "left", "semi", "anti"]
@@ -72,6 +73,11 @@ def salted_repartition(rows: DataFrame, partitions: int, key: str, hot: Collecti
     return rows.repartition(partitions, F.when(among(key, hot), F.spark_partition_id()).otherwise(F.col(key)))
 
 
+def merge_group() -> Column:
+    """An extra key for a first merge of sketches, so that no task receives one from every partition."""
+    return F.spark_partition_id() % _MERGE_GROUPS
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Hash rows by `keys`, or by all columns, to all shuffle partitions, ahead of a step that multiplies them.
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from starmart.functions.dates import day, month_key
 from starmart.functions.money import SALES
 from starmart.operators.joins import broadcast_if_small
-from starmart.operators.ordering import exact_quantiles
+from starmart.operators.quantiles import exact_quantiles
 from starmart.plans import dimensions
 from starmart.plans.calendar import DEFAULT_SPAN, CalendarSpan
 from starmart.plans.facts import order_totals
@@ -53,8 +53,9 @@ def _grades(rows: DataFrame, merits: Mapping[str, Column], grades: int) -> dict[
     cut points give every grade, and the rows need no ranking.
     """
     cuts = {f"cut_{step}": Fraction(step, grades) for step in range(1, grades)}
-    wide = rows.select(*(merit.cast(SALES).alias(name) for name, merit in merits.items()))
-    quantiles = exact_quantiles(wide.unpivot([], list(merits), "merit", "value"), ["merit"], "value", cuts)
+    cells = (part for name, merit in merits.items() for part in (F.lit(name), merit.cast(SALES)))
+    values = rows.select(F.stack(F.lit(len(merits)), *cells).alias("merit", "value"))
+    quantiles = exact_quantiles(values, ["merit"], "value", cuts)
     scores = dict.fromkeys(merits, F.lit(1))
     for row in quantiles.collect():
         scores[row.merit] += sum((merits[row.merit] > F.lit(row[cut])).cast("int") for cut in cuts)

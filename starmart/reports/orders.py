@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.dates import date_key, in_year
 from starmart.functions.labels import channel
-from starmart.operators.ordering import exact_quantiles
+from starmart.operators.quantiles import exact_quantiles
 from starmart.plans import dimensions
 from starmart.plans.calendar import DEFAULT_SPAN, CalendarSpan, calendar
 from starmart.plans.facts import ORDER, join_star, order_totals

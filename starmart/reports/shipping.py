@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from starmart.functions.dates import days_to_ship
 from starmart.functions.money import MONEY, money_share, or_zero
-from starmart.operators.ordering import quantile_at, window_totals
+from starmart.operators.ordering import window_totals
+from starmart.operators.quantiles import quantile_at
 from starmart.operators.skew import hot_keys
 from starmart.plans.calendar import DEFAULT_SPAN, CalendarSpan
 from starmart.plans.facts import LINE, ORDER, dated_orders, numbered_lines, order_totals

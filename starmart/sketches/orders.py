@@ -7,21 +7,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.money import SALES
+from starmart.operators.quantiles import approx_quantiles
+from starmart.operators.skew import merge_group
 from starmart.plans.calendar import DEFAULT_SPAN, CalendarSpan
 from starmart.reports.orders import order_values
 from starmart.sources.tables import Source, Sources
 from starmart.storage.scratch import materialize
 
-# A percentile's rank is off by at most 1 / _QUANTILE_ACCURACY of its group.
-_QUANTILE_ACCURACY = 2000
-
 # The sketch holds doubles, which keep all six decimals of an amount only below this.
 _EXACT_AS_DOUBLE = 1e9
 
 # Tracking this many takes 8,192 counters, so a frequency is off by at most 3.5 / 8,192 of all rows.
 _TRACKED_PRODUCTS = 6000
 _MAX_FREQUENCY_ERROR = 0.0005
-_MERGE_GROUPS = 256
 
 
 def approx_order_value_quantiles(
@@ -35,9 +33,8 @@ def approx_order_value_quantiles(
     orders = order_values(Sources(spark, source), span).withColumn("estimate", F.col("total_sales").cast("double"))
     shares = [percentile / 100 for percentile in percentiles]
     estimates = materialize(
-        orders.groupBy(*group)
-        .agg(F.count("*").alias("order_cnt"), F.percentile_approx("estimate", shares, _QUANTILE_ACCURACY).alias("all"))
-        .select(*group, "order_cnt", F.posexplode("all").alias("position", "estimate"))
+        approx_quantiles(orders, group, F.col("estimate"), shares)
+        .select(*group, F.col("value_cnt").alias("order_cnt"), F.posexplode("quantiles").alias("position", "estimate"))
         .withColumn("percentile", F.get(F.lit(list(percentiles)), "position"))
     )
     key = [*group, "percentile", "order_cnt"]
@@ -60,7 +57,7 @@ def approx_frequent_products(spark: SparkSession, source: Source, min_share: flo
     cutoff = min_share - _MAX_FREQUENCY_ERROR
     sketches = (
         Sources(spark, source)
-        .lines.select("product_id", (F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group"))
+        .lines.select("product_id", merge_group().alias("merge_group"))
         .groupBy("merge_group")
         .agg(F.expr(f"approx_top_k_accumulate(product_id, {_TRACKED_PRODUCTS}) AS sketch"), F.count("*").alias("n"))
         # A constant key instead of none: Spark can't serialize the sketch of an empty partition.

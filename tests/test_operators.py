@@ -8,13 +8,15 @@ from math import ceil
 
 import pyarrow as pa
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from starmart.operators import cooccurrence
 from starmart.operators.components import connected_components
 from starmart.operators.joins import fits_broadcast, lookup, near_keys
 from starmart.operators.keys import DuplicateKeyError, conform_key, require_unique, with_unknown_member
-from starmart.operators.ordering import exact_quantiles, number_rows, running_totals
+from starmart.operators.ordering import number_rows, running_totals
+from starmart.operators.quantiles import exact_quantiles
 from starmart.operators.skew import explode_range, hot_keys
 from starmart.storage.scratch import materialize
 from tests.support import plan_of, rows_of
@@ -79,11 +81,17 @@ def test_exact_quantiles_take_a_real_value_at_the_rounded_up_position(strained):
 def test_exact_quantiles_of_a_large_group_whose_values_a_double_cannot_tell_apart(spark, arrangement):
     rows = spark.range(0, 1_000_000, numPartitions=300).selectExpr(f"{2**62} + ({arrangement}) AS value")
     fractions = {"first": Fraction(1, 10**6), "third": Fraction(1, 3), "beside": Fraction(334, 1000)}
-    assert rows_of(exact_quantiles(rows, [], "value", fractions)) == [
-        (1_000_000, 2**62, 2**62 + 333_333, 2**62 + 333_999)
+    assert rows_of(exact_quantiles(rows.withColumn("g", F.nullif("value", "value")), ["g"], "value", fractions)) == [
+        (None, 1_000_000, 2**62, 2**62 + 333_333, 2**62 + 333_999)
     ]
 
 
+def test_a_missed_bracket_fails_instead_of_giving_a_wrong_quantile(spark, monkeypatch):
+    monkeypatch.setattr("starmart.operators.quantiles._RANK_MARGIN", -0.2)
+    with pytest.raises(SparkRuntimeException, match="outside its bracket"):
+        exact_quantiles(spark.range(100).withColumn("g", F.lit(1)), ["g"], "id", {"half": Fraction(1, 2)}).collect()
+
+
 def test_connected_components_of_a_long_chain_a_star_and_a_ring(spark):
     chain = random.Random(3).sample(range(1000), 1000)
     star, ring = list(range(2000, 2300)), [-1, -2, -3]
