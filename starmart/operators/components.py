@@ -6,7 +6,8 @@ The method is from Bögeholz, Brand and Todor, "In-database connected component
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.storage.scratch import materialize
+from starmart.operators.joins import lookup
+from starmart.storage.scratch import materialize, release
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -15,20 +16,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
     `edges` has two bigint columns; rows with a null or twice the same node are ignored. In each
     pass every node merges into the member of its neighbourhood that comes first in a fresh random
     order. That shrinks any graph by a constant factor on average, so even one long chain takes a
-    logarithmic number of passes, each smaller than the last.
+    logarithmic number of passes, each smaller than the last. Hubs and giant components are salted.
     """
     edges = materialize(_simplified(edges.toDF("a", "b")))
     merges: list[DataFrame] = []
     while not edges.isEmpty():
         leaders = materialize(_leaders(edges, seed=len(merges)))
         merges.append(leaders)
-        contracted = edges.join(leaders.toDF("a", "new_a"), "a").join(leaders.toDF("b", "new_b"), "b")
-        edges = materialize(_simplified(contracted.select("new_a", "new_b").toDF("a", "b")))
+        contracted = lookup(edges, leaders.toDF("a", "new_a"), "a")
+        contracted = lookup(contracted, leaders.toDF("b", "new_b"), "b", keys_from=edges)
+        previous, edges = edges, materialize(_simplified(contracted.select("new_a", "new_b").toDF("a", "b")))
+        release(previous)
 
     components = (merges.pop() if merges else edges).toDF("node", "component")
     for leaders in reversed(merges):
         later = components.toDF("leader", "component")
-        components = leaders.join(later, "leader", "left").select(
+        components = lookup(leaders, later, "leader", "left").select(
             "node", F.coalesce("component", "leader").alias("component")
         )
     return components

@@ -1,5 +1,6 @@
 """Many-to-one joins from a large table to a table with a unique key."""
 
+from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
@@ -44,6 +45,14 @@ def lookup(
     return salted_join(rows, members, key, hot_keys(rows if keys_from is None else keys_from, key), how)
 
 
+def lookup_by(rows: DataFrame, members: DataFrame, keys: Sequence[str], how: JoinKind = "inner") -> DataFrame:
+    """Like `lookup`, for a key of any type or of several columns. Hot keys are recognized by their hash."""
+    if fits_broadcast(members):
+        return rows.join(F.broadcast(members), list(keys), how)
+    rows, members = (side.withColumn("_key_hash", F.xxhash64(*keys)) for side in (rows, members))
+    return salted_join(rows, members, "_key_hash", hot_keys(rows, "_key_hash"), how, keys).drop("_key_hash")
+
+
 def near_keys(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """Narrow a large table to a few ranges of an integer key that cover all keys of `batch`.
 

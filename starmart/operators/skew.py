@@ -1,6 +1,6 @@
 """Finding the keys that hold too many rows for one task, and dividing their work."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -49,7 +49,12 @@ def among(key: str, values: Collection[int]) -> Column:
 
 
 def salted_join(
-    rows: DataFrame, members: DataFrame, key: str, hot: Collection[int], how: JoinKind = "inner"
+    rows: DataFrame,
+    members: DataFrame,
+    key: str,
+    hot: Collection[int],
+    how: JoinKind = "inner",
+    more_keys: Sequence[str] = (),
 ) -> DataFrame:
     """Join to members with a unique key, dealing the rows of `hot` keys out over all tasks.
 
@@ -59,13 +64,13 @@ def salted_join(
     """
     keeps_nulls = how in ("left", "anti")
     if not hot and not keeps_nulls:
-        return rows.join(members, key, how)
+        return rows.join(members, [key, *more_keys], how)
     salts = shuffle_partitions(rows.sparkSession)
     is_hot = among(key, hot)
     salt = F.when(is_hot | F.col(key).isNull(), F.spark_partition_id() % salts).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
-    joined = rows.withColumn("_salt", salt).join(members.withColumn("_salt", every_salt), [key, "_salt"], how)
-    return joined.drop("_salt")
+    members = members.withColumn("_salt", every_salt)
+    return rows.withColumn("_salt", salt).join(members, [key, *more_keys, "_salt"], how).drop("_salt")
 
 
 def salted_repartition(rows: DataFrame, partitions: int, key: str, hot: Collection[int]) -> DataFrame:

@@ -70,3 +70,8 @@ class Location:
             raise FileExistsError(self._path.toString())
         self._fs.mkdirs(self._path)
         self._fs.deleteOnExit(self._path)
+
+    def remove_temporary_folder(self) -> None:
+        """Remove a folder ahead of time that `make_temporary_folder` made; any other is left alone."""
+        if self._fs.cancelDeleteOnExit(self._path):
+            self._fs.delete(self._path, True)

@@ -2,6 +2,7 @@
 
 import tempfile
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,6 +10,8 @@ from starmart.storage.files import Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_copies: WeakKeyDictionary[DataFrame, Location] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the session's checkpoint folder. Only a local session may get a temporary one."""
@@ -31,10 +34,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Write `rows` to the shared folder and return them as read from there.
 
     This cuts the lineage in a way that survives lost executors, and gives later joins the real
-    size of the data. The copy lasts until the application ends.
+    size of the data. The copy lasts until it is released or the application ends.
     """
     spark = rows.sparkSession
     path = new_folder(spark, "step")
-    Location(spark, path).make_temporary_folder()
+    folder = Location(spark, path)
+    folder.make_temporary_folder()
     rows.write.mode("append").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    copy = spark.read.schema(rows.schema).parquet(path)
+    _copies[copy] = folder
+    return copy
+
+
+def release(*copies: DataFrame) -> None:
+    """Free the space of results of `materialize` that nothing will read again."""
+    for copy in copies:
+        _copies.pop(copy).remove_temporary_folder()
