@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 from starmart.operators.joins import lookup
 from starmart.storage.scratch import materialize, release
 
+# The first passes order the nodes by id, which finishes stars and other shallow graphs at once.
+_PASSES_BY_ID = 3
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give every `node` of the edges a `component`: the id of one of the nodes connected to it.
@@ -44,7 +47,7 @@ def _simplified(edges: DataFrame) -> DataFrame:
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     def place(node: str) -> Column:
-        return F.xxhash64(F.lit(seed), node)
+        return F.col(node) if seed < _PASSES_BY_ID else F.xxhash64(F.lit(seed), node)
 
     first_end = F.when(place("a") < place("b"), F.col("a")).otherwise(F.col("b"))
     ends = edges.select(F.explode(F.array("a", "b")).alias("node"), first_end.alias("leader"))
