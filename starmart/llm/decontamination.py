@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.arrays import expand, lists, records, runs, slices
-from starmart.llm.frames import broadcast, store, with_columns
+from starmart.llm.frames import broadcast, store, with_columns, hiding_others
 from starmart.llm.words import NOT_PUNCTUATION, Words
 from starmart.operators.joins import lookup_by
 
@@ -169,9 +169,9 @@ def find_contamination(
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, window: int = 13, min_percent: int = 5) -> DataFrame:
     """Return the rows, unchanged in all columns, that `find_contamination` doesn't call contaminated."""
-    aliases = [name if name == "text" else f"_column_{index}" for index, name in enumerate(docs.columns)]
-    judged = find_contamination(docs.toDF(*aliases), benchmark, window, min_percent)
-    return judged.where(~F.col("contaminated")).select(*aliases).toDF(*docs.columns)
+    return hiding_others(
+        docs, ["text"], lambda rows: find_contamination(rows, benchmark, window, min_percent).where("NOT contaminated")
+    )
 
 
 def _covered_words(matches: str) -> Column:

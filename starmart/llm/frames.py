@@ -66,7 +66,8 @@ def one_per_id(rows: DataFrame, key: str, *values: str) -> DataFrame:
 
 def in_order(rows: DataFrame, name: str, *order: str) -> DataFrame:
     """Add numbers that rise with a total `order`: the range partition times 2**33, plus the position in it."""
-    return rows.repartitionByRange(*order).sortWithinPartitions(*order).withColumn(name, F.monotonically_increasing_id())
+    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    return ordered.withColumn(name, F.monotonically_increasing_id())
 
 
 def with_columns(
@@ -98,6 +99,12 @@ def with_columns(
     return rows.mapInArrow(extend, result)
 
 
+def hiding_others(rows: DataFrame, used: Sequence[str], step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Filter or edit rows by a `step` that sees only the `used` columns, so that it can't overwrite any other."""
+    aliases = [name if name.lower() in used else f"_column_{index}" for index, name in enumerate(rows.columns)]
+    return step(rows.toDF(*aliases)).select(*aliases).toDF(*rows.columns)
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
     """Return `doc_id`, `text` and `label` of at most `max_examples` labelled documents, the same in every run.
 

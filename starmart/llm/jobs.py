@@ -4,17 +4,28 @@ The folder holds `documents` (doc_id, text), `labels` (doc_id, quality, toxic),
 html), `benchmark` (item_id, text) and `embeddings` (vec_id, embedding, label), each as `<table>.parquet`.
 """
 
+import os
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm.decontamination import find_contamination
+from starmart.llm.embeddings import embedding_classes
+from starmart.llm.jaccard import jaccard_classes
+from starmart.llm.lines import remove_repeated_lines
+from starmart.llm.piece_model import PieceModel
+from starmart.llm.pieces import encode
 from starmart.llm.quality import fit_quality_model, score_quality
+from starmart.llm.substrings import remove_repeated_spans
+from starmart.llm.toxicity import fit_lexicon, score_toxicity
 from starmart.llm.urls import RuleTrie, judge_urls
 from starmart.llm.warc import archive_pages, read_archive
 from starmart.storage.scratch import new_folder
 
 ALLOWED_URLS = ("org/", "com/fr/")
 BLOCKED_URLS = ("example.org/es/", "example.org/en/1", "com/de/")
+PIECE_MODEL_FILE = "piece_bpe_32k.model"
 
 
 def read_table(spark: SparkSession, source: str, table: str) -> DataFrame:
@@ -30,6 +41,11 @@ def training_labels(spark: SparkSession, source: str, label: str) -> DataFrame:
     return read_table(spark, source, "labels").where(~held_out()).select("doc_id", F.col(label).alias("label"))
 
 
+def piece_model(spark: SparkSession, path: str | None = None) -> PieceModel:
+    """Load the model at `path`, by default `PIECE_MODEL_FILE` in the local folder that TOKENIZER_DIR names."""
+    return PieceModel.load(spark, path or f"file:{Path(os.environ['TOKENIZER_DIR'], PIECE_MODEL_FILE).absolute()}")
+
+
 def quality_scores(spark: SparkSession, source: str) -> DataFrame:
     """Score every document's quality by the vote of its nearest labelled neighbours."""
     docs = read_table(spark, source, "documents")
@@ -37,11 +53,35 @@ def quality_scores(spark: SparkSession, source: str) -> DataFrame:
     return score_quality(docs, model, keep=["doc_id"]).select("doc_id", held_out(), "score", "predicted")
 
 
+def repeated_passages(spark: SparkSession, source: str) -> DataFrame:
+    """For every document, the words that repeat an earlier one's, and a digest of the words that stay."""
+    cleaned = remove_repeated_spans(read_table(spark, source, "documents"))
+    kept_words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"\s{2,}|[\x09-\x0D]", " "))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
+
+
 def url_verdicts(spark: SparkSession, source: str) -> DataFrame:
     """Allow or block every page by the longest rule that fits its URL; pages without a rule are allowed."""
     return judge_urls(read_table(spark, source, "pages"), RuleTrie(ALLOWED_URLS, BLOCKED_URLS), keep=["page_id"])
 
 
+def tokenized_documents(spark: SparkSession, source: str, model_path: str | None = None) -> DataFrame:
+    """Encode every document as SentencePiece ids, and check that they decode to its text."""
+    return encode(read_table(spark, source, "documents"), piece_model(spark, model_path), verify=True, keep=["doc_id"])
+
+
+def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
+    """Score every document's toxicity with a lexicon that is extended from the labelled ones."""
+    docs = read_table(spark, source, "documents")
+    lexicon = fit_lexicon(docs, training_labels(spark, source, "toxic"))
+    return score_toxicity(docs, lexicon, keep=["doc_id"]).select("doc_id", held_out(), "score", "predicted", "n_hits")
+
+
+def near_duplicate_documents(spark: SparkSession, source: str) -> DataFrame:
+    """Class every document with those that share three quarters of their five-word shingles, over any chain."""
+    return jaccard_classes(read_table(spark, source, "documents"))
+
+
 def archived_pages(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Archive all pages as WARC records, and list the records as they are read back."""
     target = target or new_folder(spark, "archive")
@@ -61,3 +101,13 @@ def benchmark_contamination(spark: SparkSession, source: str) -> DataFrame:
         F.sha2(item_list, 256).alias("items_sha256"),
         "contaminated",
     )
+
+
+def near_duplicate_vectors(spark: SparkSession, source: str) -> DataFrame:
+    """Class every embedding with those of its label at a cosine of 0.98 or more, and keep the first of each class."""
+    return embedding_classes(read_table(spark, source, "embeddings"))
+
+
+def deduplicated_lines(spark: SparkSession, source: str) -> DataFrame:
+    """Every document without the runs of lines that stand earlier in the corpus."""
+    return remove_repeated_lines(read_table(spark, source, "documents").select("doc_id", "text"))
