@@ -1,29 +1,22 @@
 """Exact statistics on items that share baskets, without joining a basket to itself.
 
 All functions take `members`: distinct rows of two bigint columns, `basket` and `item`, which they
-read several times. Two things keep a large basket from costing its size squared in one task:
-
-* The very largest baskets are never paired up. Each item carries one bit per such basket, and
-  what two items have in common there follows from their bits.
-* The other baskets are cut into tiles of about `TILE_ITEMS` items. A row of work is one tile, or
-  two tiles of a basket, and its pairs are counted in the task that makes them.
+read several times. A basket of more than `TILE_ITEMS` items is *large*. Each function first takes as
+much of the large baskets out of the pairing as its result allows. What is left is cut into tiles: a
+row of work is one tile, or two tiles of a basket, and its pairs are counted in the task that makes them.
 """
 
-from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.operators.joins import broadcast_if_small, lookup
-from starmart.operators.skew import among, hot_keys, salted_join, spread
-from starmart.storage.scratch import materialize
+from starmart.operators.joins import broadcast_if_small, lookup, lookup_by
+from starmart.operators.skew import key_salts, salted_join, spread
+from starmart.storage.scratch import materialize, release
 
 TILE_ITEMS = 256
 
-# Keeps the combinations of bits, which `neighbour_counts` holds in Python, to 256.
-_MAX_BASKETS_AS_BITS = 8
-
 
 def basket_sizes(members: DataFrame) -> DataFrame:
     """The `size` of every basket, stored."""
@@ -33,35 +26,73 @@ def basket_sizes(members: DataFrame) -> DataFrame:
 def frequent_pairs(members: DataFrame, sizes: DataFrame, min_baskets: int, tile_items: int = TILE_ITEMS) -> DataFrame:
     """Items `a < b` that share `min_baskets` or more: `shared`, `baskets_a` and `baskets_b`.
 
-    Items in fewer baskets than that are dropped first. At most `min_baskets - 1` baskets are held
-    as bits, so every frequent pair still meets in one of the others.
+    Items in fewer baskets than that are dropped first. Each other item skips its own `min_baskets - 1`
+    largest baskets, if they are large, so a frequent pair still meets in the smallest that it shares.
+    Only pairs that meet, and could reach the minimum, are looked up in the baskets that they skipped.
     """
-    large, giants = _large_baskets(sizes, tile_items, min(min_baskets - 1, _MAX_BASKETS_AS_BITS))
-    items = materialize(_item_stats(members, giants).where(F.col("baskets") >= min_baskets))
+    counts = members.groupBy("item").agg(F.count("*").alias("baskets"))
+    items = materialize(counts.where(F.col("baskets") >= min_baskets))
+    frequent = lookup(members, items, "item", "semi")
+    large = materialize(sizes.where(F.col("size") > tile_items))
+    in_large = materialize(lookup(frequent, large, "basket", keys_from=members))
+    place = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("size"), "basket"))
+    skipped = materialize(in_large.withColumn("place", place).where(F.col("place") < min_baskets))
+    skips = skipped.groupBy("item").agg(F.collect_list("basket").alias("skips"))
+    items = items.join(skips, "item", "left").withColumn("skips", F.coalesce("skips", F.array()))
+
+    paired_in_large = in_large.join(skipped, ["basket", "item"], "anti").select("basket", "item")
+    in_small = lookup(frequent, large, "basket", "anti", keys_from=members)
+    candidates = materialize(
+        _pairs_within(in_small)
+        .union(_pairs_in_tiles(paired_in_large, tile_items))
+        .groupBy("a", "b")
+        .agg(F.count("*").alias("shared"))
+        .join(broadcast_if_small(items).toDF("a", "baskets_a", "skips_a"), "a")
+        .join(broadcast_if_small(items).toDF("b", "baskets_b", "skips_b"), "b")
+        .where(F.col("shared") + F.greatest(F.size("skips_a"), F.size("skips_b")) >= min_baskets)
+    )
+    probes = candidates.withColumn("basket", F.explode(F.array_union("skips_a", "skips_b")))
+    probes = probes.withColumn("item", F.expr("if(array_contains(skips_a, basket), b, a)"))
+    found = lookup_by(probes, in_large, ["basket", "item"], "semi").withColumn("shared", F.lit(1))
     return (
-        _count_pairs(lookup(members, items, "item"), large, giants)
-        .withColumn("shared", F.col("in_giants") + F.col("in_others"))
+        candidates.unionByName(found.select(*candidates.columns))
+        .groupBy("a", "b", "baskets_a", "baskets_b")
+        .agg(F.sum("shared").alias("shared"))
         .where(F.col("shared") >= min_baskets)
-        .join(items.select("item", "baskets").toDF("a", "baskets_a"), "a")
-        .join(items.select("item", "baskets").toDF("b", "baskets_b"), "b")
         .select("a", "b", "shared", "baskets_a", "baskets_b")
     )
 
 
 def neighbour_counts(members: DataFrame, sizes: DataFrame, tile_items: int = TILE_ITEMS) -> DataFrame:
-    """For every item, the number of other items that it shares any basket with, as `neighbours`."""
-    large, giants = _large_baskets(sizes, tile_items, _MAX_BASKETS_AS_BITS)
-    items = materialize(_item_stats(members, giants))
+    """For every item, the number of other items that it shares any basket with, as `neighbours`.
 
-    # Through the giants, an item reaches every item that has one of its bits, itself included.
-    items_with = dict(items.groupBy("bits").count().collect())
-    reach = [sum(count for other, count in items_with.items() if other & bits) for bits in range(1 << len(giants))]
-    met_in_giants = F.expr(f"greatest(array({', '.join(f'{count}L' for count in reach)})[bits] - 1, 0)")
-
-    met_elsewhere = _count_pairs(lookup(members, items, "item"), large, giants).where(F.col("in_giants") == 0)
+    Of equal baskets one is enough. Items that are in the very same large baskets form a group, and
+    large baskets pair groups, not items. Small baskets add the pairs whose groups don't meet there.
+    """
+    distinct = _fingerprints(members, "basket", "item").groupBy("high", "low").agg(F.min("basket").alias("basket"))
+    kept = materialize(lookup(members, materialize(sizes.join(distinct, "basket", "semi")), "basket"))
+    in_large, in_small = kept.where(F.col("size") > tile_items), kept.where(F.col("size") <= tile_items)
+
+    marks = materialize(_fingerprints(in_large, "item", "basket"))
+    groups = materialize(marks.groupBy("high", "low").agg(F.min("item").alias("group"), F.count("*").alias("items")))
+    group_of = materialize(lookup_by(marks, groups, ["high", "low"]).select("item", "group"))
+    leaders = lookup(in_large, groups.select(F.col("group").alias("item")), "item", "semi").select("basket", "item")
+    both_ways = F.stack(F.lit(2), "a", "b", "b", "a").alias("group", "other")
+    itself = groups.select("group", "group")
+    adjacent = materialize(_pairs_in_tiles(leaders, tile_items).distinct().select(both_ways).union(itself))
+    reach = lookup(adjacent, groups.select("group", "items").toDF("other", "items"), "other")
+    reach = materialize(reach.groupBy("group").agg((F.sum("items") - 1).alias("neighbours")))
+
+    grouped = F.struct("item", "group").alias("item")
+    pairs = _pairs_within(lookup(in_small, group_of, "item", "left").select("basket", grouped))
+    pairs = pairs.select("a.item", "b.item", "a.group", "b.group").toDF("a", "b", "group", "other")
+    pairs = materialize(pairs.distinct())
+    new_pairs = lookup_by(pairs, adjacent, ["group", "other"], "anti")
     return (
-        items.select("item", met_in_giants.alias("neighbours"))
-        .union(met_elsewhere.select(F.explode(F.array("a", "b")), F.lit(1)))
+        lookup(group_of, reach, "group")
+        .select("item", "neighbours")
+        .union(new_pairs.select(F.explode(F.array("a", "b")), F.lit(1)))
+        .union(kept.where("size = 1").select("item", F.lit(0)))
         .groupBy("item")
         .agg(F.sum("neighbours").alias("neighbours"))
     )
@@ -79,15 +110,18 @@ def page_rank(members: DataFrame, sizes: DataFrame, iterations: int, damping: fl
         linked.groupBy("item").agg(F.sum(F.col("size") - 1).alias("strength"), F.count("*").alias("baskets"))
     )
     even_share = 1 / max(items.count(), 1)
-    hot_items, hot_baskets = hot_keys(linked, "item"), hot_keys(linked, "basket")
+    hot_items, hot_baskets = key_salts(linked, "item"), key_salts(linked, "basket")
     sent = F.col("score") / F.col("strength")
     next_score = (1 - damping) * even_share + damping * (F.col("total") - F.col("baskets") * sent)
 
-    scores = items.withColumn("score", F.lit(even_share))
+    scores, stored = items.withColumn("score", F.lit(even_share)), items
     for _ in range(iterations):
         totals = salted_join(linked, scores, "item", hot_items).groupBy("basket").agg(F.sum(sent).alias("total"))
         inflow = salted_join(linked, totals, "basket", hot_baskets).groupBy("item").agg(F.sum("total").alias("total"))
         scores = materialize(scores.join(inflow, "item").withColumn("score", next_score).drop("total"))
+        release(stored)
+        stored = scores
+    release(linked)
     return scores.select("item", "score")
 
 
@@ -95,8 +129,8 @@ def frequent_sets(members: DataFrame, min_baskets: int) -> DataFrame:
     """Every set of items found in `min_baskets` or more: `items` as "1,5,7", `size` and `baskets`.
 
     Sets grow by one item per pass, and a basket only extends sets that are already known to be
-    frequent. A pass scans the distinct baskets and shuffles nothing but counts. FP-growth would
-    instead build a tree of all baskets with a given item in the memory of one task.
+    frequent. Each pass stores these, merging baskets that agree in the set and in what may follow it.
+    FP-growth would instead build a tree of all baskets with a given item in the memory of one task.
     """
 
     def frequent(sets: DataFrame) -> DataFrame:
@@ -106,7 +140,7 @@ def frequent_sets(members: DataFrame, min_baskets: int) -> DataFrame:
     named = members.select("*", F.col("item").cast("string").alias("items"), F.lit(1).alias("baskets"))
     levels = [frequent(named)]
     # Only frequent items are gathered, so even the largest basket gives a short list.
-    distinct_baskets = materialize(
+    stored = materialize(
         named.join(broadcast_if_small(levels[0]), "items", "semi")
         .groupBy("basket")
         .agg(F.sort_array(F.collect_list("item")).alias("rest"))
@@ -114,10 +148,14 @@ def frequent_sets(members: DataFrame, min_baskets: int) -> DataFrame:
         .agg(F.count("*").alias("baskets"))
         .transform(spread)
     )
-    sets = _extended(distinct_baskets.withColumn("items", F.lit(None).cast("string")))
+    sets = _extended(stored.withColumn("items", F.lit(None).cast("string")))
     while not levels[-1].isEmpty():
-        sets = _extended(sets.join(broadcast_if_small(levels[-1]), "items", "semi"))
+        growing = sets.where(F.size("rest") > 0).join(broadcast_if_small(levels[-1]), "items", "semi")
+        previous, stored = stored, materialize(growing.groupBy("items", "rest").agg(F.sum("baskets").alias("baskets")))
+        release(previous)
+        sets = _extended(stored)
         levels.append(frequent(sets))
+    release(stored)
     sized = (level.select("items", F.lit(size).alias("size"), "baskets") for size, level in enumerate(levels, start=1))
     return reduce(DataFrame.union, sized)
 
@@ -131,37 +169,28 @@ def _extended(sets: DataFrame) -> DataFrame:
     )
 
 
-def _large_baskets(sizes: DataFrame, tile_items: int, as_bits: int) -> tuple[DataFrame, list[int]]:
-    """The number of `tiles` of each basket that needs several, and the ids of the `as_bits` largest."""
-    size = F.col("size")
-    large = materialize(sizes.where(size > tile_items).withColumn("tiles", F.ceil(size / tile_items)))
-    return large, [row.basket for row in large.orderBy(size.desc(), "basket").take(as_bits)]
-
+def _fingerprints(members: DataFrame, owner: str, element: str) -> DataFrame:
+    """A 128-bit hash, `high` and `low`, of each owner's set of elements, without gathering the set."""
+    halves = [F.bit_xor(F.xxhash64(F.lit(half), element)).alias(half) for half in ("high", "low")]
+    return members.groupBy(owner).agg(*halves)
 
-def _item_stats(members: DataFrame, giants: Sequence[int]) -> DataFrame:
-    """Each item's number of `baskets`, and `bits` with one bit for each of `giants` that holds it."""
-    bit = F.lit(0)
-    for position, basket in enumerate(giants):
-        bit = F.when(F.col("basket") == basket, 1 << position).otherwise(bit)
-    return members.groupBy("item").agg(F.count("*").alias("baskets"), F.bit_or(bit).alias("bits"))
 
+def _pairs_within(members: DataFrame) -> DataFrame:
+    """Items `a < b`, once for each basket that holds both. The baskets must be small."""
+    baskets = members.groupBy("basket").agg(F.sort_array(F.collect_list("item")).alias("items"))
+    return baskets.select("items", F.posexplode("items").alias("position", "a")).select(
+        "a", F.explode(F.slice("items", F.col("position") + 2, F.size("items"))).alias("b")
+    )
 
-def _count_pairs(members: DataFrame, large: DataFrame, giants: Sequence[int]) -> DataFrame:
-    """Items `a < b` that meet outside `giants`, with the baskets they share `in_giants` and `in_others`.
 
-    `members` must carry each item's `bits`.
-    """
-    tiles = (
-        lookup(members.where(~among("basket", giants)), large, "basket", "left")
-        .groupBy("basket", "tiles", F.pmod(F.xxhash64("item"), "tiles").alias("tile"))
-        .agg(F.collect_list(F.struct("item", "bits")).alias("items"))
-    )
-    within_tiles = tiles.select("items", F.posexplode("items").alias("position", "x")).select(
-        "x", F.explode(F.slice("items", F.col("position") + 2, F.size("items"))).alias("y")
-    )
-    # Every two tiles of a large basket meet in a cell of their own.
+def _pairs_in_tiles(members: DataFrame, tile_items: int) -> DataFrame:
+    """The same for baskets of any size: every two tiles of a basket meet in a cell of their own."""
+    members = materialize(members)
+    tiled = lookup(members, basket_sizes(members), "basket").withColumn("tiles", F.ceil(F.col("size") / tile_items))
+    tiled = tiled.withColumn("tile", F.pmod(F.xxhash64("item"), "tiles"))
+    tiles = tiled.where("tiles > 1").groupBy("basket", "tiles", "tile").agg(F.collect_list("item").alias("items"))
     tile, other, cell = F.col("tile"), F.col("other"), ["basket", "i", "j"]
-    visits = tiles.where(F.col("tiles") > 1).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+    visits = tiles.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
     lower = visits.where(tile < other).select("basket", tile, other, "items").toDF(*cell, "xs")
     upper = visits.where(tile > other).select("basket", other, tile, "items").toDF(*cell, "ys")
     across_tiles = (
@@ -169,10 +198,6 @@ def _count_pairs(members: DataFrame, large: DataFrame, giants: Sequence[int]) ->
         .join(upper, cell)
         .select(F.explode("xs").alias("x"), "ys")
         .select("x", F.explode("ys").alias("y"))
+        .select(F.least("x", "y"), F.greatest("x", "y"))
     )
-    in_giants = F.bit_count(F.col("x.bits").bitwiseAND(F.col("y.bits"))).alias("in_giants")
-    return (
-        within_tiles.union(across_tiles)
-        .groupBy(F.least("x.item", "y.item").alias("a"), F.greatest("x.item", "y.item").alias("b"), in_giants)
-        .agg(F.count("*").alias("in_others"))
-    )
+    return _pairs_within(tiled.select(F.struct("basket", "tile").alias("basket"), "item")).union(across_tiles)

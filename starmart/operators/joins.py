@@ -7,7 +7,7 @@ from operator import or_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.skew import JoinKind, hot_keys, salted_join
+from starmart.operators.skew import JoinKind, key_salts, salted_join
 from starmart.storage.files import input_bytes
 
 CODE_TABLE_BYTES_SETTING = "spark.starmart.codeTableBytes"
@@ -42,7 +42,7 @@ def lookup(
     """
     if fits_broadcast(members):
         return rows.join(F.broadcast(members), key, how)
-    return salted_join(rows, members, key, hot_keys(rows if keys_from is None else keys_from, key), how)
+    return salted_join(rows, members, key, key_salts(rows if keys_from is None else keys_from, key), how)
 
 
 def lookup_by(rows: DataFrame, members: DataFrame, keys: Sequence[str], how: JoinKind = "inner") -> DataFrame:
@@ -50,7 +50,7 @@ def lookup_by(rows: DataFrame, members: DataFrame, keys: Sequence[str], how: Joi
     if fits_broadcast(members):
         return rows.join(F.broadcast(members), list(keys), how)
     rows, members = (side.withColumn("_key_hash", F.xxhash64(*keys)) for side in (rows, members))
-    return salted_join(rows, members, "_key_hash", hot_keys(rows, "_key_hash"), how, keys).drop("_key_hash")
+    return salted_join(rows, members, "_key_hash", key_salts(rows, "_key_hash"), how, keys).drop("_key_hash")
 
 
 def near_keys(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:

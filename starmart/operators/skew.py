@@ -1,6 +1,7 @@
 """Finding the keys that hold too many rows for one task, and dividing their work."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
+from math import ceil, log2
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,6 +11,7 @@ HOT_GROUP_ROWS_SETTING = "spark.starmart.hotGroupRows"
 MAX_HOT_KEYS = 1000
 
 _SAMPLED_ROWS_PER_HOT_KEY = 100
+_SALTS_PER_HOT_GROUP = 4
 _MERGE_GROUPS = 256
 
 # Salting copies members, so it only suits joins that never return an unmatched member.
@@ -25,18 +27,25 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def hot_keys(rows: DataFrame, key: str) -> list[int]:
-    """Return the values of an integer key with about `hot_group_rows` rows or more.
+def key_salts(rows: DataFrame, key: str) -> dict[int, int]:
+    """For the values of an integer key with about `hot_group_rows` rows or more, the number of tasks to give each.
 
     Sizes are estimated from a sample of that one column. Beyond the `MAX_HOT_KEYS` largest, no key
-    can hold more than a thousandth of the rows. The list only chooses between two exact ways to
+    can hold more than a thousandth of the rows. They only choose between two exact ways to
     process a key, so a wrong estimate can cost time but never changes a result.
     """
-    threshold = hot_group_rows(rows.sparkSession)
+    threshold, partitions = hot_group_rows(rows.sparkSession), shuffle_partitions(rows.sparkSession)
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / threshold)
     sizes = rows.select(key).where(F.col(key).isNotNull()).sample(fraction, seed=0).groupBy(key).count()
     largest = sizes.where(F.col("count") >= threshold * fraction).orderBy(F.desc("count"), key)
-    return sorted(row[key] for row in largest.take(MAX_HOT_KEYS))
+    per_salt = threshold * fraction / _SALTS_PER_HOT_GROUP
+    counts = sorted(largest.take(MAX_HOT_KEYS))
+    return {value: min(2 ** ceil(log2(count / per_salt)), partitions) for value, count in counts}
+
+
+def hot_keys(rows: DataFrame, key: str) -> list[int]:
+    """The values that `key_salts` would split, in ascending order."""
+    return list(key_salts(rows, key))
 
 
 def among_sql(key: str, values: Collection[int]) -> str:
@@ -52,11 +61,11 @@ def salted_join(
     rows: DataFrame,
     members: DataFrame,
     key: str,
-    hot: Collection[int],
+    hot: Mapping[int, int],
     how: JoinKind = "inner",
     more_keys: Sequence[str] = (),
 ) -> DataFrame:
-    """Join to members with a unique key, dealing the rows of `hot` keys out over all tasks.
+    """Join to members with a unique key, dealing the rows of each `hot` key out over its number of tasks.
 
     The salt is the number of the input partition that a row is in. Unlike a hash it also separates
     exact copies, and unlike a random number it comes out the same when a lost task is run again.
@@ -65,10 +74,11 @@ def salted_join(
     keeps_nulls = how in ("left", "anti")
     if not hot and not keeps_nulls:
         return rows.join(members, [key, *more_keys], how)
-    salts = shuffle_partitions(rows.sparkSession)
-    is_hot = among(key, hot)
-    salt = F.when(is_hot | F.col(key).isNull(), F.spark_partition_id() % salts).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
+    salts = F.lit(1)
+    for count in sorted(set(hot.values())):
+        salts = F.when(among(key, [value for value in hot if hot[value] == count]), count).otherwise(salts)
+    salt = F.spark_partition_id() % F.nvl2(key, salts, F.lit(shuffle_partitions(rows.sparkSession)))
+    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
     members = members.withColumn("_salt", every_salt)
     return rows.withColumn("_salt", salt).join(members, [key, *more_keys, "_salt"], how).drop("_salt")
 

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starmart.operators.joins import lookup_by
 from starmart.sources.tables import Source, Sources
 from starmart.storage.scratch import materialize
 
@@ -27,7 +28,7 @@ def duplicate_person_candidates(spark: SparkSession, source: Source) -> DataFram
     names = materialize(
         people.groupBy("last", "first").agg(F.min("id").alias("name_id"), F.count("*").alias("bearers"))
     )
-    bearers = people.join(names, ["last", "first"])
+    bearers = lookup_by(people, names, ["last", "first"])
 
     own, name_id = F.col("id"), F.col("name_id")
     namesakes = bearers.where(own != name_id).select(name_id, own.alias("second_id"))

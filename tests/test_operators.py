@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 from fractions import Fraction
 from itertools import accumulate, combinations, groupby
 from math import ceil
+from pathlib import Path
 
 import pyarrow as pa
 import pytest
@@ -13,12 +14,12 @@ from pyspark.sql import functions as F
 
 from starmart.operators import cooccurrence
 from starmart.operators.components import connected_components
-from starmart.operators.joins import fits_broadcast, lookup, near_keys
+from starmart.operators.joins import fits_broadcast, lookup, lookup_by, near_keys
 from starmart.operators.keys import DuplicateKeyError, conform_key, require_unique, with_unknown_member
 from starmart.operators.ordering import number_rows, running_totals
 from starmart.operators.quantiles import exact_quantiles
-from starmart.operators.skew import explode_range, hot_keys
-from starmart.storage.scratch import materialize
+from starmart.operators.skew import HOT_GROUP_ROWS_SETTING, explode_range, hot_keys, key_salts
+from starmart.storage.scratch import materialize, release
 from tests.support import plan_of, rows_of
 
 
@@ -105,7 +106,7 @@ def test_connected_components_of_a_long_chain_a_star_and_a_ring(spark):
 
 @pytest.fixture(scope="module")
 def baskets():
-    """Many small baskets with one item in most, and more large overlapping ones than are held as bits."""
+    """Many small baskets with one item in most, and more large overlapping ones than an item may skip."""
     generator = random.Random(4)
     small = [{0, *generator.sample(range(25), generator.randrange(4))} for _ in range(150)]
     large = [set(generator.sample(range(-10, 70), size)) for size in range(9, 64, 5)]
@@ -137,6 +138,27 @@ def test_neighbour_counts(baskets, members):
     assert rows_of(result) == sorted((item, len(others) - 1) for item, others in reach.items())
 
 
+def test_twenty_large_overlapping_baskets_make_few_pairs(spark, monkeypatch):
+    def counting(members, tile_items):
+        pairs = pairs_in_tiles(members, tile_items)
+        made.append(pairs.count())
+        return pairs
+
+    pairs_in_tiles, made = cooccurrence._pairs_in_tiles, []
+    monkeypatch.setattr(cooccurrence, "_pairs_in_tiles", counting)
+    large = [range(500 * number, 500 * number + 2000) for number in range(20)]
+    rows = [(number, item) for number, basket in enumerate([*large, (5000, 5001)]) for item in basket]
+    members = materialize(numbers(spark, "basket item", rows))
+    sizes = cooccurrence.basket_sizes(members)
+
+    assert rows_of(cooccurrence.frequent_pairs(members, sizes, 5)) == [(5000, 5001, 5, 5, 5)]
+    holding = [[basket for basket in large if item in basket] for item in range(11_500)]
+    expected = [(item, baskets[-1].stop - baskets[0].start - 1) for item, baskets in enumerate(holding)]
+    assert rows_of(cooccurrence.neighbour_counts(members, sizes)) == expected
+    # All pairs of these baskets would be forty million.
+    assert made == [0, 120]
+
+
 def test_a_basket_of_all_items_is_not_paired_up(spark):
     items = 300_000
     everything = spark.range(items).select(F.lit(-1).cast("long").alias("basket"), F.col("id").alias("item"))
@@ -155,6 +177,33 @@ def test_salted_lookup_equals_a_plain_join(strained, how):
     assert rows_of(lookup(rows, members, "key", how)) == rows_of(rows.join(members, "key", how))
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
+def test_salted_lookup_by_several_columns_equals_a_plain_join(strained, how):
+    rows = numbers(strained, "x y id", [(number % 2 or None, number % 3, number) for number in range(300)])
+    members = numbers(strained, "x y value", [(1, 0, 10), (1, 2, 12), (None, 0, 0)])
+    found = lookup_by(rows, members, ["x", "y"], how)
+    assert "_salt" in plan_of(found)
+    assert rows_of(found) == rows_of(rows.join(members, ["x", "y"], how))
+
+
+def test_a_hot_key_gets_salts_by_its_rows(strained):
+    session = strained.newSession()
+    session.conf.set(HOT_GROUP_ROWS_SETTING, "100")
+    session.conf.set("spark.sql.shuffle.partitions", "64")
+    rows = numbers(session, "key", [(1,)] * 99 + [(2,)] * 100 + [(3,)] * 400 + [(4,)] * 5000)
+    assert key_salts(rows, "key") == {2: 4, 3: 16, 4: 64}
+
+
+def test_a_released_copy_is_gone_and_no_other_table_can_be_released(spark):
+    kept, released = materialize(spark.range(3)), materialize(spark.range(3))
+    files = [Path(file.removeprefix("file:")) for file in released.inputFiles()]
+    release(released)
+    with pytest.raises(KeyError):
+        release(spark.read.parquet(*kept.inputFiles()))
+    assert files and not any(file.exists() for file in files)
+    assert kept.count() == 3
+
+
 @pytest.mark.parametrize("key", [7, None])
 def test_exact_copies_are_looked_up_by_several_tasks(strained, key):
     copies = strained.range(0, 3200, numPartitions=32).select(F.when(F.col("id") >= 0, key).cast("long").alias("id"))
