@@ -84,7 +84,7 @@ def embedding_classes(vectors: DataFrame, threshold: float = 0.98, index: PivotI
     `vectors` has `vec_id`, `embedding` and `label`. The result has one row per vector: `vec_id`, `n_links`,
     `component_id`, the smallest id that links lead to, and `kept`, true for that smallest one. Every
     vector is indexed and every link verified in double precision. The index may miss a link: about one
-    in a hundred at exactly 0.98, and fewer above. Lower thresholds need more `listed` pivots.
+    in a thousand at exactly 0.98, and fewer above. Lower thresholds need more `listed` pivots.
 
     Copies are compared once. Vectors within half the threshold's angle of one pivot all link with each
     other, and are counted without a comparison. Other long lists are verified in full, in tiles.
@@ -125,7 +125,7 @@ def embedding_classes(vectors: DataFrame, threshold: float = 0.98, index: PivotI
     release(blocks)
 
     node_of = store(lookup_by(usable, distinct, ["label", "embedding"]).select("vec_id", "node"))
-    members = store(salted_join(vectors.select("vec_id"), node_of, "vec_id", hot=[], how="left"))
+    members = store(salted_join(vectors.select("vec_id"), node_of, "vec_id", hot={}, how="left"))
     found = tiles.per_member(members, distinct, links.unionByName(_core_links(nodes)), "vec_id")
     kept = F.col("vec_id").eqNullSafe(F.col("component_id"))
     return found.select("vec_id", "n_links", "component_id", kept.alias("kept"))

@@ -51,17 +51,17 @@ def store(rows: DataFrame) -> DataFrame:
         settings.set(_SHUFFLE_CLEANUP_SETTING, before)
 
 
-def one_per_id(rows: DataFrame, key: str, *values: str) -> DataFrame:
-    """Select a bigint `key` and `values`. Of rows that share a key, only the greatest stays; null keys all stay.
+def one_per_id(rows: DataFrame, key: str, *values: str, carry: Sequence[str] = ()) -> DataFrame:
+    """Select a bigint `key`, `values` and `carry`. Of rows that share a key, one with the greatest values stays.
 
-    The values are shuffled only if a look at the key column shows that some key repeats.
+    Rows with a null key all stay. The values are shuffled only if the key column shows that some key repeats.
     """
-    rows = rows.select(F.col(key).cast("bigint").alias(key), *values)
+    rows = rows.select(F.col(key).cast("bigint").alias(key), *values, *carry)
     keyed = rows.where(F.col(key).isNotNull())
     if keyed.groupBy(key).count().where("count > 1").isEmpty():
         return rows
-    greatest = keyed.groupBy(key).agg(F.max(F.struct(*values)).alias("row")).select(key, "row.*")
-    return store(greatest.unionByName(rows.where(F.col(key).isNull())))
+    greatest = keyed.groupBy(key).agg(F.max_by(F.struct(*values, *carry), F.struct(*values)).alias("row"))
+    return store(greatest.select(key, "row.*").unionByName(rows.where(F.col(key).isNull())))
 
 
 def in_order(rows: DataFrame, name: str, *order: str) -> DataFrame:

@@ -89,7 +89,7 @@ def jaccard_classes(docs: DataFrame, width: int = 5, threshold: float = 0.75, co
 
     node_of = store(lookup_by(linkable.select("doc_id", "content"), distinct, ["content"]).select("doc_id", "node"))
     known = sets.select("doc_id", "size").join(node_of, "doc_id", "left")
-    members = store(salted_join(docs.select("doc_id"), known, "doc_id", hot=[], how="left"))
+    members = store(salted_join(docs.select("doc_id"), known, "doc_id", hot={}, how="left"))
     size = F.when(F.col("doc_id").isNotNull(), F.coalesce("size", F.lit(0))).alias("n_shingles")
     found = tiles.per_member(members, distinct, links, "doc_id")
     return found.select("doc_id", size, "component_id", *(["n_links"] if count_links else []))
@@ -102,9 +102,9 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.7
     """
 
     def keep_firsts(rows: DataFrame) -> DataFrame:
-        unique = one_per_id(rows, "doc_id", "text", *(name for name in rows.columns if name not in ("doc_id", "text")))
+        unique = one_per_id(rows, "doc_id", "text", carry=rows.drop("doc_id", "text").columns)
         later = jaccard_classes(unique, width, threshold).where("doc_id != component_id").select("doc_id")
-        kept = salted_join(unique, store(later), "doc_id", hot=[], how="anti")
+        kept = salted_join(unique, store(later), "doc_id", hot={}, how="anti")
         return kept.withColumn("doc_id", F.col("doc_id").cast(rows.schema["doc_id"].dataType))
 
     return hiding_others(docs, ["doc_id", "text"], keep_firsts)
@@ -194,7 +194,8 @@ def _cores(nodes: DataFrame, least: _Threshold) -> DataFrame:
 def _prefix_join(nodes: DataFrame, least: _Threshold) -> DataFrame:
     """All links between sets that aren't in one core."""
     blocks = store(_blocks_of_groups(nodes))
-    groups = blocks.select("block", "core", F.inline(F.arrays_zip("content.size", "content.n_shared", "content.prefix")))
+    group = F.inline(F.arrays_zip("content.size", "content.n_shared", "content.prefix"))
+    groups = blocks.select("block", "core", group)
     entries = groups.select("block", "core", "size", "n_shared", F.posexplode("prefix").alias("position", "shingle"))
     # The smaller set of a link has the first common shingle early enough to reach the threshold with its own size.
     early = least.reached(F.col("n_shared") - F.col("position"), F.col("size"), F.col("size"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from starmart.llm.frames import in_order, named, one_per_id, store, with_columns
 from starmart.llm.suffixes import longest_earlier_copies
 from starmart.operators.joins import lookup_by
-from starmart.operators.skew import hot_keys, salted_join
+from starmart.operators.skew import key_salts, salted_join
 from starmart.storage.scratch import release
 
 _BLANKS = " \t\v\f\r"
@@ -53,7 +53,7 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 1, min_chars: int =
 
     others = [name for name in docs.columns if name.lower() not in ("text", "n_lines", "n_removed")]
     rows = docs.select("doc_id", "text", F.struct(*map(named, others)).alias("row"))
-    rows = salted_join(rows, edits, "doc_id", hot_keys(docs, "doc_id"), "left")
+    rows = salted_join(rows, edits, "doc_id", key_salts(docs, "doc_id"), "left")
     rows = rows.withColumn("runs", F.when(F.xxhash64("text") == F.col("text_hash"), F.col("runs")))
     edited = with_columns(rows, ["text", "runs"], _delete, "text string, n_lines bigint, n_removed bigint", ["row"])
     columns = [name for name in docs.columns if name.lower() not in ("n_lines", "n_removed")]

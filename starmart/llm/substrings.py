@@ -53,7 +53,7 @@ def remove_repeated_spans(docs: DataFrame, window: int = 13) -> DataFrame:
     claims = store(_claims(walks, unitigs))
     release(walks, unitigs)
     schema = f"n_words bigint, n_removed bigint, text string, spans array<{_SPAN}>"
-    claimed = salted_join(docs, claims, "doc_id", hot=[], how="left")
+    claimed = salted_join(docs, claims, "doc_id", hot={}, how="left")
     return with_columns(claimed, ["text", "claims"], partial(_verify_and_cut, window=window), schema, ["doc_id"])
 
 
