@@ -28,7 +28,7 @@ BLOCKS = "shard bigint, block binary"
 def pack(columns: np.ndarray) -> bytes:
     """Compress int64 columns of equal length, with their bytes of equal significance side by side."""
     planes = np.ascontiguousarray(columns, np.int64).view(np.uint8).reshape(*columns.shape, 8).transpose(0, 2, 1)
-    return zstandard.compress(planes.tobytes(), 1)
+    return zstandard.compress(planes.ravel(), 1)
 
 
 def unpack(blocks: pa.Table, width: int) -> np.ndarray:
