@@ -82,7 +82,7 @@ def jaccard_classes(docs: DataFrame, width: int = 5, threshold: float = 0.75, co
 
     linkable = sets.where("n_prefix > 0")
     distinct = store(linkable.groupBy("content").agg(F.min("doc_id").alias("node"), F.count("*").alias("copies")))
-    nodes = linkable.withColumnRenamed("doc_id", "node").join(distinct.drop("content"), "node")
+    nodes = store(linkable.withColumnRenamed("doc_id", "node").join(distinct, ["node", "content"]).drop("content"))
     cores = nodes.select("node", F.col("node").alias("core")).limit(0) if count_links else _cores(nodes, least)
     links = _prefix_join(nodes.join(cores, "node", "left"), least)
     links = links.unionByName(cores.toDF("node", "root"), allowMissingColumns=True)
