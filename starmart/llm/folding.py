@@ -32,23 +32,24 @@ _HOMOGLYPHS = {
     "y": "уγ",
 }
 
-# Digits and signs that stand in for letters when they touch one. "@" and "!" must stand between two.
+# Digits and signs that stand in for letters inside a word. At its edge only short runs do, and never "@" or "!".
 _SUBSTITUTES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "$": "s", "@": "a", "!": "i"}
 _ONLY_INSIDE_WORDS = "@!"
+_LONGEST_RUN_AT_EDGE = 2
 
 _FIRST_UNFOLDED = 0x20000
 _INVISIBLE, _SUBSTITUTE, _END, _SPACE = 0, 1, ord("\n"), ord(" ")
 
 
 class Folding:
-    """Removes case, accents, invisible characters, look-alike letters and digits that stand for letters."""
+    """Removes case, invisible characters, look-alike letters and digits that stand for letters. Accents stay."""
 
     def __init__(self) -> None:
         plain = {glyph: letter for letter, glyphs in _HOMOGLYPHS.items() for glyph in glyphs}
         self._table = np.arange(sys.maxunicode + 1, dtype="<u4")
         for code in range(_FIRST_UNFOLDED):
             character = chr(code)
-            base = plain.get(character) or unicodedata.normalize("NFKD", character).lower()[0]
+            base = plain.get(character) or unicodedata.normalize("NFKC", character).lower()[0]
             if unicodedata.category(character) in ("Mn", "Mc", "Me", "Cf"):
                 self._table[code] = _INVISIBLE
             else:
@@ -60,9 +61,10 @@ class Folding:
 
     def __call__(self, texts: list[str | None]) -> list[str]:
         """The folded words of each text, with one space between them and at both ends."""
-        codes = code_points("".join(f" {text or ''}  " for text in texts))
+        texts = [unicodedata.normalize("NFC", text or "") for text in texts]
+        codes = code_points("".join(f" {text}  " for text in texts))
         folded = self._table[codes]
-        folded[np.cumsum([len(text or "") + 3 for text in texts], dtype=np.int64) - 1] = _END
+        folded[np.cumsum([len(text) + 3 for text in texts], dtype=np.int64) - 1] = _END
         if not folded.all():
             codes, folded = codes[folded != _INVISIBLE], folded[folded != _INVISIBLE]
 
@@ -71,7 +73,8 @@ class Folding:
         neighbours = folded[np.stack([places[first] - 1, places[first] + sizes])]
         letters = np.repeat((neighbours > ord("9")).sum(axis=0), sizes)
         signs = codes[places]
-        stands_in = letters > np.isin(signs, code_points(_ONLY_INSIDE_WORDS))
+        only_inside = np.isin(signs, code_points(_ONLY_INSIDE_WORDS)) | np.repeat(sizes > _LONGEST_RUN_AT_EDGE, sizes)
+        stands_in = letters > only_inside
         folded[places] = np.where(stands_in, self._as_letter[signs], self._as_itself[signs])
 
         is_space = folded == _SPACE

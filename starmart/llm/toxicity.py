@@ -1,7 +1,9 @@
 """Scoring toxicity with a weighted lexicon, matched by Aho-Corasick in folded text."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections import Counter
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
+from math import sqrt
 
 import ahocorasick
 import numpy as np
@@ -10,14 +12,22 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from starmart.llm.arrays import lists, records, runs
+from starmart.llm.arrays import runs, slices
 from starmart.llm.folding import Folding
 from starmart.llm.frames import broadcast, labelled_sample, store, with_columns
 from starmart.llm.words import Words
 from starmart.storage.scratch import release
 
-_STEM_LENGTHS = (4, 5)
-_PRIOR_DOCUMENTS = 2
+_STEM_LENGTHS = range(3, 9)
+_SLICE_BYTES = 1 << 21
+
+# In choosing terms, no single text counts for more than this, however often it repeats a word.
+_DENSITY_OF_ONE_TEXT = 0.3
+
+# The fit is a logistic regression whose log odds rise by this much per unit of density.
+_STEEPNESS = 100
+_WEIGHT_PENALTY = 5.0
+_FIT_STEPS = 600
 
 
 @dataclass(frozen=True)
@@ -57,45 +67,52 @@ ENGLISH_INSULTS = Lexicon(
 
 
 class _Matcher:
+    """One automaton for a lexicon's folded terms and exception phrases."""
+
     def __init__(self, lexicon: Lexicon, fold: Folding):
         self._fold = fold
+        self._weights = list(lexicon.weights.values())
         self._automaton = ahocorasick.Automaton()
-        by_weight = sorted(lexicon.weights.items(), key=lambda entry: entry[1])
-        entries = [*by_weight, *((phrase, None) for phrase in lexicon.exceptions)]
-        for pattern, (_, weight) in zip(_patterns([term for term, _ in entries], fold), entries):
-            self._automaton.add_word(pattern, (len(pattern), weight))
+        entries = [*lexicon.weights, *lexicon.exceptions]
+        for number, (entry, folded) in reversed(list(enumerate(zip(entries, fold(entries))))):
+            if not folded.strip():
+                raise ValueError(f"{entry!r} has no letter or digit to match")
+            pattern = folded.rstrip() if entry.endswith("*") else folded
+            self._automaton.add_word(pattern, (number, len(pattern)))
         self._automaton.make_automaton()
 
+    def hits(self, texts: pa.Array) -> Iterator[tuple[Counter[int], float]]:
+        """For each text, how often each term begins outside an exception phrase, and the root of the word count."""
+        for text in self._fold(texts.to_pylist()):
+            matches, excused = [], set()
+            for last, (number, size) in self._automaton.iter(text) if len(self._automaton) else ():
+                if number < len(self._weights):
+                    matches.append((last - size + 1, number))
+                else:
+                    excused.update(range(last - size + 1, last))
+            yield Counter(term for start, term in matches if start not in excused), sqrt(max(text.count(" ") - 1, 1))
+
     def measure(self, texts: pa.Array) -> list[np.ndarray]:
-        """Each text's number of hits and its density."""
-        folded = self._fold(texts.to_pylist())
-        hits = [self._hits(text) for text in folded]
-        words = np.array([max(text.count(" ") - 1, 1) for text in folded])
-        return [np.array([len(found) for found in hits]), np.array([sum(found) for found in hits]) / np.sqrt(words)]
-
-    def _hits(self, text: str) -> list[float]:
-        """The heaviest match that begins at each word, unless an exception phrase holds it."""
-        matches: list[tuple[int, float]] = []
-        found = self._automaton.iter(text) if len(self._automaton) else ()
-        excused = []
-        for end, (size, weight) in found:
-            if weight is None:
-                excused.append(range(end - size + 1, end))
-            else:
-                matches.append((end - size + 1, weight))
-        harmless = set().union(*excused)
-        return list({start: weight for start, weight in sorted(matches) if start not in harmless}.values())
+        found = list(self.hits(texts))
+        density = [sum(self._weights[term] * count for term, count in hits.items()) / root for hits, root in found]
+        return [np.array([hits.total() for hits, _ in found]), np.array(density)]
+
+    def itemize(self, texts: pa.Array) -> list[pa.Array]:
+        uses = [[(term, count / root) for term, count in hits.items()] for hits, root in self.hits(texts)]
+        return [pa.array(uses, pa.list_(pa.struct({"term": pa.int64(), "density": pa.float64()})))]
 
 
 def score_toxicity(docs: DataFrame, lexicon: Lexicon = ENGLISH_INSULTS, keep: Sequence[str] | None = None) -> DataFrame:
     """Add `n_hits` and `density` for each row's whole `text`, a `score` from 0 to 1, and `predicted`: 1 from 0.5 on.
 
-    Texts and terms are folded alike, and terms match whole words or, with "*", their beginnings.
-    Nothing is shuffled. Only the text counts, so repeated rows score alike; null and empty texts
-    score 0. The columns in `keep`, by default all, stay unless a new one has their name.
+    Texts and terms are folded alike. Terms match whole words or, with "*", their beginnings, and all
+    that match add up. Nothing is shuffled. Only the text counts, so repeated rows score alike; null
+    and empty texts score 0. The columns in `keep`, by default all, stay unless a new one has their name.
     """
+    matcher = broadcast(docs.sparkSession, _Matcher(lexicon, Folding()))
+    schema = "n_hits bigint, density double"
+    measured = with_columns(docs, ["text"], lambda texts: matcher.value.measure(texts), schema, keep)
     score = F.col("density") / (F.col("density") + lexicon.midpoint)
-    measured = _measured(docs, lexicon, Folding(), keep)
     return measured.withColumns({"score": score, "predicted": (score >= 0.5).cast("int")})
 
 
@@ -104,113 +121,92 @@ def fit_lexicon(
     labels: DataFrame,
     seed: Lexicon = ENGLISH_INSULTS,
     max_examples: int = 20_000,
-    max_terms: int = 1000,
+    max_terms: int = 2000,
     min_documents: int = 3,
-    min_precision: float = 0.95,
+    min_share: float = 0.6,
 ) -> Lexicon:
     """Extend and reweigh a lexicon from a sample of at most `max_examples` labelled documents.
 
-    `labels` has `doc_id` and `label`, 1 for toxic; null and contradicting labels are ignored. A term
-    weighs the smoothed share of toxic examples among those that hold it. Of the `max_terms` densest
-    words and stems with at least `min_precision`, those are added that explain `min_documents` toxic
-    examples which no earlier one explains. The midpoint is the density that best parts the examples.
-    Without examples, the seed comes back as it is.
+    `labels` has `doc_id` and `label`, 1 for toxic; null and contradicting labels are ignored. Up to
+    `max_terms` words and stems are tried that stand in `min_documents` toxic examples and have
+    `min_share` of their density there. A logistic regression then sets the midpoint and corrects the
+    weights where the examples call for it. Unless there are examples of both labels, the seed comes
+    back as it is.
     """
     fold = Folding()
     examples = store(labelled_sample(docs, labels, max_examples))
-    terms = store(_term_statistics(examples, fold))
-
-    names = dict(zip(seed.weights, map(_term_name, _patterns(seed.weights, fold))))
-    seen = {row.term: row for row in terms.where(F.col("term").isin(list(names.values()))).drop("uses").collect()}
-    weights = {term: _smoothed(seen.get(names[term]), prior) for term, prior in seed.weights.items()}
-
-    precise = terms.where((F.col("toxic") >= min_documents) & (F.col("toxic") >= min_precision * F.col("documents")))
-    candidates = precise.orderBy(F.desc("density"), "term").limit(max_terms).toArrow()
-    for row in _covering_terms(candidates, min_documents):
-        weights.setdefault(row.term, _smoothed(row, 0.5))
-
-    lexicon = replace(seed, weights=weights)
-    measured = _measured(examples, lexicon, fold, ["label"]).where("density > 0").toArrow().sort_by("density")
-    release(examples, terms)
-    if not len(measured):
-        return lexicon
-    return replace(lexicon, midpoint=_best_cut(measured["density"].to_numpy(), measured["label"].to_numpy()))
-
-
-def _measured(docs: DataFrame, lexicon: Lexicon, fold: Folding, keep: Sequence[str] | None) -> DataFrame:
-    matcher = broadcast(docs.sparkSession, _Matcher(lexicon, fold))
-    schema = "n_hits bigint, density double"
-    return with_columns(docs, ["text"], lambda texts: matcher.value.measure(texts), schema, keep)
-
-
-def _patterns(terms: Iterable[str], fold: Folding) -> list[str]:
-    """Folded terms between spaces; a stem has no closing one."""
-    terms = list(terms)
-    patterns = [folded.rstrip() if term.endswith("*") else folded for term, folded in zip(terms, fold(terms))]
-    if not all(pattern.strip() for pattern in patterns):
-        raise ValueError("every term and exception needs a letter or digit")
-    return patterns
-
-
-def _term_name(pattern: str) -> str:
-    return pattern.strip() if pattern.endswith(" ") else f"{pattern.strip()}*"
+    toxic, clean = F.col("toxic_density"), F.col("clean_density")
+    telling = (F.col("toxic_documents") >= min_documents) & (toxic >= min_share * (toxic + clean))
+    best_first = F.round(2 * clean - toxic, 9), F.desc(F.length("term")), "term"
+    candidates = _term_statistics(examples, fold).where(telling).orderBy(*best_first).take(max_terms)
+    start = replace(seed, weights={**_first_guesses(candidates), **seed.weights})
+
+    matcher = broadcast(docs.sparkSession, _Matcher(start, fold))
+    schema = "uses array<struct<term bigint, density double>>"
+    itemized = with_columns(examples, ["text"], lambda texts: matcher.value.itemize(texts), schema, ["doc_id", "label"])
+    itemized = itemized.toArrow().sort_by("doc_id")
+    release(examples)
+    if len(itemized["label"].unique()) < 2:
+        return seed
+    return _reweighed(start, itemized["uses"].combine_chunks(), itemized["label"].to_numpy())
 
 
 def _term_statistics(examples: DataFrame, fold: Folding) -> DataFrame:
-    """For each folded word and stem: its `documents`, how many are `toxic`, and its `uses` and `density` in those."""
     shared = broadcast(examples.sparkSession, fold)
 
-    def distinct_terms(texts: pa.Array) -> list[pa.Array]:
-        words = Words(pa.array(shared.value(texts.to_pylist())))
-        spelled = words.strings().dictionary_encode()
-        stems = [pc.utf8_slice_codeunits(spelled.dictionary, 0, length) for length in _STEM_LENGTHS]
-        forms = [spelled.dictionary, *(pc.binary_join_element_wise(stem, "*", "") for stem in stems)]
-        terms = pa.concat_arrays(forms).dictionary_encode()
-        term = terms.indices.to_numpy().reshape(len(forms), -1)[:, spelled.indices.to_numpy()]
-        pairs = np.sort(words.text << 32 | term, axis=None)
-        first, counts = runs(pairs)
-        text, term = np.divmod(pairs[first], 1 << 32)
-        uses = records(term=terms.dictionary.take(term), density=counts / np.sqrt(words.counts[text]))
-        return [lists(np.bincount(text, minlength=len(texts)), uses)]
-
-    schema = "terms array<struct<term string, density double>>"
-    used = with_columns(examples, ["text"], distinct_terms, schema, ["doc_id", "label"])
-    return (
-        used.select("doc_id", "label", F.inline("terms"))
-        .groupBy("term")
-        .agg(
-            F.count("*").alias("documents"),
-            F.sum("label").alias("toxic"),
-            F.round(F.sum(F.col("label") * F.col("density")), 9).alias("density"),
-            F.collect_list(F.when(F.col("label") == 1, F.struct("doc_id", "density"))).alias("uses"),
-        )
-    )
-
-
-def _covering_terms(candidates: pa.Table, min_documents: int) -> list[Row]:
-    """Greedily pick the term that is densest in the toxic examples not yet explained.
-
-    This leaves out harmless words that merely stand in the same few documents as a toxic one.
-    """
-    uses = candidates["uses"].combine_chunks()
-    term, density = uses.value_parent_indices().to_numpy(), uses.flatten().field("density").to_numpy()
-    example, chosen = uses.flatten().field("doc_id").to_numpy(), []
-    while (eligible := np.bincount(term) >= min_documents).any():
-        chosen.append(int(np.argmax(np.bincount(term, density).round(9) * eligible)))
-        unexplained = ~np.isin(example, example[term == chosen[-1]])
-        term, density, example = term[unexplained], density[unexplained], example[unexplained]
-    rows = candidates.drop_columns("uses").to_pylist()
-    return [Row(**rows[index]) for index in chosen]
-
-
-def _smoothed(counts: Row | None, prior: float) -> float:
-    return (counts.toxic + _PRIOR_DOCUMENTS * prior) / (counts.documents + _PRIOR_DOCUMENTS) if counts else prior
-
-
-def _best_cut(densities: np.ndarray, labels: np.ndarray) -> float:
-    """The middle of the gap between rising positive densities that leaves the fewest examples on the wrong side."""
-    first, _ = runs(densities)
-    extra_errors = np.concatenate([[0], np.cumsum(2 * labels - 1)])[np.append(first, len(labels))]
-    edges = np.concatenate([[0], densities[first], [2 * densities[-1]]])
-    gap = np.argmin(extra_errors)
-    return float(edges[gap] + edges[gap + 1]) / 2
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(pc.binary_length(batch["text"]).fill_null(0).to_numpy(), _SLICE_BYTES):
+                yield _count_terms(shared.value(batch["text"][part].to_pylist()), batch["label"][part].to_numpy())
+
+    schema = "term string, toxic_documents double, toxic_density double, clean_density double"
+    counts = examples.mapInArrow(count, schema)
+    return counts.groupBy("term").agg(*(F.sum(name).alias(name) for name in counts.columns[1:]))
+
+
+def _count_terms(folded: list[str], labels: np.ndarray) -> pa.RecordBatch:
+    """For each word and stem of some texts, the toxic texts that hold it and its density under either label."""
+    words = Words(pa.array(folded))
+    spelled = words.strings().dictionary_encode()
+    word, lengths = spelled.indices.to_numpy(), pc.utf8_length(spelled.dictionary).to_numpy()
+    stems = [pc.utf8_slice_codeunits(spelled.dictionary, 0, length) for length in _STEM_LENGTHS]
+    forms = [spelled.dictionary, *(pc.binary_join_element_wise(stem, "*", "") for stem in stems)]
+    terms = pa.concat_arrays(forms).dictionary_encode()
+    numbers = terms.indices.to_numpy().reshape(len(forms), len(lengths))
+    pairs = [(words.text << 32 | form[word])[lengths[word] >= size] for size, form in zip((0, *_STEM_LENGTHS), numbers)]
+    pairs = np.sort(np.concatenate(pairs))
+    first, counts = runs(pairs)
+    text, term = pairs[first] >> 32, pairs[first] & 0xFFFFFFFF
+    toxic, density = labels[text], np.minimum(counts / np.sqrt(words.counts[text]), _DENSITY_OF_ONE_TEXT)
+    sums = {"toxic_documents": toxic, "toxic_density": density * toxic, "clean_density": density * (1 - toxic)}
+    sums = {name: np.bincount(term, values, len(terms.dictionary)).astype(float) for name, values in sums.items()}
+    return pa.record_batch({"term": terms.dictionary, **sums})
+
+
+def _first_guesses(candidates: list[Row]) -> dict[str, float]:
+    """Of terms that begin with one another, keep the best. Its weight nears 1 with much evidence and none against."""
+    weights: dict[str, float] = {}
+    for term, _, toxic, clean in candidates:
+        if not any(term.startswith(other.rstrip("*")) or other.startswith(term.rstrip("*")) for other in weights):
+            weights[term] = (toxic / (toxic + clean + 1)) ** 3
+    return weights
+
+
+def _reweighed(lexicon: Lexicon, uses: pa.ListArray, labels: np.ndarray) -> Lexicon:
+    """Minimize the log loss plus a penalty on each weight's distance from its start, by proximal RMSProp steps."""
+    example = uses.value_parent_indices().to_numpy()
+    term, density = (uses.flatten().field(name).to_numpy() for name in ("term", "density"))
+    start = np.array(list(lexicon.weights.values()))
+    weights, midpoint, squares = start, lexicon.midpoint, np.full(len(start), _WEIGHT_PENALTY**2)
+    for _ in range(_FIT_STEPS):
+        log_odds = _STEEPNESS * (np.bincount(example, weights[term] * density, len(labels)) - midpoint)
+        chance = (1 + np.tanh(log_odds / 2)) / 2
+        slope = _STEEPNESS * np.bincount(term, (chance - labels)[example] * density, len(start))
+        squares = 0.9 * squares + 0.1 * (slope**2 + _WEIGHT_PENALTY**2)
+        step = 0.02 / np.sqrt(squares)
+        moved = weights - step * slope - start
+        weights = np.maximum(start + np.sign(moved) * np.maximum(np.abs(moved) - step * _WEIGHT_PENALTY, 0), 0)
+        shift = (chance - labels).sum() / (1 + (chance * (1 - chance)).sum())
+        midpoint = max(midpoint + np.clip(shift, -0.1, 0.1) / _STEEPNESS, 1 / _STEEPNESS)
+    kept = {name: round(weight, 4) for name, weight in zip(lexicon.weights, weights.tolist()) if weight > 0}
+    return replace(lexicon, weights=kept, midpoint=round(float(midpoint), 6))

@@ -15,15 +15,16 @@ LABELS = "doc_id bigint, label int"
 
 def test_disguises_fold_away_but_numbers_and_punctuation_do_not():
     fold = Folding()
-    disguised = ["IDIOT", "1d10t", "іdіоt", "ídíot", "id​iot", "ＩＤＩＯＴ", "id!0t!!", "@idiot,"]
+    disguised = ["IDIOT", "1d10t", "іdіоt", "id\u200biot", "ＩＤＩＯＴ", "id!0t!!", "@idiot,", "idiot$$$"]
     assert set(fold(disguised)) == {" idiot "}
+    assert fold(["R\u00c9", "re\u0301"]) == [" r\u00e9 "] * 2
     assert fold(["455 + $5\n\x00a$$", None, "", "...", "梦"]) == [" 455 5 ass ", " ", " ", " ", " 梦 "]
 
 
 def test_weights_boundaries_exceptions_and_length(spark):
     lexicon = Lexicon({"trash": 0.5, "idiot*": 1.0, "idiots": 0.2, "shut up": 0.25}, ["trash can"], midpoint=0.3)
     cases = [
-        ("you 1d10ts", 1, 1 / sqrt(2)),
+        ("you 1d10ts", 2, 1.2 / sqrt(2)),
         ("trash TRASH", 2, 1 / sqrt(2)),
         ("trash, in the trash\ncan", 1, 0.5 / sqrt(5)),
         ("trash cannot", 1, 0.5 / sqrt(2)),
@@ -40,18 +41,17 @@ def test_weights_boundaries_exceptions_and_length(spark):
     assert [row[1:] for row in scored] == [pytest.approx(row) for row in expected]
 
 
-def test_fitting_learns_a_stem_but_not_its_bystanders(spark):
+def test_fitting_learns_a_stem_and_discounts_a_seed_word_that_clean_texts_use(spark):
     rng = random.Random(10)
-    endings = ["ax", "ex", "ox", "ux", "yx", "az"]
-    toxic = [f"{prose(rng, 50, 30)} grobn{ending} {'bystander' * (ending < 'p')}" for ending in endings]
-    docs = list(enumerate([*toxic, *(f"{prose(rng, 50, 30)} grobe garbage" for _ in range(40))]))
+    toxic = [f"{prose(rng, 50, 30)} grobn{vowel}{last}" for vowel in "aeouy" for last in "mrstxz"]
+    docs = list(enumerate([*toxic, *(f"{prose(rng, 50, 30)} grobe jerk" for _ in range(200))]))
     labels = [(number, int(number < len(toxic))) for number, _ in docs] + [(9001, 1), (9004, None), (None, 1)]
 
     lexicon = fit_lexicon(frame(spark, docs * 2 + ODD_DOCUMENTS), frame(spark, labels * 2, LABELS))
 
     assert lexicon.weights.keys() - ENGLISH_INSULTS.weights.keys() == {"grobn*"}
-    assert lexicon.weights["garbage"] < 0.02
-    unseen = frame(spark, [(1, f"{prose(rng, 50)} GR0BNIK"), (2, f"{prose(rng, 50)} bystander garbage")])
+    unseen = frame(spark, [(1, f"{prose(rng, 50)} GR0BNIK"), (2, f"{prose(rng, 50)} jerk")])
+    assert bag(score_toxicity(unseen).select("doc_id", "predicted")) == [(1, 0), (2, 1)]
     assert bag(score_toxicity(unseen, lexicon).select("doc_id", "predicted")) == [(1, 1), (2, 0)]
 
 
