@@ -9,13 +9,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starmart.storage.files import Location, input_bytes
+from starmart.storage.files import Location
 from starmart.storage.journal import Journal
-
-SMALL_TABLE_BYTES_SETTING = "spark.starmart.smallTableBytes"
-
-_MAX_REWRITE_FACTOR = 10
-_MAX_DEFERRED_LOADS = 100
+from starmart.storage.scratch import materialize, release
 
 
 class _Folders:
@@ -91,17 +87,17 @@ class PartitionedTable(_Folders):
         def prepare() -> list[int]:
             touched = self._partitions_of(changed_keys)
             others = self._rows_in(touched).join(changed_keys, changed_keys.columns, "anti")
-            self._keep("rows", others.unionByName(new_rows))
+            self._keep(others.unionByName(new_rows))
             return touched
 
         touched = self._journal.once(f"load-{load_no}", prepare)
-        self.replace_partitions(touched, self._kept("rows"))
+        self.replace_partitions(touched, self._kept())
 
-    def _keep(self, name: str, rows: DataFrame) -> None:
-        rows.to(self.columns).write.mode("overwrite").parquet(f"{self._work}/{name}")
+    def _keep(self, rows: DataFrame) -> None:
+        rows.to(self.columns).write.mode("overwrite").parquet(f"{self._work}/rows")
 
-    def _kept(self, *names: str) -> DataFrame:
-        return self.spark.read.schema(self.columns).parquet(*(f"{self._work}/{name}" for name in names))
+    def _kept(self) -> DataFrame:
+        return self.spark.read.schema(self.columns).parquet(f"{self._work}/rows")
 
     def _rows_in(self, values: Collection[int]) -> DataFrame:
         return self.read().where(F.col(self.partition).isin(*values)).drop(self.partition)
@@ -120,9 +116,7 @@ class MergedTable(PartitionedTable):
     """A table that loads 1, 2, 3, ... are upserted into.
 
     `combine` reduces stored rows and changes, which have the same columns, to the merged rows.
-    Rewriting a large table for a small load would make every load cost as much as all history.
-    Such changes are deferred until they amount to a tenth of the table or a hundred loads, and
-    `current` combines them with the stored rows in the meantime.
+    After each load the stored files hold all its changes, for any reader of Parquet.
     """
 
     def __init__(
@@ -139,35 +133,20 @@ class MergedTable(PartitionedTable):
 
     def current(self) -> DataFrame:
         """Return the declared columns as of the last load."""
-        stored = self.read().drop(self.partition)
-        deferred = self._deferred_after(self._journal.count("load-"))
-        return self._combine(stored.unionByName(self._changes(deferred))).to(self.columns) if deferred else stored
+        return self.read().drop(self.partition)
 
     def merge(self, load_no: int, changes: DataFrame) -> None:
-        """Upsert one load, rewriting at most the partitions that have changes."""
-        prepared = self._journal.once(f"load-{load_no}", lambda: self._prepare(load_no, changes))
-        if prepared["touched"]:
-            self._overwrite(self._kept("rows"), "dynamic")
+        """Upsert one load, rewriting only the partitions that have changes."""
+        if self._journal.once(f"load-{load_no}", lambda: self._prepare(load_no, changes)):
+            self._overwrite(self._kept(), "dynamic")
 
-    def _prepare(self, load_no: int, changes: DataFrame) -> dict:
+    def _prepare(self, load_no: int, changes: DataFrame) -> list[int]:
+        """Set the new content of the changed partitions aside, and return those that are still to be written."""
         if load_no == 1:
             self.replace(self._combine(changes))
-            return {"deferred": 0, "touched": []}
-        deferred = self._deferred_after(load_no - 1) + 1
-        self._keep(f"changes-{deferred}", changes)
-        pending = self._changes(deferred)
-        if deferred < _MAX_DEFERRED_LOADS and not self._worth_rewriting(pending):
-            return {"deferred": deferred, "touched": []}
-        touched = self._partitions_of(pending)
-        self._keep("rows", self._combine(self._rows_in(touched).unionByName(pending)))
-        return {"deferred": 0, "touched": touched}
-
-    def _worth_rewriting(self, pending: DataFrame) -> bool:
-        small = int(self.spark.conf.get(SMALL_TABLE_BYTES_SETTING, str(1 << 30)))
-        return input_bytes(self.read()) <= max(small, _MAX_REWRITE_FACTOR * input_bytes(pending))
-
-    def _deferred_after(self, load_no: int) -> int:
-        return self._journal[f"load-{load_no}"]["deferred"] if load_no else 0
-
-    def _changes(self, loads: int) -> DataFrame:
-        return self._kept(*(f"changes-{place}" for place in range(1, loads + 1)))
+            return []
+        changes = materialize(changes.to(self.columns))
+        touched = self._partitions_of(changes)
+        self._keep(self._combine(self._rows_in(touched).unionByName(changes)))
+        release(changes)
+        return touched
