@@ -16,6 +16,8 @@ from starmart.plans.calendar import DEFAULT_SPAN, CalendarSpan
 from starmart.plans.facts import LINE, ORDER, dated_orders, numbered_lines
 from starmart.session import run_together
 from starmart.sources.tables import Source, Sources
+from starmart.storage.files import Location
+from starmart.storage.journal import Journal
 from starmart.storage.scratch import materialize, new_folder
 
 _ORDER_LABELS = ("date", "channel", "sales_country", "sold_to_cust", "sales_person", "ship_method")
@@ -75,10 +77,10 @@ def stratified_order_sample(
 ) -> DataFrame:
     """Draw one order in `one_in`, rounded up, from every year and channel, with all their lines.
 
-    The sample is written to `target` as the two order tables of a source folder; tables that are
-    already there are never overwritten. Returns the chosen orders with their line count and the
-    number of orders that each stands for. A stratum gives its orders with the lowest hashes, so
-    reruns and row order don't change the choice.
+    The sample is written to `target` as the two order tables of a source folder. It replaces an
+    earlier sample there, but never any other tables. Returns the chosen orders with their line count
+    and the number of orders that each stands for. A stratum gives its orders with the lowest hashes,
+    so reruns and row order don't change the choice.
     """
     sources = Sources(spark, source)
     stratum = ["year", "channel"]
@@ -92,8 +94,7 @@ def stratified_order_sample(
     lines = lookup(sources.lines.where(draw <= highest_cut), drawn, ORDER, "semi")
 
     folder = target or new_folder(spark, "sample")
-    tables = {"sales_order_header": drawn, "sales_order_detail": lines}
-    run_together(spark, [partial(rows.write.parquet, f"{folder}/{name}.parquet") for name, rows in tables.items()])
+    _write_sample(spark, folder, sales_order_header=drawn, sales_order_detail=lines)
 
     sample = Sources(spark, folder)
     line_counts = sample.lines.groupBy(ORDER).agg(F.count("*").alias("line_cnt"))
@@ -104,3 +105,14 @@ def stratified_order_sample(
         .join(line_counts, ORDER, "left")
         .select(ORDER, *stratum, or_zero("line_cnt"), weight.alias("sample_weight"))
     )
+
+
+def _write_sample(spark: SparkSession, folder: str, **tables: DataFrame) -> None:
+    paths = {f"{folder}/{name}.parquet": rows for name, rows in tables.items()}
+
+    def require_unused() -> None:
+        if any(Location(spark, path).exists() for path in paths):
+            raise FileExistsError(f"{folder} holds order tables that are no sample")
+
+    Journal(spark, f"{folder}/_sample").once("claimed", require_unused)
+    run_together(spark, [partial(rows.write.parquet, path, mode="overwrite") for path, rows in paths.items()])

@@ -17,7 +17,8 @@ from starmart.loads.incremental_facts import LineFactLoader, OrderFactLoader
 from starmart.loads.loader import LoadOrderError
 from starmart.loads.snapshots import SnapshotLoader
 from starmart.storage.journal import Journal
-from starmart.storage.partitioned import SMALL_TABLE_BYTES_SETTING, MergedTable
+from starmart.streaming.customers import BuyingSpellLoader, LatestOrderLoader
+from starmart.streaming.lines import OrderTotalsLoader
 from tests.rows import account, frame, header, line
 from tests.support import data_files, query, rows_of
 
@@ -101,26 +102,26 @@ def test_a_merge_that_broke_off_counts_no_line_twice_and_spares_other_months(spa
     assert january and data_files(f"{loader.root}/fact_sales_summary/month_key=201401") == january
 
 
-def test_small_loads_show_at_once_but_rewrite_a_large_table_only_together(spark, tmp_path):
-    def add_up(parts):
-        return parts.groupBy("id").agg(F.sum("n").alias("n"))
-
-    def merge(load_no, keys):
-        table = MergedTable(session, str(tmp_path / "t"), "id bigint, n bigint", "half", F.col("id") % 2, add_up)
-        table.merge(load_no, session.range(0, keys, numPartitions=1).withColumn("n", F.lit(1)))
-        return rows_of(table.current().groupBy("n").count())
-
-    session = spark.newSession()
-    session.conf.set(SMALL_TABLE_BYTES_SETTING, "0")
-    merge(1, 50_000)
-    files = data_files(tmp_path / "t")
-    assert merge(2, 10) == [(1, 49_990), (2, 10)]
-    assert merge(3, 5) == merge(3, 5) == [(1, 49_990), (2, 5), (3, 5)]
-    assert data_files(tmp_path / "t") == files
-
-    assert merge(4, 50_000) == [(2, 49_990), (3, 5), (4, 5)]
-    assert data_files(tmp_path / "t").isdisjoint(files)
-    assert merge(5, 1) == [(2, 49_990), (3, 5), (4, 4), (5, 1)]
+@pytest.mark.parametrize(
+    ("make_loader", "table", "inputs", "counted"),
+    [
+        (OrderFactLoader, "fact_sales_summary", ["headers", "lines"], "line_item_cnt"),
+        (CustomerLoader, "dim_customer", ["accounts", "headers"], "1"),
+        (OrderTotalsLoader, "order_totals", ["lines"], "line_item_cnt"),
+        (LatestOrderLoader, "latest_orders", ["headers"], "order_cnt"),
+        (BuyingSpellLoader, "spells", ["headers"], "order_cnt"),
+    ],
+)
+def test_any_parquet_reader_sees_every_load_however_small(spark, make_loader, table, inputs, counted):
+    loader = make_loader(spark)
+    for load_no, numbers in enumerate([range(5000), range(5000, 5001), range(5001, 5003)], start=1):
+        headers, lines = delivery(
+            spark, [header(number, customer_id=number) for number in numbers], [line(n, n) for n in numbers]
+        )
+        tables = {"headers": headers, "lines": lines, "accounts": frame(spark, "sales_customer", [])}
+        loader.load(load_no, *(tables[name] for name in inputs))
+        stored = spark.read.parquet(f"{loader.root}/{table}")
+        assert rows_of(stored.selectExpr("count(*)", f"sum({counted})")) == [(numbers.stop, numbers.stop)]
 
 
 def test_placeholders_are_completed_and_accounts_updated(spark):
@@ -231,6 +232,14 @@ def test_sample_takes_a_tenth_of_every_stratum_with_all_its_lines(strained, odd_
     assert Counter({row[0]: row[3] for row in sample}) == Counter(row[0] for row in lines)
 
 
+def test_sample_replaces_an_earlier_sample_but_no_real_tables(spark, source, tmp_path):
+    for order in (1, 2):
+        folder = source(sales_order_header=[header(order)], sales_order_detail=[line(order, 1)])
+        assert rows_of(stratified_order_sample(spark, folder, str(tmp_path))) == [(order, 2014, "Online", 1, 1.0)]
+    with pytest.raises(FileExistsError):
+        stratified_order_sample(spark, folder, folder)
+
+
 def test_sample_is_even_over_ids_and_independent_of_row_order(spark, large_dir):
     sources = Sources(spark, large_dir)
     sample = rows_of(stratified_order_sample(spark, large_dir))
