@@ -1,150 +1,44 @@
-"""What discounts and special offers do to sales."""
+"""What discounts do to the quantities ordered."""
 
-from functools import partial, reduce
-
-from pyspark.ml import Pipeline
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.functions.dates import day
 from starmart.functions.labels import channel
-from starmart.models.features import levels, token_indicators
-from starmart.operators.joins import lookup
+from starmart.operators.joins import broadcast_if_small, lookup
 from starmart.plans import dimensions
 from starmart.plans.calendar import DEFAULT_SPAN, CalendarSpan
-from starmart.plans.facts import fact_lines, fact_lines_of
-from starmart.session import run_together
+from starmart.plans.facts import ORDER, dated_orders
 from starmart.sources.tables import Source, Sources
-from starmart.storage.scratch import materialize
-
-# An offer runs in a channel that has at least this share of its lines; fewer are booking mistakes.
-_MIN_CHANNEL_SHARE = 0.2
-
-# An offer that covers more of the calendar than this leaves too few days to compare it with.
-_MAX_COVERAGE = 0.9
 
-_EFFECT = ("special_offer_id", "sales", "baseline", "residual")
+_BASIS_POINTS = 10_000
 
 
 def discount_response(spark: SparkSession, source: Source, span: CalendarSpan = DEFAULT_SPAN) -> DataFrame:
     """Per subcategory and channel, the least-squares line of quantity on discount, read at 0 and 20%.
 
-    Returns and impossible discounts are left out. With one discount only, there is no line.
-    """
-    sources = Sources(spark, source)
-    quantity, discount = F.col("order_qty"), F.col("unit_price_discount")
-    base = F.when(F.min(discount) < F.max(discount), F.regr_intercept(quantity, discount))
-    return (
-        fact_lines_of(dimensions.subcategorized_products(sources), sources, span)
-        .where((quantity > 0) & discount.between(0, 1) & F.col("online_order_flag").isNotNull())
-        .groupBy("product_subcategory_id", channel())
-        .agg(
-            F.count("*").alias("line_cnt"),
-            base.alias("base_qty"),
-            (base + 0.2 * F.regr_slope(quantity, discount)).alias("qty_at_20_pct"),
-        )
-    )
-
-
-def offer_uplift(spark: SparkSession, source: Source, span: CalendarSpan = DEFAULT_SPAN) -> DataFrame:
-    """Estimate the extra net sales that each offer caused in the channels where it ran.
-
-    The logarithm of a channel's whole sales on each trading day is regressed on trend, month,
-    weekday and all offers together. So overlapping offers share the credit, and sales that an
-    offer only took from full-price lines are no uplift. `baseline_sales` is what the offer's
-    `channel_days` would have sold without it, and `standard_error` says roughly how far chance
-    alone could move `uplift_sales`.
-
-    `status` is 'estimated', 'unused' (no line within its dates) or 'always_on' (no days without
-    it to learn from); only estimated offers have figures.
+    Returns and impossible discounts are left out. With one discount only, there is no line. The lines
+    are reduced to exact sums per product before they meet the products.
     """
     sources = Sources(spark, source)
-    first, last = F.greatest("start_date", day(span.start)), F.least("end_date", day(span.last_day))
-    offers = dimensions.special_offers(sources).select(
-        F.col("bk_spec_offer_id").alias("special_offer_id"),
-        "special_offer_desc",
-        first.alias("first"),
-        last.alias("last"),
-        (F.datediff(last, first) + 1 > _MAX_COVERAGE * span.days).alias("always_on"),
+    lines = sources.lines.where((F.col("order_qty") > 0) & F.col("unit_price_discount").between(0, 1))
+    orders = dated_orders(sources.headers, span).where(F.col("online_order_flag").isNotNull())
+    discount, quantity = (F.col("unit_price_discount") * _BASIS_POINTS).cast("bigint"), F.col("order_qty")
+    terms = {"n": F.lit(1), "x": discount, "y": quantity, "xx": discount * discount, "xy": discount * quantity}
+    sums = (
+        lookup(lines, orders, ORDER)
+        .groupBy("product_id", channel())
+        .agg(*(F.sum(term.cast("decimal(28,0)")).alias(name) for name, term in terms.items()))
+        .join(broadcast_if_small(dimensions.subcategorized_products(sources)), "product_id")
+        .groupBy("product_subcategory_id", "channel")
+        .agg(*(F.sum(name).alias(name) for name in terms))
     )
-    usage = materialize(
-        fact_lines(sources, span)
-        .groupBy(channel(), "date", "special_offer_id")
-        .agg(F.count("*").alias("lines"), F.sum("line_total").alias("sales"))
+    n, x, y, xx, xy = map(F.col, terms)
+    slope = F.try_divide((n * xy - x * y).cast("double"), (n * xx - x * x).cast("double"))
+    base = (y - slope * x) / n
+    return sums.select(
+        "product_subcategory_id",
+        "channel",
+        n.cast("bigint").alias("line_cnt"),
+        base.alias("base_qty"),
+        (base + slope * (0.2 * _BASIS_POINTS)).alias("qty_at_20_pct"),
     )
-    offer_days = materialize(_offer_days(usage, offers.where(~F.col("always_on"))))
-
-    fits = [partial(_channel_effects, name, usage, offer_days, span) for name in ("Online", "Retail")]
-    effects = (
-        reduce(DataFrame.union, run_together(spark, fits))
-        .groupBy("special_offer_id")
-        .agg(
-            F.count("*").alias("channel_days"),
-            F.sum("sales").alias("actual_sales"),
-            F.sum("baseline").alias("baseline_sales"),
-            (F.avg("baseline") * F.sqrt(F.sum(F.pow("residual", 2)))).alias("standard_error"),
-        )
-    )
-    uplift = F.col("actual_sales") - F.col("baseline_sales")
-    status = F.when(F.col("always_on"), "always_on").when(F.col("channel_days").isNull(), "unused")
-    return offers.join(effects, "special_offer_id", "left").select(
-        "special_offer_id",
-        "special_offer_desc",
-        status.otherwise("estimated").alias("status"),
-        "channel_days",
-        "actual_sales",
-        "baseline_sales",
-        uplift.alias("uplift_sales"),
-        F.try_divide(uplift, "baseline_sales").alias("uplift_rate"),
-        "standard_error",
-    )
-
-
-def _offer_days(usage: DataFrame, offers: DataFrame) -> DataFrame:
-    """One row per offer, channel that it ran in, and day on which it was valid."""
-    all_channels = F.sum("lines").over(Window.partitionBy("special_offer_id"))
-    return (
-        lookup(usage, offers, "special_offer_id")
-        .where(F.col("date").between(F.col("first"), F.col("last")))
-        .groupBy("special_offer_id", "first", "last", "channel")
-        .agg(F.sum("lines").alias("lines"))
-        .withColumn("share", F.col("lines") / all_channels)
-        .where(F.col("share") >= _MIN_CHANNEL_SHARE)
-        .withColumn("offset", F.explode(F.sequence(F.lit(0), F.datediff("last", "first"))))
-        .select("special_offer_id", "channel", F.date_add("first", F.col("offset")).alias("date"))
-    )
-
-
-def _channel_effects(name: str, usage: DataFrame, offer_days: DataFrame, span: CalendarSpan) -> DataFrame:
-    """For each offer day in one channel: its `sales`, their `baseline`, and the fit's log `residual`."""
-    in_channel = F.col("channel") == name
-    offer_days = offer_days.where(in_channel).withColumn("token", F.concat(F.lit("offer="), "special_offer_id"))
-    season = levels(month=F.month("date"), weekday=F.dayofweek("date"))
-    time = F.datediff("date", day(span.start)) / span.days - 0.5
-    days = materialize(
-        usage.where(in_channel)
-        .groupBy("date")
-        .agg(F.sum("sales").alias("sales"))
-        .where(F.col("sales") > 0)
-        .join(offer_days.groupBy("date").agg(F.collect_list("token").alias("offers")), "date", "left")
-        .select("date", "sales", F.concat(season, F.coalesce("offers", F.array())).alias("tokens"))
-        .withColumns({"time": time, "time_squared": time * time, "label": F.log("sales")})
-    )
-    if days.isEmpty():
-        return offer_days.join(days, "date").select("special_offer_id", "sales", F.lit(0.0), F.lit(0.0)).toDF(*_EFFECT)
-
-    # The small ridge penalty makes offers that run on the very same days share their effect.
-    model = Pipeline(
-        stages=[
-            token_indicators(4000, output="indicators"),
-            VectorAssembler(inputCols=["indicators", "time", "time_squared"], outputCol="features"),
-            LinearRegression(regParam=1e-5, solver="normal"),
-        ]
-    ).fit(days)
-    fitted = model.transform(days).select(*days.columns, F.col("prediction").alias("with_offer"))
-    without_offer = offer_days.join(fitted, "date").withColumn("tokens", F.array_except("tokens", F.array("token")))
-    baseline = F.col("sales") * F.exp(F.col("prediction") - F.col("with_offer"))
-    residual = F.col("label") - F.col("with_offer")
-    return model.transform(without_offer).select("special_offer_id", "sales", baseline, residual).toDF(*_EFFECT)

@@ -1,19 +1,30 @@
-"""Turning categories into model inputs."""
+"""Regression on categories with any number of values."""
 
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml import Pipeline
+from pyspark.ml.feature import CountVectorizer, VectorAssembler
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The most entries that a Spark vector can have.
+_ALL_TOKENS = 2**31 - 1
+
 
 def levels(**factors: Column) -> Column:
     """An array with one "factor=value" token per factor; null is a value like any other."""
     return F.array(*(F.concat_ws("=", F.lit(name), value.cast("string")) for name, value in factors.items()))
 
 
-def token_indicators(max_tokens: int, output: str = "features") -> CountVectorizer:
-    """Encode the array `tokens` as 0/1 features.
+def additive_model(*numbers: str, penalty: float) -> Pipeline:
+    """A ridge regression of `label`, weighted by `weight`, on one effect per value in `tokens` and on `numbers`.
 
-    Only the `max_tokens` most frequent tokens get a feature, which bounds the model's size. A
-    rarer or unseen token has no effect.
+    Every token seen in training gets its effect: the features are sparse and the solver is iterative,
+    so the cost is linear in the tokens. An unseen token has no effect.
     """
-    return CountVectorizer(inputCol="tokens", outputCol=output, vocabSize=max_tokens, binary=True)
+    return Pipeline(
+        stages=[
+            CountVectorizer(inputCol="tokens", outputCol="indicators", vocabSize=_ALL_TOKENS, binary=True),
+            VectorAssembler(inputCols=["indicators", *numbers], outputCol="features"),
+            LinearRegression(weightCol="weight", regParam=penalty, solver="l-bfgs", maxIter=500, tol=1e-7),
+        ]
+    )

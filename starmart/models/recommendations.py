@@ -10,13 +10,13 @@ customers with the catalogue: the work is linear in the purchases.
 """
 
 from datetime import date
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import midnight
-from starmart.operators.joins import lookup
+from starmart.operators.joins import lookup, lookup_by
 from starmart.operators.ordering import running_totals
 from starmart.operators.skew import explode_range
 from starmart.plans.calendar import DEFAULT_SPAN, CalendarSpan
@@ -26,10 +26,13 @@ from starmart.sources.tables import Source, Sources
 from starmart.storage.scratch import materialize
 
 # A product with this many buyers counts half as a candidate for a signature.
-_HALF_TRUST_BUYERS = 20
+_HALF_TRUST_BUYERS = 30
 
 # Overall popularity weighs as much as this many purchases by customers of the same signature.
-_POPULARITY_WEIGHT = 500
+_POPULARITY_WEIGHT = 1000
+
+# Nearly every customer needs the leading ranks of the overall list, so this many are broadcast.
+_BROADCAST_RANKS = 10_000
 
 
 def product_recommendations(
@@ -69,10 +72,14 @@ def recommend(purchases: DataFrame, places: int) -> DataFrame:
     )
 
     # A customer who owns m products finds its best new ones in the first m + places of each list.
-    ranks = explode_range(customers, F.lit(1), F.col("owned") + places, "rank")
-    offered = ["customer_id", "product_id", "score"]
-    candidates = ranks.join(by_signature, ["signature", "rank"]).select(*offered)
-    candidates = candidates.union(ranks.join(overall, "rank").select(*offered))
+    ranks = materialize(explode_range(customers, F.lit(1), F.col("owned") + places, "rank").drop("owned"))
+    is_leading = F.col("rank") <= _BROADCAST_RANKS
+    lists = [
+        lookup_by(ranks, by_signature, ["signature", "rank"]),
+        ranks.where(is_leading).join(F.broadcast(overall.where(is_leading)), "rank"),
+        lookup(ranks.where(~is_leading), overall.where(~is_leading), "rank", "left").dropna(),
+    ]
+    candidates = reduce(DataFrame.union, (offered.select("customer_id", "product_id", "score") for offered in lists))
     owned = purchases.select("customer_id", "product_id", F.lit(None).alias("score"))
     best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
     return (

@@ -2,13 +2,11 @@
 
 from datetime import date
 
-from pyspark.ml import Pipeline
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import days_to_ship, midnight
-from starmart.models.features import levels, token_indicators
+from starmart.models.features import additive_model, levels
 from starmart.plans.facts import ORDER
 from starmart.sources.tables import Source, Sources
 from starmart.storage.scratch import materialize
@@ -31,7 +29,7 @@ def days_to_ship_model(spark: SparkSession, source: Source, cutoff: date = date(
     combinations = materialize(
         orders.where(is_past & (F.col("actual_days") >= 0))
         .groupBy(*_FACTORS)
-        .agg(F.avg("actual_days").alias("label"), F.count("*").alias("orders"))
+        .agg(F.avg("actual_days").alias("label"), F.count("*").alias("weight"))
         .withColumn("tokens", tokens)
     )
 
@@ -40,6 +38,5 @@ def days_to_ship_model(spark: SparkSession, source: Source, cutoff: date = date(
     if lowest == highest:
         scored = upcoming.withColumn("prediction", F.lit(lowest or 0.0))
     else:
-        regression = LinearRegression(weightCol="orders", regParam=0.001, solver="normal")
-        scored = Pipeline(stages=[token_indicators(2048), regression]).fit(combinations).transform(upcoming)
+        scored = additive_model(penalty=0.001).fit(combinations).transform(upcoming)
     return scored.select(ORDER, "actual_days", F.greatest("prediction", F.lit(0.0)).alias("predicted_days"))

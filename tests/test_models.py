@@ -10,10 +10,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from starmart import Sources
+from starmart import CalendarSpan, Sources
 from starmart.models.customers import customer_segments, repeat_purchase_model
-from starmart.models.discounts import offer_uplift
 from starmart.models.forecast import monthly_sales_forecast
+from starmart.models.offers import offer_uplift
 from starmart.models.products import orphan_product_classifier
 from starmart.models.recommendations import product_recommendations
 from starmart.models.shipping import days_to_ship_model
@@ -102,6 +102,14 @@ def test_shipping_model_ignores_later_ship_dates_and_handles_unseen_keys(spark,
     assert rows_of(days_to_ship_model(spark, source(sales_order_header=upcoming))) == [(3, 184, 0), (4, None, 0)]
 
 
+def test_shipping_model_learns_an_effect_for_each_of_thousands_of_territories(spark, source):
+    planted = {territory: territory * 7 % 20 for territory in range(3000)}
+    past = [header(key, territory_id=key, ship_date=f"2014-03-{5 + days:02}") for key, days in planted.items()]
+    upcoming = [header(10_000 + key, "2017-03-01", territory_id=key) for key in planted]
+    predicted = rows_of(days_to_ship_model(spark, source(sales_order_header=past + upcoming)))
+    assert [days for _, _, days in predicted] == pytest.approx(list(planted.values()), abs=0.05)
+
+
 @pytest.mark.parametrize("case", ["medium_dir", "large_dir"])
 def test_repeat_purchase_model_ranks_well_and_is_calibrated(spark, request, case):
     customers = table(repeat_purchase_model(spark, request.getfixturevalue(case)))
@@ -228,6 +236,53 @@ def test_uplift_recovers_planted_effects_under_trend_season_and_overlap(spark, s
     assert abs(result.uplift_sales[4]) < 3 * result.standard_error[4] < result.uplift_sales[3]
 
 
+def test_uplift_fits_each_of_thousands_of_offers(spark, source):
+    span, headers, lines, offers = CalendarSpan(date(1990, 1, 1), 25), [], [], []
+    planted = {number: number % 5 / 10 for number in range(3, 8403, 2)}
+    for number in range(span.days):
+        today, rate = str(span.start + timedelta(days=number)), planted.get(number, 0)
+        headers.append(header(number, today))
+        lines.append(line(number, number, price=f"{100 * (1 + rate):.2f}", special_offer_id=number))
+        offers += [(number, "Sale", "0.1", "Fair", "Any", today, today)] * (number in planted)
+    tables = {"sales_order_header": headers, "sales_order_detail": lines}
+    result = offer_uplift(spark, source(special_offer=listed("special_offer", *offers), **tables), span)
+    assert dict(rows_of(result.select("special_offer_id", "uplift_rate"))) == pytest.approx(planted, abs=0.02)
+
+
+def test_uplift_counts_the_smaller_channel_days_of_returns_and_an_offer_that_rarely_pauses(spark, source):
+    headers, lines = [], []
+    for number in range(365):
+        today, offer = str(date(2014, 1, 1) + timedelta(days=number)), 2 if 15 <= number < 350 else 1
+        headers += [header(number, today), header(1000 + number, today, online_order_flag=False)]
+        lines += [line(number, 0, special_offer_id=offer)] * 9
+        lines.append(line(1000 + number, 0, price="150" if offer == 2 else "100", special_offer_id=offer))
+    lines.append(line(100, 0, qty=-50))
+    offers = listed("special_offer", (2, "Sale", "0.1", "Fair", "Any", "2014-01-16", "2014-12-16"))
+    folder = source(sales_order_header=headers, sales_order_detail=lines, special_offer=offers)
+
+    [result] = offer_uplift(spark, folder, CalendarSpan(date(2014, 1, 1), 1)).collect()
+
+    assert (result.channel_days, result.actual_sales) == (2 * 335, 335 * (90 + 150) - 500)
+    assert result.uplift_sales == pytest.approx(335 * 50, rel=0.02)
+
+
+@pytest.mark.parametrize("topped_up", [0, 48])
+def test_uplift_of_a_standing_volume_offer_is_the_top_ups_less_the_discount(spark, source, topped_up):
+    counts = Counter({quantity: 2 ** (13 - quantity) for quantity in range(1, 14)})
+    counts.update({7: -topped_up, 8: topped_up})
+    lines = [
+        line(1, 0, qty=quantity, rate="0.05", special_offer_id=2) if quantity == 8 else line(1, 0, qty=quantity)
+        for quantity in counts.elements()
+    ]
+    offers = listed("special_offer", (2, "Eight", "0.05", "Volume", "Any", "2010-01-01", "2019-01-01", 8, 8))
+    folder = source(sales_order_header=[header(1)], sales_order_detail=lines, special_offer=offers)
+
+    [result] = offer_uplift(spark, folder).collect()
+
+    assert (result.status, result.actual_sales) == ("estimated_by_quantity", counts[8] * 76)
+    assert result.uplift_sales == pytest.approx(topped_up * 10 - counts[8] * 4)
+
+
 def test_uplift_on_odd_rows(strained, odd_dir):
     result = table(offer_uplift(strained, odd_dir)).set_index("special_offer_id")
     assert result.status.to_dict() == {1: "always_on", 2: "estimated", 3: "unused"}
