@@ -15,7 +15,7 @@ from starmart.plans.variants import ALT, MAIN
 from starmart.reports.orders import order_report
 from starmart.session import build_session
 from starmart.sources.schemas import SchemaError
-from starmart.sources.tables import Sources
+from starmart.sources.tables import Source, Sources, catalog_tables
 from starmart.storage.catalog import Mart, NameInUseError
 
 _VARIANTS = {"main": MAIN, "alt": ALT}
@@ -35,7 +35,9 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True)
 
     source, mart, output = (argparse.ArgumentParser(add_help=False) for _ in range(3))
-    source.add_argument("--source", required=True, help="folder with one <table>.parquet per source table")
+    origin = source.add_mutually_exclusive_group(required=True)
+    origin.add_argument("--source", help="folder with one <table>.parquet per source table")
+    origin.add_argument("--source-schema", help="catalog schema that holds the source tables")
     mart.add_argument("--target", required=True, help="folder of the mart")
     mart.add_argument("--name", default="sales", help="prefix of the mart's catalog schemas")
     output.add_argument("--output", help="new folder for the result as Parquet; by default its first rows are shown")
@@ -68,7 +70,7 @@ def _refresh(options: argparse.Namespace) -> None:
         raise SystemExit(f"starmart: {error}") from error
     spark = _session(options)
     mart = Mart(spark, options.target, options.name)
-    refresh(Sources(spark, options.source), mart, variant, span, order_buckets=options.order_buckets)
+    refresh(Sources(spark, _source(options)), mart, variant, span, order_buckets=options.order_buckets)
 
 
 def _report(options: argparse.Namespace) -> None:
@@ -82,7 +84,7 @@ def _run(options: argparse.Namespace) -> None:
     if options.target and "target" not in inspect.signature(job).parameters:
         raise SystemExit(f"starmart: {options.job} stores no tables; use --output")
     keywords = {"target": options.target} if options.target else {}
-    _deliver(job(_session(options), options.source, **keywords), options)
+    _deliver(job(_session(options), _source(options), **keywords), options)
 
 
 def _list_jobs(_: argparse.Namespace) -> None:
@@ -94,6 +96,10 @@ def _session(options: argparse.Namespace) -> SparkSession:
     return build_session(options.master)
 
 
+def _source(options: argparse.Namespace) -> Source:
+    return options.source or catalog_tables(_session(options), options.source_schema)
+
+
 def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
     if options.output:
         result.write.parquet(options.output)

@@ -30,7 +30,7 @@ def lines_with_labels(spark: SparkSession, source: Source, span: CalendarSpan =
     """The fact lines behind the order report, with their quarter, channel and territory."""
     sources = Sources(spark, source)
     lines = fact_lines(sources, span).withColumn("bk_date_key", date_key("date"))
-    star = join_star(lines, calendar(spark, span), dimensions.channels(sources), dimensions.territories(sources))
+    star = join_star(lines, calendar(spark, span), dimensions.territories(sources))
     return star.select(LINE, "year", "qtr", "channel", "sales_territory", "line_total")
 
 
@@ -57,15 +57,19 @@ LINE_NUMBERS_SQL = """
 
 
 def last_lines(spark: SparkSession, source: Source) -> DataFrame:
-    """The number and id of each order's last line; that number is also its count of lines."""
-    last = [F.max("line_item").alias("last_line_item"), F.max(LINE).alias("last_line_id")]
-    return line_numbers(spark, source).groupBy(ORDER).agg(*last)
+    """Each order's count of lines, its highest line id and the latest time that one of its lines was booked."""
+    orders = Sources(spark, source).lines.groupBy(ORDER)
+    return orders.agg(
+        F.count("*").alias("line_item_cnt"),
+        F.max(LINE).alias("last_line_id"),
+        F.max("modified_date").alias("last_modified"),
+    )
 
 
 LAST_LINES_SQL = """
-    SELECT sales_order_id, count(*) AS last_line_item, max(sales_order_detail_id) AS last_line_id
-    FROM sales_order_detail SEMI JOIN sales_order_header USING (sales_order_id)
-    GROUP BY ALL
+    SELECT sales_order_id, count(*) AS line_item_cnt, max(sales_order_detail_id) AS last_line_id,
+           max(modified_date) AS last_modified
+    FROM sales_order_detail GROUP BY ALL
 """
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions import dates
 from starmart.functions.money import or_zero
-from starmart.plans.calendar import DEFAULT_SPAN, CalendarSpan, calendar, date_spine, span_of_orders
+from starmart.plans.calendar import DEFAULT_SPAN, CalendarSpan, calendar, days_of_order_years
 from starmart.plans.facts import ORDER
 from starmart.sources.tables import Source, Sources
 
@@ -20,17 +20,15 @@ def _orders_by(spark: SparkSession, source: Source, **keys: Column) -> DataFrame
 
 def orders_per_day(spark: SparkSession, source: Source) -> DataFrame:
     """The number of orders on every day of the years with orders, closed days included."""
-    days = date_spine(spark, span_of_orders(Sources(spark, source).headers))
+    days = days_of_order_years(Sources(spark, source).headers)
     counts = _orders_by(spark, source, date=F.to_date("order_date"))
     return days.join(counts, "date", "left").select("date", or_zero("order_cnt"))
 
 
 ORDERS_PER_DAY_SQL = """
     WITH days AS (
-        SELECT unnest(generate_series(make_date(coalesce(min(year(order_date)), 2011), 1, 1),
-                                      make_date(coalesce(max(year(order_date)), 2017), 12, 31),
-                                      INTERVAL 1 DAY))::DATE AS date
-        FROM sales_order_header
+        SELECT unnest(generate_series(make_date(year, 1, 1), make_date(year, 12, 31), INTERVAL 1 DAY))::DATE AS date
+        FROM (SELECT DISTINCT year(order_date) AS year FROM sales_order_header)
     )
     SELECT date, count(sales_order_id) AS order_cnt
     FROM days LEFT JOIN sales_order_header ON date = order_date::DATE GROUP BY ALL

@@ -1,8 +1,6 @@
 WITH days AS (
-    SELECT unnest(generate_series(make_date(coalesce(min(year(order_date)), 2011), 1, 1),
-                                  make_date(coalesce(max(year(order_date)), 2017), 12, 31),
-                                  INTERVAL 1 DAY))::DATE AS date
-    FROM sales_order_header
+    SELECT unnest(generate_series(make_date(year, 1, 1), make_date(year, 12, 31), INTERVAL 1 DAY))::DATE AS date
+    FROM (SELECT DISTINCT year(order_date) AS year FROM sales_order_header)
 )
 SELECT strftime(date, '%Y%m%d')::INT AS bk_date_key, date, day(date)::INT AS day_of_month, dayname(date) AS day_name,
        count(*) FILTER (dayofyear(date) = 1 OR dayofweek(date) = 0)

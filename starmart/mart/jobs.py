@@ -4,13 +4,14 @@ Each writes under `target`; without one, it gets a new folder in the session's s
 """
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.mart.refresh import inventory, refresh
 from starmart.mart.staging import stage
 from starmart.plans import dimensions
-from starmart.plans.calendar import calendar, span_of_orders
+from starmart.plans.calendar import CalendarSpan, calendar, days_of_order_years, describe_days
 from starmart.plans.variants import ALT, MAIN, Variant
 from starmart.sources.arrivals import HISTORY, Load
 from starmart.sources.tables import Source, Sources
@@ -52,9 +53,14 @@ def fact_sales_summary(spark: SparkSession, source: Source, target: str | None =
     return _published(spark, source, target, "vw.fact_sales_summary")
 
 
-def dim_calendar(spark: SparkSession, source: Source) -> DataFrame:
-    """A calendar over all the years in which orders were placed, so that it misses no order day."""
-    return calendar(spark, span_of_orders(Sources(spark, source).headers))
+def dim_calendar(spark: SparkSession, source: Source, start: date | None = None, years: int | None = None) -> DataFrame:
+    """A calendar of the years in which orders were placed, so that it misses no order day.
+
+    With a `start` or a number of `years` it covers that span instead, the other being as in the mart.
+    """
+    if start is None and years is None:
+        return describe_days(days_of_order_years(Sources(spark, source).headers))
+    return calendar(spark, CalendarSpan(start or MAIN.span.start, MAIN.span.years if years is None else years))
 
 
 def dim_product(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 
 from starmart.operators.keys import require_unique
-from starmart.plans.dimensions import flatten_products
+from starmart.plans.dimensions import flatten_products, products
 from starmart.sources.schemas import check_schema
+from starmart.sources.tables import Sources
 from starmart.storage.catalog import Mart
 
 PRODUCT_VIEW = "SELECT * FROM @dim.product"
@@ -19,9 +20,14 @@ def store_unique(mart: Mart, table: str, rows: DataFrame, key: str) -> None:
     mart.replace(table, rows.orderBy(key))
 
 
+def check_product_key(sources: Sources) -> None:
+    """Raise `DuplicateKeyError` if the sources would give the dimension a repeated key."""
+    require_unique(products(sources), _KEY)
+
+
 def store_product_dimension(mart: Mart) -> None:
-    """Rebuild `dim.product` from the staged product tables."""
-    store_unique(mart, "dim.product", _dimension(mart, mart.read("stg.product")), _KEY)
+    """Rebuild `dim.product` in key order from staged tables whose key has been checked."""
+    mart.replace("dim.product", _dimension(mart, mart.read("stg.product")).orderBy(_KEY))
 
 
 def reload_products(mart: Mart, product: DataFrame) -> None:
@@ -34,7 +40,7 @@ def reload_products(mart: Mart, product: DataFrame) -> None:
     require_unique(_dimension(mart, product), _KEY)
     mart.withdraw("vw.dim_product")
     mart.replace("stg.product", product)
-    mart.replace("dim.product", _dimension(mart, mart.read("stg.product")).orderBy(_KEY))
+    store_product_dimension(mart)
     mart.publish("vw.dim_product", PRODUCT_VIEW)
 
 

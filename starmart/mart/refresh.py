@@ -6,7 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.mart.products import PRODUCT_VIEW, store_product_dimension
+from starmart.mart.products import PRODUCT_VIEW, check_product_key, store_product_dimension
 from starmart.mart.staging import staged_from, staged_rows
 from starmart.operators.skew import hot_keys, salted_repartition
 from starmart.plans import dimensions, facts
@@ -58,38 +58,47 @@ def refresh(
 ) -> None:
     """Rebuild the mart from the sources. Refreshing twice equals refreshing once.
 
-    All sources are checked before anything is written. The views are withdrawn while their tables
-    are replaced, so nobody reads a mix of old and new. Progress is noted in the target: after a
-    run that stopped midway, the next one keeps the finished tables, provided that its arguments
-    and the source files are still the same.
+    All sources and the product key are checked before anything is touched. The views are withdrawn
+    while their tables are replaced, so nobody reads a mix of old and new. Progress is noted in the
+    target: after a run that stopped midway, the next one keeps the finished tables, provided that its
+    arguments and the source files are still the same.
 
     Args:
         span: the calendar, if not the variant's own.
-        only: views such as "vw.dim_customer", to rebuild just these and what they read.
+        only: views such as "vw.dim_customer", to rebuild just these and what they read. The mart's other
+            views that share a source with them are rebuilt too, as are those of a run that stopped midway.
         order_buckets: stage both order tables in this many buckets by order id. That costs one
             shuffle now and saves it in every query on the facts.
     """
     variant = replace(variant, span=span or variant.span)
+    run_no = _last_run_no(mart)
+    last = _journal(mart, run_no)
+    earlier = {"tables": {}, "views": {}}
+    if only is not None:
+        # What a partial run doesn't rebuild stays part of the mart.
+        earlier = next((last[step] for step in ("finished", "inherited") if step in last), earlier)
+        left_over = last["started"]["views"] if _is_unfinished(last) else []
+        only = _with_dependents(variant, {*only, *(view_definitions(variant).keys() & left_over)}, earlier["views"])
     views = view_definitions(variant, only)
-    staged = [table.removeprefix("stg.") for table in _loaded_tables(views) if table.startswith("stg.")]
-    source_tables = sorted({source for table in staged for source in staged_from(table)})
+    source_tables = sorted(_origins(views) - {"dim.calendar"})
     sources.check(source_tables)
+    if "vw.dim_product" in views:
+        check_product_key(sources)
 
-    run_no = _last_run_no(mart)
-    last = _journal(mart, run_no)
     started_with = {
         "rules": repr(variant),
+        "views": list(views),
         "order_buckets": order_buckets,
         "sources": {table: sources.signature(table) for table in source_tables},
     }
     journal = last if _can_resume(last, started_with) else _journal(mart, run_no + 1)
     journal.once("started", lambda: started_with)
-    # What a partial run doesn't rebuild stays part of the mart.
-    earlier = last["finished"] if only is not None and "finished" in last else {"tables": {}, "views": {}}
     earlier = journal.once("inherited", lambda: earlier)
 
     build = _Build(sources, mart, variant, views, journal, order_buckets)
     build.run()
+    if "vw.fact_sales" in views:
+        earlier["tables"].pop(facts.LONG_ORDER_LINES, None)
     journal.record("finished", {"tables": earlier["tables"] | build.tables, "views": earlier["views"] | build.views})
 
 
@@ -160,8 +169,10 @@ class _Build:
         long_orders = self.journal.once("long_orders", partial(hot_keys, self.sources.lines, facts.ORDER))
         self._load(_LINES, long_orders)
         if long_orders:
-            self._store("stg.long_order_lines", facts.number_long_orders(self.mart.read(_LINES), long_orders))
+            self._store(facts.LONG_ORDER_LINES, facts.number_long_orders(self.mart.read(_LINES), long_orders))
             self.views["vw.fact_sales"] = facts.sales_view(self.variant, long_orders)
+        else:
+            self.mart.retire(facts.LONG_ORDER_LINES)
 
     def _load(self, table: str, long_orders: Collection[int] = ()) -> None:
         if table == "dim.calendar":
@@ -190,10 +201,26 @@ def _loaded_tables(views: Mapping[str, str]) -> list[str]:
     return tables + _PRODUCT_INPUTS if "vw.dim_product" in views else tables
 
 
+def _origins(views: Mapping[str, str]) -> set[str]:
+    """The source tables behind `views`, and the calendar if they read it."""
+    return {origin for table in _loaded_tables(views) for origin in staged_from(table.removeprefix("stg."))}
+
+
+def _with_dependents(variant: Variant, wanted: set[str], published: Collection[str]) -> set[str]:
+    """Add the published views that would go stale when the origins of the wanted ones are loaded again."""
+    reloaded = _origins(view_definitions(variant, wanted))
+    others = (view_definitions(variant).keys() & published) - wanted
+    stale = {view for view in others if reloaded & _origins(view_definitions(variant, [view]))}
+    return _with_dependents(variant, wanted | stale, published) if stale else wanted
+
+
+def _is_unfinished(journal: Journal) -> bool:
+    return "started" in journal and "finished" not in journal
+
+
 def _can_resume(journal: Journal, started_with: dict) -> bool:
     """Whether the run is unfinished and provably had the same input, which needs source files."""
-    unfinished = "started" in journal and "finished" not in journal
-    return unfinished and all(started_with["sources"].values()) and journal["started"] == started_with
+    return _is_unfinished(journal) and all(started_with["sources"].values()) and journal["started"] == started_with
 
 
 def _last_run_no(mart: Mart) -> int:

@@ -2,16 +2,13 @@
 
 from calendar import monthrange
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import MAXYEAR, date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions import dates
 
-# Keeps a calendar under 75,000 rows, so it can always be broadcast and held in one array.
-MAX_YEARS = 200
-
 
 @dataclass(frozen=True)
 class CalendarSpan:
@@ -21,8 +18,8 @@ class CalendarSpan:
     years: int = 7
 
     def __post_init__(self) -> None:
-        if not 1 <= self.years <= MAX_YEARS:
-            raise ValueError(f"a calendar spans 1 to {MAX_YEARS} years, not {self.years}")
+        if not 1 <= self.years <= MAXYEAR - self.start.year:
+            raise ValueError(f"a calendar spans at least a year and ends by {MAXYEAR}; {self.years} years won't do")
 
     @property
     def end(self) -> date:
@@ -64,10 +61,12 @@ def month_keys(first: date, last: date) -> list[int]:
     return [month // 12 * 100 + month % 12 + 1 for month in months]
 
 
-def span_of_orders(headers: DataFrame) -> CalendarSpan:
-    """Return the whole years in which orders were placed, or the default span without orders."""
-    first, last = headers.agg(F.min(F.year("order_date")), F.max(F.year("order_date"))).first()
-    return DEFAULT_SPAN if first is None else CalendarSpan(date(first, 1, 1), last - first + 1)
+def days_of_order_years(headers: DataFrame) -> DataFrame:
+    """One `date` for every day of each year in which an order was placed, however far apart the years are."""
+    new_years = headers.select(F.trunc(F.to_date("order_date"), "year").alias("new_year")).distinct()
+    length = F.dayofyear(F.make_date(F.year("new_year"), F.lit(12), F.lit(31)))
+    offsets = new_years.withColumn("offset", F.explode(F.sequence(F.lit(0), length - 1)))
+    return offsets.select(F.date_add("new_year", F.col("offset")).alias("date"))
 
 
 def date_spine(spark: SparkSession, span: CalendarSpan) -> DataFrame:
@@ -77,8 +76,13 @@ def date_spine(spark: SparkSession, span: CalendarSpan) -> DataFrame:
 
 
 def calendar(spark: SparkSession, span: CalendarSpan = DEFAULT_SPAN) -> DataFrame:
-    """The calendar dimension: sixteen attributes for every day of the span."""
-    return date_spine(spark, span).select(
+    """The calendar dimension for every day of the span."""
+    return describe_days(date_spine(spark, span))
+
+
+def describe_days(days: DataFrame) -> DataFrame:
+    """The calendar's sixteen attributes for each `date`."""
+    return days.select(
         dates.date_key("date").alias("bk_date_key"),
         "date",
         F.dayofmonth("date").alias("day_of_month"),

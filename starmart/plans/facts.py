@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import DAYS_TO_SHIP_SQL, date_key_sql, is_midnight
+from starmart.functions.labels import channel
 from starmart.functions.money import MONEY, MONEY_SUM, sub_total_sql
 from starmart.operators.joins import lookup
 from starmart.operators.keys import UNKNOWN
@@ -21,6 +22,7 @@ from starmart.sources.tables import Sources
 
 ORDER = "sales_order_id"
 LINE = "sales_order_detail_id"
+LONG_ORDER_LINES = "work.long_order_lines"
 
 # Counting rows, where the highest line number would do as well, lets Spark skip the numbering.
 SUMMARY_VIEW = f"""
@@ -35,7 +37,7 @@ def sales_view(variant: Variant, long_orders: Sequence[int] = ()) -> str:
     """The line fact. Its join and its line numbering share one shuffle on the order id.
 
     The lines of `long_orders` would overload one task there. They are read from
-    `stg.long_order_lines` instead, numbered beforehand by `number_long_orders`.
+    `LONG_ORDER_LINES` instead, numbered beforehand by `number_long_orders`.
     """
     # An order has one date key. Naming it here lets a reader's date filter pass below the window.
     numbering = f"row_number() OVER (PARTITION BY {ORDER}, bk_date_key ORDER BY {LINE})"
@@ -44,7 +46,7 @@ def sales_view(variant: Variant, long_orders: Sequence[int] = ()) -> str:
         return ordinary
     is_long = among_sql(ORDER, long_orders)
     # The filter leaves one header per listed order, so the headers are few enough to broadcast.
-    long = _select_fact_lines(variant, "@stg.long_order_lines", "line_item", hint="/*+ BROADCAST(dated) */")
+    long = _select_fact_lines(variant, f"@{LONG_ORDER_LINES}", "line_item", hint="/*+ BROADCAST(dated) */")
     return f"{ordinary} WHERE NOT {is_long} UNION ALL {long} WHERE {is_long}"
 
 
@@ -120,8 +122,7 @@ def order_totals(sources: Sources, span: CalendarSpan, *keys: str, **measures: C
     return total_by_order(sources.lines, dated_orders(sources.headers, span), *keys, **measures)
 
 
-def join_star(fact: DataFrame, days: DataFrame, channels: DataFrame, territories: DataFrame) -> DataFrame:
-    """Join a fact to its calendar, channel and territory; rows without all three are dropped."""
-    # A calendar is bounded by its span, and a flag has at most three values.
-    labelled = fact.join(F.broadcast(days), "bk_date_key").join(F.broadcast(channels), "online_order_flag")
-    return lookup(labelled, territories, "territory_id")
+def join_star(fact: DataFrame, days: DataFrame, territories: DataFrame) -> DataFrame:
+    """Give a fact its calendar, channel and territory labels; rows without all three are dropped."""
+    flagged = fact.where(F.col("online_order_flag").isNotNull()).withColumn("channel", channel())
+    return lookup(lookup(flagged, days, "bk_date_key"), territories, "territory_id", keys_from=flagged)

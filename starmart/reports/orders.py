@@ -5,8 +5,10 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.crosscheck import crosscheck_sql
 from starmart.functions.dates import date_key, in_year
 from starmart.functions.labels import channel
+from starmart.mart.refresh import refresh
 from starmart.operators.quantiles import exact_quantiles
 from starmart.plans import dimensions
 from starmart.plans.calendar import DEFAULT_SPAN, CalendarSpan, calendar
@@ -26,21 +28,29 @@ def order_report(mart: Mart) -> DataFrame:
         .groupBy(ORDER, "bk_date_key", "online_order_flag", "territory_id")
         .agg(F.count("*").alias("line_item_cnt"), F.sum("line_total").alias("total_sales"))
     )
-    return _label_orders(
-        orders, mart.read("vw.dim_calendar"), mart.read("vw.dim_channel"), mart.read("vw.dim_sales_territory")
-    )
+    return _label_orders(orders, mart.read("vw.dim_calendar"), mart.read("vw.dim_sales_territory"))
+
+
+def published_order_report(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
+    """Refresh the views that the main report reads, and run it on them."""
+    mart = Mart(spark, target)
+    refresh(Sources(spark, source), mart, only=["vw.fact_sales", "vw.dim_calendar", "vw.dim_sales_territory"])
+    return order_report(mart)
 
 
 def sales_by_order(spark: SparkSession, source: Source, span: CalendarSpan = DEFAULT_SPAN) -> DataFrame:
     """Sales and line count per order: `order_report` straight from the sources, without a mart."""
     sources = Sources(spark, source)
     orders = order_totals(sources, span).withColumn("bk_date_key", date_key("date")).drop("date")
-    return _label_orders(orders, calendar(spark, span), dimensions.channels(sources), dimensions.territories(sources))
+    return _label_orders(orders, calendar(spark, span), dimensions.territories(sources))
+
+
+PUBLISHED_ORDER_REPORT_SQL = crosscheck_sql(sales_by_order)
 
 
-def _label_orders(orders: DataFrame, days: DataFrame, channels: DataFrame, territories: DataFrame) -> DataFrame:
+def _label_orders(orders: DataFrame, days: DataFrame, territories: DataFrame) -> DataFrame:
     when = ["year", "qtr", "quarter", "date", "month", "month_name"]
-    labelled = join_star(orders, days, channels, territories)
+    labelled = join_star(orders, days, territories)
     return labelled.select(ORDER, *when, "sales_country", "channel", "line_item_cnt", "total_sales").orderBy(ORDER)
 
 

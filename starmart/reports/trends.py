@@ -13,7 +13,7 @@ from starmart.functions.money import or_zero
 from starmart.operators.joins import lookup
 from starmart.plans import dimensions
 from starmart.plans.calendar import DEFAULT_SPAN, CalendarSpan
-from starmart.plans.facts import fact_lines_of, order_totals
+from starmart.plans.facts import fact_lines, order_totals
 from starmart.sources.tables import Source, Sources
 
 
@@ -88,9 +88,12 @@ def monthly_sales_growth(spark: SparkSession, source: Source, span: CalendarSpan
     sources = Sources(spark, source)
     subcategory = "product_subcategory_id"
     sold = (
-        fact_lines_of(sources["product"].select("product_id", subcategory), sources, span)
-        .groupBy(subcategory, month_key("date").alias("month_key"))
+        fact_lines(sources, span)
+        .groupBy("product_id", month_key("date").alias("month_key"))
         .agg(F.sum("line_total").alias("total_sales"))
+        .join(sources["product"].select("product_id", subcategory), "product_id")
+        .groupBy(subcategory, "month_key")
+        .agg(F.sum("total_sales").alias("total_sales"))
     )
     months = (
         sources["product_subcategory"]

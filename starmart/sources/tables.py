@@ -2,21 +2,31 @@
 
 from collections.abc import Iterable, Mapping
 from functools import partial
+from zlib import crc32
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.session import run_together
 from starmart.sources.schemas import SCHEMAS, check_schema
+from starmart.storage.catalog import table_folder
 from starmart.storage.files import Location
 
 Source = str | Mapping[str, DataFrame]
 """A folder with one `<table>.parquet` file or folder per table, or the tables as DataFrames."""
 
 
-def catalog_tables(spark: SparkSession, schema: str) -> dict[str, DataFrame]:
+class CatalogTables(dict[str, DataFrame]):
+    """Source tables that remember the catalog schema which they come from."""
+
+    def __init__(self, schema: str, tables: Mapping[str, DataFrame]):
+        super().__init__(tables)
+        self.schema = schema
+
+
+def catalog_tables(spark: SparkSession, schema: str) -> CatalogTables:
     """Return the source tables found in a catalog schema, for use as a `Source`."""
-    names = {table: f"{schema}.{table}" for table in SCHEMAS}
-    return {table: spark.table(name) for table, name in names.items() if spark.catalog.tableExists(name)}
+    found = [table for table in SCHEMAS if spark.catalog.tableExists(f"{schema}.{table}")]
+    return CatalogTables(schema, {table: spark.table(f"{schema}.{table}") for table in found})
 
 
 class Sources:
@@ -51,6 +61,11 @@ class Sources:
 
     def signature(self, table: str) -> list[int] | None:
         """Return a value that changes with the table's files, or None if it has no known files."""
+        if isinstance(self._source, CatalogTables):
+            # Partitions may lie outside the table's folder, so the names of its files count too.
+            folder, files = table_folder(self.spark, f"{self._source.schema}.{table}"), self[table].inputFiles()
+            names = crc32("\n".join(sorted(files)).encode())
+            return [*Location(self.spark, folder).signature(), names] if folder else None
         path = self._path(table)
         return Location(self.spark, path).signature() if path else None
 

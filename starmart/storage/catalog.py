@@ -20,6 +20,11 @@ class NameInUseError(ValueError):
     """The catalog knows a table of this mart's name in another folder."""
 
 
+def table_folder(spark: SparkSession, name: str) -> str | None:
+    """Return where a catalog table is stored, or None for a view."""
+    return json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {name} AS JSON").first()[0]).get("location")
+
+
 class Mart:
     """One target: Parquet tables under `root` and one catalog schema per layer.
 
@@ -63,6 +68,12 @@ class Mart:
         """Add `rows` to an existing table, matching columns by position."""
         rows.write.insertInto(self.qualified(table))
 
+    def retire(self, table: str) -> None:
+        """Empty a table that is no longer used, if it was ever stored, and take it out of the catalog."""
+        if Location(self.spark, self.path(table)).exists():
+            self.replace(table, self.spark.range(0))
+            self.spark.sql(f"DROP TABLE {self.qualified(table)}")
+
     def attach(self, table: str, buckets: Buckets | None = None) -> None:
         """Make a table that another application stored known to this session's catalog."""
         self._create_layer(table)
@@ -73,7 +84,7 @@ class Mart:
             layout = f"({columns}) USING parquet CLUSTERED BY ({key}) SORTED BY ({key}) INTO {count} BUCKETS"
         name = self.qualified(table)
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} {layout} LOCATION {sql_text(self.path(table))}")
-        known_at = json.loads(self.spark.sql(f"DESCRIBE TABLE EXTENDED {name} AS JSON").first()[0])["location"]
+        known_at = table_folder(self.spark, name)
         if Location(self.spark, known_at).uri() != Location(self.spark, self.path(table)).uri():
             raise NameInUseError(f"{name} is already stored in {known_at}; choose another name for this mart")
 

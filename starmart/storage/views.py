@@ -9,7 +9,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-_PLACEHOLDER = re.compile(r"@((?:stg|dim|vw)\.\w+)")
+_PLACEHOLDER = re.compile(r"@((?:stg|dim|vw|work)\.\w+)")
 
 
 def inputs(definition: str) -> list[str]:

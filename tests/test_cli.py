@@ -30,7 +30,7 @@ def test_jobs_are_listed_with_their_purpose(capsys):
     [
         ("run sales_by_ordre --source in", "no job sales_by_ordre"),
         ("run sales_cube --source in --target out", "stores no tables"),
-        ("refresh --source in --target out --years 0", "1 to 200 years"),
+        ("refresh --source in --target out --years 0", "at least a year"),
         ("report --target nowhere", "no finished mart"),
     ],
 )

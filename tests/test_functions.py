@@ -114,7 +114,7 @@ def test_calendar_span():
     assert month_keys(date(2016, 11, 30), date(2017, 2, 1)) == [201611, 201612, 201701, 201702]
 
 
-@pytest.mark.parametrize("years", [0, -1, 201])
+@pytest.mark.parametrize("years", [0, -1, 7989])
 def test_calendar_span_must_have_a_sensible_length(years):
     with pytest.raises(ValueError, match="years"):
         CalendarSpan(years=years)

@@ -63,6 +63,38 @@ def test_a_long_order_is_salted_where_lines_meet_headers(strained, odd_dir, job)
     assert "modified_date" not in plan
 
 
+def test_order_report_scans_the_headers_once(at_scale, small_dir):
+    assert plan_of(sales_by_order(at_scale, small_dir)).count("sales_order_header.parquet") == 1
+
+
+def test_line_filters_reach_the_scan_below_a_salted_join(strained, odd_dir):
+    plan = plan_of(all_jobs()["discount_response"](strained, odd_dir))
+    assert "_salt" in plan
+    assert re.search(r"PushedFilters: \[[^\]]*GreaterThan\(order_qty,0\)", plan)
+
+
+@pytest.mark.parametrize("job", ["discount_response", "monthly_sales_growth"])
+def test_lines_are_summed_per_product_before_they_meet_the_products(strained, odd_dir, job):
+    plan = plan_of(all_jobs()[job](strained, odd_dir))
+    summed = re.search(r"HashAggregate\(keys=\[product_id#.*partial_sum", plan).start()
+    assert plan.index("SortMergeJoin [product_id") < summed
+    assert "Exchange" not in plan[summed : plan.index("SortMergeJoin [sales_order_id")]
+
+
+def test_last_lines_are_one_aggregate(strained, odd_dir):
+    result = all_jobs()["last_lines"](strained, odd_dir)
+    assert shuffle_keys(result) == ["sales_order_id"]
+    assert not re.search("Window|Join", plan_of(result))
+
+
+def test_recommendations_salt_every_shuffle_on_a_rank_when_all_customers_are_alike(strained, source):
+    orders = [header(number, customer_id=number) for number in range(100)]
+    folder = source(sales_order_header=orders, sales_order_detail=[line(number, number) for number in range(100)])
+    plan = plan_of(all_jobs()["product_recommendations"](strained, folder))
+    on_rank = [keys for keys in re.findall(r"Exchange hashpartitioning\((.*)", plan) if "rank#" in keys]
+    assert on_rank and all("_salt#" in keys for keys in on_rank)
+
+
 @pytest.mark.parametrize(
     ("job", "join_key"),
     [

@@ -15,9 +15,10 @@ from starmart.operators.keys import DuplicateKeyError
 from starmart.operators.skew import hot_group_rows
 from starmart.reports.orders import order_report
 from starmart.sources.schemas import SCHEMAS, MissingColumnError, SchemaError
+from starmart.sources.tables import catalog_tables
 from starmart.storage.catalog import NameInUseError
 from tests.odd_rows import odd_tables
-from tests.rows import write_source
+from tests.rows import header, line, listed, write_source
 from tests.support import assert_same, data_files, expected_table, plan_of, query, rows_of
 
 
@@ -54,6 +55,11 @@ def test_view_holds_its_rows_and_reads_only_the_target(mart, odd_dir, view):
     assert {mart.root in file for file in mart.read(view).inputFiles()} == {True}
 
 
+def test_calendar_view_has_all_attributes_of_every_day(mart, source):
+    folder = source(sales_order_header=[header(year, f"{year}-06-01") for year in range(2011, 2018)])
+    assert_equals_job(mart.read("vw.dim_calendar"), "dim_calendar", folder)
+
+
 def test_xml_is_not_staged(mart):
     assert "demographics" not in mart.read("stg.person").columns + mart.read("stg.store").columns
 
@@ -71,7 +77,7 @@ def test_only_long_orders_are_numbered_ahead_of_the_view(mart, odd_dir):
         SELECT sales_order_id, count(*) FROM sales_order_detail
         GROUP BY 1 HAVING count(*) >= {hot_group_rows(mart.spark)} ORDER BY 1
     """
-    numbered = mart.read("stg.long_order_lines").groupBy("sales_order_id").count()
+    numbered = mart.read("work.long_order_lines").groupBy("sales_order_id").count()
     assert rows_of(numbered) == query(odd_dir, long_orders_sql)
 
 
@@ -153,6 +159,50 @@ def test_views_refreshed_one_by_one_all_stay_published(spark, odd_dir):
     assert_equals_job(opened.read("vw.dim_channel"), "dim_channel", odd_dir)
 
 
+def test_a_partial_refresh_that_brings_a_new_channel_loses_no_order(strained, source):
+    territories = listed("sales_territory", (1, "North", "US", "America"))
+    online = {"sales_order_header": [header(1)], "sales_order_detail": [line(1, number) for number in range(30)]}
+    mart = Mart(strained)
+    refresh(Sources(strained, source(sales_territory=territories, **online)), mart)
+    untouched = data_files(mart.path("stg.sales_territory"))
+    assert strained.catalog.tableExists(mart.qualified("work.long_order_lines"))
+
+    orders = [header(1), header(2, online_order_flag=False)]
+    later = source(sales_order_header=orders, sales_order_detail=[line(1, 1), line(2, 2)])
+    refresh(Sources(strained, later), mart, only=["vw.fact_sales"])
+
+    for opened in (mart, open_mart(strained, mart.root)):
+        labelled = opened.read("vw.fact_sales_summary").join(opened.read("vw.dim_channel"), "online_order_flag")
+        for report in (labelled, order_report(opened)):
+            assert rows_of(report.select("sales_order_id", "channel")) == [(1, "Online"), (2, "Retail")]
+        assert not strained.catalog.tableExists(opened.qualified("work.long_order_lines"))
+    assert data_files(mart.path("stg.sales_territory")) == untouched
+
+
+def test_a_repeated_product_key_leaves_the_mart_as_it_was(mart, odd_dir, source):
+    tables, files = odd_tables(), data_files(mart.root)
+    with pytest.raises(DuplicateKeyError):
+        refresh(Sources(mart.spark, source(**{**tables, "product": tables["product"] * 2})), mart)
+    assert data_files(mart.root) == files
+    for opened in (mart, open_mart(mart.spark, mart.root)):
+        assert_equals_job(inventory(opened), "mart_refresh", odd_dir)
+
+
+def test_a_refresh_from_catalog_tables_resumes_while_they_are_unchanged(spark, odd_dir):
+    def finished_lines_after_stop():
+        with pytest.raises(Stopped):
+            refresh(Sources(spark, catalog_tables(spark, erp.qualified("src"))), stopped, only=["vw.fact_sales"])
+        return data_files(stopped.path("stg.sales_order_detail"))
+
+    erp, stopped, sources = Mart(spark), StoppingMart(spark), Sources(spark, odd_dir)
+    erp.replace("src.sales_order_header", sources.headers)
+    erp.replace("src.sales_order_detail", sources.lines)
+    first = finished_lines_after_stop()
+    assert first and finished_lines_after_stop() == first
+    erp.append("src.sales_order_detail", sources.lines.limit(1))
+    assert finished_lines_after_stop().isdisjoint(first)
+
+
 def test_a_mart_is_not_opened_under_the_name_of_another(spark, odd_dir):
     first, second = Mart(spark), Mart(spark)
     for mart in (first, second):
