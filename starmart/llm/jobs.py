@@ -111,3 +111,20 @@ def near_duplicate_vectors(spark: SparkSession, source: str) -> DataFrame:
 def deduplicated_lines(spark: SparkSession, source: str) -> DataFrame:
     """Every document without the runs of lines that stand earlier in the corpus."""
     return remove_repeated_lines(read_table(spark, source, "documents").select("doc_id", "text"))
+
+
+JOBS = {
+    job.__name__: job
+    for job in (
+        quality_scores,
+        toxicity_scores,
+        url_verdicts,
+        repeated_passages,
+        deduplicated_lines,
+        near_duplicate_documents,
+        near_duplicate_vectors,
+        benchmark_contamination,
+        archived_pages,
+        tokenized_documents,
+    )
+}

@@ -6,6 +6,7 @@ import pytest
 
 from starmart.crosscheck import crosscheck_sql
 from starmart.llm import jobs
+from starmart.llm.__main__ import main
 from tests.support import assert_same
 
 WITH_SQL = [
@@ -40,3 +41,9 @@ def test_held_out_documents_of_both_labels_are_recognized(spark, large_dir, job,
     recall = (held_out.predicted == held_out[label]).groupby(held_out[label]).mean()
     assert recall[0] >= 0.99
     assert recall[1] >= least_recall
+
+
+def test_the_command_line_stores_a_jobs_result(spark, small_dir, tmp_path):
+    main(["tokenized_documents", "--source", small_dir, "--output", f"{tmp_path}/tokens"])
+    restored = spark.read.parquet(f"{tmp_path}/tokens").where("round_trip")
+    assert restored.count() == jobs.read_table(spark, small_dir, "documents").count()
