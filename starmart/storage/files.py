@@ -46,13 +46,16 @@ class Location:
         modified = self._fs.getFileStatus(self._path).getModificationTime()
         return [summary.getLength(), summary.getFileCount(), modified]
 
-    def read_text(self) -> str:
+    def read_bytes(self) -> bytes:
         stream = self._fs.open(self._path)
         try:
-            return bytes(stream.readAllBytes()).decode("utf-8")
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
+    def read_text(self) -> str:
+        return self.read_bytes().decode("utf-8")
+
     def create_text(self, text: str) -> None:
         """Create the file under a draft name and rename it, so it is never seen half written."""
         draft = self._path.suffix(".draft")

@@ -4,8 +4,10 @@ import re
 
 import pytest
 
+from starmart import Sources
 from starmart.jobs import all_jobs
 from starmart.mart.jobs import fact_sales, fact_sales_summary
+from starmart.plans.dimensions import customers
 from starmart.reports.orders import monthly_order_count, sales_by_order
 from starmart.reports.products import top_products_per_category
 from starmart.sources.schemas import SCHEMAS
@@ -99,6 +101,7 @@ def test_recommendations_salt_every_shuffle_on_a_rank_when_all_customers_are_ali
     ("job", "join_key"),
     [
         ("account_owners", "coalesce(store_id"),
+        ("customers", "coalesce(person_id"),
         ("customer_account_groups", "kind"),
         ("duplicate_person_candidates", "name_id"),
         ("retail_price_as_of", "product_id"),
@@ -113,13 +116,13 @@ def test_adaptive_execution_splits_the_hot_keys_that_are_left_to_it(spark, sourc
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     crowd = range(3000)
     folder = source(
-        sales_customer=[account(number, None, 1) for number in crowd],
+        sales_customer=[account(number, 1, 1) for number in crowd],
         store=[store(1, "Cog Shop")],
         person=[person(number, "Jon", "Doe") for number in crowd],
         sales_order_header=[header(1, online_order_flag=False)],
         sales_order_detail=[line(1, number) for number in crowd],
     )
     tables = {table: session.read.parquet(f"{folder}/{table}.parquet").repartition(8) for table in SCHEMAS}
-    result = all_jobs()[job](session, tables)
+    result = customers(Sources(session, tables)) if job == "customers" else all_jobs()[job](session, tables)
     assert len(result.collect()) == len(crowd)
     assert f"SortMergeJoin(skew=true) [{join_key}" in plan_of(result)
