@@ -6,6 +6,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+from starmart.storage.files import Location
+
 # Piece types and model types of the SentencePiece file format.
 NORMAL, UNKNOWN, CONTROL, BYTE = 1, 2, 3, 6
 UNIGRAM, BPE = 1, 2
@@ -35,7 +37,7 @@ class PieceModel:
 
         Models that rewrite characters, mark the ends of words or have user-defined pieces are refused.
         """
-        fields = list(_fields(bytes(spark.read.format("binaryFile").load(path).first().content)))
+        fields = list(_fields(Location(spark, path).read_bytes()))
         trainer, normalizer = (dict(_fields(dict(fields).get(number, b""))) for number in (2, 3))
         pieces = tuple(_piece(dict(_fields(message))) for number, message in fields if number == 1)
         model = cls(pieces, trainer.get(3, UNIGRAM), bool(normalizer.get(3, 1)), bool(normalizer.get(4, 1)))
