@@ -1,8 +1,9 @@
 """From raw documents to training tokens, in five stages of `starmart.llm`.
 
 A stage takes the session, the documents that its predecessor kept and the source folder, which also
-holds `labels` and `benchmark`. All stages but the last return the columns that they were given.
-No stage fails on null or empty texts, null ids, repeated rows, extra columns or an empty table.
+holds `labels` and `benchmark`. Texts are processed whole, whatever their length. All stages but the
+last return the columns that they were given, nulls and any extra ones included, even if an operator
+uses their names. No rows give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,13 +20,20 @@ from starmart.storage.scratch import new_folder
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the rows that the quality classifier rejects, which include all without words."""
+    """Drop the rows that the quality classifier scores below 0.3, which include null and wordless texts.
+
+    Each row is judged by its text alone, repeats and null ids too. Without labels, all texts with words stay.
+    """
     model = fit_quality_model(docs, training_labels(spark, sf_dir, "quality"))
     return hiding_others(docs, ["text"], lambda rows: score_quality(rows, model).where("predicted = 1"))
 
 
 def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete later copies of runs of lines, drop the rows of which that leaves nothing, and update any `n_chars`."""
+    """Delete later copies of runs of lines, drop the rows of which that leaves nothing, and update any `n_chars`.
+
+    The smallest id keeps a run. Null and empty texts and rows without an id pass unchanged, and
+    repeated rows are edited alike.
+    """
 
     def edit(rows: DataFrame) -> DataFrame:
         untouched = F.col("n_removed") == 0
@@ -38,17 +46,27 @@ def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each class of near duplicates, once."""
+    """Keep the document with the smallest id of each class of near duplicates.
+
+    Of rows that share an id, the one with the greatest text stays. Null and empty texts and rows
+    without an id are nobody's duplicates.
+    """
     return drop_near_duplicates(docs)
 
 
 def drop_contaminated_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the rows in which a twentieth of the words or more come from benchmark items."""
+    """Drop the rows in which a twentieth of the words or more come from benchmark items.
+
+    Each row is judged by its text alone, repeats and null ids too. Null and empty texts stay.
+    """
     return decontaminate(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Return `doc_id`, `token_ids`, `n_tokens` and `round_trip` for every row."""
+    """Return `doc_id`, `token_ids`, `n_tokens` and `round_trip` for every row, repeats and null ids too.
+
+    A null text has null ids and an empty text none.
+    """
     return encode(docs, piece_model(spark), verify=True, keep=["doc_id"])
 
 
@@ -62,7 +80,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFrame:
-    """Take the folder's documents through all stages, each stored as `<target>/<stage>`, and return the tokens."""
+    """Take the folder's documents through all stages, and return the tokens.
+
+    Each stage is stored in the new folder `<target>/<stage>`, by default in the session's shared folder.
+    """
     target = target or new_folder(spark, "corpus")
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
