@@ -1,8 +1,9 @@
 """A distributed suffix array over many sequences, and the longest earlier copy at each of their positions.
 
-Suffixes are sorted by prefix doubling (Manber and Myers, 1990). Equal suffixes share one entry, so
-copies never crowd a task. Longest earlier copies come from the intervals of the LCP array (Crochemore
-and Ilie, "Computing longest previous factor in linear time and applications", 2008), a block at a time.
+Suffixes are sorted by prefix doubling (Manber and Myers, 1990), with two doublings for each pass over
+the data as in Dementiev et al., "Better external memory suffix array construction" (2008). Equal
+suffixes share one entry, so copies never crowd a task. Longest earlier copies come from the intervals of
+the LCP array (Crochemore and Ilie, "Computing longest previous factor in linear time", 2008), in blocks.
 """
 
 from functools import reduce
@@ -18,6 +19,8 @@ from starmart.storage.scratch import release
 
 BLOCK_ENTRIES = 1 << 15
 
+_DOUBLINGS_PER_PASS = 2
+_PARTS = 1 << _DOUBLINGS_PER_PASS
 _BLOCKS_MERGED = 1 << 10
 _POSITION_BITS = 33
 _END = -1
@@ -49,25 +52,26 @@ def longest_earlier_copies(symbols: DataFrame) -> DataFrame:
 
 
 def _sort_suffixes(symbols: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
-    """Give every suffix a `rank` in sorted order, and return how each doubling made ranks from a `head` and a `tail`.
+    """Give every suffix a `rank` in sorted order, and return how each pass made ranks from those of their `parts`.
 
-    Once a doubling tells no more suffixes apart, no later one would, so long exact copies cost no extra passes.
+    Once a pass tells no more suffixes apart, no later one would, so long exact copies cost no extra passes.
     """
     along_document = Window.partitionBy("doc_id").orderBy("position")
-
-    def with_tails(suffixes: DataFrame, width: int) -> DataFrame:
-        tail = F.when(F.col("remaining") > width, F.lead("rank", width).over(along_document)).otherwise(_END)
-        return store(suffixes.select(*symbols.columns, F.col("rank").alias("head"), tail.alias("tail")))
-
-    pairs, levels = with_tails(symbols.withColumn("rank", F.col("symbol")), 1), []
-    told_apart = pairs.select("head").distinct().count()
-    while True:
-        ranks = store(in_order(pairs.select("head", "tail").distinct(), "rank", "head", "tail"))
+    told_apart, longest = symbols.agg(F.count_distinct("symbol"), F.max("remaining")).first()
+    suffixes, levels, stored = symbols.withColumn("rank", F.col("symbol")), [], []
+    while (width := _PARTS ** len(levels)) < (longest or 0):
+        later = [
+            F.when(F.col("remaining") > skip, F.lead("rank", skip).over(along_document)).otherwise(_END)
+            for skip in range(width, _PARTS * width, width)
+        ]
+        prefixes = store(suffixes.select(*symbols.columns, "rank", F.array("rank", *later).alias("parts")))
+        release(*stored)
+        ranks = store(in_order(prefixes.select("parts").distinct(), "rank", "parts"))
         if told_apart == (told_apart := ranks.count()):
-            return pairs.withColumnRenamed("head", "rank"), levels
+            return prefixes, levels
+        suffixes, stored = lookup_by(prefixes.drop("rank"), ranks, ["parts"]), [prefixes]
         levels.append(ranks)
-        previous, pairs = pairs, with_tails(lookup_by(pairs, ranks, ["head", "tail"]), 1 << len(levels))
-        release(previous)
+    return store(suffixes.drop("parts")), levels
 
 
 def _numbered(entries: DataFrame) -> DataFrame:
@@ -82,21 +86,21 @@ def _numbered(entries: DataFrame) -> DataFrame:
 def _common_prefixes(entries: DataFrame, levels: list[DataFrame]) -> DataFrame:
     """The `lcp` of each `place` with the one before it, where that isn't 0.
 
-    The two ranks are taken apart again level by level: equal heads count, and the tails go on;
-    otherwise the heads go on.
+    The two ranks are taken apart again level by level: equal leading parts count, and the first
+    parts that differ go on.
     """
     before = entries.select((F.col("place") + 1).alias("place"), "symbol", F.col("rank").alias("a"))
     neighbours = entries.select("place", "symbol", F.col("rank").alias("b")).join(before, ["place", "symbol"])
     pairs = store(neighbours.select("place", "a", "b", F.lit(0).cast("bigint").alias("lcp")))
     for level in reversed(range(len(levels))):
-        halves = pairs
+        split = pairs
         for side in ("a", "b"):
-            ranks = levels[level].select("rank", "head", "tail").toDF(side, f"{side}_head", f"{side}_tail")
-            halves = lookup(halves, ranks, side, "left", keys_from=pairs)
-        equal = F.col("a_head") == F.col("b_head")
-        onward = [F.when(equal, F.col(f"{side}_tail")).otherwise(F.col(f"{side}_head")).alias(side) for side in "ab"]
-        lcp = F.col("lcp") + F.when(equal, 1 << level).otherwise(0)
-        previous, pairs = pairs, store(halves.select("place", *onward, lcp.alias("lcp")))
+            ranks = levels[level].select("rank", "parts").toDF(side, f"{side}_parts")
+            split = lookup(split, ranks, side, "left", keys_from=pairs)
+        equal = (F.array_position(F.zip_with("a_parts", "b_parts", lambda a, b: a == b), False) - 1).cast("int")
+        onward = [F.get(f"{side}_parts", equal).alias(side) for side in ("a", "b")]
+        lcp = F.col("lcp") + F.coalesce(equal, F.lit(0)) * _PARTS**level
+        previous, pairs = pairs, store(split.select("place", *onward, lcp.alias("lcp")))
         release(previous, levels[level])
     return pairs.select("place", "lcp")
 
