@@ -14,7 +14,7 @@ from starmart.llm.decontamination import find_contamination
 from starmart.llm.embeddings import embedding_classes
 from starmart.llm.jaccard import jaccard_classes
 from starmart.llm.lines import remove_repeated_lines
-from starmart.llm.piece_model import PieceModel
+from starmart.llm.piece_model import PieceModel, load_piece_model
 from starmart.llm.pieces import encode
 from starmart.llm.quality import fit_quality_model, score_quality
 from starmart.llm.substrings import remove_repeated_spans
@@ -43,7 +43,7 @@ def training_labels(spark: SparkSession, source: str, label: str) -> DataFrame:
 
 def piece_model(spark: SparkSession, path: str | None = None) -> PieceModel:
     """Load the model at `path`, by default `PIECE_MODEL_FILE` in the local folder that TOKENIZER_DIR names."""
-    return PieceModel.load(spark, path or f"file:{Path(os.environ['TOKENIZER_DIR'], PIECE_MODEL_FILE).absolute()}")
+    return load_piece_model(spark, path or f"file:{Path(os.environ['TOKENIZER_DIR'], PIECE_MODEL_FILE).absolute()}")
 
 
 def quality_scores(spark: SparkSession, source: str) -> DataFrame:

@@ -31,21 +31,21 @@ class PieceModel:
     add_leading_space: bool = True
     squeeze_spaces: bool = False
 
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "PieceModel":
-        """Read a unigram or BPE model from any file system that Spark reads.
-
-        Models that rewrite characters, mark the ends of words or have user-defined pieces are refused.
-        """
-        fields = list(_fields(Location(spark, path).read_bytes()))
-        trainer, normalizer = (dict(_fields(dict(fields).get(number, b""))) for number in (2, 3))
-        pieces = tuple(_piece(dict(_fields(message))) for number, message in fields if number == 1)
-        model = cls(pieces, trainer.get(3, UNIGRAM), bool(normalizer.get(3, 1)), bool(normalizer.get(4, 1)))
-        rewrites_characters, marks_word_ends = normalizer.get(2), trainer.get(24)
-        plain_pieces = all(piece.kind in (NORMAL, UNKNOWN, CONTROL, BYTE) for piece in pieces)
-        if rewrites_characters or marks_word_ends or not plain_pieces or model.kind not in (UNIGRAM, BPE):
-            raise ValueError(f"{path} is not a plain unigram or BPE model with identity normalization")
-        return model
+
+def load_piece_model(spark: SparkSession, path: str) -> PieceModel:
+    """Read a unigram or BPE model from any file system that Spark reads.
+
+    Models that rewrite characters, mark the ends of words or have user-defined pieces are refused.
+    """
+    fields = list(_fields(Location(spark, path).read_bytes()))
+    trainer, normalizer = (dict(_fields(dict(fields).get(number, b""))) for number in (2, 3))
+    pieces = tuple(_piece(dict(_fields(message))) for number, message in fields if number == 1)
+    model = PieceModel(pieces, trainer.get(3, UNIGRAM), bool(normalizer.get(3, 1)), bool(normalizer.get(4, 1)))
+    rewrites_characters, marks_word_ends = normalizer.get(2), trainer.get(24)
+    plain_pieces = all(piece.kind in (NORMAL, UNKNOWN, CONTROL, BYTE) for piece in pieces)
+    if rewrites_characters or marks_word_ends or not plain_pieces or model.kind not in (UNIGRAM, BPE):
+        raise ValueError(f"{path} is not a plain unigram or BPE model with identity normalization")
+    return model
 
 
 def _piece(fields: dict[int, int | bytes]) -> Piece:
