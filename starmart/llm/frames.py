@@ -2,6 +2,7 @@
 
 import pickle
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -40,15 +41,21 @@ def named(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark delete a write's shuffle files when it ends, instead of at some later garbage collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+
+
 def store(rows: DataFrame) -> DataFrame:
     """Write `rows` to the shared folder, and free the shuffle files that it took to compute them."""
-    settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP_SETTING)
-    settings.set(_SHUFFLE_CLEANUP_SETTING, "true")
-    try:
+    with freeing_shuffles(rows.sparkSession):
         return materialize(rows)
-    finally:
-        settings.set(_SHUFFLE_CLEANUP_SETTING, before)
 
 
 def one_per_id(rows: DataFrame, key: str, *values: str, carry: Sequence[str] = ()) -> DataFrame:

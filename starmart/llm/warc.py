@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm.frames import store
+from starmart.llm.frames import freeing_shuffles, store
 from starmart.operators.joins import lookup_by
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -34,9 +34,7 @@ class ArchiveError(ValueError):
     """A WARC file is malformed, or two different payloads have the same digest."""
 
 
-def archive_pages(
-    pages: DataFrame, target: str, min_revisit_bytes: int = 0, captured: datetime | None = None
-) -> None:
+def archive_pages(pages: DataFrame, target: str, min_revisit_bytes: int = 0, captured: datetime | None = None) -> None:
     """Write one record for each row of `page_id`, `url` and `html` to a new archive folder.
 
     The payload is the HTML in UTF-8, and empty for a null. Of pages with equal payloads of at least
@@ -127,7 +125,8 @@ def read_warc_files(spark: SparkSession, path: str) -> DataFrame:
 
 def _write(headers: DataFrame, payloads: DataFrame, target: str) -> None:
     """Payloads are merged by comparing their bytes, so a digest that stays repeated is a collision."""
-    payloads.distinct().write.parquet(f"{target}/payloads", compression="zstd")
+    with freeing_shuffles(payloads.sparkSession):
+        payloads.distinct().write.parquet(f"{target}/payloads", compression="zstd")
     stored = headers.sparkSession.read.schema(_PAYLOADS).parquet(f"{target}/payloads")
     if collision := stored.groupBy("sha256").count().where("count > 1").first():
         raise ArchiveError(f"different payloads have the digest {collision.sha256}")
