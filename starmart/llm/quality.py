@@ -87,17 +87,20 @@ def fit_quality_model(
         return [lists(np.full(len(texts), _TERMS), term_counts(texts).astype(np.int32).ravel())]
 
     sample = labelled_sample(docs, labels, max_examples)
-    examples = with_columns(sample, ["text"], count, "terms array<int>", ["doc_id", "label"]).toArrow()
-    examples = examples.sort_by("doc_id")
-    counts = examples["terms"].combine_chunks().flatten().to_numpy().reshape(-1, _TERMS)
-    has_words = counts.any(axis=1)
-    counts = counts[has_words]
-
-    rarity = 1 + np.log((1 + len(counts)) / (1 + np.count_nonzero(counts, axis=0)))
-    weighted = _unit_rows(np.sqrt(counts) * rarity)
+    examples = with_columns(sample, ["text"], count, "terms array<int>", ["doc_id", "label"])
+    examples = examples.where(F.array_max("terms") > 0).toArrow()
+
+    # Filling one matrix row by row, in the order of the ids, keeps the fit small and repeatable.
+    order = np.argsort(examples["doc_id"].to_numpy())
+    weighted = np.empty((len(order), _TERMS))
+    for row, example in zip(weighted, order):
+        np.sqrt(examples["terms"][example].values.to_numpy(), out=row)
+    rarity = 1 + np.log((1 + len(order)) / (1 + np.count_nonzero(weighted, axis=0)))
+    weighted = _unit_rows(np.multiply(weighted, rarity, out=weighted))
+
     _, directions = np.linalg.eigh(weighted.T @ weighted)
-    leading = directions[:, ::-1][:, : min(dimensions, len(counts))]
-    votes = examples["label"].to_numpy()[has_words].astype(float)
+    leading = directions[:, ::-1][:, : min(dimensions, len(order))]
+    votes = examples["label"].to_numpy()[order].astype(float)
     return QualityModel(rarity[:, None] * leading, _unit_rows(weighted @ leading), votes)
 
 
