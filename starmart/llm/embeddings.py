@@ -3,12 +3,13 @@
 The index follows Tellez, Chávez and Navarro, "Succinct nearest neighbor search" (2013): close vectors
 see nearly the same reference points, the pivots, as their nearest. Each pivot's inverted list is divided
 by a second pivot, so that a bounded number of pivots keeps the lists short in a very large collection.
+The lists hold short descriptions. A vector itself is fetched only for the lists in which it has a candidate.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import combinations
-from math import acos, cos, isqrt, pi
+from math import acos, ceil, cos, isqrt, pi, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm import tiles
-from starmart.llm.arrays import lists
+from starmart.llm.arrays import lists, offsets_of, runs, slices
 from starmart.llm.frames import broadcast, in_order, one_per_id, store, with_columns
 from starmart.operators.joins import lookup_by
 from starmart.operators.skew import salted_join
@@ -26,6 +27,37 @@ _MIN_PIVOTS = 64
 _MAX_PIVOT_NUMBERS = 1 << 24
 _ROUNDING_MARGIN = 1e-9
 
+_LIST_KEY = ("label", "length", "first_pivot", "second_pivot")
+
+# Short lists are screened together, in matrices of about this many entries. Very long ones go straight to tiles.
+_SCREENED_AT_ONCE = 96
+_LONGEST_SCREENED = 2048
+
+
+class Outlines:
+    """Describes unit vectors by their coordinates in the span of some pivots, a byte for every four components.
+
+    Projecting and clipping only shorten a distance, and rounding adds at most 1 on each axis. So vectors
+    whose outlines lie further apart than that allows can't reach the threshold: the filter loses no link.
+    """
+
+    def __init__(self, pivots: np.ndarray, threshold: float):
+        length = pivots.shape[1]
+        scale = 127 * max(1, sqrt(length) / 4)
+        self._axes = scale * np.linalg.qr(pivots[: ceil(length / 4)].T).Q
+        self._reach = scale * sqrt(2 - 2 * threshold + _ROUNDING_MARGIN) + sqrt(self._axes.shape[1])
+
+    def of(self, vectors: pa.ListArray) -> pa.ListArray:
+        outlines = np.zeros((len(vectors), self._axes.shape[1]), np.int8)
+        for rows, units in _by_length(vectors):
+            outlines[rows] = np.rint(units @ self._axes[: units.shape[1]]).clip(-127, 127)
+        return lists(np.full(len(vectors), outlines.shape[1]), outlines.ravel())
+
+    def may_link(self, outlines: np.ndarray) -> np.ndarray:
+        points = outlines.astype(np.float64)
+        squares = np.einsum("ij,ij->i", points, points)
+        return squares[:, None] + squares - 2 * points @ points.T <= self._reach**2
+
 
 @dataclass(frozen=True)
 class PivotIndex:
@@ -66,17 +98,43 @@ class PivotIndex:
             permutations[rows], closeness[rows] = np.take_along_axis(nearest, order, axis=1), cosines.max(axis=1)
         return [lists(np.full(len(vectors), self.described), permutations.ravel()), closeness]
 
-    def candidates(self, left: pa.StructArray, right: pa.StructArray) -> np.ndarray:
-        """The pairs of one list that share enough pivots. A pair belongs to the list of its two lowest shared ones."""
-        permutations = np.vstack([_matrix(left.field("permutation")), _matrix(right.field("permutation"))])
-        pivots, column = np.unique(permutations, return_inverse=True)
-        described, listed = np.zeros((2, len(permutations), len(pivots)), np.float32)
+    def candidates(self, left: np.ndarray, right: np.ndarray, second_pivot: np.ndarray) -> np.ndarray:
+        """Which permutations share enough pivots, given the `second_pivot` of the list of each left one.
+
+        Two vectors may meet in several lists. They are candidates only in that of their two lowest shared pivots.
+        """
+        pivots, column = np.unique(np.vstack([left, right]), return_inverse=True)
+        described, listed = np.zeros((2, len(column), len(pivots)), np.float32)
         np.put_along_axis(described, column, 1, axis=1)
         np.put_along_axis(listed, column[:, : self.listed], 1, axis=1)
-        listed = listed[:, pivots <= left.field("second_pivot")[0].as_py()]
+        listed[: len(left)] *= pivots <= second_pivot[:, None]
         shared, shared_so_far = (marks[: len(left)] @ marks[len(left) :].T for marks in (described, listed))
         return (shared >= self.min_shared) & (shared_so_far == 2)
 
+    def screen(self, entries: pa.RecordBatch, outlines: Outlines) -> np.ndarray:
+        """Which of some entries, sorted by list, may have a link there that no core has settled.
+
+        The first and the last list may go on in another batch, so all their entries may.
+        """
+        _, sizes = runs(*(entries[name].to_numpy() for name in ("first_pivot", "second_pivot", "space")))
+        bounds, list_of = offsets_of(sizes), np.repeat(np.arange(len(sizes)), sizes)
+        unscreened = (sizes > _LONGEST_SCREENED) | (bounds[:-1] == 0) | (bounds[1:] == len(entries))
+        needed, screened = unscreened[list_of], ~unscreened & (sizes > 1)
+
+        permutation, outline = _matrix(entries["permutation"]), _matrix(entries["outline"])
+        second_pivot, core = entries["second_pivot"].to_numpy(), entries["core"].fill_null(-1).to_numpy()
+        core = np.where(core < 0, ~np.arange(len(core)), core)
+        members, bounds = np.flatnonzero(screened[list_of]), offsets_of(sizes[screened])
+        for part in slices(sizes[screened], _SCREENED_AT_ONCE):
+            rows = members[bounds[part.start] : bounds[part.stop]]
+            unsettled = (list_of[rows, None] == list_of[rows]) & (core[rows, None] != core[rows])
+            close = unsettled & outlines.may_link(outline[rows])
+            if (some := close.any(axis=1)).any():
+                rows, close = rows[some], close[np.ix_(some, some)]
+                close &= self.candidates(permutation[rows], permutation[rows], second_pivot[rows])
+                needed[rows] = close.any(axis=1)
+        return needed
+
 
 def embedding_classes(vectors: DataFrame, threshold: float = 0.98, index: PivotIndex = PivotIndex()) -> DataFrame:
     """Link vectors of the same `label` whose cosine is `threshold` or more, and return the classes.
@@ -103,44 +161,69 @@ def embedding_classes(vectors: DataFrame, threshold: float = 0.98, index: PivotI
     copies = usable.groupBy("label", "embedding")
     distinct = store(copies.agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")))
 
-    pivots = broadcast(vectors.sparkSession, index.choose_pivots(distinct, min(2 * angle, pi / 4)))
-    schema = "permutation array<int>, closeness double"
-    described = with_columns(
-        distinct, ["embedding"], lambda batch: index.describe(batch, pivots.value), schema, slice_size=1 << 17
-    )
-    core = F.when(F.col("closeness") > cos(angle / 2) + _ROUNDING_MARGIN, F.col("permutation")[0])
-    nodes = store(described.withColumns({"length": F.size("embedding"), "core": core}))
+    pivots = index.choose_pivots(distinct, min(2 * angle, pi / 4))
+    pivots, outlines = (broadcast(vectors.sparkSession, value) for value in (pivots, Outlines(pivots, threshold)))
+
+    def describe(batch: pa.ListArray) -> list[pa.Array | np.ndarray]:
+        return [*index.describe(batch, pivots.value), outlines.value.of(batch)]
+
+    def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.select(["first_pivot", "second_pivot", "node"]).filter(index.screen(batch, outlines.value))
 
     def compare(left: pa.StructArray, right: pa.StructArray) -> tuple[pa.StructArray, pa.StructArray, np.ndarray]:
-        linked = index.candidates(left, right)
+        permutations = [_matrix(side.field("permutation")) for side in (left, right)]
+        linked = index.candidates(*permutations, left.field("second_pivot").to_numpy())
         if linked.any():
             units = [_unit_rows(_matrix(side.field("embedding"))) for side in (left, right)]
             linked &= units[0] @ units[1].T >= threshold
         return left, right, linked
 
-    list_key = ["label", "length", "first_pivot", "second_pivot"]
-    blocks = store(_list_blocks(nodes, list_key, index.listed))
-    postings = blocks.select(*list_key, "block", "core")
-    links = tiles.verified_links(blocks, tiles.meeting_blocks(postings, postings, list_key), compare)
-    release(blocks)
+    described = with_columns(
+        distinct.withColumn("length", F.size("embedding")),
+        ["embedding"],
+        describe,
+        "permutation array<int>, closeness double, outline array<tinyint>",
+        keep=["node", "copies", "label", "length"],
+        slice_size=1 << 17,
+    )
+    core = F.when(F.col("closeness") > cos(angle / 2) + _ROUNDING_MARGIN, F.col("permutation")[0])
+    nodes = store(described.withColumn("core", core).drop("closeness"))
+
+    entries = _sorted_lists(nodes, index.listed)
+    needed = store(entries.mapInArrow(screen, "first_pivot int, second_pivot int, node bigint"))
+    blocks = store(_list_blocks(needed, nodes, distinct))
+    postings = blocks.select(*_LIST_KEY, "block", "core")
+    links = tiles.verified_links(blocks, tiles.meeting_blocks(postings, postings, _LIST_KEY), compare)
+    release(needed, blocks)
 
-    node_of = store(lookup_by(usable, distinct, ["label", "embedding"]).select("vec_id", "node"))
-    members = store(salted_join(vectors.select("vec_id"), node_of, "vec_id", hot={}, how="left"))
+    copied = store(distinct.where("copies > 1"))
+    node_of = store(lookup_by(usable, copied, ["label", "embedding"]).select("vec_id", "node"))
+    members = salted_join(vectors.select("vec_id"), node_of, "vec_id", hot={}, how="left")
+    members = store(members.withColumn("node", F.coalesce("node", "vec_id")))
     found = tiles.per_member(members, distinct, links.unionByName(_core_links(nodes)), "vec_id")
     kept = F.col("vec_id").eqNullSafe(F.col("component_id"))
     return found.select("vec_id", "n_links", "component_id", kept.alias("kept"))
 
 
-def _list_blocks(nodes: DataFrame, list_key: list[str], listed: int) -> DataFrame:
-    """Enter every vector in its inverted lists, and cut each list into blocks, core by core."""
-    leading = F.sort_array(F.slice("permutation", 1, listed))
+def _sorted_lists(nodes: DataFrame, listed: int) -> DataFrame:
+    """Enter every vector's description in its inverted lists. A long list is spread over several partitions."""
     pairs = [
         F.struct(F.col("leading")[first].alias("first_pivot"), F.col("leading")[second].alias("second_pivot"))
         for first, second in combinations(range(listed), 2)
     ]
-    entries = nodes.withColumn("leading", leading).select("label", "length", F.inline(F.array(*pairs)), "core", "node")
-    seated = in_order(entries, "seat", *entries.columns).join(nodes.drop("label", "length", "core"), "node")
-    return seated.groupBy(*list_key, "core", F.expr(f"seat DIV {tiles.BLOCK_MEMBERS} AS row")).agg(
+    entries = nodes.withColumn("leading", F.sort_array(F.slice("permutation", 1, listed))).select(
+        F.inline(F.array(*pairs)), F.hash("label", "length").alias("space"), "node", "core", "permutation", "outline"
+    )
+    key = ["first_pivot", "second_pivot", "space"]
+    return entries.repartitionByRange(*key, "node").sortWithinPartitions(*key)
+
+
+def _list_blocks(entries: DataFrame, nodes: DataFrame, vectors: DataFrame) -> DataFrame:
+    """Fetch the vectors of the entries, and cut each list into blocks, core by core."""
+    described = entries.join(nodes.drop("outline"), "node")
+    seated = in_order(described, "seat", *_LIST_KEY, "core", "node").join(vectors.select("node", "embedding"), "node")
+    return seated.groupBy(*_LIST_KEY, "core", F.expr(f"seat DIV {tiles.BLOCK_MEMBERS} AS row")).agg(
         F.min("seat").alias("block"),
         F.count("*").alias("n_members"),
         F.collect_list(F.struct("node", "copies", "second_pivot", "permutation", "embedding")).alias("content"),

@@ -1,10 +1,12 @@
 from math import inf, nan
 
 import numpy as np
+import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from starmart.llm import tiles
-from starmart.llm.embeddings import embedding_classes
+from starmart.llm.embeddings import Outlines, PivotIndex, embedding_classes
 from tests.llm.support import bag, classes_of, frame
 
 SCHEMA = "vec_id bigint, embedding array<double>, label int"
@@ -56,5 +58,45 @@ def test_dense_clusters_copies_and_odd_vectors_equal_brute_force(strained, monke
     assert bag(result) == bag((vec_id, links, first, vec_id == first) for vec_id, (first, links) in expected.items())
 
 
+@pytest.mark.parametrize("length", [2, 7, 64, 768])
+def test_outlines_rule_out_no_pair_that_reaches_the_threshold(length):
+    rng = np.random.default_rng(length)
+    pivots = units(rng.normal(size=(200, length)))
+    # The hardest pairs lie in the span of the pivots, where projecting shortens nothing.
+    plane, turns = np.linalg.qr(pivots[:2].T).Q.T, rng.uniform(0, 2 * np.pi, 200)
+    flat = [np.column_stack([np.cos(at), np.sin(at)]) @ plane for at in (turns, turns + np.arccos(0.98))]
+    vectors = np.vstack([pivots, flat[0], at_cosine(rng, pivots, 0.98), flat[1]])
+    outlines = Outlines(pivots, 0.98)
+
+    may_link = outlines.may_link(np.array(outlines.of(pa.array(vectors.tolist())).to_pylist()))
+
+    assert may_link.diagonal(400).all()
+    assert length < 64 or may_link[:200, :200].mean() < 0.01
+
+
+def test_screening_keeps_candidates_and_the_lists_that_may_go_on():
+    same, other = list(range(10)), [0, 1, *range(20, 28)]
+    cases = [
+        (0, None, same, 0, True),
+        (1, None, same, 0, True),
+        (1, None, same, 5, True),
+        (1, None, same, 90, False),
+        (1, None, other, 0, False),
+        (2, 0, same, 0, False),
+        (2, 0, same, 0, False),
+        (3, 0, same, 0, True),
+        (3, None, same, 0, True),
+        (4, None, same, 0, False),
+        (5, None, same, 0, True),
+    ]
+    space, core, permutation, place, expected = map(list, zip(*cases))
+    pivots = {"first_pivot": [0] * len(cases), "second_pivot": [1] * len(cases)}
+    described = {"core": core, "permutation": permutation, "outline": [[at] for at in place]}
+
+    needed = PivotIndex().screen(pa.record_batch({**pivots, "space": space, **described}), Outlines(np.eye(4), 0.98))
+
+    assert needed.tolist() == expected
+
+
 def test_no_vectors(spark):
     assert embedding_classes(frame(spark, [], SCHEMA)).collect() == []
