@@ -44,17 +44,26 @@ def verified_links(blocks: DataFrame, meetings: DataFrame, compare: Compare) ->
     """
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The one or two blocks of a tile arrive in a row, but not always in the same batch."""
+        sides = []
         for batch in batches:
-            found = [_tile_links(left.values, right.values, compare) for left, right in zip(*batch.columns)]
-            yield pa.record_batch(list(np.hstack([np.empty((3, 0), np.int64), *found])), ["node", "root", "links"])
+            found = [np.empty((3, 0), np.int64)]
+            for content, ends_tile in zip(batch["content"], batch["ends_tile"].to_pylist()):
+                sides.append(content.values)
+                if ends_tile:
+                    found.append(_tile_links(compare, *sides))
+                    sides = []
+            yield pa.record_batch(list(np.hstack(found)), ["node", "root", "links"])
 
     ends = ("block", "other_block")
-    pairs = meetings.select(F.least(*ends).alias("block"), F.greatest(*ends).alias("other_block")).distinct()
-    contents = blocks.select("block", "content")
-    across = pairs.join(contents, "block").join(contents.toDF("other_block", "other_content"), "other_block")
-    within = blocks.where("core IS NULL AND n_members > 1").select("block", "content")
-    tiles = spread(across.unionByName(within, allowMissingColumns=True), *ends)
-    return store(tiles.select("content", "other_content").mapInArrow(verify, "node bigint, root bigint, links bigint"))
+    pairs = meetings.select(F.least(*ends).alias("low"), F.greatest(*ends).alias("high")).distinct()
+    uses = pairs.withColumn("block", F.explode(F.array("low", "high")))
+    across = spread(blocks.select("block", "content"), "block").join(uses, "block")
+    alone = blocks.where("core IS NULL AND n_members > 1")
+    within = alone.selectExpr("block", "content", "block AS low", "block AS high")
+    tiles = spread(across.unionByName(within), "low", "high").sortWithinPartitions("low", "high", "block")
+    tiles = tiles.selectExpr("content", "block = high AS ends_tile")
+    return store(tiles.mapInArrow(verify, "node bigint, root bigint, links bigint"))
 
 
 def classes(links: DataFrame) -> DataFrame:
@@ -73,7 +82,7 @@ def per_member(members: DataFrame, nodes: DataFrame, links: DataFrame, id_column
     return found.withColumns({"n_links": n_links, "component_id": F.coalesce("component_id", "node", id_column)})
 
 
-def _tile_links(left: pa.StructArray, right: pa.StructArray | None, compare: Compare) -> np.ndarray:
+def _tile_links(compare: Compare, left: pa.StructArray, right: pa.StructArray | None = None) -> np.ndarray:
     *sides, linked = compare(left, left if right is None else right)
     if right is None:
         sides, (a, b) = sides[:1], np.nonzero(np.triu(linked, 1))
