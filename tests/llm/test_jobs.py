@@ -1,7 +1,9 @@
-"""The jobs on the sample tables: against plain SQL where there is some, else on held-out labels."""
+"""The jobs on the sample tables: against plain SQL where there is some, else brute force or held-out labels."""
 
 import duckdb
+import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from starmart.crosscheck import crosscheck_sql
@@ -43,6 +45,23 @@ def test_held_out_documents_of_both_labels_are_recognized(spark, large_dir, job,
     assert recall[1] >= least_recall
 
 
+def test_vector_links_reach_those_of_brute_force(spark, large_dir, tmp_path):
+    """The sample has no near duplicates, so each vector gets a noisy copy, on either side of the threshold."""
+    sample = jobs.read_table(spark, large_dir, "embeddings").toArrow()
+    originals, labels = np.array(sample["embedding"].to_pylist()), np.tile(sample["label"].to_numpy(), 2)
+    noise = np.random.default_rng(5).normal(scale=0.2 * originals.std(), size=originals.shape)
+    vectors = np.vstack([originals, originals + noise])
+    table = pa.table({"vec_id": np.arange(len(vectors)), "embedding": vectors.tolist(), "label": labels})
+    pq.write_table(table, tmp_path / "embeddings.parquet")
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    true_links = np.array([(units[labels == label] @ unit >= 0.98).sum() - 1 for unit, label in zip(units, labels)])
+
+    found = jobs.near_duplicate_vectors(spark, str(tmp_path)).toArrow().sort_by("vec_id")["n_links"].to_numpy()
+
+    assert (found <= true_links).all()
+    assert found.sum() >= 0.99 * true_links.sum() > 0
+
+
 def test_the_command_line_stores_a_jobs_result(spark, small_dir, tmp_path):
     main(["tokenized_documents", "--source", small_dir, "--output", f"{tmp_path}/tokens"])
     restored = spark.read.parquet(f"{tmp_path}/tokens").where("round_trip")
