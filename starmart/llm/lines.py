@@ -13,12 +13,12 @@ from starmart.storage.scratch import release
 _BLANKS = " \t\v\f\r"
 
 
-def repeated_line_runs(docs: DataFrame, min_lines: int = 1, min_chars: int = 50) -> DataFrame:
+def repeated_line_runs(docs: DataFrame, min_lines: int = 1, min_chars: int = 0) -> DataFrame:
     """List the maximal runs of lines that also stand earlier: under a smaller `doc_id`, or higher up in the same text.
 
     Lines end at line feeds and are compared without surrounding white space; blank ones are skipped.
-    A run counts if it has `min_lines` lines and `min_chars` characters. So a short line such as "}"
-    counts only as part of something longer. Each row has `doc_id`, `first_line` and `last_line`,
+    By default every run counts, even a lone "}"; a caller may ask for only those with `min_lines`
+    lines and `min_chars` characters. Each row has `doc_id`, `first_line` and `last_line`,
     numbered from 0, `n_lines` without blanks, the `source_id` of an earlier copy, and the
     `text_hash` of the document. Of rows that share an id, only the greatest text is searched.
     """
@@ -38,7 +38,7 @@ def repeated_line_runs(docs: DataFrame, min_lines: int = 1, min_chars: int = 50)
     )
 
 
-def remove_repeated_lines(docs: DataFrame, min_lines: int = 1, min_chars: int = 50) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, min_lines: int = 1, min_chars: int = 0) -> DataFrame:
     """Delete the `repeated_line_runs` from each row's `text`, with the blank lines inside them.
 
     Runs are judged on the input, and the first occurrence of a line always stays. Every row comes back

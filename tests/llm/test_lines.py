@@ -4,7 +4,8 @@ from os.path import commonprefix
 
 from pyspark.sql import functions as F
 
-from starmart.llm import suffixes
+import corpus_pipeline
+from starmart.llm import jobs, suffixes
 from starmart.llm.lines import remove_repeated_lines, repeated_line_runs
 from tests.llm.support import ODD_DOCUMENTS, bag, by_id, frame, prose
 
@@ -54,7 +55,7 @@ def test_later_copies_go_and_every_row_and_column_comes_back(spark):
     before_and_after = [
         (1, f"{notice}\nend\n}}", f"{notice}\nend\n}}"),
         (2, f"own start\n {notice}\n\nend\nown end\n", "own start\nown end\n"),
-        (3, "short repeats stay\n}", "short repeats stay\n}"),
+        (3, "short repeats go\n}", "short repeats go"),
         (4, long, long),
         (5, long, ""),
         (6, f"z\n{notice}", "z"),
@@ -71,4 +72,18 @@ def test_later_copies_go_and_every_row_and_column_comes_back(spark):
     assert result.columns == ["doc_id", "text", "runs", "a.b", "n_lines", "n_removed"]
     rows = result.collect()
     assert bag(row[:4] for row in rows) == bag((doc_id, after, "mine", 1) for doc_id, _, after in before_and_after)
-    assert {row.doc_id: row[4:] for row in rows if row.n_removed} == {2: (6, 3), 5: (20_000, 20_000), 6: (2, 1)}
+    removed = {row.doc_id: row[4:] for row in rows if row.n_removed}
+    assert removed == {2: (6, 3), 3: (2, 1), 5: (20_000, 20_000), 6: (2, 1)}
+
+
+def test_a_short_line_in_hundreds_of_documents_stays_only_in_the_first(spark, tmp_path):
+    # A notice of 30 characters, made up for the test.
+    notice = "All rights kept by the author."
+    docs = frame(spark, [(number, f"start {number}\n{notice}\nend {number}") for number in range(300)])
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    expected = [(0, f"start 0\n{notice}\nend 0")]
+    expected += [(number, f"start {number}\nend {number}") for number in range(1, 300)]
+
+    by_job = jobs.deduplicated_lines(spark, str(tmp_path))
+    assert bag(by_job.select("doc_id", "text")) == bag(expected)
+    assert bag(corpus_pipeline.delete_repeated_lines(spark, docs, str(tmp_path))) == bag(expected)
