@@ -1,37 +1,40 @@
-"""Finding near-duplicate embeddings with a pivot-permutation index.
+"""Finding all near-duplicate embeddings with a pivot-permutation index.
 
-The index follows Tellez, Chávez and Navarro, "Succinct nearest neighbor search" (2013): close vectors
-see nearly the same reference points, the pivots, as their nearest. Each pivot's inverted list is divided
-by a second pivot, so that a bounded number of pivots keeps the lists short in a very large collection.
+A vector resides in the inverted list of its nearest reference point, or pivot. Two vectors with different
+nearest pivots lie on either side of the plane midway between those, so one of them is at most half their
+distance from it. Each vector therefore also visits the list behind every such plane within half the
+threshold's distance, and every linked pair meets in some list, however many pivots there are.
 The lists hold short descriptions. A vector itself is fetched only for the lists in which it has a candidate.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import combinations
 from math import acos, ceil, cos, isqrt, pi, sqrt
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from starmart.llm import tiles
-from starmart.llm.arrays import lists, offsets_of, runs, slices
+from starmart.llm.arrays import expand, find, lists
 from starmart.llm.frames import broadcast, in_order, one_per_id, store, with_columns
 from starmart.operators.joins import lookup_by
-from starmart.operators.skew import salted_join
+from starmart.operators.skew import salted_join, spread
 from starmart.storage.scratch import release
 
 _MIN_PIVOTS = 64
 _MAX_PIVOT_NUMBERS = 1 << 24
 _ROUNDING_MARGIN = 1e-9
 
-_LIST_KEY = ("label", "length", "first_pivot", "second_pivot")
+_LIST_KEY = ("label", "length", "pivot")
 
-# Short lists are screened together, in matrices of about this many entries. Very long ones go straight to tiles.
-_SCREENED_AT_ONCE = 96
-_LONGEST_SCREENED = 2048
+# A list's visitors meet each other elsewhere, so there they count as one core.
+_VISITORS = -1
+
+# Lists are screened in tiles of about this many entries a side, and those in matrices of a bounded size.
+_SCREENED_SIDE = 1 << 15
+_SCREENED_AT_ONCE = 256
 
 
 class Outlines:
@@ -53,24 +56,21 @@ class Outlines:
             outlines[rows] = np.rint(units @ self._axes[: units.shape[1]]).clip(-127, 127)
         return lists(np.full(len(vectors), outlines.shape[1]), outlines.ravel())
 
-    def may_link(self, outlines: np.ndarray) -> np.ndarray:
-        points = outlines.astype(np.float64)
-        squares = np.einsum("ij,ij->i", points, points)
-        return squares[:, None] + squares - 2 * points @ points.T <= self._reach**2
+    def may_link(self, outlines: np.ndarray, others: np.ndarray | None = None) -> np.ndarray:
+        left, right = (side.astype(np.float64) for side in (outlines, outlines if others is None else others))
+        squares = [np.einsum("ij,ij->i", side, side) for side in (left, right)]
+        return squares[0][:, None] + squares[1] - 2 * left @ right.T <= self._reach**2
 
 
 @dataclass(frozen=True)
 class PivotIndex:
     """How vectors are described and retrieved.
 
-    A vector's permutation is its `described` nearest pivots, in order. It enters the lists of every two
-    of its first `listed` pivots. Vectors in one list are candidates if their permutations share
-    `min_shared` pivots. Pivots come from a sample of at most `max_pivots` vectors and 2**24 numbers.
+    A vector's permutation is its nearest pivot, its home, and then those whose lists it visits, nearest
+    first. It is as long as the threshold requires. Pivots come from a sample of at most `max_pivots`
+    vectors and 2**24 numbers; they decide the cost, but not the result.
     """
 
-    described: int = 10
-    listed: int = 5
-    min_shared: int = 4
     max_pivots: int = 32768
 
     def choose_pivots(self, vectors: DataFrame, spacing: float) -> np.ndarray:
@@ -88,51 +88,50 @@ class PivotIndex:
                     taken += 1
         return pivots
 
-    def describe(self, vectors: pa.ListArray, pivots: np.ndarray) -> list[pa.Array | np.ndarray]:
+    def describe(self, vectors: pa.ListArray, pivots: np.ndarray, threshold: float) -> list[pa.Array | np.ndarray]:
         """Each vector's permutation, and its cosine with the nearest pivot."""
-        permutations, closeness = np.zeros((len(vectors), self.described), np.int32), np.zeros(len(vectors))
+        reach = sqrt(2 - 2 * threshold + _ROUNDING_MARGIN) / 2
+        found, closeness = [np.empty((2, 0), np.int64)], np.zeros(len(vectors))
         for rows, units in _by_length(vectors):
-            cosines = units @ pivots[:, : units.shape[1]].T
-            nearest = np.argpartition(-cosines, self.described - 1, axis=1)[:, : self.described]
-            order = np.argsort(-np.take_along_axis(cosines, nearest, axis=1), axis=1)
-            permutations[rows], closeness[rows] = np.take_along_axis(nearest, order, axis=1), cosines.max(axis=1)
-        return [lists(np.full(len(vectors), self.described), permutations.ravel()), closeness]
-
-    def candidates(self, left: np.ndarray, right: np.ndarray, second_pivot: np.ndarray) -> np.ndarray:
-        """Which permutations share enough pivots, given the `second_pivot` of the list of each left one.
-
-        Two vectors may meet in several lists. They are candidates only in that of their two lowest shared pivots.
-        """
-        pivots, column = np.unique(np.vstack([left, right]), return_inverse=True)
-        described, listed = np.zeros((2, len(column), len(pivots)), np.float32)
-        np.put_along_axis(described, column, 1, axis=1)
-        np.put_along_axis(listed, column[:, : self.listed], 1, axis=1)
-        listed[: len(left)] *= pivots <= second_pivot[:, None]
-        shared, shared_so_far = (marks[: len(left)] @ marks[len(left) :].T for marks in (described, listed))
-        return (shared >= self.min_shared) & (shared_so_far == 2)
-
-    def screen(self, entries: pa.RecordBatch, outlines: Outlines) -> np.ndarray:
-        """Which of some entries, sorted by list, may have a link there that no core has settled.
-
-        The first and the last list may go on in another batch, so all their entries may.
-        """
-        _, sizes = runs(*(entries[name].to_numpy() for name in ("first_pivot", "second_pivot", "space")))
-        bounds, list_of = offsets_of(sizes), np.repeat(np.arange(len(sizes)), sizes)
-        unscreened = (sizes > _LONGEST_SCREENED) | (bounds[:-1] == 0) | (bounds[1:] == len(entries))
-        needed, screened = unscreened[list_of], ~unscreened & (sizes > 1)
-
-        permutation, outline = _matrix(entries["permutation"]), _matrix(entries["outline"])
-        second_pivot, core = entries["second_pivot"].to_numpy(), entries["core"].fill_null(-1).to_numpy()
-        core = np.where(core < 0, ~np.arange(len(core)), core)
-        members, bounds = np.flatnonzero(screened[list_of]), offsets_of(sizes[screened])
-        for part in slices(sizes[screened], _SCREENED_AT_ONCE):
-            rows = members[bounds[part.start] : bounds[part.stop]]
-            unsettled = (list_of[rows, None] == list_of[rows]) & (core[rows, None] != core[rows])
-            close = unsettled & outlines.may_link(outline[rows])
-            if (some := close.any(axis=1)).any():
-                rows, close = rows[some], close[np.ix_(some, some)]
-                close &= self.candidates(permutation[rows], permutation[rows], second_pivot[rows])
-                needed[rows] = close.any(axis=1)
+            points = pivots[:, : units.shape[1]]
+            cosines, squares = units @ points.T, np.einsum("ij,ij->i", points, points)
+            home, closeness[rows] = cosines.argmax(axis=1), cosines.max(axis=1)
+            apart = np.sqrt(squares[home, None] + squares - 2 * points[home] @ points.T + _ROUNDING_MARGIN)
+            row, pivot = np.nonzero(closeness[rows, None] - cosines <= reach * apart)
+            found.append(np.stack([rows[row], pivot])[:, np.argsort(-cosines[row, pivot], stable=True)])
+        row, pivot = np.hstack(found)
+        permutations = pivot[np.argsort(row, stable=True)].astype(np.int32)
+        return [lists(np.bincount(row, minlength=len(vectors)), permutations), closeness]
+
+    def candidates(self, left: pa.StructArray, right: pa.StructArray) -> np.ndarray:
+        """Which pairs count in this list. Two vectors that visit each other's homes count only in the lower one."""
+
+        def met_before(residents: pa.StructArray, visitors: pa.StructArray) -> np.ndarray:
+            homes, column = np.unique(visitors.field("home").to_numpy(), return_inverse=True)
+            visits = residents.field("lower_visits")
+            row, _ = expand(visits.value_lengths().to_numpy())
+            home = find(homes, visits.flatten().to_numpy())
+            visited = np.zeros((len(residents), len(homes)), bool)
+            visited[row[home >= 0], home[home >= 0]] = True
+            return visited[:, column]
+
+        return ~(met_before(left, right) | met_before(right, left).T)
+
+    def screen(self, tile: pa.Table, outlines: Outlines) -> np.ndarray:
+        """Which entries of a tile may link with one on its other side: the `hosts` with the rest, and the reverse."""
+        node, space, hosts = (tile[name].to_numpy() for name in ("node", "space", "hosts"))
+        outline, needed = _matrix(tile["outline"].combine_chunks()), np.zeros(len(tile), bool)
+        order = np.argsort(space)
+        residents, guests = order[hosts[order]], order[~hosts[order]]
+        spaces = space[guests]
+        for start in range(0, len(residents), _SCREENED_AT_ONCE):
+            left = residents[start : start + _SCREENED_AT_ONCE]
+            met = guests[spaces.searchsorted(space[left[0]]) : spaces.searchsorted(space[left[-1]], "right")]
+            for right in np.split(met, range(_SCREENED_AT_ONCE, len(met), _SCREENED_AT_ONCE)):
+                close = outlines.may_link(outline[left], outline[right])
+                close &= (space[left, None] == space[right]) & (node[left, None] != node[right])
+                needed[left] |= close.any(axis=1)
+                needed[right] |= close.any(axis=0)
         return needed
 
 
@@ -141,8 +140,8 @@ def embedding_classes(vectors: DataFrame, threshold: float = 0.98, index: PivotI
 
     `vectors` has `vec_id`, `embedding` and `label`. The result has one row per vector: `vec_id`, `n_links`,
     `component_id`, the smallest id that links lead to, and `kept`, true for that smallest one. Every
-    vector is indexed and every link verified in double precision. The index may miss a link: about one
-    in a thousand at exactly 0.98, and fewer above. Lower thresholds need more `listed` pivots.
+    vector is indexed and every link verified in double precision. The index misses no link. Lower
+    thresholds make vectors visit more lists, and a large, broad cluster costs nearly quadratic work.
 
     Copies are compared once. Vectors within half the threshold's angle of one pivot all link with each
     other, and are counted without a comparison. Other long lists are verified in full, in tiles.
@@ -165,15 +164,13 @@ def embedding_classes(vectors: DataFrame, threshold: float = 0.98, index: PivotI
     pivots, outlines = (broadcast(vectors.sparkSession, value) for value in (pivots, Outlines(pivots, threshold)))
 
     def describe(batch: pa.ListArray) -> list[pa.Array | np.ndarray]:
-        return [*index.describe(batch, pivots.value), outlines.value.of(batch)]
+        return [*index.describe(batch, pivots.value, threshold), outlines.value.of(batch)]
 
-    def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.select(["first_pivot", "second_pivot", "node"]).filter(index.screen(batch, outlines.value))
+    def screen(tile: pa.Table) -> pa.Table:
+        return tile.select(["pivot", "node"]).filter(index.screen(tile, outlines.value))
 
     def compare(left: pa.StructArray, right: pa.StructArray) -> tuple[pa.StructArray, pa.StructArray, np.ndarray]:
-        permutations = [_matrix(side.field("permutation")) for side in (left, right)]
-        linked = index.candidates(*permutations, left.field("second_pivot").to_numpy())
+        linked = index.candidates(left, right)
         if linked.any():
             units = [_unit_rows(_matrix(side.field("embedding"))) for side in (left, right)]
             linked &= units[0] @ units[1].T >= threshold
@@ -190,8 +187,7 @@ def embedding_classes(vectors: DataFrame, threshold: float = 0.98, index: PivotI
     core = F.when(F.col("closeness") > cos(angle / 2) + _ROUNDING_MARGIN, F.col("permutation")[0])
     nodes = store(described.withColumn("core", core).drop("closeness"))
 
-    entries = _sorted_lists(nodes, index.listed)
-    needed = store(entries.mapInArrow(screen, "first_pivot int, second_pivot int, node bigint"))
+    needed = store(_list_tiles(nodes).applyInArrow(screen, "pivot int, node bigint").distinct())
     blocks = store(_list_blocks(needed, nodes, distinct))
     postings = blocks.select(*_LIST_KEY, "block", "core")
     links = tiles.verified_links(blocks, tiles.meeting_blocks(postings, postings, _LIST_KEY), compare)
@@ -206,27 +202,50 @@ def embedding_classes(vectors: DataFrame, threshold: float = 0.98, index: PivotI
     return found.select("vec_id", "n_links", "component_id", kept.alias("kept"))
 
 
-def _sorted_lists(nodes: DataFrame, listed: int) -> DataFrame:
-    """Enter every vector's description in its inverted lists. A long list is spread over several partitions."""
-    pairs = [
-        F.struct(F.col("leading")[first].alias("first_pivot"), F.col("leading")[second].alias("second_pivot"))
-        for first, second in combinations(range(listed), 2)
-    ]
-    entries = nodes.withColumn("leading", F.sort_array(F.slice("permutation", 1, listed))).select(
-        F.inline(F.array(*pairs)), F.hash("label", "length").alias("space"), "node", "core", "permutation", "outline"
+def _list_tiles(nodes: DataFrame) -> GroupedData:
+    """Enter every vector's description in its inverted lists, and cut each list into tiles of bounded size.
+
+    The residents are on one side, as hosts. On the other are the visitors and the residents outside the core.
+    """
+    space, listed = F.hash("label", "length").alias("space"), F.posexplode("permutation").alias("rank", "pivot")
+    entries = nodes.select("node", "core", "outline", space, listed)
+    is_host, is_guest = F.expr("rank = 0"), F.expr("rank > 0 OR core IS NULL")
+    grids = entries.groupBy("pivot").agg(
+        F.ceil(F.count_if(is_host) / _SCREENED_SIDE).alias("n_rows"),
+        F.ceil(F.count_if(is_guest) / _SCREENED_SIDE).alias("n_columns"),
     )
-    key = ["first_pivot", "second_pivot", "space"]
-    return entries.repartitionByRange(*key, "node").sortWithinPartitions(*key)
+    entries = entries.join(F.broadcast(store(grids.where("n_rows > 0 AND n_columns > 0"))), "pivot")
+
+    def side(hosts: bool, own: str, other: str) -> DataFrame:
+        return entries.where(is_host if hosts else is_guest).select(
+            "pivot",
+            "space",
+            "node",
+            "outline",
+            F.lit(hosts).alias("hosts"),
+            F.pmod(F.xxhash64("node"), F.col(f"n_{own}s")).alias(own),
+            F.explode(F.sequence(F.lit(0), F.col(f"n_{other}s") - 1)).alias(other),
+        )
+
+    key = ["pivot", "row", "column"]
+    return spread(side(True, "row", "column").unionByName(side(False, "column", "row")), *key).groupBy(*key)
 
 
 def _list_blocks(entries: DataFrame, nodes: DataFrame, vectors: DataFrame) -> DataFrame:
     """Fetch the vectors of the entries, and cut each list into blocks, core by core."""
-    described = entries.join(nodes.drop("outline"), "node")
+    home = F.col("permutation")[0]
+    resides, lower = F.col("pivot") == home, F.filter("permutation", lambda pivot: pivot < home)
+    roles = {
+        "home": home,
+        "core": F.when(resides, F.col("core")).otherwise(_VISITORS),
+        "lower_visits": F.when(resides, lower).otherwise(F.array()),
+    }
+    described = entries.join(nodes.drop("outline"), "node").withColumns(roles).drop("permutation")
     seated = in_order(described, "seat", *_LIST_KEY, "core", "node").join(vectors.select("node", "embedding"), "node")
     return seated.groupBy(*_LIST_KEY, "core", F.expr(f"seat DIV {tiles.BLOCK_MEMBERS} AS row")).agg(
         F.min("seat").alias("block"),
         F.count("*").alias("n_members"),
-        F.collect_list(F.struct("node", "copies", "second_pivot", "permutation", "embedding")).alias("content"),
+        F.collect_list(F.struct("node", "copies", "home", "lower_visits", "embedding")).alias("content"),
     )
 
 

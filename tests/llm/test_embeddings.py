@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from starmart.llm import tiles
+from starmart.llm import embeddings, tiles
 from starmart.llm.embeddings import Outlines, PivotIndex, embedding_classes
 from tests.llm.support import bag, classes_of, frame
 
@@ -33,7 +33,23 @@ def test_recall_at_the_threshold_and_no_link_below_it(spark):
 
     found = result.toArrow().sort_by("vec_id")["n_links"].to_numpy()
     assert (found <= true_links).all()
-    assert found.sum() >= 0.97 * true_links.sum()
+    assert found.sum() == true_links.sum()
+
+
+def test_thousands_of_pivots_lose_no_link_in_a_broad_cluster(spark, monkeypatch):
+    monkeypatch.setattr(embeddings, "_MIN_PIVOTS", 2048)
+    rng = np.random.default_rng(6)
+    originals = units(rng.normal(size=(4500, 64)))
+    originals[:1500] = at_cosine(rng, originals[[0] * 1500], np.sqrt(0.85))
+    vectors = np.vstack([originals, at_cosine(rng, originals, 0.9801)])
+    true_links = [int((vectors @ vector >= 0.98).sum()) - 1 for vector in vectors]
+
+    result = embedding_classes(frame(spark, [(number, row, 0) for number, row in enumerate(vectors.tolist())], SCHEMA))
+
+    found = result.toArrow().sort_by("vec_id")
+    assert int(found["n_links"].to_numpy().sum()) == sum(true_links)
+    assert found["n_links"].to_pylist() == true_links
+    assert found["component_id"].to_pylist() == [*range(len(originals))] * 2
 
 
 def test_dense_clusters_copies_and_odd_vectors_equal_brute_force(strained, monkeypatch):
@@ -74,29 +90,40 @@ def test_outlines_rule_out_no_pair_that_reaches_the_threshold(length):
     assert length < 64 or may_link[:200, :200].mean() < 0.01
 
 
-def test_screening_keeps_candidates_and_the_lists_that_may_go_on():
-    same, other = list(range(10)), [0, 1, *range(20, 28)]
+def test_screening_keeps_exactly_the_entries_with_a_candidate():
     cases = [
-        (0, None, same, 0, True),
-        (1, None, same, 0, True),
-        (1, None, same, 5, True),
-        (1, None, same, 90, False),
-        (1, None, other, 0, False),
-        (2, 0, same, 0, False),
-        (2, 0, same, 0, False),
-        (3, 0, same, 0, True),
-        (3, None, same, 0, True),
-        (4, None, same, 0, False),
-        (5, None, same, 0, True),
+        (0, 0, True, 0, False),
+        (1, 1, True, 0, True),
+        (1, 2, False, 5, True),
+        (1, 3, False, 90, False),
+        (1, 4, True, -90, False),
+        (2, 5, True, 0, False),
+        (2, 6, True, 0, False),
+        (3, 7, False, 0, False),
+        (3, 8, False, 0, False),
+        (4, 9, True, 0, False),
+        (4, 9, False, 0, False),
     ]
-    space, core, permutation, place, expected = map(list, zip(*cases))
-    pivots = {"first_pivot": [0] * len(cases), "second_pivot": [1] * len(cases)}
-    described = {"core": core, "permutation": permutation, "outline": [[at] for at in place]}
+    space, node, hosts, place, expected = map(list, zip(*cases))
+    tile = pa.table({"space": space, "node": node, "hosts": hosts, "outline": [[at] for at in place]})
 
-    needed = PivotIndex().screen(pa.record_batch({**pivots, "space": space, **described}), Outlines(np.eye(4), 0.98))
+    needed = PivotIndex().screen(tile, Outlines(np.eye(4), 0.98))
 
     assert needed.tolist() == expected
 
 
+def test_links_across_lists_and_small_tiles_count_once(spark, monkeypatch):
+    monkeypatch.setattr(embeddings, "_SCREENED_SIDE", 8)
+    monkeypatch.setattr(embeddings, "_SCREENED_AT_ONCE", 3)
+    vectors = units(np.random.default_rng(7).normal(size=(500, 4)))
+    cosines = vectors @ vectors.T
+    expected = classes_of(range(len(vectors)), lambda a, b: a % 2 == b % 2 and cosines[a, b] >= 0.8)
+    rows = frame(spark, [(number, row, number % 2) for number, row in enumerate(vectors.tolist())], SCHEMA)
+
+    result = embedding_classes(rows, threshold=0.8)
+
+    assert bag(result) == bag((vec_id, links, first, vec_id == first) for vec_id, (first, links) in expected.items())
+
+
 def test_no_vectors(spark):
     assert embedding_classes(frame(spark, [], SCHEMA)).collect() == []
