@@ -1,19 +1,28 @@
 """Finding the keys that hold too many rows for one task, and dividing their work."""
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from math import ceil, log2
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.storage.files import input_bytes
+
 HOT_GROUP_ROWS_SETTING = "spark.starmart.hotGroupRows"
+TASK_BYTES_SETTING = "spark.starmart.taskBytes"
 MAX_HOT_KEYS = 1000
 
 _SAMPLED_ROWS_PER_HOT_KEY = 100
 _SALTS_PER_HOT_GROUP = 4
 _MERGE_GROUPS = 256
 
+# Every task reads a block from every task before it, so only the session itself may ask for more.
+_MAX_SIZED_TASKS = 20_000
+
+# What Spark gives as the size of a table that it knows nothing about.
+_UNKNOWN_BYTES = 2**63 - 1
+
 # Salting copies members, so it only suits joins that never return an unmatched member.
 JoinKind = Literal["inner", "left", "semi", "anti"]
 
@@ -27,6 +36,54 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(spark: SparkSession, stored_bytes: int) -> int | None:
+    """The number of tasks that gives each a fixed share of a table, and at least the shuffle partitions.
+
+    Adaptive execution merges partitions by their compressed size, down to one per core, though sorts
+    and hash tables need many times that much memory. None means that the choice is left to it,
+    because one task per core is enough or the size is unknown.
+    """
+    needed = ceil(stored_bytes / int(spark.conf.get(TASK_BYTES_SETTING, "4194304")))
+    if needed <= spark.sparkContext.defaultParallelism or stored_bytes >= _UNKNOWN_BYTES:
+        return None
+    return max(min(needed, _MAX_SIZED_TASKS), shuffle_partitions(spark))
+
+
+def sized(rows: DataFrame, *keys: str) -> DataFrame:
+    """Hash large inputs by `keys`, none of them hot, into tasks of a fixed size, ahead of a step that groups them."""
+    tasks = tasks_for(rows.sparkSession, input_bytes(rows))
+    return rows.repartition(tasks, *keys) if tasks else rows
+
+
+def sized_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: JoinKind = "inner") -> DataFrame:
+    """Join on `keys`, none of them hot, in tasks whose size doesn't grow with the inputs."""
+    tasks = tasks_for(left.sparkSession, input_bytes(left) + input_bytes(right))
+    if tasks:
+        left, right = left.repartition(tasks, *keys), right.repartition(tasks, *keys)
+    return left.join(right, list(keys), how)
+
+
+def reduce_by(
+    rows: DataFrame,
+    key: str,
+    reduce: Callable[[DataFrame], DataFrame],
+    keys_from: DataFrame | None = None,
+    stored_bytes: int | None = None,
+) -> DataFrame:
+    """Apply `reduce`, which treats each value of an integer `key` on its own, in tasks of a fixed size.
+
+    Where most keys are rare, Spark's partial aggregate saves nothing and holds a whole input
+    partition in memory. Only hot keys still go that way; all others are shuffled first. They are
+    told apart by a sample of `keys_from`, or else of `rows`. If `rows` is much larger than its
+    inputs, pass an estimate of its `stored_bytes`.
+    """
+    tasks = tasks_for(rows.sparkSession, input_bytes(rows) if stored_bytes is None else stored_bytes)
+    if not tasks:
+        return reduce(rows)
+    is_hot = among(key, hot_keys(rows if keys_from is None else keys_from, key)).eqNullSafe(True)
+    return reduce(rows.where(~is_hot).repartition(tasks, key)).union(reduce(rows.where(is_hot)))
+
+
 def key_salts(rows: DataFrame, key: str) -> dict[int, int]:
     """For the values of an integer key with about `hot_group_rows` rows or more, the number of tasks to give each.
 
@@ -73,14 +130,14 @@ def salted_join(
     """
     keeps_nulls = how in ("left", "anti")
     if not hot and not keeps_nulls:
-        return rows.join(members, [key, *more_keys], how)
+        return sized_join(rows, members, [key, *more_keys], how)
     salts = F.lit(1)
     for count in sorted(set(hot.values())):
         salts = F.when(among(key, [value for value in hot if hot[value] == count]), count).otherwise(salts)
     salt = F.spark_partition_id() % F.nvl2(key, salts, F.lit(shuffle_partitions(rows.sparkSession)))
     every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
     members = members.withColumn("_salt", every_salt)
-    return rows.withColumn("_salt", salt).join(members, [key, *more_keys, "_salt"], how).drop("_salt")
+    return sized_join(rows.withColumn("_salt", salt), members, [key, *more_keys, "_salt"], how).drop("_salt")
 
 
 def salted_repartition(rows: DataFrame, partitions: int, key: str, hot: Collection[int]) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from starmart.operators.joins import broadcast_if_small, lookup
 from starmart.operators.ordering import running_totals
+from starmart.operators.skew import among, hot_keys, reduce_by, sized
 from starmart.plans import dimensions
 from starmart.plans.calendar import DEFAULT_SPAN, CalendarSpan
 from starmart.plans.facts import ORDER, dated_orders, fact_lines, total_by_order
@@ -31,26 +32,38 @@ def product_category_lookup(spark: SparkSession, source: Source, match_on: str =
 def category_sales_rollup(spark: SparkSession, source: Source, span: CalendarSpan = DEFAULT_SPAN) -> DataFrame:
     """Yearly sales per subcategory, per category and in total, with exact order and customer counts.
 
-    The distinct counts come from aggregating in steps (order, customer, member), each on a key
-    with many values, so no member's orders ever meet in one task.
+    The distinct counts come from aggregating in steps (order, customer, member) within tasks that
+    each hold a fixed share of the customers, so no member's orders ever meet in one task. The
+    orders of a hot customer are dealt out over all tasks, and it is counted once at the end.
     """
     sources = Sources(spark, source)
     subcategory, category = "product_subcategory_id", "product_category_id"
     hierarchy = dimensions.products(sources).select("product_id", subcategory, category)
     lines = lookup(sources.lines, hierarchy, "product_id")
-    parts = total_by_order(lines, dated_orders(sources.headers, span), subcategory, category, units=F.sum("order_qty"))
+    orders = dated_orders(sources.headers, span)
+    parts = reduce_by(
+        lines,
+        ORDER,
+        lambda some: total_by_order(some, orders, subcategory, category, units=F.sum("order_qty")),
+        keys_from=sources.lines,
+    )
 
     member = ["year", "level", "member_id"]
     levels = [F.lit("subcategory"), subcategory, F.lit("category"), category, F.lit("total"), F.lit(0).cast("long")]
     sums = [F.sum("units").alias("units"), F.sum("total_sales").alias("total_sales")]
+    order_cnt = F.sum("order_cnt").alias("order_cnt")
+    is_hot = among("customer_id", hot_keys(orders, "customer_id"))
     totals = (
-        parts.select("*", F.year("date").alias("year"), F.stack(F.lit(3), *levels).alias("level", "member_id"))
-        .groupBy(*member, "customer_id", ORDER)
+        sized(parts.withColumn("hot_order", F.when(is_hot, F.col(ORDER))), "customer_id", "hot_order")
+        .select("*", F.year("date").alias("year"), F.stack(F.lit(3), *levels).alias("level", "member_id"))
+        .groupBy(*member, "customer_id", "hot_order", ORDER)
         .agg(*sums)
-        .groupBy(*member, "customer_id")
+        .groupBy(*member, "customer_id", "hot_order")
         .agg(F.count("*").alias("order_cnt"), *sums)
+        .groupBy(*member, F.when(is_hot, F.col("customer_id")).alias("hot_customer"))
+        .agg(order_cnt, F.count("*").alias("customers"), *sums)
         .groupBy(*member)
-        .agg(F.sum("order_cnt").alias("order_cnt"), F.count("*").alias("customer_cnt"), *sums)
+        .agg(order_cnt, F.sum(F.nvl2("hot_customer", F.lit(1), "customers")).alias("customer_cnt"), *sums)
     )
     subcategory_names, category_names = (
         sources[f"product_{level}"].select(F.lit(level), f"product_{level}_id", "name")
