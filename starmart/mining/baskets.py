@@ -8,14 +8,16 @@ from pyspark.sql import functions as F
 
 from starmart.operators import cooccurrence
 from starmart.operators.joins import lookup
+from starmart.operators.skew import reduce_by
 from starmart.plans.facts import ORDER
 from starmart.session import run_together
 from starmart.sources.tables import Source, Sources
 from starmart.storage.scratch import materialize
 
 
-def _baskets(lines: DataFrame, item: str) -> DataFrame:
-    return materialize(lines.select(ORDER, item).toDF("basket", "item").distinct())
+def _baskets(lines: DataFrame, item: str, keys_from: DataFrame | None = None) -> DataFrame:
+    members = reduce_by(lines.select(ORDER, item), ORDER, lambda some: some.distinct(), keys_from)
+    return materialize(members.toDF("basket", "item"))
 
 
 def product_pairs(spark: SparkSession, source: Source, min_orders: int = 5) -> DataFrame:
@@ -55,6 +57,6 @@ def frequent_subcategory_sets(
     """Every set of subcategories, of any size, in at least `min_share` of the baskets and `min_orders`."""
     sources = Sources(spark, source)
     subcategories = sources["product"].select("product_id", "product_subcategory_id").dropna()
-    members = _baskets(lookup(sources.lines, subcategories, "product_id"), "product_subcategory_id")
+    members = _baskets(lookup(sources.lines, subcategories, "product_id"), "product_subcategory_id", sources.lines)
     needed = max(min_orders, ceil(min_share * members.select("basket").distinct().count()))
     return cooccurrence.frequent_sets(members, needed).toDF("subcategory_ids", "set_size", "order_cnt")

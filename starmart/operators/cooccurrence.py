@@ -12,15 +12,20 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.operators.joins import broadcast_if_small, lookup, lookup_by
-from starmart.operators.skew import key_salts, salted_join, spread
+from starmart.operators.propagation import propagated_scores
+from starmart.operators.skew import reduce_by, sized, spread
 from starmart.storage.scratch import materialize, release
 
 TILE_ITEMS = 256
 
+# About what a pair of items would take in a file, which is the measure that tasks are sized by.
+_PAIR_BYTES = 4
+
 
 def basket_sizes(members: DataFrame) -> DataFrame:
     """The `size` of every basket, stored."""
-    return materialize(members.groupBy("basket").agg(F.count("*").alias("size")))
+    counts = reduce_by(members, "basket", lambda some: some.groupBy("basket").count())
+    return materialize(counts.toDF("basket", "size"))
 
 
 def frequent_pairs(members: DataFrame, sizes: DataFrame, min_baskets: int, tile_items: int = TILE_ITEMS) -> DataFrame:
@@ -69,9 +74,11 @@ def neighbour_counts(members: DataFrame, sizes: DataFrame, tile_items: int = TIL
     Of equal baskets one is enough. Items that are in the very same large baskets form a group, and
     large baskets pair groups, not items. Small baskets add the pairs whose groups don't meet there.
     """
-    distinct = _fingerprints(members, "basket", "item").groupBy("high", "low").agg(F.min("basket").alias("basket"))
-    kept = materialize(lookup(members, materialize(sizes.join(distinct, "basket", "semi")), "basket"))
-    in_large, in_small = kept.where(F.col("size") > tile_items), kept.where(F.col("size") <= tile_items)
+    # Rebalancing leaves few files, so that a short list is seen to fit a broadcast.
+    large = materialize(sizes.where(F.col("size") > tile_items).hint("rebalance"))
+    in_large = materialize(lookup(members, large, "basket", "semi"))
+    distinct = _fingerprints(in_large, "basket", "item").groupBy("high", "low").agg(F.min("basket").alias("basket"))
+    in_large = materialize(lookup(in_large, distinct, "basket", "semi"))
 
     marks = materialize(_fingerprints(in_large, "item", "basket"))
     groups = materialize(marks.groupBy("high", "low").agg(F.min("item").alias("group"), F.count("*").alias("items")))
@@ -83,16 +90,19 @@ def neighbour_counts(members: DataFrame, sizes: DataFrame, tile_items: int = TIL
     reach = lookup(adjacent, groups.select("group", "items").toDF("other", "items"), "other")
     reach = materialize(reach.groupBy("group").agg((F.sum("items") - 1).alias("neighbours")))
 
-    grouped = F.struct("item", "group").alias("item")
-    pairs = _pairs_within(lookup(in_small, group_of, "item", "left").select("basket", grouped))
-    pairs = pairs.select("a.item", "b.item", "a.group", "b.group").toDF("a", "b", "group", "other")
-    pairs = materialize(pairs.distinct())
-    new_pairs = lookup_by(pairs, adjacent, ["group", "other"], "anti")
+    in_small = lookup(members.where(F.col("basket").isNotNull()), large, "basket", "anti")
+    grouped = lookup(in_small, group_of, "item", "left", keys_from=members)
+    small = materialize(_gathered(sized(grouped, "basket").select("basket", F.struct("item", "group").alias("item"))))
+    size = F.col("size")
+    pair_count = (sizes.where(size <= tile_items).agg(F.sum(size * (size - 1))).first()[0] or 0) // 2
+    pairs = materialize(_distinct_pairs(small.where(F.size("items") > 1), members, pair_count))
+    may_have_met = F.col("group").isNotNull()
+    new_pairs = lookup_by(pairs.where(may_have_met), adjacent, ["group", "other"], "anti")
     return (
         lookup(group_of, reach, "group")
         .select("item", "neighbours")
-        .union(new_pairs.select(F.explode(F.array("a", "b")), F.lit(1)))
-        .union(kept.where("size = 1").select("item", F.lit(0)))
+        .union(new_pairs.unionByName(pairs.where(~may_have_met)).select(F.explode(F.array("a", "b")), F.lit(1)))
+        .union(small.where(F.size("items") == 1).select(F.col("items")[0]["item"], F.lit(0)))
         .groupBy("item")
         .agg(F.sum("neighbours").alias("neighbours"))
     )
@@ -103,26 +113,12 @@ def page_rank(members: DataFrame, sizes: DataFrame, iterations: int, damping: fl
 
     The links are never built. An item sends the same amount to every other item of each of its
     baskets, so it receives its baskets' totals less its own part in them. An iteration is
-    therefore linear in the members, however large the baskets are.
+    therefore linear in the members, however large the baskets are, and doesn't shuffle them.
     """
     linked = materialize(lookup(members, sizes.where(F.col("size") > 1), "basket"))
-    items = materialize(
-        linked.groupBy("item").agg(F.sum(F.col("size") - 1).alias("strength"), F.count("*").alias("baskets"))
-    )
-    even_share = 1 / max(items.count(), 1)
-    hot_items, hot_baskets = key_salts(linked, "item"), key_salts(linked, "basket")
-    sent = F.col("score") / F.col("strength")
-    next_score = (1 - damping) * even_share + damping * (F.col("total") - F.col("baskets") * sent)
-
-    scores, stored = items.withColumn("score", F.lit(even_share)), items
-    for _ in range(iterations):
-        totals = salted_join(linked, scores, "item", hot_items).groupBy("basket").agg(F.sum(sent).alias("total"))
-        inflow = salted_join(linked, totals, "basket", hot_baskets).groupBy("item").agg(F.sum("total").alias("total"))
-        scores = materialize(scores.join(inflow, "item").withColumn("score", next_score).drop("total"))
-        release(stored)
-        stored = scores
+    scores = propagated_scores(linked, iterations, damping)
     release(linked)
-    return scores.select("item", "score")
+    return scores
 
 
 def frequent_sets(members: DataFrame, min_baskets: int) -> DataFrame:
@@ -175,14 +171,35 @@ def _fingerprints(members: DataFrame, owner: str, element: str) -> DataFrame:
     return members.groupBy(owner).agg(*halves)
 
 
-def _pairs_within(members: DataFrame) -> DataFrame:
-    """Items `a < b`, once for each basket that holds both. The baskets must be small."""
-    baskets = members.groupBy("basket").agg(F.sort_array(F.collect_list("item")).alias("items"))
+def _distinct_pairs(baskets: DataFrame, members: DataFrame, pair_count: int) -> DataFrame:
+    """Items `a < b` of gathered baskets, once, with their `group` and `other` group if both have one.
+
+    Pairs are shuffled by `a` alone, so those of one item stay side by side and compress well.
+    """
+    different = reduce_by(baskets.withColumn("content", F.hash("items")), "content", lambda some: some.distinct())
+    both_grouped = F.col("a.group").isNotNull() & F.col("b.group").isNotNull()
+    groups = (F.when(both_grouped, F.col(f"{side}.group")) for side in "ab")
+    pairs = _paired(different).select("a.item", "b.item", *groups).toDF("a", "b", "group", "other")
+    items = members.select(F.col("item").alias("a"))
+    return reduce_by(pairs, "a", lambda some: some.distinct(), items, pair_count * _PAIR_BYTES)
+
+
+def _gathered(members: DataFrame) -> DataFrame:
+    """The sorted `items` of each basket. The baskets must be small."""
+    return members.groupBy("basket").agg(F.sort_array(F.collect_list("item")).alias("items")).select("items")
+
+
+def _paired(baskets: DataFrame) -> DataFrame:
     return baskets.select("items", F.posexplode("items").alias("position", "a")).select(
         "a", F.explode(F.slice("items", F.col("position") + 2, F.size("items"))).alias("b")
     )
 
 
+def _pairs_within(members: DataFrame) -> DataFrame:
+    """Items `a < b`, once for each basket that holds both. The baskets must be small."""
+    return _paired(_gathered(members))
+
+
 def _pairs_in_tiles(members: DataFrame, tile_items: int) -> DataFrame:
     """The same for baskets of any size: every two tiles of a basket meet in a cell of their own."""
     members = materialize(members)

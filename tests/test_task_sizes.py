@@ -1,13 +1,20 @@
 """Large inputs are cut into tasks of a fixed size and shuffled sparingly, with unchanged results."""
 
+import random
 import re
 from pathlib import Path
 
+import numpy as np
+import pytest
+
 from starmart.crosscheck import crosscheck_sql
 from starmart.jobs import all_jobs
+from starmart.operators import propagation
 from starmart.operators.joins import CODE_TABLE_BYTES_SETTING
 from starmart.operators.skew import HOT_GROUP_ROWS_SETTING, TASK_BYTES_SETTING
-from tests.support import assert_same, expected_table, plan_of
+from starmart.storage.scratch import materialize
+from tests.rows import line
+from tests.support import assert_same, expected_table, plan_of, rows_of
 
 
 def with_small_tasks(spark, folder: str):
@@ -33,3 +40,27 @@ def assert_sized_and_right(spark, folder: str, name: str, *keys: str) -> None:
 
 def test_rollup_tasks_hold_a_fixed_share_of_orders_and_customers(spark, odd_dir):
     assert_sized_and_right(spark, odd_dir, "category_sales_rollup", "product_id", "sales_order_id", "customer_id")
+
+
+def test_copurchase_rounds_store_nothing_and_match_the_link_matrix(spark, source, monkeypatch):
+    generator = random.Random(6)
+    baskets = [{0, *generator.sample(range(70), generator.randrange(4))} for _ in range(120)]
+    baskets += [set(range(40)), set(range(30, 65)), {70}]
+    weights = np.zeros((71, 71))
+    for basket in baskets:
+        weights[np.ix_(list(basket), list(basket))] += 1
+    np.fill_diagonal(weights, 0)
+    items = np.flatnonzero(weights.any(axis=0))
+    weights, scores = weights[np.ix_(items, items)], np.full(len(items), 1 / len(items))
+    for _ in range(3):
+        scores = 0.15 / len(items) + 0.85 * weights @ (scores / weights.sum(axis=0))
+
+    lines = [line(order, 100 * order + item, item) for order, basket in enumerate(baskets) for item in basket]
+    folder, stored = source(sales_order_detail=lines), []
+    # Files this small are mostly footer, so each stored step would ask for more tasks than the last.
+    monkeypatch.setattr("starmart.operators.skew._MAX_SIZED_TASKS", 6)
+    monkeypatch.setattr(propagation, "materialize", lambda rows: stored.append(rows.columns) or materialize(rows))
+    result = all_jobs()["product_copurchase_rank"](with_small_tasks(spark, folder)[0], folder, iterations=3)
+    close = [pytest.approx(score, rel=1e-9) for score in scores]
+    assert rows_of(result) == list(zip(items, np.count_nonzero(weights, axis=0), close))
+    assert stored == [["item", "score"]]
