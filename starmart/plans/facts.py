@@ -15,7 +15,7 @@ from starmart.functions.money import MONEY, MONEY_SUM, sub_total_sql
 from starmart.operators.joins import lookup
 from starmart.operators.keys import UNKNOWN
 from starmart.operators.ordering import number_rows, window_totals
-from starmart.operators.skew import among, among_sql
+from starmart.operators.skew import among, among_sql, sized_join
 from starmart.plans.calendar import CalendarSpan
 from starmart.plans.variants import Variant
 from starmart.sources.tables import Sources
@@ -75,7 +75,7 @@ def number_long_orders(lines: DataFrame, long_orders: Sequence[int], **amounts:
 def numbered_lines(lines: DataFrame, orders: DataFrame, long_orders: Sequence[int], **amounts: Column) -> DataFrame:
     """Join lines to `orders` and number them as the line fact does, with optional running totals."""
     is_long = among(ORDER, long_orders)
-    ordinary = lines.where(~is_long).join(orders, ORDER)
+    ordinary = sized_join(lines.where(~is_long), orders, [ORDER])
     numbered = window_totals(ordinary, [ORDER], [LINE], line_item=F.lit(1), **amounts)
     if not long_orders:
         return numbered

@@ -64,3 +64,7 @@ def test_copurchase_rounds_store_nothing_and_match_the_link_matrix(spark, source
     close = [pytest.approx(score, rel=1e-9) for score in scores]
     assert rows_of(result) == list(zip(items, np.count_nonzero(weights, axis=0), close))
     assert stored == [["item", "score"]]
+
+
+def test_freight_tasks_hold_a_fixed_share_of_the_orders(spark, odd_dir):
+    assert_sized_and_right(spark, odd_dir, "freight_allocation", "sales_order_id")
