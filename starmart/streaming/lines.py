@@ -9,6 +9,7 @@ from starmart.loads.incremental_facts import LineFactLoader
 from starmart.loads.loader import Loader
 from starmart.operators.joins import near_keys
 from starmart.operators.keys import key_bucket
+from starmart.operators.skew import reduce_by
 from starmart.plans.facts import LINE, ORDER
 from starmart.session import run_together
 from starmart.sources.schemas import schema_ddl
@@ -29,7 +30,7 @@ def line_status() -> Column:
 
 def _append_first_deliveries(table: AppendTable, load_no: int, lines: DataFrame) -> None:
     """Store one copy of each line that no earlier load stored, however long ago that was."""
-    fresh = lines.to(table.columns).dropDuplicates([LINE])
+    fresh = reduce_by(lines.to(table.columns), LINE, lambda some: some.dropDuplicates([LINE]))
     if load_no > 1:
         fresh = fresh.join(near_keys(table.before_load(load_no), lines, LINE), LINE, "anti")
     table.write_partition(load_no, fresh)

@@ -2,6 +2,7 @@
 
 import random
 import re
+import shutil
 from pathlib import Path
 
 import numpy as np
@@ -13,6 +14,8 @@ from starmart.operators import propagation
 from starmart.operators.joins import CODE_TABLE_BYTES_SETTING
 from starmart.operators.skew import HOT_GROUP_ROWS_SETTING, TASK_BYTES_SETTING
 from starmart.storage.scratch import materialize
+from starmart.streaming.lines import LineStagingLoader
+from starmart.streaming.runner import file_stream, follow
 from tests.rows import line
 from tests.support import assert_same, expected_table, plan_of, rows_of
 
@@ -68,3 +71,14 @@ def test_copurchase_rounds_store_nothing_and_match_the_link_matrix(spark, source
 
 def test_freight_tasks_hold_a_fixed_share_of_the_orders(spark, odd_dir):
     assert_sized_and_right(spark, odd_dir, "freight_allocation", "sales_order_id")
+
+
+def test_a_large_streamed_batch_is_freed_of_repeats_by_many_tasks(spark, source, tmp_path):
+    folder = source(sales_order_detail=[line(1, number) for number in [*range(2000), *[7] * 100, 8]])
+    session, tasks = with_small_tasks(spark, folder)
+    loader = LineStagingLoader(session)
+    for delivery in range(3):
+        shutil.copy(f"{folder}/sales_order_detail.parquet", tmp_path / f"{delivery}.parquet")
+    follow(loader, file_stream(session, str(tmp_path), "sales_order_detail", files_per_batch=2)).awaitTermination()
+    assert rows_of(loader.read().select("sales_order_detail_id")) == [(number,) for number in range(2000)]
+    assert len(loader.staged.of_load(1).inputFiles()) >= tasks
