@@ -12,13 +12,13 @@ customers with the catalogue: the work is linear in the purchases.
 from datetime import date
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import midnight
 from starmart.operators.joins import lookup, lookup_by
 from starmart.operators.ordering import running_totals
-from starmart.operators.skew import explode_range
+from starmart.operators.skew import explode_range, hot_group_rows, reduce_by
 from starmart.plans.calendar import DEFAULT_SPAN, CalendarSpan
 from starmart.plans.facts import fact_lines
 from starmart.session import run_together
@@ -34,6 +34,9 @@ _POPULARITY_WEIGHT = 1000
 # Nearly every customer needs the leading ranks of the overall list, so this many are broadcast.
 _BROADCAST_RANKS = 10_000
 
+# The head of a list travels in one row, so it is this many times shorter than a hot group.
+_HEADS_PER_HOT_GROUP = 100
+
 
 def product_recommendations(
     spark: SparkSession,
@@ -55,7 +58,7 @@ def recommend(purchases: DataFrame, places: int) -> DataFrame:
     customers = materialize(_signatures(purchases, products))
 
     both_ways = F.stack(F.lit(2), "signature", "product_id", "product_id", "signature")
-    affinities = (
+    affinities = materialize(
         lookup(purchases, customers, "customer_id")
         .select(both_ways.alias("signature", "product_id"))
         .groupBy("signature", "product_id")
@@ -63,16 +66,69 @@ def recommend(purchases: DataFrame, places: int) -> DataFrame:
         .join(products, "product_id")
         .select("signature", "product_id", (F.col("count") + popularity).alias("score"))
     )
+
+    # A customer who owns m products finds its best new ones in the first m + places of each list.
+    customers = customers.select("customer_id", "signature", (F.col("owned") + places).alias("depth"))
+    head_length = max(hot_group_rows(purchases.sparkSession) // _HEADS_PER_HOT_GROUP, 1)
+    is_shallow = (F.col("depth") <= head_length) & F.col("customer_id").isNotNull()
+    deep = materialize(customers.where(~is_shallow))
     by_signature, overall = run_together(
         purchases.sparkSession,
         [
-            partial(_ranked, affinities, "signature"),
+            partial(_ranked, lookup(affinities, deep.select("signature").distinct(), "signature", "semi"), "signature"),
             partial(_ranked, products.select("product_id", popularity.alias("score"))),
         ],
     )
+    from_heads = _best_in_heads(purchases, customers.where(is_shallow), affinities, overall, head_length, places)
+    return from_heads.union(_best_by_rank(purchases, deep, by_signature, overall, places))
 
-    # A customer who owns m products finds its best new ones in the first m + places of each list.
-    ranks = materialize(explode_range(customers, F.lit(1), F.col("owned") + places, "rank").drop("owned"))
+
+def _best_in_heads(
+    purchases: DataFrame, customers: DataFrame, affinities: DataFrame, overall: DataFrame, length: int, places: int
+) -> DataFrame:
+    """Serve customers whose `depth` is within `length`. Each is one row, and its candidates are never shuffled."""
+
+    def offer(cost: Column) -> Column:
+        return F.struct("product_id", cost.cast("double").alias("cost"))
+
+    head = F.sort_array(F.collect_list(F.struct("rank", offer(-F.col("score")).alias("offer"))))["offer"]
+    rank = F.row_number().over(Window.partitionBy("signature").orderBy(F.desc("score"), "product_id"))
+    in_head = F.col("rank") <= length
+    related = reduce_by(
+        affinities,
+        "signature",
+        lambda some: some.withColumn("rank", rank).where(in_head).groupBy("signature").agg(head.alias("related")),
+    )
+    popular = overall.where(in_head).groupBy(F.ceil(F.col("rank") / length).alias("page")).agg(head.alias("popular"))
+    owners = (
+        lookup(purchases, customers, "customer_id")
+        .groupBy(*customers.columns)
+        .agg(F.collect_list(offer(F.lit(None))).alias("owned"))
+        .withColumn("page", F.ceil(F.col("depth") / length))
+    )
+
+    # A product's entries sort together: the mark of ownership first, then its best score.
+    heads = (F.slice(name, 1, F.col("depth").cast("int")) for name in ("related", "popular"))
+    entries = F.sort_array(F.concat("owned", *heads)).alias("entries")
+    fresh = F.expr("""filter(entries, (entry, i) ->
+        entry.cost IS NOT NULL AND (i = 0 OR get(entries, i - 1).product_id IS DISTINCT FROM entry.product_id))""")
+    best_first = F.sort_array(
+        F.transform(fresh, lambda entry: F.struct(entry.cost.alias("cost"), entry.product_id.alias("product_id")))
+    )
+    return (
+        lookup(owners, related, "signature", keys_from=customers)
+        .join(F.broadcast(popular), "page")
+        .select("customer_id", entries)
+        .select("customer_id", F.posexplode(F.slice(best_first, 1, places)).alias("position", "best"))
+        .selectExpr("customer_id", "position + 1 AS place", "best.product_id", "-best.cost AS score")
+    )
+
+
+def _best_by_rank(
+    purchases: DataFrame, customers: DataFrame, by_signature: DataFrame, overall: DataFrame, places: int
+) -> DataFrame:
+    """Serve customers of any `depth`, with one row for each rank that they need."""
+    ranks = materialize(explode_range(customers, F.lit(1), F.col("depth"), "rank").drop("depth"))
     is_leading = F.col("rank") <= _BROADCAST_RANKS
     lists = [
         lookup_by(ranks, by_signature, ["signature", "rank"]),
@@ -80,7 +136,8 @@ def recommend(purchases: DataFrame, places: int) -> DataFrame:
         lookup(ranks.where(~is_leading), overall.where(~is_leading), "rank", "left").dropna(),
     ]
     candidates = reduce(DataFrame.union, (offered.select("customer_id", "product_id", "score") for offered in lists))
-    owned = purchases.select("customer_id", "product_id", F.lit(None).alias("score"))
+    owned = lookup(purchases, customers, "customer_id", "semi").unionByName(purchases.where("customer_id IS NULL"))
+    owned = owned.select("customer_id", "product_id", F.lit(None).alias("score"))
     best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
     return (
         candidates.union(owned)

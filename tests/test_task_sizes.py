@@ -10,9 +10,10 @@ import pytest
 
 from starmart.crosscheck import crosscheck_sql
 from starmart.jobs import all_jobs
+from starmart.models import recommendations
 from starmart.operators import propagation
 from starmart.operators.joins import CODE_TABLE_BYTES_SETTING
-from starmart.operators.skew import HOT_GROUP_ROWS_SETTING, TASK_BYTES_SETTING
+from starmart.operators.skew import HOT_GROUP_ROWS_SETTING, TASK_BYTES_SETTING, explode_range
 from starmart.storage.scratch import materialize
 from starmart.streaming.lines import LineStagingLoader
 from starmart.streaming.runner import file_stream, follow
@@ -82,3 +83,25 @@ def test_a_large_streamed_batch_is_freed_of_repeats_by_many_tasks(spark, source,
     follow(loader, file_stream(session, str(tmp_path), "sales_order_detail", files_per_batch=2)).awaitTermination()
     assert rows_of(loader.read().select("sales_order_detail_id")) == [(number,) for number in range(2000)]
     assert len(loader.staged.of_load(1).inputFiles()) >= tasks
+
+
+def test_only_customers_with_many_products_get_a_row_per_rank(spark, monkeypatch):
+    generator = random.Random(7)
+    owned = {customer: generator.sample(range(30), 20 if customer == 0 else 3) for customer in range(40)}
+    values = ", ".join(f"({customer}L, {item}L, {1 + item % 3}L)" for customer in owned for item in owned[customer])
+    expanded = []
+
+    def counting(customers, *bounds):
+        expanded.append(customers.count())
+        return explode_range(customers, *bounds)
+
+    def served(hot_rows):
+        session = spark.newSession()
+        session.conf.set(HOT_GROUP_ROWS_SETTING, hot_rows)
+        purchases = session.sql(f"VALUES {values}").toDF("customer_id", "product_id", "times")
+        return rows_of(recommendations.recommend(purchases, 5))
+
+    monkeypatch.setattr(recommendations, "explode_range", counting)
+    from_heads, by_rank = served(800), served(100)
+    assert expanded == [1, 40]
+    assert from_heads == by_rank and len(by_rank) == 200
