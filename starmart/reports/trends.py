@@ -11,6 +11,7 @@ from starmart.functions.dates import iso_week_year, month_key, sunday_week
 from starmart.functions.labels import channel
 from starmart.functions.money import or_zero
 from starmart.operators.joins import lookup
+from starmart.operators.skew import sized_join
 from starmart.plans import dimensions
 from starmart.plans.calendar import DEFAULT_SPAN, CalendarSpan
 from starmart.plans.facts import fact_lines, order_totals
@@ -87,11 +88,13 @@ def monthly_sales_growth(spark: SparkSession, source: Source, span: CalendarSpan
     """Every subcategory's sales in every month, year to date, and against a year before."""
     sources = Sources(spark, source)
     subcategory = "product_subcategory_id"
-    sold = (
+    product_months = (
         fact_lines(sources, span)
         .groupBy("product_id", month_key("date").alias("month_key"))
         .agg(F.sum("line_total").alias("total_sales"))
-        .join(sources["product"].select("product_id", subcategory), "product_id")
+    )
+    sold = (
+        sized_join(product_months, sources["product"].select("product_id", subcategory), ["product_id"])
         .groupBy(subcategory, "month_key")
         .agg(F.sum("total_sales").alias("total_sales"))
     )

@@ -105,3 +105,7 @@ def test_only_customers_with_many_products_get_a_row_per_rank(spark, monkeypatch
     from_heads, by_rank = served(800), served(100)
     assert expanded == [1, 40]
     assert from_heads == by_rank and len(by_rank) == 200
+
+
+def test_monthly_sales_tasks_hold_a_fixed_share_of_orders_and_products(spark, odd_dir):
+    assert_sized_and_right(spark, odd_dir, "monthly_sales_growth", "sales_order_id", "product_id")
