@@ -109,3 +109,7 @@ def test_only_customers_with_many_products_get_a_row_per_rank(spark, monkeypatch
 
 def test_monthly_sales_tasks_hold_a_fixed_share_of_orders_and_products(spark, odd_dir):
     assert_sized_and_right(spark, odd_dir, "monthly_sales_growth", "sales_order_id", "product_id")
+
+
+def test_line_numbering_tasks_hold_a_fixed_share_of_the_orders(spark, odd_dir):
+    assert_sized_and_right(spark, odd_dir, "line_numbers", "sales_order_id")
