@@ -8,14 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.mart.products import PRODUCT_VIEW, check_product_key, store_product_dimension
 from starmart.mart.staging import staged_from, staged_rows
-from starmart.operators.skew import hot_keys, salted_repartition
+from starmart.operators.skew import hot_keys, salted_repartition, tasks_for
 from starmart.plans import dimensions, facts
 from starmart.plans.calendar import CalendarSpan, calendar
 from starmart.plans.variants import MAIN, Variant
 from starmart.session import run_together
 from starmart.sources.tables import Sources
 from starmart.storage.catalog import Buckets, Mart
-from starmart.storage.files import Location
+from starmart.storage.files import Location, input_bytes
 from starmart.storage.journal import Journal
 from starmart.storage.views import inputs
 
@@ -170,9 +170,12 @@ class _Build:
         self._load(_LINES, long_orders)
         if long_orders:
             self._store(facts.LONG_ORDER_LINES, facts.number_long_orders(self.mart.read(_LINES), long_orders))
-            self.views["vw.fact_sales"] = facts.sales_view(self.variant, long_orders)
         else:
             self.mart.retire(facts.LONG_ORDER_LINES)
+        order_bytes = input_bytes(self.sources.lines) + input_bytes(self.sources.headers)
+        # Buckets already divide the orders between tasks, without a shuffle.
+        tasks = None if self.order_buckets else tasks_for(self.mart.spark, order_bytes)
+        self.views["vw.fact_sales"] = facts.sales_view(self.variant, long_orders, tasks)
 
     def _load(self, table: str, long_orders: Collection[int] = ()) -> None:
         if table == "dim.calendar":

@@ -10,7 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.operators.skew import explode_range
+from starmart.operators.skew import explode_range, reduce_by, tasks_for
+from starmart.storage.files import input_bytes
 from starmart.storage.scratch import materialize
 
 
@@ -32,17 +33,17 @@ def window_totals(
 
 
 def running_totals(
-    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], **amounts: Column
+    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], slices: int | None = None, **amounts: Column
 ) -> DataFrame:
     """`window_totals` for groups of any size; with no `group`, all rows form one.
 
-    `order` must tell the rows of a group apart, and the amounts must not be null.
+    `order` must tell the rows of a group apart, and the amounts must not be null. Unless a number
+    of `slices` is given, adaptive execution chooses it.
     """
+    ranges = rows.repartitionByRange(slices, *group, *order) if slices else rows.repartitionByRange(*group, *order)
     # Range bounds come from a sample, so the slices are stored before they are read twice.
     sliced = materialize(
-        rows.repartitionByRange(*group, *order).withColumns(
-            {"_group": F.struct(*group) if group else F.lit(0), "_slice": F.spark_partition_id()}
-        )
+        ranges.withColumns({"_group": F.struct(*group) if group else F.lit(0), "_slice": F.spark_partition_id()})
     )
     keys = ["_group", "_slice"]
     slice_sums = sliced.groupBy(*keys).agg(*(F.sum(amount).alias(f"_{name}") for name, amount in amounts.items()))
@@ -53,7 +54,8 @@ def running_totals(
         *((F.col(name) - F.col(f"_{name}")).alias(f"_before_{name}") for name in amounts),
         *(f"{name}_total" for name in amounts),
     )
-    in_slice = window_totals(sliced, keys, order, **amounts).select(*sliced.columns, *amounts)
+    by_slice = sliced.repartition(slices, *keys) if slices else sliced
+    in_slice = window_totals(by_slice, keys, order, **amounts).select(*sliced.columns, *amounts)
     return in_slice.join(slice_starts, keys).select(
         *rows.columns,
         *((F.col(f"_before_{name}") + F.col(name)).alias(name) for name in amounts),
@@ -67,12 +69,15 @@ def number_rows(
     """Number each group's rows from 1, and add running totals, in groups of any size.
 
     Rows that tie in `order` must be exact copies. They are counted as one row, which is then
-    repeated under consecutive numbers, so any number of copies is fine too.
+    repeated under consecutive numbers, so any number of copies is fine too. Large inputs are
+    counted and sorted in tasks of a fixed size.
     """
-    distinct = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
+    hashed = rows.withColumn("_hash", F.hash(*rows.columns))
+    distinct = reduce_by(hashed, "_hash", lambda some: some.groupBy(*some.columns).agg(F.count("*").alias("_copies")))
+    slices = tasks_for(rows.sparkSession, input_bytes(rows))
     copies, last = F.col("_copies"), F.col("_last")
     weighted = {name: amount * copies for name, amount in amounts.items()}
-    placed = running_totals(distinct, group, order, _last=copies, **weighted)
+    placed = running_totals(distinct.drop("_hash"), group, order, slices, _last=copies, **weighted)
     later_copies = last - F.col(number)
     return (
         explode_range(placed, last - copies + 1, last, number)

@@ -33,15 +33,16 @@ SUMMARY_VIEW = f"""
 """
 
 
-def sales_view(variant: Variant, long_orders: Sequence[int] = ()) -> str:
-    """The line fact. Its join and its line numbering share one shuffle on the order id.
+def sales_view(variant: Variant, long_orders: Sequence[int] = (), tasks: int | None = None) -> str:
+    """The line fact. Its join and its line numbering share one shuffle on the order id, to `tasks` tasks if given.
 
     The lines of `long_orders` would overload one task there. They are read from
     `LONG_ORDER_LINES` instead, numbered beforehand by `number_long_orders`.
     """
     # An order has one date key. Naming it here lets a reader's date filter pass below the window.
     numbering = f"row_number() OVER (PARTITION BY {ORDER}, bk_date_key ORDER BY {LINE})"
-    ordinary = _select_fact_lines(variant, "@stg.sales_order_detail", numbering)
+    sizing = f"/*+ REPARTITION({tasks}, {ORDER}) */" if tasks else ""
+    ordinary = _select_fact_lines(variant, "@stg.sales_order_detail", numbering, sizing=sizing)
     if not long_orders:
         return ordinary
     is_long = among_sql(ORDER, long_orders)
@@ -50,7 +51,7 @@ def sales_view(variant: Variant, long_orders: Sequence[int] = ()) -> str:
     return f"{ordinary} WHERE NOT {is_long} UNION ALL {long} WHERE {is_long}"
 
 
-def _select_fact_lines(variant: Variant, lines: str, line_item: str, hint: str = "") -> str:
+def _select_fact_lines(variant: Variant, lines: str, line_item: str, hint: str = "", sizing: str = "") -> str:
     line_total = f"CAST(line_total AS {MONEY})" if variant.line_total_as_money else "line_total"
     return f"""
         SELECT {hint} sales_order_id, bigint({line_item}) AS line_item, bk_date_key, online_order_flag,
@@ -58,9 +59,9 @@ def _select_fact_lines(variant: Variant, lines: str, line_item: str, hint: str =
                ship_method_id, product_id, special_offer_id, {DAYS_TO_SHIP_SQL} AS days_to_ship,
                order_qty, unit_price, unit_price_discount,
                {sub_total_sql(variant.discount_sign)} AS sub_total, {line_total} AS line_total
-        FROM {lines}
+        FROM (SELECT {sizing} * FROM {lines}) AS lines
         JOIN (
-            SELECT /*+ BROADCAST(days) */ *, {date_key_sql("order_date")} AS bk_date_key
+            SELECT {sizing} /*+ BROADCAST(days) */ *, {date_key_sql("order_date")} AS bk_date_key
             FROM @stg.sales_order_header
             SEMI JOIN @dim.calendar AS days ON order_date = CAST(days.date AS timestamp_ntz)
         ) AS dated USING (sales_order_id)

@@ -8,16 +8,19 @@ from pathlib import Path
 import numpy as np
 import pytest
 
+from starmart import Sources
 from starmart.crosscheck import crosscheck_sql
 from starmart.jobs import all_jobs
+from starmart.mart.refresh import refresh
 from starmart.models import recommendations
-from starmart.operators import propagation
+from starmart.operators import ordering, propagation
 from starmart.operators.joins import CODE_TABLE_BYTES_SETTING
 from starmart.operators.skew import HOT_GROUP_ROWS_SETTING, TASK_BYTES_SETTING, explode_range
+from starmart.storage.catalog import Mart
 from starmart.storage.scratch import materialize
 from starmart.streaming.lines import LineStagingLoader
 from starmart.streaming.runner import file_stream, follow
-from tests.rows import line
+from tests.rows import header, line
 from tests.support import assert_same, expected_table, plan_of, rows_of
 
 
@@ -71,7 +74,7 @@ def test_copurchase_rounds_store_nothing_and_match_the_link_matrix(spark, source
 
 
 def test_freight_tasks_hold_a_fixed_share_of_the_orders(spark, odd_dir):
-    assert_sized_and_right(spark, odd_dir, "freight_allocation", "sales_order_id")
+    assert_sized_and_right(spark, odd_dir, "freight_allocation", "sales_order_id", "_group")
 
 
 def test_a_large_streamed_batch_is_freed_of_repeats_by_many_tasks(spark, source, tmp_path):
@@ -112,4 +115,31 @@ def test_monthly_sales_tasks_hold_a_fixed_share_of_orders_and_products(spark, od
 
 
 def test_line_numbering_tasks_hold_a_fixed_share_of_the_orders(spark, odd_dir):
-    assert_sized_and_right(spark, odd_dir, "line_numbers", "sales_order_id")
+    assert_sized_and_right(spark, odd_dir, "line_numbers", "sales_order_id", "_group")
+
+
+def test_a_long_order_is_counted_and_sorted_in_tasks_of_a_fixed_size(spark, source, monkeypatch):
+    lines = [line(1, number) for number in [*range(2000), *[7] * 100, 8]]
+    folder, stored = source(sales_order_header=[header(1)], sales_order_detail=lines), []
+    session, tasks = with_small_tasks(spark, folder)
+    monkeypatch.setattr(ordering, "materialize", lambda rows: stored.append(rows) or materialize(rows))
+    job = all_jobs()["line_numbers"]
+    result = job(session, folder)
+    (sliced,) = stored
+    assert max(size for _, size in rows_of(sliced.groupBy("_slice").count())) < 2 * len(lines) / tasks
+    for step, key in ((sliced, "_hash"), (result, "_slice")):
+        assert int(re.search(rf"{key}#\d+, (\d+)\), REPARTITION_BY_NUM", plan_of(step))[1]) >= tasks
+    assert_same(result.toArrow(), expected_table(folder, crosscheck_sql(job)))
+
+
+@pytest.mark.parametrize("name", ["fact_sales", "fact_sales_alt", "fact_sales_summary"])
+def test_fact_view_tasks_hold_a_fixed_share_of_the_orders(spark, odd_dir, name):
+    assert_sized_and_right(spark, odd_dir, name, "sales_order_id")
+
+
+def test_a_large_bucketed_fact_still_needs_no_shuffle(spark, source, tmp_path):
+    folder = source(sales_order_header=[header(1)], sales_order_detail=[line(1, 1), line(1, 2)])
+    session, _ = with_small_tasks(spark, folder)
+    mart = Mart(session, str(tmp_path))
+    refresh(Sources(session, folder), mart, only=["vw.fact_sales"], order_buckets=2)
+    assert "Exchange hashpartitioning" not in plan_of(mart.read("vw.fact_sales"))
