stream_fact_sales: read a batch's headers once

Symptom: Each use of the headers read the whole micro-batch again, lines included, up to six times a batch.
Evidence: Spark pushes no filter or column choice into a micro-batch; 4.8 million lines and 1.3 million headers in three batches took 29 batch scans.
Fix: Store the batch's orders first, which the load did anyway, and use that narrow copy for the joins and key ranges. The joins are still sized by the delivered input.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1256 -> 1026 s, shuffle 2.56 -> 2.67 GB, spill 0.00 -> 0.00 GB, read 16.04 -> 10.48 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 5985 -> 4551 s, shuffle 16.44 -> 17.09 GB, spill 0.00 -> 0.00 GB, read 103.90 -> 63.90 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 1265 -> 1109 s, shuffle 2.61 -> 2.71 GB, spill 0.00 -> 0.00 GB, read 15.95 -> 10.39 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -47,13 +47,17 @@ class HeaderMatcher:
     def match(self, load_no: int, headers: DataFrame, rows: DataFrame, store: Callable[[DataFrame], None]) -> None:
         """Pass the rows that this load completes to `store`, with their order's columns."""
         # Orders outside the calendar are kept without a date key, so that their rows stop waiting.
-        new_orders = headers.withColumns(
+        keyed = headers.withColumns(
             {
                 "bk_date_key": F.when(in_calendar(self._span), date_key("order_date")),
                 "sales_person_id": F.coalesce("sales_person_id", F.lit(UNKNOWN)),
                 "days_to_ship": days_to_ship(),
             }
         ).to(self._orders.columns)
+        # Every pass over a streamed input reads its whole batch, so later steps use the stored orders.
+        self._orders.write_partition(load_no, keyed)
+        # The empty part isn't read, but counts when joins are sized, which keeps their tasks small.
+        new_orders = self._orders.of_load(load_no).union(keyed.limit(0))
         rows = rows.to(self._early_rows.columns)
         orders, early_rows = new_orders, rows.limit(0)
         if load_no > 1:
@@ -74,7 +78,7 @@ class HeaderMatcher:
             self._awaited.write_partition(load_no, rows.select(ORDER).distinct().join(orders, ORDER, "anti"))
             self._early_rows.write_partition(load_no, lookup(rows, self._awaited.of_load(load_no), ORDER, "semi"))
 
-        run_together(self._spark, [complete, hold_back, partial(self._orders.write_partition, load_no, new_orders)])
+        run_together(self._spark, [complete, hold_back])
 
 
 class LineFactLoader(Loader):
