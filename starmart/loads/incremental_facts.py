@@ -11,12 +11,14 @@ from starmart.functions.money import sub_total
 from starmart.loads.loader import Loader
 from starmart.operators.joins import lookup, near_keys
 from starmart.operators.keys import UNKNOWN
+from starmart.operators.skew import hot_key_rows
 from starmart.plans.calendar import DEFAULT_SPAN, CalendarSpan
 from starmart.plans.facts import LINE, ORDER, in_calendar
 from starmart.session import run_together
 from starmart.sources.arrivals import HISTORY_WITH_RETRY, Load
 from starmart.sources.tables import Source, Sources
 from starmart.storage.partitioned import AppendTable, MergedTable
+from starmart.storage.scratch import materialize, release
 
 _ORDER_KEYS = """bk_date_key int, online_order_flag boolean, customer_id bigint, sales_person_id bigint,
     territory_id bigint, ship_method_id bigint"""
@@ -59,12 +61,15 @@ class HeaderMatcher:
         # The empty part isn't read, but counts when joins are sized, which keeps their tasks small.
         new_orders = self._orders.of_load(load_no).union(keyed.limit(0))
         rows = rows.to(self._early_rows.columns)
+        # One count tells which stored orders to read, which orders are missing and which are hot keys.
+        counts = materialize(rows.groupBy(ORDER).count())
+        long_orders = hot_key_rows(counts, ORDER)
         orders, early_rows = new_orders, rows.limit(0)
         if load_no > 1:
             old_orders, early_rows = run_together(
                 self._spark,
                 [
-                    partial(near_keys, self._orders.before_load(load_no), rows, ORDER),
+                    partial(near_keys, self._orders.before_load(load_no), counts, ORDER),
                     partial(near_keys, self._early_rows.before_load(load_no), new_orders, ORDER),
                 ],
             )
@@ -72,13 +77,16 @@ class HeaderMatcher:
 
         def complete() -> None:
             dated = F.col("bk_date_key").isNotNull()
-            store(lookup(rows, orders.where(dated), ORDER).union(lookup(early_rows, new_orders.where(dated), ORDER)))
+            matched = lookup(rows, orders.where(dated), ORDER, keys_from=long_orders)
+            store(matched.union(lookup(early_rows, new_orders.where(dated), ORDER)))
 
         def hold_back() -> None:
-            self._awaited.write_partition(load_no, rows.select(ORDER).distinct().join(orders, ORDER, "anti"))
-            self._early_rows.write_partition(load_no, lookup(rows, self._awaited.of_load(load_no), ORDER, "semi"))
+            self._awaited.write_partition(load_no, counts.join(orders, ORDER, "anti"))
+            early = lookup(rows, self._awaited.of_load(load_no), ORDER, "semi", keys_from=long_orders)
+            self._early_rows.write_partition(load_no, early)
 
         run_together(self._spark, [complete, hold_back])
+        release(counts)
 
 
 class LineFactLoader(Loader):

@@ -164,3 +164,9 @@ def explode_range(rows: DataFrame, first: Column, last: Column, name: str) -> Da
     chunks = spread(rows.withColumn("_from", F.explode(F.sequence(first, last, F.lit(step)))))
     numbers = F.sequence("_from", F.least(F.col("_from") + (step - 1), last))
     return chunks.withColumn(name, F.explode(numbers)).drop("_from")
+
+
+def hot_key_rows(counts: DataFrame, key: str) -> DataFrame:
+    """Repeat each hot key `count` times. As `keys_from`, this spares a counted table another pass."""
+    hot = counts.where(F.col("count") >= hot_group_rows(counts.sparkSession))
+    return explode_range(hot, F.lit(1), F.col("count"), "_row").select(key)

@@ -4,6 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from starmart.loads.incremental_facts import LineFactLoader
+from starmart.operators.skew import salted_join
 from starmart.plans.facts import LINE
 from starmart.streaming.runner import file_stream, follow
 from tests.rows import arrow_table, frame, header, line
@@ -53,3 +54,22 @@ def test_streamed_fact_with_null_keys_repeated_ids_and_an_empty_batch(request, t
     stored = rows_of(loader.read().select(LINE, "customer_id", "load_no"))
     assert stored == [(None, 1, 3), (1, 1, 1), (1, 1, 1), (2, 1, 1), (2, 1, 1), (3, 1, 3), (7, 1, 3), (7, 2, 3)]
     assert rows_of(loader.matcher.waiting().select(LINE)) == [(6,)]
+
+
+def test_a_load_reads_its_lines_three_times_and_still_salts_long_orders(strained, monkeypatch):
+    salted = []
+
+    def noting(rows, members, key, hot, how):
+        salted.append((how, hot))
+        return salted_join(rows, members, key, hot, how)
+
+    monkeypatch.setattr("starmart.operators.joins.salted_join", noting)
+    loader = LineFactLoader(strained)
+    for load_no in (1, 2):
+        # Made-up lines without an order, as many as a hot key has.
+        lines, passes = watched(strained, LINES, [*[line(1, 1)] * 30, line(2, 2), *[line(None, 3)] * 30])
+        salted.clear()
+        loader.load(load_no, frame(strained, HEADERS, [header(load_no)]), lines)
+        assert ("inner", {1: 4}) in salted and ("semi", {1: 4}) in salted
+        assert passes() <= 3
+    assert rows_of(loader.read().groupBy(LINE, "load_no").count()) == [(1, 1, 30), (1, 2, 30), (2, 2, 2)]
