@@ -32,6 +32,11 @@ def hot_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_GROUP_ROWS_SETTING, "100000"))
 
 
+def sample_fraction(spark: SparkSession) -> float:
+    """The share of a table's rows that is enough to tell its hot keys."""
+    return min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_group_rows(spark))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

@@ -9,12 +9,13 @@ from starmart.loads.incremental_facts import LineFactLoader
 from starmart.loads.loader import Loader
 from starmart.operators.joins import near_keys
 from starmart.operators.keys import key_bucket
-from starmart.operators.skew import reduce_by
+from starmart.operators.skew import hot_key_rows, reduce_by, sample_fraction
 from starmart.plans.facts import LINE, ORDER
 from starmart.session import run_together
 from starmart.sources.schemas import schema_ddl
 from starmart.sources.tables import Source, Sources
 from starmart.storage.partitioned import AppendTable, MergedTable
+from starmart.storage.scratch import materialize, release
 from starmart.streaming.runner import replay
 
 
@@ -28,9 +29,11 @@ def line_status() -> Column:
     )
 
 
-def _append_first_deliveries(table: AppendTable, load_no: int, lines: DataFrame) -> None:
+def _append_first_deliveries(
+    table: AppendTable, load_no: int, lines: DataFrame, keys_from: DataFrame | None = None
+) -> None:
     """Store one copy of each line that no earlier load stored, however long ago that was."""
-    fresh = reduce_by(lines.to(table.columns), LINE, lambda some: some.dropDuplicates([LINE]))
+    fresh = reduce_by(lines.to(table.columns), LINE, lambda some: some.dropDuplicates([LINE]), keys_from)
     if load_no > 1:
         fresh = fresh.join(near_keys(table.before_load(load_no), lines, LINE), LINE, "anti")
     table.write_partition(load_no, fresh)
@@ -52,13 +55,18 @@ class LineStagingLoader(Loader):
         # Copies of a line get the same status, so each table only needs checking against itself.
         lines = lines.withColumn("status", line_status())
         valid = F.col("status") == "staged"
+        # Every pass reads the whole batch, so one sets aside both the invalid lines and a sample for hot keys.
+        fraction = sample_fraction(self.spark)
+        aside = materialize(lines.where(~valid | (F.rand(seed=0) < fraction)).to(self.quarantine.columns))
+        copies = aside.where(valid).groupBy(LINE).agg(F.ceil(F.count("*") / fraction).alias("count"))
         run_together(
             self.spark,
             [
-                partial(_append_first_deliveries, self.staged, load_no, lines.where(valid)),
-                partial(_append_first_deliveries, self.quarantine, load_no, lines.where(~valid)),
+                partial(_append_first_deliveries, self.staged, load_no, lines.where(valid), hot_key_rows(copies, LINE)),
+                partial(_append_first_deliveries, self.quarantine, load_no, aside.where(~valid)),
             ],
         )
+        release(aside)
 
 
 class OrderTotalsLoader(Loader):

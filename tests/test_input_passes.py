@@ -4,11 +4,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from starmart.loads.incremental_facts import LineFactLoader
-from starmart.operators.skew import salted_join
+from starmart.operators.skew import among, salted_join
 from starmart.plans.facts import LINE
+from starmart.streaming.lines import LineStagingLoader
 from starmart.streaming.runner import file_stream, follow
 from tests.rows import arrow_table, frame, header, line
 from tests.support import rows_of
+from tests.test_task_sizes import with_small_tasks
 
 HEADERS, LINES = "sales_order_header", "sales_order_detail"
 
@@ -73,3 +75,38 @@ def test_a_load_reads_its_lines_three_times_and_still_salts_long_orders(strained
         assert ("inner", {1: 4}) in salted and ("semi", {1: 4}) in salted
         assert passes() <= 3
     assert rows_of(loader.read().groupBy(LINE, "load_no").count()) == [(1, 1, 30), (1, 2, 30), (2, 2, 2)]
+
+
+def test_staging_passes_over_a_large_batch_sparingly_and_still_finds_hot_lines(spark, source, monkeypatch):
+    lines = [line(1, number) for number in [*range(2000), *[7] * 100]] + [line(1, 2000, qty=0)] * 2
+    session, _ = with_small_tasks(spark, source(sales_order_detail=lines))
+    found = []
+    monkeypatch.setattr("starmart.operators.skew.among", lambda key, hot: found.append(hot) or among(key, hot))
+    monkeypatch.setattr("starmart.operators.skew._MAX_SIZED_TASKS", 4)
+    loader = LineStagingLoader(session)
+    # One pass sets lines aside, one takes the hot ids, one the others; later loads add two for key ranges.
+    for load_no, most in ((1, 3), (2, 5)):
+        batch, passes = watched(session, LINES, lines)
+        found.clear()
+        loader.load(load_no, batch)
+        assert [7] in found
+        assert passes() <= most
+    assert rows_of(loader.staged.read().select(LINE)) == [(number,) for number in range(2000)]
+    assert rows_of(loader.quarantine.read().select(LINE, "status")) == [(2000, "bad_quantity")]
+
+
+@pytest.mark.parametrize("session", ["spark", "strained"])
+def test_staging_with_nulls_clashing_ids_and_an_empty_load(request, session):
+    spark = request.getfixturevalue(session)
+    # Made-up rows that break the sources' rules on purpose.
+    no_id = [line(1, None), line(1, None), line(1, None, rate="2")]
+    no_amounts = line(1, 3, order_qty=None, unit_price=None, unit_price_discount=None)
+    first = [line(1, 1), line(1, 1, qty=0), line(1, 2, price="0"), no_amounts, *no_id]
+
+    loader = LineStagingLoader(spark)
+    for load_no, lines in enumerate([first, [], [*first, line(1, 2)]], start=1):
+        loader.load(load_no, frame(spark, LINES, lines))
+
+    assert rows_of(loader.staged.read().select(LINE, "load_no")) == [(None, 1), (None, 3), (1, 1), (2, 3), (3, 1)]
+    rejected = [(None, "bad_discount", 1), (None, "bad_discount", 3), (1, "bad_quantity", 1), (2, "bad_price", 1)]
+    assert rows_of(loader.quarantine.read().select(LINE, "status", "load_no")) == rejected
